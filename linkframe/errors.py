@@ -1,17 +1,21 @@
 """The errors that a job raises on purpose."""
 
 
-class JobError(ValueError):
+class LinkframeError(Exception):
+    """A fault in a job or its data, explained by the message."""
+
+
+class JobError(LinkframeError):
     """The job description is incomplete, contradictory or does not fit its source."""
 
 
-class RecordIdError(ValueError):
+class RecordIdError(LinkframeError):
     """The declared key does not identify the source's records."""
 
 
-class StoreError(RuntimeError):
-    """A store lacks a table, or somebody else changed it in the meantime."""
+class StoreError(LinkframeError):
+    """A store lacks a table, was made for another job, or was changed by somebody else in the meantime."""
 
 
-class ConvergenceError(RuntimeError):
+class ConvergenceError(LinkframeError):
     """An iterative job gave up before its result was final."""

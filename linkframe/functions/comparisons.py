@@ -19,12 +19,6 @@ class WithinEdits:
         return F.levenshtein(value, other, self.edits) >= 0
 
 
-def closest_edits(values: Column, others: Column, limit: int) -> Column:
-    """The least Levenshtein distance between two sets of values; null if it is above ``limit`` or a set is empty."""
-    distances = F.transform(values, lambda value: F.transform(others, lambda other: F.levenshtein(value, other, limit)))
-    return F.array_min(F.array_remove(F.flatten(distances), -1))
-
-
 def jaccard(values: Column, others: Column) -> Column:
     """The share of the values of two sets, not both empty, that both of them have."""
     return F.size(F.array_intersect(values, others)) / F.size(F.array_union(values, others))

@@ -15,7 +15,7 @@ _PADDING = "".join(map(chr, range(0x21)))
 _DECOMPOSABLE_END = 0x30000
 
 # Hangul syllables decompose by arithmetic instead of by table (Unicode Standard, section 3.12).
-_HANGUL_SYLLABLE = r"[가-힣]"
+_HANGUL_SYLLABLE = r"[\x{AC00}-\x{D7A3}]"
 _FIRST_SYLLABLE, _FIRST_LEAD, _FIRST_VOWEL, _NO_TAIL = 0xAC00, 0x1100, 0x1161, 0x11A7
 _VOWELS, _TAILS = 21, 28
 

@@ -33,26 +33,20 @@ def with_bucket_size(keys: DataFrame) -> DataFrame:
 
 
 def usable_keys(keys: DataFrame, cap: int, min_size: int = 1) -> DataFrame:
-    """The keys of buckets of ``min_size`` to ``cap`` records, with ``bucket_size``.
-
-    The keys of the largest oversized buckets are dropped where they are read. The join drops the rest.
-    """
+    """The keys of buckets of ``min_size`` to ``cap`` records, with ``bucket_size``."""
     sizes = bucket_sizes(keys)
-    remaining = keys.join(skew.hottest(sizes, BUCKET, "bucket_size", cap), BUCKET, "left_anti")
-    # Both sides grow with the data, and the planner's size estimates overlook that keys are exploded.
-    return remaining.join(sizes.where(f"bucket_size BETWEEN {min_size} AND {cap}").hint("merge"), BUCKET)
+    return _without_hottest(keys, sizes, cap).join(sizes.where(f"bucket_size BETWEEN {min_size} AND {cap}"), BUCKET)
 
 
 def buckets(keys: DataFrame, cap: int) -> DataFrame:
     """The blocking index: every bucket with its ascending ``members``, which are null if it is ``oversized``."""
-    listed = (
-        usable_keys(keys, cap)
-        .groupBy(*BUCKET)
-        .agg(F.count("*").alias("bucket_size"), F.sort_array(F.collect_list("pk")).alias("members"))
-    )
-    counted = bucket_sizes(keys).where(f"bucket_size > {cap}")
-    return listed.unionByName(counted, allowMissingColumns=True).selectExpr(
-        "attr_type", "std_value", "bucket_size", f"bucket_size > {cap} AS oversized", "members"
+    sizes = bucket_sizes(keys)
+    listed = f"sort_array(collect_list(pk) FILTER (WHERE bucket_size <= {cap}))"
+    return (
+        sizes.join(_without_hottest(keys, sizes, cap), BUCKET, "left")
+        .groupBy(*BUCKET, "bucket_size")
+        .agg(F.expr(f"IF(bucket_size <= {cap}, {listed}, NULL) AS members"))
+        .selectExpr("attr_type", "std_value", "bucket_size", f"bucket_size > {cap} AS oversized", "members")
     )
 
 
@@ -105,6 +99,13 @@ def candidate_pairs(keys: DataFrame, cap: int) -> DataFrame:
     )
 
 
+def _without_hottest(keys: DataFrame, sizes: DataFrame, cap: int) -> DataFrame:
+    """Drop the keys of the largest oversized buckets where they are read, ahead of a join with the sizes."""
+    remaining = keys.join(skew.hottest(sizes, BUCKET, "bucket_size", cap), BUCKET, "left_anti")
+    # Keys and sizes both grow with the data, and the planner's size estimates overlook that keys are exploded.
+    return remaining.hint("merge")
+
+
 def _over_smaller_members(keys: DataFrame, cap: int, **aggregates: Callable[[Column], Column]) -> DataFrame:
     """Aggregate the ids before each member. Sizing and aggregating share one shuffle."""
     sized = skew.split_hot_groups(keys, BUCKET, "bucket_size", ["pk"], keep_whole=cap)

@@ -22,9 +22,9 @@ from linkframe.runtime.skew import with_group_size
 
 
 def connected_entities(records: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every ``pk`` with the ``entity_id`` of the records that chains of matches connect it to."""
-    labelled = records.select("pk").join(connected_components(matches), "pk", "left")
-    return labelled.selectExpr("pk", "coalesce(component, pk) AS entity_id")
+    """Give every record the ``entity_id`` of all those that chains of matches connect it to."""
+    labelled = records.join(connected_components(matches).toDF("pk", "entity_id"), "pk", "left")
+    return labelled.withColumn("entity_id", F.coalesce("entity_id", "pk"))
 
 
 def with_entity_size(entities: DataFrame) -> DataFrame:

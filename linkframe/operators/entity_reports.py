@@ -8,6 +8,7 @@ lists them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,17 +74,18 @@ def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Only records of both runs count for that, so a new name, an added or a deleted record is neither.
     """
-    old, new = before.selectExpr("pk", "entity_id AS old_entity_id"), after.selectExpr("pk", "entity_id AS new_entity_id")
-    log = materialize(old.join(new, "pk", "full"))
-
-    def flagged(flag: str, own: str, other: str) -> DataFrame:
-        divided = log.dropna().groupBy(own).agg(F.expr(f"min({other}) != max({other}) AS {flag}")).where(flag)
-        return salted_join(log.select("pk", own).dropna(), divided, [own], ["pk"]).drop(own)
-
+    old = before.selectExpr("pk", "entity_id AS old_entity_id")
+    log = materialize(old.join(after.selectExpr("pk", "entity_id AS new_entity_id"), "pk", "full"))
+    views = "true, old_entity_id, new_entity_id, false, new_entity_id, old_entity_id"
+    sides = log.selectExpr("*", f"stack(2, {views}) AS (is_old, entity, counterpart)").where("entity IS NOT NULL")
+    divided = sides.groupBy("entity", "is_old").agg(F.expr("min(counterpart) != max(counterpart) AS divided"))
     return (
-        log.join(flagged("was_split", "old_entity_id", "new_entity_id"), "pk", "left")
-        .join(flagged("was_merged", "new_entity_id", "old_entity_id"), "pk", "left")
-        .fillna(False)
+        salted_join(sides, divided.where("divided"), ["entity", "is_old"], ["pk"], "left")
+        .groupBy(*log.columns)
+        .agg(
+            F.expr("count_if(divided AND is_old) > 0 AS was_split"),
+            F.expr("count_if(divided AND NOT is_old) > 0 AS was_merged"),
+        )
     )
 
 
@@ -94,7 +96,8 @@ def households(index: RecordIndex, entities: DataFrame, address_type: int, surna
     a connected group of housemates.
     """
     surnames = f"std_{surname_type}"
-    residents = usable_keys(index.keys(surnames).where(f"attr_type = {address_type}"), index.cap, min_size=2)
+    addresses = replace(index, rules=[rule for rule in index.rules if rule.attr_type == address_type])
+    residents = usable_keys(addresses.keys(surnames), index.cap, min_size=2)
     housemates = (
         residents.join(entities, "pk")
         .select(*BUCKET, "entity_id", F.explode(surnames).alias("surname"))
@@ -104,7 +107,7 @@ def households(index: RecordIndex, entities: DataFrame, address_type: int, surna
         .where("pk != other_pk")
     )
     people = materialize(entities.groupBy(F.col("entity_id").alias("pk")).agg(F.count("*").alias("records")))
-    homes = connected_entities(people, housemates).join(people, "pk")
+    homes = connected_entities(people, housemates)
     homes = materialize(homes.selectExpr("pk AS entity_id", "entity_id AS household_id", "records"))
     sizes = homes.groupBy("household_id").agg(
         F.count("*").alias("household_entities"), F.sum("records").alias("household_records")
@@ -112,11 +115,10 @@ def households(index: RecordIndex, entities: DataFrame, address_type: int, surna
     return salted_join(homes, sizes, ["household_id"], ["entity_id"]).select("entity_id", *sizes.columns)
 
 
-def values_shared_by_entities(keys: DataFrame, entities: DataFrame) -> DataFrame:
-    """The values that records of several entities have, and the entity with most of those records."""
+def values_shared_by_entities(keys: DataFrame) -> DataFrame:
+    """From keys with their ``entity_id``: the values that several entities have, and which has them most often."""
     return (
-        keys.join(entities, "pk")
-        .groupBy(*BUCKET, "entity_id")
+        keys.groupBy(*BUCKET, "entity_id")
         .agg(F.count("*").alias("records"))
         .groupBy(*BUCKET)
         .agg(

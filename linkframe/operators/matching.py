@@ -11,6 +11,7 @@ the rules' own comparisons.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def score_meetings(
         compared = _compare_sets(meetings, rules)
     score = weighted_sum(rules, "agrees_{t}")
     if threshold is not None:
-        compared = compared.where(score >= threshold)
+        compared = compared.where(_may_reach(rules, threshold) & (score >= threshold))
     types = sorted(rule.attr_type for rule in rules)
     flags = [F.expr(f"bool_or({kind}_{t}) AS {kind}_{t}") for kind in ("shares", "agrees") for t in types]
     agreed = ", ".join(f"IF(agrees_{t}, {t}, NULL)" for t in types)
@@ -115,6 +116,14 @@ def some_values_agree(rule: Rule) -> Column:
     return F.exists(rule.output, lambda value: F.exists(others, lambda other: rule.comparison(value, other)))
 
 
+def _may_reach(rules: Sequence[Rule], threshold: int) -> Column:
+    """A quick test that rejects most pairs: some type must agree that the lighter types cannot make up for."""
+    lightest_first = sorted(rules, key=lambda rule: rule.weight)
+    reachable = accumulate(max(rule.weight, 0) for rule in lightest_first)
+    decisive = [f"agrees_{rule.attr_type}" for rule, total in zip(lightest_first, reachable) if total >= threshold]
+    return F.expr(" OR ".join([str(threshold <= 0), *decisive]))
+
+
 def _compare_sets(meetings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     flags = {}
     for rule in rules:

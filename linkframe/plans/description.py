@@ -9,7 +9,7 @@ import pkgutil
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, is_dataclass
-from os import PathLike
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -60,22 +60,26 @@ class Job:
         """Whether a record may consist of several source rows."""
         return self.repeated_keys == "pool"
 
+    def outline(self) -> str:
+        """The plain settings that stored results depend on, as readable text. Functions appear by name only."""
+        rules = [(rule.attr_type, rule.column, _name(rule.standardizer), rule.weight) for rule in self.rules]
+        return f"key {list(self.key)}, cap {self.cap}, threshold {self.threshold}, rules {rules}"
+
     def fingerprint(self) -> str:
         """A digest that differs whenever descriptions do. It never recurs if a part cannot be compared."""
         return hashlib.sha256(json.dumps(self, default=_comparable).encode()).hexdigest()
 
 
-def load_job(path: str | PathLike) -> Job:
+def load_job(path: str | Path) -> Job:
     """Read a job from a TOML file whose settings are the fields of ``Job``, with one ``[[rules]]`` table per rule.
 
     A standardizer or comparison of your own is written as ``package.module:function``, which imports that module.
     ``max_edits = n`` in a rule is short for a comparison by Levenshtein distance.
     """
-    with open(path, "rb") as file:
-        try:
-            settings = tomllib.load(file)
-        except tomllib.TOMLDecodeError as error:
-            raise JobError(f"{path} is not valid TOML: {error}") from error
+    try:
+        settings = tomllib.loads(Path(path).read_text("utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise JobError(f"Cannot read the job description {path}: {error}") from error
     return _construct(Job, {**settings, "rules": [_rule(**rule) for rule in settings.get("rules", [])]})
 
 
@@ -105,6 +109,10 @@ def _construct(kind: type, settings: dict[str, Any]) -> Any:
         raise JobError(f"Unknown or missing setting: {error}") from error
 
 
+def _name(standardizer: Any) -> str:
+    return standardizer if isinstance(standardizer, str) else getattr(standardizer, "__name__", "custom")
+
+
 def _comparable(part: Any) -> Any:
     """A JSON form for any part of a description. A DataFrame, like all else that cannot be pickled, has none."""
     if is_dataclass(part):

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linkframe.operators.changes import latest_changes
 from linkframe.runtime.frames import spread
 from linkframe.runtime.scratch import materialize
 from linkframe.sources.feed import parse_lines
-from linkframe.stores.records import latest_changes
 from linkframe.stores.store import Store
 
 

@@ -43,6 +43,7 @@ def run_linkage(job: Job, store: Store, tables: Collection[str] = TABLES, stop_a
             store.save_progress(label)
         if name == stop_after:
             return
+    store.notes["job"] = job.outline()
     store.commit()
 
 

@@ -27,6 +27,8 @@ def apply_changes(job: Job, store: Store, changes: DataFrame, edited_at: str = "
     kept = [name for name in TABLES if name in store]
     if not kept or kept != list(TABLES[: len(kept)]):
         raise StoreError(f"Each of {', '.join(TABLES)} is updated from those before it, but the store has {kept}.")
+    if store.notes.get("job") != job.outline():
+        raise StoreError(f"The store was made by another job, with {store.notes.get('job')}.")
     altered = merge_records(store, with_ids(changes, job.key), edited_at)
     if "values" in store:
         moves = merge_values(store, altered, job.rules)

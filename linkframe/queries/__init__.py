@@ -3,3 +3,37 @@
 Every query is a function of a session and that folder. Those that write stores put them in the application's scratch
 space; to keep the output, call the jobs in ``plans`` or ``streaming`` with a folder of your own.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkframe.queries import (
+    candidates,
+    loading,
+    matches,
+    resolving,
+    reviewing,
+    standardizing,
+    storing,
+    streams,
+    training,
+    tuning,
+    whole_jobs,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    batch = [whole_jobs, loading, standardizing, candidates, matches, tuning, reviewing, resolving, training]
+    return {
+        name: function
+        for module in [*batch, storing, streams]
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -42,7 +42,7 @@ def trusted_run(spark: SparkSession, job: Job) -> BlockingRun:
 
 def register_job(spark: SparkSession, folder: str, **changes: Any) -> Job:
     """The linkage job of the client register, over all columns of ``person``."""
-    return bound_job(spark, folder, "person_linkage", source="SELECT * FROM person", **changes)
+    return bound_job(spark, folder, "register", **changes)
 
 
 def register_index(spark: SparkSession, folder: str, *keep: str) -> RecordIndex:
@@ -66,33 +66,30 @@ def scratch_store(spark: SparkSession) -> Store:
 
 
 class Resolution:
-    """A job's index, matches and entities, each computed once. ``keep`` names raw columns for the members."""
+    """A job's index, matches and entities.
 
-    def __init__(self, spark: SparkSession, job: Job, *keep: str):
+    ``keep`` names raw columns for the records. A caller that reads the matches beside the entities should ask to
+    ``write_matches``, so that they are computed only once.
+    """
+
+    def __init__(self, spark: SparkSession, job: Job, *keep: str, write_matches: bool = False):
         self.job = job
         self.index = trusted_run(spark, job).index(*keep)
         self.records = self.index.values
-
-    def find_matches(self) -> DataFrame:
-        """The matches, for a caller that reads them only once."""
-        return matching.cross_match(self.index, self.job.threshold).select("pk", "other_pk", "score")
-
-    @cached_property
-    def matches(self) -> DataFrame:
-        """The matches as a written table."""
-        return materialize(self.find_matches())
+        matches = matching.cross_match(self.index, job.threshold).select("pk", "other_pk", "score")
+        self.matches = materialize(matches) if write_matches else matches
 
     @cached_property
-    def entities(self) -> DataFrame:
-        """Every ``pk`` with its ``entity_id``."""
+    def members(self) -> DataFrame:
+        """Every record's values and kept columns, with its ``entity_id``."""
         return connected_entities(self.records, self.matches)
 
     @property
-    def members(self) -> DataFrame:
-        """Every record's values and kept columns, with its ``entity_id``."""
-        return self.records.join(self.entities, "pk")
+    def entities(self) -> DataFrame:
+        """Every ``pk`` with its ``entity_id``."""
+        return self.members.select("pk", "entity_id")
 
 
-def resolve_register(spark: SparkSession, folder: str, *keep: str) -> Resolution:
+def resolve_register(spark: SparkSession, folder: str, *keep: str, write_matches: bool = False) -> Resolution:
     """The resolution of the client register."""
-    return Resolution(spark, register_job(spark, folder), *keep)
+    return Resolution(spark, register_job(spark, folder), *keep, write_matches=write_matches)

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from linkframe.functions.text import clean_names
 from linkframe.operators import entities, entity_reports
+from linkframe.operators.changes import changed_index
+from linkframe.operators.ids import with_ids
+from linkframe.operators.keys import explode_values
 from linkframe.operators.match_merge import match_and_merge
+from linkframe.operators.matching import cross_match
 from linkframe.operators.rules import Rule
 from linkframe.queries.inputs import (
     ADDRESS,
@@ -22,6 +26,8 @@ from linkframe.queries.inputs import (
     resolve_register,
     scratch_store,
 )
+from linkframe.sources.changes import record_changes
+from linkframe.sources.tables import read_table
 
 
 def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +38,7 @@ def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def entity_clusters_reviewed(spark: SparkSession, folder: str) -> DataFrame:
     """Entities that honour the clerks: confirmed pairs are linked, and rejected pairs are kept apart."""
     register = resolve_register(spark, folder)
-    return entities.reviewed_entities(register.records, register.find_matches(), clerk_verdicts(spark, folder))
+    return entities.reviewed_entities(register.records, register.matches, clerk_verdicts(spark, folder))
 
 
 def entity_match_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,23 +50,23 @@ def entity_match_merge(spark: SparkSession, folder: str) -> DataFrame:
 def entity_pivot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Tight entities, in which every client matches the centre directly."""
     register = resolve_register(spark, folder)
-    return entities.pivot_entities(register.records, register.find_matches())
+    return entities.pivot_entities(register.records, register.matches)
 
 
 def entity_link_paths(spark: SparkSession, folder: str) -> DataFrame:
     """For every client, a shortest chain of matches to the first record of its entity."""
     register = resolve_register(spark, folder)
-    return entities.link_paths(register.records, register.find_matches())
+    return entities.link_paths(register.records, register.matches)
 
 
 def entity_weak_links(spark: SparkSession, folder: str) -> DataFrame:
     """The single matches that hold two halves of an entity together."""
-    return entities.weak_links(resolve_register(spark, folder).find_matches())
+    return entities.weak_links(resolve_register(spark, folder).matches)
 
 
 def entity_quality(spark: SparkSession, folder: str) -> DataFrame:
     """For each entity of several clients: how densely it is linked, and how far its records contradict each other."""
-    register = resolve_register(spark, folder, "birth_date")
+    register = resolve_register(spark, folder, "birth_date", write_matches=True)
     counted = {
         "birth_dates": F.array("birth_date"),
         "identifiers": F.col(f"std_{IDENTIFIER}"),
@@ -71,6 +77,15 @@ def entity_quality(spark: SparkSession, folder: str) -> DataFrame:
     return graded.select("entity_id", "record_count", "link_count", "density", "min_score", "mean_score", *counted)
 
 
+def entity_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """How entities merge, split, appear and vanish between a run before the change log and one after it."""
+    before = resolve_register(spark, folder, "updated_at")
+    changes = with_ids(record_changes(read_table(spark, folder, "person_changes")), before.job.key)
+    index = changed_index(before.index, changes)
+    after = entities.connected_entities(index.values, cross_match(index, before.job.threshold))
+    return entity_reports.change_log(before.entities, after)
+
+
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store one best record per entity, and each client's entity, and read the best records back."""
     register = resolve_register(spark, folder, "lastnames", "address", "birth_date", "updated_at")
@@ -109,8 +124,8 @@ def household_groups(spark: SparkSession, folder: str) -> DataFrame:
 def shared_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """The document numbers that several entities use: misuse, placeholders or missed matches."""
     register = resolve_register(spark, folder)
-    numbers = register.index.keys().where(F.col("attr_type") == IDENTIFIER)
-    return entity_reports.values_shared_by_entities(numbers, register.entities).drop("attr_type")
+    numbers = explode_values(register.members, [register.job.rules[IDENTIFIER]], ["entity_id"])
+    return entity_reports.values_shared_by_entities(numbers).drop("attr_type")
 
 
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkframe.operators.entity_reports import change_log
 from linkframe.operators.matching import linkage_pairs
 from linkframe.plans.linkage_job import TABLES, run_linkage
 from linkframe.plans.update_job import apply_changes
@@ -73,12 +72,6 @@ def linkage_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     return compare_links(linkage_pairs(before.read("linkage")), linkage_pairs(after.read("linkage")))
 
 
-def entity_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """How the change log makes the stored entities merge, split, appear and vanish."""
-    before, after = _before_and_after_changes(spark, folder, "entities")
-    return change_log(before.read("entities"), after.read("entities"))
-
-
 def _stored(spark: SparkSession, folder: str, *tables: str) -> Store:
     store = scratch_store(spark)
     run_linkage(register_job(spark, folder), store, tables)

@@ -47,7 +47,7 @@ def stream_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     store = _follow_changes(scratch_store(spark), folder, handle)
     return counts.flooding_values(store, min_records=3, min_percent=1).selectExpr(
-        "week_start", "attr_type", "std_value", "value_records AS value_clients", "week_records AS week_clients"
+        "week_start", "attr_type", "std_value", "records AS value_clients", "week_records AS week_clients"
     )
 
 

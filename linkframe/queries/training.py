@@ -57,7 +57,7 @@ def learned_blocking_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The different given names that matched clients bear, as proposals for the dictionary."""
-    register = inputs.resolve_register(spark, folder, "firstnames")
+    register = inputs.resolve_register(spark, folder, "firstnames", write_matches=True)
     return name_variants(register.members, register.matches, register.job.rules[inputs.GIVEN_NAME])
 
 
@@ -79,7 +79,7 @@ def learned_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     judged = levels.of_candidates(_CLOSE.keys()).select(*PAIR, model.probability().alias("probability"))
     store = scratch_store(spark)
     store.write("links", judged.where(F.col("probability") >= _LINK_PROBABILITY), PAIR)
-    records = trusted_run(spark, register_job(spark, folder)).records
+    records = trusted_run(spark, register_job(spark, folder)).records.select("pk")
     store.write("entities", connected_entities(records, store.read("links")), ["pk"])
     store.commit()
     return store.read("entities")

@@ -62,7 +62,9 @@ def salted_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
-    one_salt = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_salts, 1)"))
+    # A null key matches nothing, so its rows may go anywhere.
+    is_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    one_salt = F.pmod(F.xxhash64(*spread_by), F.expr(f"coalesce(_salts, IF({is_null}, {MAX_SALTS}, 1))"))
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     return salted(left, one_salt).join(salted(right, every_salt), [*keys, "_salt"], how).drop("_salt")
 

@@ -6,6 +6,8 @@ are first read as variants, which keep their JSON types, and only then converted
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,25 +28,31 @@ def parse_lines(lines: DataFrame, schema: str, id_field: str, text: str = "raw_l
     type) and ``bad_type`` (another field or a list element has the wrong type). Undeclared fields are ignored, and
     missing ones are null. Fields may be bigints, strings, booleans and lists of them.
     """
-    fields = T.StructType.fromDDL(schema).fields
-    untyped = T.StructType([T.StructField(field.name, T.VariantType()) for field in fields])
-    wrapper = T.StructType().add("line", untyped).add("end", "boolean").add("_unreadable", "string")
-    # No text can be one value both inside an object and inside a list unless it is exactly one value.
-    in_object = F.from_json(F.concat(F.lit('{"line":'), text, F.lit(',"end":true}')), wrapper, _STRICT_JSON)
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    parsed = lines.withColumn("_json", in_object)
-
-    cells = {field.name: F.col("_json.line")[field.name] for field in fields}
-    fits = {field.name: _fits(cells[field.name], field.dataType) for field in fields}
-    is_object = F.expr("_json._unreadable IS NULL AND _json.end") & F.col(text).rlike(r"\A\s*\{") & (values == 1)
-    has_id = fits[id_field] & (F.schema_of_variant(cells[id_field]) != "VOID")
+    types = {field.name: field.dataType for field in T.StructType.fromDDL(schema)}
+    line = F.col("_line")
+    # Variants refuse an object that repeats a name. A line that fails is therefore read again with fewer fields.
+    is_json = line.isNotNull() | _read(text, []).isNotNull()
+    record_id = F.when(line.isNotNull(), line[id_field]).otherwise(_read(text, [id_field])[id_field])
+    # No text is one value both inside an object and inside a list unless it is exactly one value.
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    has_id = _fits(record_id, types[id_field]) & (F.schema_of_variant(record_id) != "VOID")
+    fits = F.array(line.isNotNull(), *(_fits(line[name], data_type) for name, data_type in types.items()))
     fault = (
-        F.when(~is_object.eqNullSafe(True), "malformed")
+        F.when(~(F.col(text).rlike(r"\A\s*\{") & is_json & is_alone).eqNullSafe(True), "malformed")
         .when(~has_id.eqNullSafe(True), "bad_id")
-        .when(F.array_contains(F.array(*fits.values()), False), "bad_type")
+        .when(F.array_contains(fits, False), "bad_type")
     )
-    typed = {field.name: F.when(F.isnull("fault"), cells[field.name].cast(field.dataType)) for field in fields}
-    return parsed.withColumn("fault", fault).withColumns(typed).drop("_json")
+    typed = {name: F.when(F.isnull("fault"), line[name].cast(data_type)) for name, data_type in types.items()}
+    return lines.withColumn("_line", _read(text, types)).withColumn("fault", fault).withColumns(typed).drop("_line")
+
+
+def _read(text: str, names: Iterable[str]) -> Column:
+    """The named fields of a JSON object as variants; null if any part of the text cannot be read."""
+    untyped = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    wrapper = T.StructType().add("line", untyped).add("end", "boolean").add("_unreadable", "string")
+    wrapped = F.from_json(F.concat(F.lit('{"line":'), text, F.lit(',"end":true}')), wrapper, _STRICT_JSON)
+    whole = F.filter(F.array(wrapped), lambda read: read["end"] & read["_unreadable"].isNull())
+    return F.get(whole, 0)["line"]
 
 
 def _fits(cell: Column, data_type: T.DataType) -> Column:

@@ -32,7 +32,7 @@ def fetch_members(store: Store, register: RecordIndex, keys: DataFrame) -> DataF
 
 def merge_values(store: Store, altered: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Standardize the rows that ``merge_records`` altered. Returns the keys gained (``step`` 1) and lost (-1)."""
-    before = store.fetch("values", altered)
+    before = store.fetch("values", altered, unique=True)
     after = store.upsert("values", standardized_values(spread(altered, "pk"), rules, ["_deleted"]), removed="_deleted")
     versions = before.selectExpr("*", "-1 AS step").unionByName(after.selectExpr("*", "1 AS step"))
     keys = explode_values(versions, rules, ["pk", "step"])
@@ -53,12 +53,12 @@ def merge_buckets(store: Store, moves: DataFrame, rules: Sequence[Rule], cap: in
     )
     shrank = f"old_size > {cap} AND bucket_size BETWEEN 1 AND {cap}"
     touched, measured = materialize_measured(
-        growth.join(store.fetch("buckets", moves), BUCKET, "left").selectExpr(
+        store.with_stored("buckets", growth, "bucket_size", "members").selectExpr(
             *BUCKET,
-            "coalesce(bucket_size, 0) AS old_size",
-            "members AS old_members",
-            "coalesce(bucket_size, 0) + growth AS bucket_size",
-            "array_union(array_except(coalesce(members, array()), gone), joined) AS members",
+            "coalesce(stored.bucket_size, 0) AS old_size",
+            "stored.members AS old_members",
+            "coalesce(stored.bucket_size, 0) + growth AS bucket_size",
+            "array_union(array_except(coalesce(stored.members, array()), gone), joined) AS members",
         ),
         shrunken=F.expr(f"count_if({shrank})"),
     )

@@ -30,7 +30,7 @@ def merge_links(store: Store, register: RecordIndex, affected: DataFrame, thresh
     A link between two other records cannot change, provided that neither they nor a bucket's side of the cap did.
     """
     affected = materialize(affected.selectExpr("pk", "true AS affected").distinct())
-    keys = explode_values(store.fetch("values", affected), register.rules)
+    keys = explode_values(store.fetch("values", affected, unique=True), register.rules)
     members = fetch_members(store, register, keys).join(affected, "pk", "left")
     after = score_meetings(pair_up(members, BUCKET).where("affected OR other_affected"), register, register, threshold)
     before = (
@@ -52,11 +52,11 @@ def merge_entities(store: Store, altered: DataFrame, differences: DataFrame) ->
     unsettled = store.fetch("entities", relinked).select("entity_id").distinct()
     members = store.read("entities").join(unsettled, "entity_id", "left_semi").selectExpr("pk", "false AS _deleted")
     records = altered.select("pk", "_deleted")
-    added = records.join(store.fetch("entities", altered), "pk", "left_anti")
+    added = store.unknown("entities", records)
     region = materialize(
         union_all([members, added, records.where("_deleted")]).groupBy("pk").agg(F.max("_deleted").alias("_deleted"))
     )
-    components = connected_components(linkage_pairs(store.fetch("linkage", region)))
+    components = connected_components(linkage_pairs(store.fetch("linkage", region, unique=True)))
     entities = region.join(components, "pk", "left").withColumn("entity_id", F.coalesce("component", "pk"))
     store.upsert("entities", entities, removed="_deleted")
 

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkframe.runtime.frames import quoted
+from linkframe.operators.changes import latest_changes
 from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import salted_join
 from linkframe.stores.store import Store
@@ -43,26 +43,9 @@ def fetch_records(store: Store, requests: DataFrame, spread_by: Sequence[str]) -
     return salted_join(requests, found, ["pk"], spread_by, "left").fillna({"found": False})
 
 
-def latest_changes(changes: DataFrame, key: str, order: Sequence[str], **totals: Column) -> DataFrame:
-    """Each key's last row in ``order``, with further aggregates over all its rows. Combined before the shuffle."""
-    content = F.struct(*(quoted(name) for name in changes.columns if name != key))
-    aggregates = (total.alias(name) for name, total in totals.items())
-    latest = changes.groupBy(key).agg(F.max_by(content, F.struct(*order)).alias("_latest"), *aggregates)
-    return latest.select(key, "_latest.*", *totals)
-
-
 def merge_records(store: Store, changes: DataFrame, edited_at: str = "updated_at") -> DataFrame:
-    """Apply changes, and return the rows of the table that they altered.
-
-    A change has the record's columns, a ``change_id`` and the flag ``deleted``. It takes effect if it is later, by
-    ``edited_at`` and then by ``change_id``, than the stored record and every other change to it. So neither repeats
-    nor the order and batches in which changes arrive matter.
-    """
-    stored = store.fetch("records", changes).selectExpr("pk", f"struct({edited_at}, _change_id) AS _stored")
-    newer = (
-        latest_changes(changes, "pk", [edited_at, "change_id"])
-        .withColumnsRenamed({"change_id": "_change_id", "deleted": "_deleted"})
-        .join(stored, "pk", "left")
-        .where(f"_stored IS NULL OR struct({edited_at}, _change_id) > _stored")
-    )
-    return store.upsert("records", newer)
+    """Apply changes by the rules of ``operators.changes``, and return the rows of the table that they altered."""
+    version = [edited_at, "_change_id"]
+    renamed = changes.withColumnsRenamed({"change_id": "_change_id", "deleted": "_deleted"})
+    latest = store.with_stored("records", latest_changes(renamed, "pk", version), *version)
+    return store.upsert("records", latest.where(F.isnull("stored") | (F.struct(*version) > F.col("stored"))))

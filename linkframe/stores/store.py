@@ -2,8 +2,8 @@
 
 Data is only ever added, in new subfolders, and becomes visible when a numbered manifest names it. Readers therefore
 see the state before a commit or after it, and a job that dies leaves nothing that counts. A table is a bucketed base
-and a few small tables of later changes, so that an update writes about as much as it changes. One job at a time may
-write to a store.
+and a few small tables of later changes, so that an update writes about as much as it changes and a lookup by key
+never shuffles the base. One job at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ class _Table:
 class Store:
     """The tables in ``folder`` as last committed, and whatever this object has written since.
 
-    New tables get ``buckets`` files each, by default one per core. Aim for a few gigabytes per file at most.
+    ``notes`` are a few texts that are committed with the tables. New tables get ``buckets`` files each, by default
+    one per core. Aim for a few gigabytes per file at most.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -50,7 +51,8 @@ class Store:
         self._manifests = Folder(spark, f"{folder}/manifests")
         latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
         self._version = int(latest.removesuffix(".json")) if latest else 0
-        self._manifest = json.loads(self._manifests.read_text(latest)) if latest else {"tables": {}}
+        self._manifest = json.loads(self._manifests.read_text(latest)) if latest else {"notes": {}, "tables": {}}
+        self.notes: dict[str, str] = dict(self._manifest["notes"])
         self._tables = _parse(self._manifest["tables"])
         self._bases: dict[str, DataFrame] = {}
 
@@ -59,18 +61,33 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table's present rows. Later writes do not alter the DataFrame."""
-        table = self._table(name)
-        base = self._read_base(table)
-        if not table.changes:
-            return base
-        untouched = base.join(self._read_changes(table, *table.changes), list(table.key), "left_anti")
-        changed = self._latest_changes(table).where("NOT _removed").drop("_removed")
-        return untouched.unionByName(changed).select(*map(quoted, base.columns))
+        return union_all(self._pieces(self._table(name)))
 
-    def fetch(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. The bucketed base is not shuffled for this."""
+    def fetch(self, name: str, wanted: DataFrame, unique: bool = False) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. Saying that its keys are ``unique`` saves making them so."""
         key = list(self._table(name).key)
-        return self.read(name).join(wanted.select(*key).distinct(), key, "left_semi")
+        return self.read(name).join(wanted if unique else wanted.select(*key).distinct(), key, "left_semi")
+
+    def with_stored(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
+        """Give rows with unique keys the struct ``stored``: these columns of the stored row, or null if there is none.
+
+        While the table does not exist, ``rows`` must have the columns too, to give them their types.
+        """
+        if name not in self:
+            return rows.withColumn("stored", F.when(F.lit(False), F.struct(*columns)))
+        table = self._table(name)
+        pieces = {f"_stored_{number}": piece for number, piece in enumerate(self._pieces(table))}
+        for alias, piece in pieces.items():
+            rows = rows.join(piece.select(*table.key, F.struct(*columns).alias(alias)), list(table.key), "left")
+        return rows.withColumn("stored", F.coalesce(*pieces)).drop(*pieces)
+
+    def unknown(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of some rows with unique keys that the table lacks; all of them if it does not exist yet."""
+        if name in self:
+            table = self._table(name)
+            for piece in self._pieces(table):
+                rows = rows.join(piece, list(table.key), "left_anti")
+        return rows
 
     def write(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Give a table new content, laid out by ``key``. For ``upsert`` the key must be unique and never null."""
@@ -78,6 +95,7 @@ class Store:
         writer = rows.repartition(table.buckets, *key).write.bucketBy(table.buckets, *key).sortBy(*key)
         with self._catalog_entry() as entry:
             writer.saveAsTable(entry, format="parquet", path=self._path(table.base))
+            self._bases[table.base] = self.spark.table(entry)
         self._tables[name] = table
 
     def upsert(self, name: str, rows: DataFrame, removed: str = "false") -> DataFrame:
@@ -93,22 +111,16 @@ class Store:
             self._compact(name)
         return self._read_changes(table, part).where("NOT _removed").drop("_removed")
 
-    def put(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def put(self, name: str, rows: DataFrame, key: Sequence[str], removed: str = "false") -> DataFrame:
         """Like ``upsert``, but a table that does not exist yet is created."""
         if name in self:
-            return self.upsert(name, rows)
-        self.write(name, rows, key)
+            return self.upsert(name, rows, removed)
+        self.write(name, rows.where(f"NOT ({removed})"), key)
         return self.read(name)
 
-    def unknown(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows whose keys the table lacks; all of them if it does not exist yet."""
-        if name not in self:
-            return rows
-        return rows.join(self.fetch(name, rows), list(self._table(name).key), "left_anti")
-
     def commit(self) -> None:
         """Make everything written through this object visible, all at once."""
-        self._publish({"tables": _describe(self._tables)})
+        self._publish({"notes": dict(self.notes), "tables": _describe(self._tables)})
 
     def begin_rebuild(self, label: str) -> None:
         """Start on new content for the whole store, from what an unfinished rebuild with this label saved, if any."""
@@ -118,7 +130,7 @@ class Store:
     def save_progress(self, label: str) -> None:
         """Record the tables rebuilt so far. Readers go on seeing the last commit."""
         unfinished = {"label": label, "tables": _describe(self._tables)}
-        self._publish({"tables": self._manifest["tables"], "unfinished": unfinished})
+        self._publish({**self._manifest, "unfinished": unfinished})
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest manifest does not name. Removing them is left to the store's owner."""
@@ -134,6 +146,15 @@ class Store:
     def _path(self, part: str) -> str:
         return f"{self.folder}/data/{part}"
 
+    def _pieces(self, table: _Table) -> list[DataFrame]:
+        """The untouched rows of the base, which stay bucketed, and the rows that later changes put there."""
+        base = self._read_base(table)
+        if not table.changes:
+            return [base]
+        untouched = base.join(self._read_changes(table, *table.changes), list(table.key), "left_anti")
+        changed = self._latest_changes(table).where("NOT _removed").drop("_removed")
+        return [untouched.select(*map(quoted, base.columns)), changed]
+
     def _read_base(self, table: _Table) -> DataFrame:
         if table.base not in self._bases:
             key = ", ".join(table.key)

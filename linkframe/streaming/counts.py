@@ -8,33 +8,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.operators.blocking import BUCKET
+from linkframe.operators.changes import latest_changes
 from linkframe.operators.index import standardized_values
 from linkframe.operators.keys import explode_values
 from linkframe.operators.rules import Rule
 from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import salted_join
-from linkframe.stores.records import latest_changes
 from linkframe.stores.store import Store
 
 _ORDER = ["updated_at", "change_id"]
 _MICROS_PER_DAY = 86_400_000_000
 
+# The type under which all records of a week are counted. No rule can have it.
+_WHOLE_WEEK = -1
+
 
 def update_bucket_sizes(store: Store, changes: DataFrame, rules: Sequence[Rule]) -> None:
     """Fold in a batch of changes, which have ``pk``, ``change_id``, ``updated_at`` and the flag ``deleted``.
 
     The table ``current_values`` remembers what each record contributes, so that a later change can take it back.
     """
-    newer = latest_changes(changes, "pk", _ORDER)
-    if "current_values" in store:
-        stored = store.fetch("current_values", changes)
-        newer = newer.join(stored.select("pk", F.struct(*_ORDER).alias("stored")), "pk", "left")
-        newer = newer.where(F.isnull("stored") | (F.struct(*_ORDER) > F.col("stored")))
-        written = store.upsert("current_values", _current_values(newer, rules))
-        replaced = stored.join(written, "pk", "left_semi")
-    else:
-        written = store.put("current_values", _current_values(newer, rules), ["pk"])
-        replaced = written.limit(0)
+    latest = store.with_stored("current_values", latest_changes(changes, "pk", _ORDER), *_ORDER)
+    newer = latest.where(F.isnull("stored") | (F.struct(*_ORDER) > F.col("stored")))
+    values = standardized_values(newer, rules, [*_ORDER, "deleted"])
+    before = store.read("current_values") if "current_values" in store else values.limit(0)
+    written = store.put("current_values", values, ["pk"])
+    replaced = before.join(written, "pk", "left_semi")
     versions = written.selectExpr("*", "1L AS bucket_size").unionByName(replaced.selectExpr("*", "-1L AS bucket_size"))
     steps = explode_values(versions.where("NOT deleted"), rules, ["bucket_size"])
     _add_to_counts(store, "bucket_sizes", steps, BUCKET, "bucket_size")
@@ -48,19 +47,31 @@ def live_bucket_sizes(store: Store, cap: int) -> DataFrame:
 
 
 def update_weekly_counts(store: Store, changes: DataFrame, rules: Sequence[Rule]) -> None:
-    """Count the distinct records changed in each week of ``updated_at``, in all and by value. Deletions do not count."""
+    """Count the distinct records edited in each week of ``updated_at``, in all and by value. Deletions do not count.
+
+    The table ``sightings`` remembers which records have been counted where.
+    """
     edits = changes.where("NOT deleted").withColumn("week_start", week_start(F.col("updated_at")))
-    values = materialize(standardized_values(edits, rules, ["week_start"]))
-    _count_distinct_records(store, "week", values, ["week_start"])
-    _count_distinct_records(store, "value", explode_values(values, rules, ["pk", "week_start"]), [*BUCKET, "week_start"])
+    values = standardized_values(edits, rules, ["week_start"])
+    sets = ", ".join(f"{rule.attr_type}, CAST({rule.output} AS ARRAY<STRING>)" for rule in rules)
+    in_week = f"{_WHOLE_WEEK}, CAST(array('') AS ARRAY<STRING>)"
+    sightings = (
+        values.selectExpr("pk", "week_start", f"stack({len(rules) + 1}, {in_week}, {sets}) AS (attr_type, _values)")
+        .selectExpr("pk", "week_start", "attr_type", "explode(_values) AS std_value")
+        .distinct()
+    )
+    first_seen = store.put("sightings", store.unknown("sightings", sightings), sightings.columns)
+    group = [*BUCKET, "week_start"]
+    _add_to_counts(store, "weekly_counts", first_seen.selectExpr(*group, "1L AS records"), group, "records")
     store.commit()
 
 
 def flooding_values(store: Store, min_records: int, min_percent: int) -> DataFrame:
-    """Per week, the values that at least ``min_records`` and ``min_percent`` of its changed records had."""
-    frequent = store.read("value_counts").where(f"value_records >= {min_records}")
-    weighed = salted_join(frequent, store.read("week_counts"), ["week_start"], BUCKET)
-    return weighed.where(f"100 * value_records >= {min_percent} * week_records")
+    """The values whose ``records`` in a week are at least ``min_records`` and ``min_percent`` of ``week_records``."""
+    counts = store.read("weekly_counts")
+    weeks = counts.where(f"attr_type = {_WHOLE_WEEK}").selectExpr("week_start", "records AS week_records")
+    frequent = counts.where(f"attr_type != {_WHOLE_WEEK} AND records >= {min_records}")
+    return salted_join(frequent, weeks, ["week_start"], BUCKET).where(f"100 * records >= {min_percent} * week_records")
 
 
 def week_start(moment: Column) -> Column:
@@ -70,22 +81,8 @@ def week_start(moment: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def _current_values(changes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return standardized_values(changes, rules, [*_ORDER, "deleted"])
-
-
-def _count_distinct_records(store: Store, subject: str, rows: DataFrame, group: list[str]) -> None:
-    """Raise ``<subject>_counts`` by the records that ``<subject>_sightings`` has not seen in their group yet."""
-    sightings = f"{subject}_sightings"
-    first_seen = store.put(sightings, store.unknown(sightings, rows.select("pk", *group).distinct()), ["pk", *group])
-    count = f"{subject}_records"
-    _add_to_counts(store, f"{subject}_counts", first_seen.selectExpr(*group, f"1L AS {count}"), group, count)
-
-
 def _add_to_counts(store: Store, name: str, steps: DataFrame, key: list[str], count: str) -> None:
     """Add signed steps to a stored count per key. A count that falls to zero loses its row."""
-    total = F.sum(count).alias(count)
-    if name in store:
-        store.upsert(name, steps.unionByName(store.fetch(name, steps)).groupBy(*key).agg(total), f"{count} = 0")
-    else:
-        store.write(name, steps.groupBy(*key).agg(total), key)
+    growth = steps.groupBy(*key).agg(F.sum(count).alias(count)).where(f"{count} != 0")
+    totals = store.with_stored(name, growth, count).withColumn(count, F.expr(f"{count} + coalesce(stored.{count}, 0)"))
+    store.put(name, totals.drop("stored"), key, removed=f"{count} = 0")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkframe.operators.changes import latest_changes
 from linkframe.runtime.scratch import materialize
-from linkframe.stores.records import latest_changes
 from linkframe.stores.store import Store
 
 

@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         if "job" in options:
             options.job = load_job(options.job)
-        spark = SparkSession.getActiveSession() or create_session()
+        spark = SparkSession.getActiveSession() or create_session(settings=dict(options.conf))
         if options.tables:
             register_folder(spark, options.tables)
         options.run(spark, options)
@@ -40,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _block(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the records that share a value, and put out one stage."""
-    _put_out(getattr(run_blocking(spark, options.job), options.stage), options)
+    run = run_blocking(spark, options.job, quarantine_to=options.quarantine)
+    _put_out(getattr(run, options.stage), options)
 
 
 def _link(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new folder for the rows as Parquet; without it the first rows are shown")
 
     parser = argparse.ArgumentParser(prog="linkframe", description=__doc__)
+    parser.add_argument("--conf", nargs=2, action="append", default=[], help="a Spark setting's key and value")
     parser.set_defaults(tables=None)
     commands = parser.add_subparsers(title="commands", required=True)
 
@@ -106,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("block", _block, job, tables, output).add_argument("--stage", choices=_STAGES, default="related_summary")
+    block = command("block", _block, job, tables, output)
+    block.add_argument("--stage", choices=_STAGES, default="related_summary")
+    block.add_argument("--quarantine", help="a new folder for the rows that the job sets aside for a null in the key")
     link = command("link", _link, job, tables, store)
     link.add_argument("--keep", nargs="+", choices=TABLES, default=TABLES, help="the tables to store")
     link.add_argument("--stop-after", choices=TABLES, help="save the progress and stop after this table")

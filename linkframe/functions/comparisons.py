@@ -19,6 +19,11 @@ class WithinEdits:
         return F.levenshtein(value, other, self.edits) >= 0
 
 
+def shares_a_value(values: str, others: str) -> str:
+    """A SQL condition on two columns of sets. Most sets have one value, and those are compared without hashing."""
+    return f"IF(size({values}) = 1, array_contains({others}, get({values}, 0)), arrays_overlap({values}, {others}))"
+
+
 def jaccard(values: Column, others: Column) -> Column:
     """The share of the values of two sets, not both empty, that both of them have."""
     return F.size(F.array_intersect(values, others)) / F.size(F.array_union(values, others))

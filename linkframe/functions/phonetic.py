@@ -122,6 +122,9 @@ _SPELLINGS = {
 _SOUNDS = string.ascii_uppercase + "0 "
 _MARKS = string.ascii_lowercase + "{|"
 
+# Tried first, which saves time and changes no result.
+_COMMONEST_SOUNDS = "NRLTKMPSF"
+
 
 def double_metaphone(name: Column, alternate: bool = False) -> Column:
     """The primary or the alternate Double Metaphone code; the empty string for a name without any sound."""
@@ -149,7 +152,8 @@ def _rewriting(alternate: bool) -> tuple[str, str]:
         letter: [(spelling, second if alternate else first) for spelling, first, second in spellings]
         for letter, spellings in _SPELLINGS.items()
     }
-    sounds = sorted({sound for spellings in rules.values() for _, sound in spellings} - {""})
+    heard = (sound for spellings in rules.values() for _, sound in spellings if sound)
+    sounds = dict.fromkeys([*_COMMONEST_SOUNDS, *heard])
     sounding = "|".join(f"({_spellings_of(sound, rules)})" for sound in sounds)
     pattern = f"(?s)(?:{sounding}|{_spellings_of('', rules)}|.){_VOWEL}*+"
     as_mark = str.maketrans(_SOUNDS, _MARKS)

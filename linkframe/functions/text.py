@@ -48,7 +48,7 @@ def clean_names(names: Column) -> Column:
 
 def identifier(text: Column) -> Column:
     """Keep the ASCII letters and digits, upper-cased. An all-zero placeholder becomes the empty string."""
-    return F.upper(F.regexp_replace(text, r"\A[^A-Za-z1-9]*+\z|[^A-Za-z0-9]+", ""))
+    return F.regexp_replace(F.upper(F.regexp_replace(text, r"\P{Alnum}", "")), r"\A0+\z", "")
 
 
 def words(text: Column) -> Column:

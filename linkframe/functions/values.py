@@ -35,13 +35,11 @@ def value_set(cell: Column, data_type: T.DataType) -> Column:
     """
     if isinstance(data_type, T.MapType):
         texts = F.transform(F.map_entries(cell), lambda entry: _entry_text(entry, data_type))
-    elif not isinstance(data_type, T.ArrayType):
-        texts = F.array(value_text(cell, data_type))
-    elif isinstance(data_type.elementType, T.StringType):
-        texts = cell
-    else:
+    elif isinstance(data_type, T.ArrayType):
         texts = F.transform(cell, lambda element: value_text(element, data_type.elementType))
-    return F.coalesce(F.array_except(texts, F.expr("array(CAST(NULL AS STRING))")), F.array())
+    else:
+        return F.array_compact(F.array(value_text(cell, data_type)))
+    return F.coalesce(F.array_distinct(F.array_compact(texts)), F.array())
 
 
 def holds_bigints(data_type: T.DataType) -> bool:

@@ -36,29 +36,28 @@ class PairLevels:
     def __init__(self, index: RecordIndex):
         self._index = index
         self._frequencies = value_frequencies(index)
+        self._everywhere = index.values.count() * _EVERYWHERE_SHARE
         self.columns = [f"level_{rule.attr_type}" for rule in index.rules]
 
     def of_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add the levels to given pairs. Pairs with an unknown record are left out."""
-        compared = with_rarest_shared(side_by_side(pairs, self._frequencies), self._index.rules)
-        return self._with_levels(compared).select(*pairs.columns, *self.columns)
+        return self._with_levels(side_by_side(pairs, self._frequencies)).select(*pairs.columns, *self.columns)
 
     def of_candidates(self, blocking_types: Collection[int]) -> DataFrame:
         """Every pair that shares a bucket of one of ``blocking_types`` within the cap, with its levels."""
         blocking = [rule for rule in self._index.rules if rule.attr_type in blocking_types]
-        others = [rule for rule in self._index.rules if rule.attr_type not in blocking_types]
-        compared = with_rarest_shared(candidates_with_frequencies(self._frequencies, blocking, self._index.cap), others)
-        return self._with_levels(compared).select(*PAIR, *self.columns)
+        pairs = candidates_with_frequencies(self._frequencies, blocking, self._index.cap)
+        return self._with_levels(pairs).select(*PAIR, *self.columns)
 
-    def _with_levels(self, compared: DataFrame) -> DataFrame:
+    def _with_levels(self, pairs: DataFrame) -> DataFrame:
         levels = {}
         for name, rule in zip(self.columns, self._index.rules):
-            own, size = rule.output, f"rarest_size_{rule.attr_type}"
+            own, size = rule.output, f"rarest_{rule.attr_type}"
             exact = f"""CASE WHEN size({own}) = 0 OR size(other_{own}) = 0 THEN {Level.MISSING}
                              WHEN {size} <= {_RARE_RECORDS} THEN {Level.SAME_RARE}
-                             WHEN {size} > {self._index.row_count * _EVERYWHERE_SHARE} THEN {Level.SAME_EVERYWHERE}
+                             WHEN {size} > {self._everywhere} THEN {Level.SAME_EVERYWHERE}
                              WHEN {size} <= {self._index.cap} THEN {Level.SAME_WITHIN_CAP}
                              WHEN {size} IS NOT NULL THEN {Level.SAME_COMMON} END"""
             close = [F.when(some_values_agree(rule), Level.CLOSE.value)] if rule.comparison else []
             levels[name] = F.coalesce(F.expr(exact), *close, F.lit(Level.DIFFERENT.value))
-        return compared.withColumns(levels)
+        return with_rarest_shared(pairs, self._index.rules).withColumns(levels)

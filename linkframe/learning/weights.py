@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.matching import side_by_side
-from linkframe.runtime.frames import small_table, union_all
+from linkframe.runtime.frames import small_table, stacked, union_all
 
 _START_SHARE, _START_M, _START_U = 0.1, 0.9, 0.1
 _LIMITS = (0.000001, 0.999999)
@@ -24,10 +24,10 @@ def weights_from_verdicts(verdicts: DataFrame, index: RecordIndex) -> DataFrame:
 
     A pair counts for a type only if both records have a value of it. Add-one smoothing keeps all weights finite.
     """
-    sets = ", ".join(f"{rule.attr_type}, {rule.output}, other_{rule.output}" for rule in index.rules)
+    sets = ((rule.attr_type, rule.output, f"other_{rule.output}") for rule in index.rules)
     outcomes = (
         side_by_side(verdicts, index.values)
-        .selectExpr("is_match", f"stack({len(index.rules)}, {sets}) AS (attr_type, own, others)")
+        .selectExpr("is_match", stacked(["attr_type", "own", "others"], sets))
         .where("size(own) > 0 AND size(others) > 0")
         .selectExpr("attr_type", "is_match", "arrays_overlap(own, others) AS agrees")
     )

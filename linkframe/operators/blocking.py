@@ -7,9 +7,9 @@ counted before anything is gathered or paired, so no task ever holds more than `
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkframe.runtime import skew
@@ -52,15 +52,34 @@ def buckets(keys: DataFrame, cap: int) -> DataFrame:
 
 def related_records(keys: DataFrame, cap: int) -> DataFrame:
     """Every key with ``bucket_size`` and the bucket's smaller ids in ``related``; none if the bucket is oversized."""
-    return _over_smaller_members(keys, cap, related=F.collect_list)
+    sized = skew.split_hot_groups(keys, BUCKET, "bucket_size", ["pk"], keep_whole=cap)
+    member = F.expr(f"IF(bucket_size <= {cap}, pk, NULL)")
+    return sized.withColumn("related", F.collect_list(member).over(_before([*BUCKET, "part"], "pk"))).drop("part")
 
 
 def related_summary(keys: DataFrame, cap: int) -> DataFrame:
     """Like ``related_records``, but with the count, least and greatest of the smaller ids instead of their list.
 
-    The lists of a bucket grow with the square of its size. This stays linear, so it suits very high caps.
+    The lists of a bucket grow with the square of its size. This stays linear, so it suits any cap. A hot bucket is
+    cut into ranges of ids; each range is summarized by itself and then takes over the totals of those before it.
     """
-    return _over_smaller_members(keys, cap, related_count=F.count, related_min=F.min, related_max=F.max)
+    ranged, is_split = skew.split_into_ranges(keys, BUCKET, "pk")
+    part = [*BUCKET, "part"]
+    smaller = _before(part, "pk")
+    size = F.count("*").over(smaller.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    count, least, greatest = (aggregate("pk").over(smaller) for aggregate in (F.count, F.min, F.max))
+    if is_split:
+        ranged = ranged.join(_totals_of_earlier_ranges(ranged.where("part > 0")), part, "left")
+        size, count = F.coalesce("whole_size", size), count + F.expr("coalesce(count_before, 0)")
+        least, greatest = F.least("least_before", least), F.greatest("greatest_before", greatest)
+    summary = ranged.select(*keys.columns, size.alias("bucket_size"), F.array(count, least, greatest).alias("totals"))
+    return summary.selectExpr(
+        *keys.columns,
+        "bucket_size",
+        f"IF(bucket_size <= {cap}, totals[0], 0) AS related_count",
+        f"IF(bucket_size <= {cap}, totals[1], NULL) AS related_min",
+        f"IF(bucket_size <= {cap}, totals[2], NULL) AS related_max",
+    )
 
 
 def bucket_pairs(keys: DataFrame, cap: int) -> DataFrame:
@@ -106,10 +125,20 @@ def _without_hottest(keys: DataFrame, sizes: DataFrame, cap: int) -> DataFrame:
     return remaining.hint("merge")
 
 
-def _over_smaller_members(keys: DataFrame, cap: int, **aggregates: Callable[[Column], Column]) -> DataFrame:
-    """Aggregate the ids before each member. Sizing and aggregating share one shuffle."""
-    sized = skew.split_hot_groups(keys, BUCKET, "bucket_size", ["pk"], keep_whole=cap)
-    before = Window.partitionBy(*BUCKET, "part").orderBy("pk").rowsBetween(Window.unboundedPreceding, -1)
-    member = F.expr(f"IF(bucket_size <= {cap}, pk, NULL)")
-    columns = {name: aggregate(member).over(before) for name, aggregate in aggregates.items()}
-    return sized.withColumns(columns).drop("part")
+def _totals_of_earlier_ranges(ranged: DataFrame) -> DataFrame:
+    ranges = ranged.groupBy(*BUCKET, "part").agg(
+        F.count("*").alias("size"), F.min("pk").alias("least"), F.max("pk").alias("greatest")
+    )
+    earlier = _before(BUCKET, "part")
+    return ranges.select(
+        *BUCKET,
+        "part",
+        F.sum("size").over(Window.partitionBy(*BUCKET)).alias("whole_size"),
+        F.sum("size").over(earlier).alias("count_before"),
+        F.min("least").over(earlier).alias("least_before"),
+        F.max("greatest").over(earlier).alias("greatest_before"),
+    )
+
+
+def _before(group: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

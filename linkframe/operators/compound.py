@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.operators.blocking import PAIR, bucket_pairs
+from linkframe.runtime.frames import stacked
 
 
 def compound_keys(values: DataFrame, compounds: Sequence[Sequence[str]], keep: Sequence[str] = ("pk",)) -> DataFrame:
@@ -17,16 +18,12 @@ def compound_keys(values: DataFrame, compounds: Sequence[Sequence[str]], keep: S
     record that lacks a part has no key. Every part is prefixed with its length, so that parts cannot run together.
     """
     parts = [f"_part_{position}" for position in range(max(map(len, compounds)))]
-    cells = []
-    for attr_type, compound in enumerate(compounds):
-        padded = [*compound, *["array('')"] * (len(parts) - len(compound))]
-        cells += [str(attr_type), *(f"CAST({part} AS ARRAY<STRING>)" for part in padded)]
-    rows = values.selectExpr(*keep, f"stack({len(compounds)}, {', '.join(cells)}) AS (attr_type, {', '.join(parts)})")
+    padded = ([n, *compound, *["array('')"] * (len(parts) - len(compound))] for n, compound in enumerate(compounds))
+    rows = values.selectExpr(*keep, stacked(["attr_type", *parts], padded))
     for part in parts:
         rows = rows.withColumn(part, F.explode(part))
     joined = ", ".join(f"octet_length({part}), ':', {part}" for part in parts)
-    keys = rows.selectExpr(*keep, "attr_type", f"concat_ws('', {joined}) AS std_value")
-    return keys.where("attr_type IS NOT NULL")
+    return rows.selectExpr(*keep, "attr_type", f"concat_ws('', {joined}) AS std_value")
 
 
 def compound_pairs(values: DataFrame, compounds: Mapping[str, Sequence[str]], cap: int) -> DataFrame:

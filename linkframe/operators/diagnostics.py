@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkframe.operators.blocking import BUCKET, PAIRS_IN_BUCKET, bucket_sizes, with_bucket_size
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.matching import cross_match
-from linkframe.runtime.frames import union_all
+from linkframe.runtime.frames import stacked, union_all
 
 
 def each_cap(caps: Sequence[int]) -> Column:
@@ -20,8 +20,8 @@ def each_cap(caps: Sequence[int]) -> Column:
 
 def attribute_profile(index: RecordIndex) -> DataFrame:
     """How complete and how selective each attribute type is. No cap applies."""
-    flags = ", ".join(f"{rule.attr_type}, size({rule.output}) > 0" for rule in index.rules)
-    records = index.values.selectExpr(f"stack({len(index.rules)}, {flags}) AS (attr_type, has_value)")
+    flags = ((rule.attr_type, f"size({rule.output}) > 0") for rule in index.rules)
+    records = index.values.selectExpr(stacked(["attr_type", "has_value"], flags))
     completeness = records.groupBy("attr_type", "has_value").agg(F.count("*").alias("records"))
     return _per_type(
         index,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkframe.operators.blocking import BUCKET, usable_keys
 from linkframe.operators.entities import connected_entities
 from linkframe.operators.index import RecordIndex
+from linkframe.runtime.frames import stacked
 from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import salted_join
 
@@ -40,8 +41,8 @@ def summarize_entities(
     ]
     sets = {name: values for _, columns in results for name, values in columns.items()}
     # All sets are tallied in one pass: each value gets a row in which the columns of the other sets are null.
-    diagonal = ", ".join(name if name == filled else "NULL" for filled in sets for name in sets)
-    values = members.withColumns(sets).selectExpr("entity_id", f"stack({len(sets)}, {diagonal}) AS ({', '.join(sets)})")
+    diagonal = ([name if name == filled else "NULL" for name in sets] for filled in sets)
+    values = members.withColumns(sets).selectExpr("entity_id", stacked(list(sets), diagonal))
     for name in sets:
         values = values.withColumn(name, F.explode_outer(name))
     per_entity = (
@@ -89,6 +90,27 @@ def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def stable_ids(before: DataFrame, after: DataFrame, run: str) -> DataFrame:
+    """Give the records of ``after`` a ``stable_id`` that other systems can go on using from the run ``before``.
+
+    An earlier ``entity_id`` passes to the entity that has most of its records. An entity that is offered several
+    takes the one that brings most records; ties go to the least id. If it is offered none, it has not ``inherited``
+    its id but gets one hashed from ``run``, a label that no earlier run has had.
+    """
+    survivors = before.selectExpr("pk", "entity_id AS earlier_id").join(after, "pk")
+    heirs = (
+        survivors.groupBy("earlier_id", "entity_id")
+        .count()
+        .groupBy("earlier_id")
+        .agg(F.expr("min(struct(-count AS loss, entity_id)) AS heir"))
+        .groupBy("heir.entity_id")
+        .agg(F.expr("min(struct(heir.loss, earlier_id)).earlier_id AS earlier_id"))
+    )
+    stable_id = F.coalesce("earlier_id", F.xxhash64(F.lit(run), "entity_id")).alias("stable_id")
+    named = salted_join(after, heirs, ["entity_id"], ["pk"], "left")
+    return named.select("pk", "entity_id", stable_id, F.isnotnull("earlier_id").alias("inherited"))
+
+
 def households(index: RecordIndex, entities: DataFrame, address_type: int, surname_type: int) -> DataFrame:
     """Every entity with its ``household_id`` and the household's numbers of entities and records.
 

@@ -21,7 +21,7 @@ from linkframe.runtime.skew import salted_join
 _LOG_REGISTERS = 14
 
 # Sketches of this many tasks are merged before the final merge, so that no task receives them all.
-_SKETCHES_PER_MERGE = 1_000
+SKETCHES_PER_MERGE = 1_000
 
 # Pairs are drawn as all pairs of small random cells of a bucket.
 _CELL_SIZE = 4
@@ -38,7 +38,10 @@ def distinct_values(keys: DataFrame, group: str) -> DataFrame:
         .agg(F.count("*").alias("keys"), sketch.alias("sketch"))
         .selectExpr("attr_type", f"explode(array({group}, NULL)) AS {group}", "keys", "sketch")
         .groupBy("attr_type", group)
-        .agg(F.expr("sum(keys) AS key_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"))
+        .agg(
+            F.sum("keys").alias("key_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )
 
 
@@ -49,8 +52,7 @@ def hot_values(keys: DataFrame, share: float, tolerance: float) -> DataFrame:
     keys. The sketch errs by at most 3.5 / (counters) of them, so it gets enough counters for a third of that.
     """
     counters, reported = math.ceil(3 * 3.5 / tolerance), math.ceil(1 / (share - tolerance))
-    # A group of its own for each task's share of the sketches; any grouping gives the same bounds.
-    bundles = keys.withColumn("bundle", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+    bundles = keys.withColumn("bundle", F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
     return (
         bundles.groupBy("attr_type", "bundle")
         .agg(F.expr("count(*) AS keys"), F.expr(f"approx_top_k_accumulate(std_value, {counters}) AS sketch"))

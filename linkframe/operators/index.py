@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkframe.operators.keys import explode_values, value_sets
 from linkframe.operators.rules import Rule
 from linkframe.operators.standardize import standardize
-from linkframe.runtime.frames import small_table, spread
+from linkframe.runtime.frames import quoted, small_table, spread
 from linkframe.runtime.scratch import materialize, materialize_measured
 from linkframe.runtime.skew import with_group_size
 
@@ -36,25 +36,19 @@ class RecordIndex:
     values: DataFrame
     rules: Sequence[Rule]
     cap: int
-    row_count: int
     max_width: int
 
     @classmethod
     def build(cls, records: DataFrame, rules: Sequence[Rule], cap: int, keep: Sequence[str] = ()) -> RecordIndex:
-        """Standardize records that have a unique ``pk``. The ``keep`` columns are stored beside the values."""
-        return cls.write(standardized_values(spread(records, "pk"), rules, keep), rules, cap)
+        """Standardize records that have a ``pk``. The ``keep`` columns are stored beside the values."""
+        needed = dict.fromkeys(["pk", *keep, *(rule.column for rule in rules)])
+        return cls.write(standardized_values(spread(records.select(*map(quoted, needed))), rules, keep), rules, cap)
 
     @classmethod
     def write(cls, values: DataFrame, rules: Sequence[Rule], cap: int) -> RecordIndex:
         """Index values that are already standardized."""
-        table, measured = materialize_measured(values, row_count=F.count("*"), max_width=F.max("width"))
-        return cls(table, rules, cap, measured["row_count"], measured["max_width"] or 0)
-
-    @classmethod
-    def over(cls, values: DataFrame, rules: Sequence[Rule], cap: int) -> RecordIndex:
-        """Index values that are already standardized and written."""
-        row_count, max_width = values.agg(F.count("*"), F.max("width")).first()
-        return cls(values, rules, cap, row_count, max_width or 0)
+        table, measured = materialize_measured(values, max_width=F.max("width"))
+        return cls(table, rules, cap, measured["max_width"] or 0)
 
     @classmethod
     def from_keys(cls, keys: DataFrame, rules: Sequence[Rule], cap: int) -> RecordIndex:
@@ -97,9 +91,11 @@ class RecordIndex:
         keys = explode_values(self._with_carried(), self.rules, ["pk", "width", "_carried"])
         return keys.select("pk", "width", "_carried.*", "attr_type", "std_value")
 
-    def carried_values(self) -> DataFrame:
-        """``pk``, ``width`` and the value sets, which are null for a wide record."""
-        return self._with_carried().select("pk", "width", "_carried.*")
+    def carried_values(self, *keep: str) -> DataFrame:
+        """``pk``, the ``keep`` columns, ``width`` and the value sets, which are null for a wide record."""
+        if not self.has_wide_records:
+            return self.values.select("pk", *keep, "width", *self.value_columns)
+        return self._with_carried().select("pk", *keep, "width", "_carried.*")
 
     def _with_carried(self) -> DataFrame:
         carried = F.when(F.col("width") <= MAX_CARRIED_VALUES, F.struct(*self.value_columns))

@@ -6,26 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from linkframe.functions.values import holds_bigints, value_set
 from linkframe.operators.rules import Rule
+from linkframe.operators.standardize import TEXT_STANDARDIZERS
+from linkframe.runtime.frames import stacked
 
 
 def value_sets(standardized: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ("pk",)) -> DataFrame:
     """The ``keep`` columns, and every rule's output as a set of text values whatever type it had."""
-    schema = standardized.schema
-    sets = (value_set(F.col(rule.output), schema[rule.output].dataType).alias(rule.output) for rule in rules)
-    return standardized.select(*keep, *sets)
+    sets = {}
+    for rule in rules:
+        data_type = standardized.schema[rule.output].dataType
+        is_set = rule.standardizer in TEXT_STANDARDIZERS and isinstance(data_type, ArrayType)
+        sets[rule.output] = F.col(rule.output) if is_set else value_set(F.col(rule.output), data_type)
+    return standardized.withColumns(sets).select(*keep, *sets)
 
 
 def explode_values(values: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ("pk",)) -> DataFrame:
     """Unpivot value sets to ``attr_type`` and ``std_value`` beside the ``keep`` columns, in one pass."""
-    typed_sets = ", ".join(f"{rule.attr_type}, CAST({rule.output} AS ARRAY<STRING>)" for rule in rules)
-    stacked = values.selectExpr(*keep, f"stack({len(rules)}, {typed_sets}) AS (attr_type, _values)")
-    keys = stacked.selectExpr(*keep, "attr_type", "explode(_values) AS std_value")
-    # Some joins infer these two conditions and others do not. Stating them lets all readers share their shuffles.
-    return keys.where("attr_type IS NOT NULL AND std_value IS NOT NULL")
+    sets = stacked(["attr_type", "_values"], ((rule.attr_type, rule.output) for rule in rules))
+    keys = values.selectExpr(*keep, sets).selectExpr(*keep, "attr_type", "explode(_values) AS std_value")
+    # Some joins infer this condition and others do not. Stating it lets all readers share their shuffles.
+    return keys.where("std_value IS NOT NULL")
 
 
 def with_block_key(keys: DataFrame, rules: Sequence[Rule], standardized: StructType) -> DataFrame:

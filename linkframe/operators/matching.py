@@ -16,6 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkframe.functions.comparisons import shares_a_value
 from linkframe.operators.blocking import BUCKET, PAIR, as_other, bucket_pairs, usable_keys
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.rules import Rule
@@ -112,8 +113,10 @@ def score_meetings(
 
 def some_values_agree(rule: Rule) -> Column:
     """Whether the rule's own comparison holds for some values of two records that lie side by side."""
-    others = f"other_{rule.output}"
-    return F.exists(rule.output, lambda value: F.exists(others, lambda other: rule.comparison(value, other)))
+    own, others = rule.output, f"other_{rule.output}"
+    only_two = F.expr(f"size({own}) = 1 AND size({others}) = 1")
+    any_two = F.exists(own, lambda value: F.exists(others, lambda other: rule.comparison(value, other)))
+    return F.when(only_two, rule.comparison(F.get(own, 0), F.get(others, 0))).otherwise(any_two)
 
 
 def _may_reach(rules: Sequence[Rule], threshold: int) -> Column:
@@ -127,7 +130,7 @@ def _may_reach(rules: Sequence[Rule], threshold: int) -> Column:
 def _compare_sets(meetings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     flags = {}
     for rule in rules:
-        shares = F.expr(f"arrays_overlap({rule.output}, other_{rule.output})")
+        shares = F.expr(shares_a_value(rule.output, f"other_{rule.output}"))
         flags[f"shares_{rule.attr_type}"] = shares
         flags[f"agrees_{rule.attr_type}"] = shares | some_values_agree(rule) if rule.comparison else shares
     return meetings.withColumns(flags)

@@ -7,56 +7,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkframe.operators.blocking import BUCKET, PAIR, pair_up, with_bucket_size
+from linkframe.functions.comparisons import shares_a_value
+from linkframe.operators.blocking import PAIR, pair_up, with_bucket_size
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.rules import Rule
+from linkframe.runtime.frames import union_all
 from linkframe.runtime.scratch import materialize
 
 
-def value_frequencies(index: RecordIndex, keep: Sequence[str] = ()) -> DataFrame:
+def value_frequencies(index: RecordIndex) -> DataFrame:
     """Every record with its value sets ordered rarest first, and their bucket sizes in ``sizes_<attr_type>``."""
+    without_values = index.values.where("width = 0").select("pk")
+    keys = union_all([with_bucket_size(index.keys()), without_values], fill_missing=True)
     ranked = F.expr("sort_array(collect_list(struct(attr_type, bucket_size, std_value))) AS ranked")
-    per_record = with_bucket_size(index.keys()).groupBy("pk").agg(ranked)
     columns = []
     for rule in index.rules:
-        of_type = f"filter(coalesce(ranked, array()), key -> key.attr_type = {rule.attr_type})"
+        of_type = f"filter(ranked, key -> key.attr_type = {rule.attr_type})"
         columns += [f"{of_type}.std_value AS {rule.output}", f"{of_type}.bucket_size AS sizes_{rule.attr_type}"]
-    records = index.values.select("pk", *keep).join(per_record, "pk", "left")
-    return materialize(records.selectExpr("pk", *keep, *columns))
+    # A record's keys lie in different tasks, so gathering them before the shuffle would gain nothing.
+    return materialize(keys.repartition("pk").groupBy("pk").agg(ranked).selectExpr("pk", *columns))
 
 
 def with_rarest_shared(pairs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For pairs of ``value_frequencies`` rows, add each type's rarest shared value and its size; null if none."""
-    values, sizes = [], []
+    """For pairs of ``value_frequencies`` rows, add ``rarest_<attr_type>``: the least shared bucket's size, if any."""
+    columns = []
     for rule in rules:
-        t, own = rule.attr_type, rule.output
-        values.append(f"get(array_intersect({own}, other_{own}), 0) AS rarest_value_{t}")
-        sizes.append(f"get(sizes_{t}, int(array_position({own}, rarest_value_{t})) - 1) AS rarest_size_{t}")
-    return pairs.selectExpr("*", *values).selectExpr("*", *sizes)
+        own, others, sizes = rule.output, f"other_{rule.output}", f"sizes_{rule.attr_type}"
+        columns.append(
+            f"""CASE WHEN array_contains({others}, get({own}, 0)) THEN get({sizes}, 0)
+                     WHEN size({own}) > 1 THEN get(filter({sizes}, (n, i) -> array_contains({others}, {own}[i])), 0)
+                END AS rarest_{rule.attr_type}"""
+        )
+    return pairs.selectExpr("*", *columns)
 
 
 def candidates_with_frequencies(frequencies: DataFrame, rules: Sequence[Rule], cap: int) -> DataFrame:
-    """Each candidate pair once, with both records' columns and those of ``with_rarest_shared``.
+    """Each pair that the rules propose, once, with both records' columns of ``value_frequencies``.
 
-    A pair is kept only in the smallest bucket that it shares. Each bucket can tell that by itself, so the pairs
-    need no shuffle to become distinct (Kolb, Thor and Rahm, "Don't Match Twice", 2013).
+    A pair is kept only in the first bucket that proposes it. Every record brings the list of its earlier buckets,
+    so the pairs need no shuffle to become distinct (Kolb, Thor and Rahm, "Don't Match Twice", 2013).
     """
-    types = sorted(rule.attr_type for rule in rules)
-    stacked = ", ".join(f"{t}, std_{t}, sizes_{t}" for t in types)
-    members = (
-        frequencies.selectExpr("*", f"stack({len(types)}, {stacked}) AS (attr_type, _values, _sizes)")
-        .selectExpr("*", "posexplode(_values) AS (_position, std_value)")
-        .selectExpr(*frequencies.columns, *BUCKET, "_sizes[_position] AS bucket_size")
-        .where(f"bucket_size BETWEEN 2 AND {cap}")
+    pairing = (
+        f"""zip_with({rule.output}, sizes_{rule.attr_type},
+                     (value, n) -> IF(n BETWEEN 2 AND {cap}, concat('{rule.attr_type} ', value), NULL))"""
+        for rule in rules
     )
-    pairs = with_rarest_shared(pair_up(members, [*BUCKET, "bucket_size"]), rules)
-    no_smaller_bucket = (
-        f"""CASE WHEN attr_type = {t} THEN std_value = rarest_value_{t}
-                 WHEN NOT arrays_overlap(std_{t}, other_std_{t}) THEN true
-                 ELSE bucket_size + int(attr_type > {t}) <= rarest_size_{t} END"""
-        for t in types
+    members = (
+        frequencies.selectExpr("*", f"array_compact(concat({', '.join(pairing)})) AS _buckets")
+        .selectExpr("*", "posexplode_outer(_buckets) AS (_position, bucket)")
+        .where("bucket IS NOT NULL")
+        .selectExpr(*frequencies.columns, "bucket", "slice(_buckets, 1, _position) AS earlier")
     )
-    return pairs.where(" AND ".join(no_smaller_bucket)).drop(*BUCKET, "bucket_size")
+    meetings = pair_up(members.repartition("bucket"), ["bucket"])
+    met_before = F.expr(shares_a_value("earlier", "other_earlier"))
+    return meetings.where(~met_before).drop("bucket", "earlier", "other_earlier")
 
 
 def rarity_weights(index: RecordIndex) -> DataFrame:
@@ -65,7 +69,9 @@ def rarity_weights(index: RecordIndex) -> DataFrame:
     A type weighs log2(N / n), where N counts all records and n those with the rarest value the pair shares in it.
     """
     pairs = candidates_with_frequencies(value_frequencies(index), index.rules, index.cap)
-    sizes = [f"rarest_size_{rule.attr_type}" for rule in index.rules]
+    sizes = [f"rarest_{rule.attr_type}" for rule in index.rules]
     agreeing = " + ".join(f"int({size} IS NOT NULL)" for size in sizes)
-    weight = " + ".join(f"coalesce(log2({index.row_count} / {size}), 0)" for size in sizes)
-    return pairs.selectExpr(*PAIR, f"{agreeing} AS agreeing_types", f"{weight} AS weight")
+    records = index.values.count()
+    weight = " + ".join(f"coalesce(log2({records} / {size}), 0)" for size in sizes)
+    compared = with_rarest_shared(pairs, index.rules)
+    return compared.selectExpr(*PAIR, f"{agreeing} AS agreeing_types", f"{weight} AS weight")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from linkframe.operators.blocking import BUCKET, PAIR, bucket_sizes
 from linkframe.operators.diagnostics import each_cap
+from linkframe.operators.entities import connected_entities
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.keys import explode_values
 from linkframe.operators.matching import shared_values, side_by_side, weighted_sum
-from linkframe.runtime.frames import small_table, union_all
+from linkframe.runtime.frames import small_table, stacked, union_all
 from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import salted_join, top_per_group
 
@@ -69,24 +70,30 @@ def blocking_recall(evidence: DataFrame, caps: Sequence[int]) -> DataFrame:
 
 def threshold_sweep(evidence: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The matcher's errors on ``verdicts_with_evidence`` at each threshold. What blocking misses counts as missed."""
-    return (
-        _tally(evidence, "is_match", "candidate", "score")
-        .selectExpr("*", f"explode(array({', '.join(map(str, thresholds))})) AS threshold")
-        .selectExpr("*", "candidate AND score >= threshold AS predicted")
+    return _errors_by_threshold(evidence.selectExpr("is_match", "IF(candidate, score, NULL) AS strength"), thresholds)
+
+
+def entity_sweep(records: DataFrame, matches: DataFrame, verdicts: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """The number of ``entities`` at each threshold, the size of the ``largest``, and their errors on the verdicts.
+
+    A pair counts as predicted if it shares an entity, so this shows what chains of matches add, right and wrong.
+    ``matches`` must reach down to the least threshold.
+    """
+    ids, links = records.select("pk"), materialize(matches.select(*PAIR, "score"))
+    for threshold in thresholds:
+        ids = connected_entities(ids, links.where(f"score >= {threshold}"))
+        ids = ids.withColumnRenamed("entity_id", f"entity_at_{threshold}")
+    named = materialize(ids)
+    sizes = (
+        named.selectExpr(stacked(["threshold", "entity_id"], ((t, f"entity_at_{t}") for t in thresholds)))
+        .groupBy("threshold", "entity_id")
+        .count()
         .groupBy("threshold")
-        .agg(
-            F.expr("sum(IF(predicted AND is_match, pairs, 0)) AS true_pos"),
-            F.expr("sum(IF(predicted AND NOT is_match, pairs, 0)) AS false_pos"),
-            F.expr("sum(IF(NOT predicted AND is_match, pairs, 0)) AS false_neg"),
-            F.expr("sum(IF(NOT predicted AND NOT is_match, pairs, 0)) AS true_neg"),
-        )
-        .selectExpr(
-            "*",
-            "try_divide(true_pos, true_pos + false_pos) AS match_precision",
-            "try_divide(true_pos, true_pos + false_neg) AS match_recall",
-            "try_divide(2 * true_pos, 2 * true_pos + false_pos + false_neg) AS f1",
-        )
+        .agg(F.count("*").alias("entities"), F.max("count").alias("largest"))
     )
+    together = ", ".join(f"IF(entity_at_{t} = other_entity_at_{t}, {t}, NULL)" for t in thresholds)
+    judged = side_by_side(verdicts, named).selectExpr("is_match", f"array_max(array({together})) AS strength")
+    return sizes.join(_errors_by_threshold(judged, thresholds), "threshold", "right").fillna(0, sizes.columns)
 
 
 def review_queue(near_misses: DataFrame, entities: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -111,10 +118,34 @@ def sample_by_score(scored: DataFrame, per_score: int, seed: int = 0) -> DataFra
 
     The pairs with the least hashes are drawn, so the sample depends on the data and the seed alone.
     """
-    pairs = scored.select(*PAIR, "score")
-    drawn = top_per_group(pairs, ["score"], [F.xxhash64(F.lit(seed), *PAIR), *PAIR], per_score)
-    sizes = pairs.groupBy("score").agg(F.count("*").alias("stratum_size"))
-    return drawn.join(sizes, "score").select(*PAIR, "score", "stratum_size")
+    pairs = scored.select(*PAIR, "score", F.expr(f"shiftrightunsigned(xxhash64({seed}, pk, other_pk), 1) AS lot"))
+    # One row per possible score.
+    sizes = F.broadcast(pairs.groupBy("score").agg(F.count("*").alias("stratum_size")))
+    # Only the least lots are sorted. The chance that too few lie below this bound is less than 1e-200.
+    contenders = pairs.join(sizes, "score").where(f"lot / power(2, 63) * stratum_size <= {2 * per_score + 2_000}")
+    return top_per_group(contenders, ["score"], ["lot", *PAIR], per_score).select(*PAIR, "score", "stratum_size")
+
+
+def _errors_by_threshold(judged: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """For verdicts with the highest threshold at which they are predicted as ``strength``, null if at none."""
+    return (
+        _tally(judged, "is_match", "strength")
+        .selectExpr("*", stacked(["threshold"], ([threshold] for threshold in thresholds)))
+        .selectExpr("*", "coalesce(strength >= threshold, false) AS predicted")
+        .groupBy("threshold")
+        .agg(
+            F.expr("sum(IF(predicted AND is_match, pairs, 0)) AS true_pos"),
+            F.expr("sum(IF(predicted AND NOT is_match, pairs, 0)) AS false_pos"),
+            F.expr("sum(IF(NOT predicted AND is_match, pairs, 0)) AS false_neg"),
+            F.expr("sum(IF(NOT predicted AND NOT is_match, pairs, 0)) AS true_neg"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(true_pos, true_pos + false_pos) AS match_precision",
+            "try_divide(true_pos, true_pos + false_neg) AS match_recall",
+            "try_divide(2 * true_pos, 2 * true_pos + false_pos + false_neg) AS f1",
+        )
+    )
 
 
 def _tally(rows: DataFrame, *by: str) -> DataFrame:

@@ -140,11 +140,11 @@ def _table(records: DataFrame, rule: Rule) -> DataFrame:
     return records.sparkSession.table(rule.argument) if isinstance(rule.argument, str) else rule.argument
 
 
-STANDARDIZERS: dict[str, Callable[[DataFrame, Rule], DataFrame]] = {
-    "identity": _identity,
+TEXT_STANDARDIZERS: dict[str, Callable[[DataFrame, Rule], DataFrame]] = {
     "given_name": _given_name,
     "phonetic": _phonetic,
     "identifier": _identifier,
     "address": _address,
     "email": _email,
 }
+STANDARDIZERS = {"identity": _identity, **TEXT_STANDARDIZERS}

@@ -34,7 +34,7 @@ class BlockingRun:
     def standardized(self) -> DataFrame:
         """The standardized view: ``pk`` and every rule's result, in the type that its standardizer gives."""
         outputs = [rule.output for rule in self.job.rules]
-        return standardize(spread(self.records), self.job.rules).select("pk", *outputs)
+        return standardize(spread(self.records, "pk"), self.job.rules).select("pk", *outputs)
 
     def index(self, *keep: str) -> RecordIndex:
         """Write the standardized values for matching, with the ``keep`` columns of unpooled records beside them."""
@@ -73,17 +73,22 @@ class BlockingRun:
         return salted_join(materialize(keys), names, ["pk"], blocking.BUCKET)
 
 
-def run_blocking(spark: SparkSession, job: Job, check_ids: bool = True) -> BlockingRun:
+def run_blocking(
+    spark: SparkSession, job: Job, *, check_ids: bool = True, quarantine_to: str | None = None
+) -> BlockingRun:
     """Read the job's source, give its records ids and return the stages.
 
     Unknown columns are rejected before any data is read. ``check_ids`` costs one pass over the key columns; turn it
-    off only for a source whose key is known to be sound.
+    off only for a source whose key is known to be sound. Rows that the job sets aside are also written to the new
+    folder ``quarantine_to``, if one is named.
     """
     source = read_source(spark, job.source)
     check_columns(source, [*job.key, *(rule.column for rule in job.rules)])
     quarantine = None
     if job.null_keys == "quarantine":
         source, quarantine = ids.split_null_keys(source, job.key)
+        if quarantine_to:
+            quarantine.write.parquet(quarantine_to)
     records = ids.with_ids(source, job.key)
     if check_ids:
         ids.check_ids(records, job.key, allow_repeats=job.pools_rows)

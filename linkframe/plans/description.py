@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
-import pickle
 import pkgutil
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, is_dataclass
+from functools import partial
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from linkframe.errors import JobError
@@ -114,10 +114,14 @@ def _name(standardizer: Any) -> str:
 
 
 def _comparable(part: Any) -> Any:
-    """A JSON form for any part of a description. A DataFrame, like all else that cannot be pickled, has none."""
+    """A JSON form for a part of a description. What has none, such as a DataFrame, differs every time."""
     if is_dataclass(part):
         return [type(part).__qualname__, *(getattr(part, field.name) for field in fields(part))]
-    try:
-        return uuid4().hex if isinstance(part, DataFrame) else cloudpickle.dumps(part).hex()
-    except (pickle.PicklingError, TypeError, RuntimeError):
-        return uuid4().hex
+    if isinstance(part, partial):
+        return [part.func, part.args, part.keywords]
+    if inspect.iscode(part):
+        return [part.co_code.hex(), part.co_names, part.co_consts]
+    if inspect.isfunction(part) and inspect.isfunction(function := inspect.unwrap(part)):
+        captured = [cell.cell_contents for cell in function.__closure__ or () if cell.cell_contents is not part]
+        return [function.__module__, function.__qualname__, function.__code__, function.__defaults__, captured]
+    return uuid4().hex

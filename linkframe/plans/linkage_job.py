@@ -14,6 +14,7 @@ from linkframe.operators.entities import connected_entities
 from linkframe.operators.index import RecordIndex, standardized_values
 from linkframe.plans.blocking_job import BlockingRun, run_blocking
 from linkframe.plans.description import Job
+from linkframe.stores.buckets import stored_index, write_values
 from linkframe.stores.records import read_records, write_quarantine, write_records
 from linkframe.stores.store import Store
 
@@ -62,7 +63,7 @@ class _Stages:
     def values(self) -> None:
         run = self._run()
         values = run.index().values if self.job.pools_rows else standardized_values(run.records, self.job.rules)
-        self.store.write("values", values, ["pk"])
+        write_values(self.store, values)
 
     def buckets(self) -> None:
         self.store.write("buckets", blocking.buckets(self._index.keys(), self.job.cap), blocking.BUCKET)
@@ -85,7 +86,7 @@ class _Stages:
     @cached_property
     def _index(self) -> RecordIndex:
         if "values" in self.store:
-            return RecordIndex.over(self.store.read("values"), self.job.rules, self.job.cap)
+            return stored_index(self.store, self.job.rules, self.job.cap)
         return self._run().index()
 
     def _matches(self) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from linkframe.errors import JobError, StoreError
 from linkframe.operators.ids import with_ids
-from linkframe.operators.index import RecordIndex
 from linkframe.plans.description import Job
 from linkframe.plans.linkage_job import TABLES
-from linkframe.stores.buckets import merge_buckets, merge_values
+from linkframe.stores.buckets import merge_buckets, merge_values, stored_index
 from linkframe.stores.linkage import merge_entities, merge_links
 from linkframe.stores.records import merge_records
 from linkframe.stores.store import Store
@@ -35,7 +34,7 @@ def apply_changes(job: Job, store: Store, changes: DataFrame, edited_at: str = "
     if "buckets" in store:
         crossed_cap = merge_buckets(store, moves, job.rules, job.cap)
     if "linkage" in store:
-        register = RecordIndex.over(store.read("values"), job.rules, job.cap)
+        register = stored_index(store, job.rules, job.cap)
         differences = merge_links(store, register, altered.select("pk").union(crossed_cap), job.threshold)
     if "entities" in store:
         merge_entities(store, altered, differences)

@@ -50,6 +50,11 @@ def register_index(spark: SparkSession, folder: str, *keep: str) -> RecordIndex:
     return trusted_run(spark, register_job(spark, folder)).index(*keep)
 
 
+def load_accounts(spark: SparkSession, folder: str) -> BlockingRun:
+    """The stages of the accounts' job. Their ids are checked, and rows with an incomplete key are written apart."""
+    return run_blocking(spark, bound_job(spark, folder, "accounts"), quarantine_to=scratch_path(spark, "quarantine"))
+
+
 def clerk_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per reviewed pair."""
     return reviews.verdicts(read_table(spark, folder, "pair_reviews"))

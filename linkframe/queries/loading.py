@@ -8,42 +8,16 @@ from pyspark.sql import functions as F
 from linkframe.operators.ids import audit_key
 from linkframe.plans.blocking_job import run_blocking
 from linkframe.plans.feed_job import line_statuses, load_feed
-from linkframe.queries.inputs import ACCOUNT_KEY, bound_job, register_job, scratch_store
-from linkframe.sources.tables import read_source, read_table, register_tables
+from linkframe.queries.inputs import ACCOUNT_KEY, bound_job, load_accounts, register_job, scratch_store
+from linkframe.sources.tables import read_source, read_table
 
 FEED_SCHEMA = """clientid bigint, firstnames array<string>, lastnames array<string>, identifications array<string>,
     address string"""
 
-# Repeats are removed before values are gathered, so a client with very many rows arrives as its distinct values.
-CLIENTS_WITH_ALL_VALUES = """
-WITH recorded AS (
-    SELECT clientid,
-           collect_list(attr_value) FILTER (WHERE attr_name = 'firstname') AS firstnames,
-           collect_list(attr_value) FILTER (WHERE attr_name = 'lastname') AS lastnames,
-           collect_list(attr_value) FILTER (WHERE attr_name = 'identification') AS identifications,
-           collect_list(attr_value) FILTER (WHERE attr_name = 'address') AS addresses
-    FROM (SELECT DISTINCT clientid, attr_name, attr_value
-          FROM person_attributes
-          WHERE attr_name IN ('firstname', 'lastname', 'identification', 'address'))
-    GROUP BY clientid
-)
-SELECT clientid,
-       sort_array(array_distinct(array_compact(flatten(array_compact(array(p.firstnames, r.firstnames))))))
-           AS firstnames,
-       sort_array(array_distinct(array_compact(flatten(array_compact(array(p.lastnames, r.lastnames))))))
-           AS lastnames,
-       sort_array(array_distinct(array_compact(flatten(array_compact(array(p.identifications, r.identifications))))))
-           AS identifications,
-       sort_array(array_distinct(array_compact(flatten(array_compact(array(array(p.address), r.addresses))))))
-           AS addresses
-FROM person p LEFT JOIN recorded r USING (clientid)
-"""
-
 
 def source_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """A SQL source that gives each client every name, number and address ever recorded for it."""
-    register_tables(spark, folder, "person", "person_attributes")
-    return read_source(spark, CLIENTS_WITH_ALL_VALUES)
+    """A job's SQL source, which gives each client every name, number and address ever recorded for it."""
+    return read_source(spark, bound_job(spark, folder, "history").source)
 
 
 def feed_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +34,7 @@ def id_passthrough(spark: SparkSession, folder: str) -> DataFrame:
 
 def id_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete account key with the id hashed from it and its number of rows."""
-    records = run_blocking(spark, bound_job(spark, folder, "accounts")).records
+    records = load_accounts(spark, folder).records
     return records.groupBy(*ACCOUNT_KEY, "pk").agg(F.count("*").alias("row_count"))
 
 

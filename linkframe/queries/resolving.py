@@ -79,11 +79,12 @@ def entity_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """How entities merge, split, appear and vanish between a run before the change log and one after it."""
-    before = resolve_register(spark, folder, "updated_at")
-    changes = with_ids(record_changes(read_table(spark, folder, "person_changes")), before.job.key)
-    index = changed_index(before.index, changes)
-    after = entities.connected_entities(index.values, cross_match(index, before.job.threshold))
-    return entity_reports.change_log(before.entities, after)
+    return entity_reports.change_log(*_before_and_after_changes(spark, folder))
+
+
+def entity_stable_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity ids that outlast the change log, even where it deletes or displaces an entity's first record."""
+    return entity_reports.stable_ids(*_before_and_after_changes(spark, folder), run="after changes")
 
 
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +133,11 @@ def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many people each two source systems have in common, and how many each holds more than once."""
     register = resolve_register(spark, folder, "source_system")
     return entity_reports.source_overlap(register.members, F.expr("coalesce(source_system, '')"))
+
+
+def _before_and_after_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    before = resolve_register(spark, folder, "updated_at")
+    changes = with_ids(record_changes(read_table(spark, folder, "person_changes")), before.job.key)
+    index = changed_index(before.index, changes)
+    matches = cross_match(index, before.job.threshold)
+    return before.entities, entities.connected_entities(index.values.select("pk"), matches)

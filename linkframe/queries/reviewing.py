@@ -31,6 +31,14 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.threshold_sweep(reviews.verdicts_with_evidence(clerk_verdicts(spark, folder), index), thresholds)
 
 
+def entity_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The entities at thresholds around the job's own: how many, how large, and how well they fit the verdicts."""
+    job = register_job(spark, folder)
+    index, thresholds = trusted_run(spark, job).index(), range(job.threshold - 1, job.threshold + 2)
+    matches = cross_match(index, min(thresholds))
+    return reviews.entity_sweep(index.values, matches, clerk_verdicts(spark, folder), thresholds)
+
+
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The unreviewed pairs one point short of a match that would merge two entities, one per two entities."""
     job = register_job(spark, folder)

@@ -1,6 +1,7 @@
 WITH links AS (
     SELECT entity_id, entity_size AS record_count, count(*) AS link_count,
-           count(*) / (entity_size * (entity_size - 1) / 2) AS density, min(score) AS min_score, avg(score) AS mean_score
+           count(*) / (entity_size * (entity_size - 1) / 2) AS density,
+           min(score) AS min_score, avg(score) AS mean_score
     FROM client_matches JOIN client_entities USING (pk)
     GROUP BY entity_id, entity_size
 ),

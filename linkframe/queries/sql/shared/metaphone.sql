@@ -59,7 +59,8 @@ ${set}_spelling(name, place, code, alternate) AS (
             WHEN c = 'M' THEN 'M,M,' || IF(regexp_matches(around, 'U\|MB(ER|\z)'), 2, run)
             WHEN c = 'P' THEN IF(two = 'PH', 'F,F,2', IF(two IN ('PP', 'PB'), 'P,P,2', 'P,P,1'))
             WHEN c = 'R' THEN
-                IF(around LIKE '%IE|R' AND NOT slavic AND right(name, 5) NOT IN ('MEIER', 'MAIER'), ',R,', 'R,R,') || run
+                IF(around LIKE '%IE|R' AND NOT slavic AND right(name, 5) NOT IN ('MEIER', 'MAIER'), ',R,', 'R,R,')
+                || run
             WHEN two = 'SC' THEN CASE
                 WHEN regexp_matches(rest, '^SCHE[RN]') THEN 'X,SK,3'
                 WHEN regexp_matches(rest, '^SCH(OO|UY|E[DM])') THEN 'SK,SK,3'
@@ -75,7 +76,8 @@ ${set}_spelling(name, place, code, alternate) AS (
                 ELSE IF(regexp_matches(around, '[AO]I\|S\z'), ',S,', 'S,S,') || run END
             WHEN c = 'T' THEN CASE
                 WHEN regexp_matches(rest, '^T(ION|IA|CH)') THEN 'X,X,3'
-                WHEN regexp_matches(rest, '^TT?H') THEN IF(germanic OR regexp_matches(rest, '^TH[OA]M'), 'T,T,2', '0,T,2')
+                WHEN regexp_matches(rest, '^TT?H') THEN
+                    IF(germanic OR regexp_matches(rest, '^TH[OA]M'), 'T,T,2', '0,T,2')
                 ELSE IF(two IN ('TT', 'TD'), 'T,T,2', 'T,T,1') END
             WHEN c = 'W' THEN CASE
                 WHEN two = 'WR' THEN 'R,R,2'
@@ -88,7 +90,8 @@ ${set}_spelling(name, place, code, alternate) AS (
                 ELSE IF(two IN ('XC', 'XX'), 'KS,KS,2', 'KS,KS,1') END
             WHEN two = 'ZH' THEN 'J,J,2'
             WHEN c = 'Z' THEN
-                IF(regexp_matches(rest, '^ZZ[OIA]') OR slavic AND regexp_matches(around, '[^T]\|'), 'S,TS,', 'S,S,') || run
+                IF(regexp_matches(rest, '^ZZ[OIA]') OR slavic AND regexp_matches(around, '[^T]\|'), 'S,TS,', 'S,S,')
+                || run
             ELSE ',,1' END, ',') AS sound
         FROM (
             -- around is the name with a bar before the present letter; run is 2 if that letter is doubled.

@@ -13,6 +13,7 @@ from linkframe.operators.rules import Rule
 from linkframe.plans.blocking_job import run_blocking
 from linkframe.queries import inputs
 from linkframe.queries.inputs import bound_job, register_job, trusted_run
+from linkframe.runtime.frames import stacked
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +44,9 @@ def std_address(spark: SparkSession, folder: str) -> DataFrame:
 def std_phonetic_encoders(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's surname codes under two encoders, which the rules choose by their argument."""
     rules = [Rule(0, "lastnames", "phonetic", "double_metaphone_both"), Rule(1, "lastnames", "phonetic", "soundex")]
-    by_encoder = ", ".join(f"'{rule.argument}', {rule.output}" for rule in rules)
-    return (
-        trusted_run(spark, register_job(spark, folder, rules=rules))
-        .standardized.selectExpr("pk AS clientid", f"stack(2, {by_encoder}) AS (encoder, codes)")
-        .selectExpr("clientid", "encoder", "explode(codes) AS code")
-    )
+    standardized = trusted_run(spark, register_job(spark, folder, rules=rules)).standardized
+    by_encoder = stacked(["encoder", "codes"], ((f"'{rule.argument}'", rule.output) for rule in rules))
+    return standardized.selectExpr("pk", by_encoder).selectExpr("pk AS clientid", "encoder", "explode(codes) AS code")
 
 
 def std_custom(spark: SparkSession, folder: str) -> DataFrame:

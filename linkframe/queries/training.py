@@ -62,7 +62,7 @@ def learned_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_match_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save a pair classifier, load it again, and judge the held-out pairs."""
+    """Train and save a pair classifier, load it again, and classify the held-out pairs."""
     levels, labelled = _labelled_pairs(spark, folder)
     store = scratch_store(spark)
     _train(levels, labelled.where(f"NOT {_HELD_OUT}")).save(store)
@@ -73,7 +73,7 @@ def learned_match_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every candidate pair with the trained classifier, store the accepted links and the entities they form."""
+    """Classify every candidate pair with the trained model, and store the accepted links and the entities they form."""
     levels, labelled = _labelled_pairs(spark, folder)
     model = _train(levels, labelled.where(f"NOT {_HELD_OUT}"))
     judged = levels.of_candidates(_CLOSE.keys()).select(*PAIR, model.probability().alias("probability"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkframe.operators.entities import with_entity_size
 from linkframe.plans.blocking_job import run_blocking
 from linkframe.plans.linkage_job import run_linkage
-from linkframe.queries.inputs import ACCOUNT_KEY, bound_job, scratch_store
+from linkframe.queries.inputs import ACCOUNT_KEY, bound_job, load_accounts, scratch_store
 from linkframe.stores.records import read_records
 from linkframe.stores.store import Store
 
@@ -23,7 +23,7 @@ def person_blocking_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def composite_key_blocking_job(spark: SparkSession, folder: str) -> DataFrame:
     """Blocking of accounts, whose ids are hashed from two text columns and whose rows are pooled."""
-    run = run_blocking(spark, bound_job(spark, folder, "accounts"))
+    run = load_accounts(spark, folder)
     related = run.with_key_columns(run.related_summary)
     return related.select(*ACCOUNT_KEY, "attr_type", "std_value", "pk", "bucket_size", "related_count")
 
@@ -48,6 +48,13 @@ def organization_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
     return with_entity_size(store.read("entities")).withColumnRenamed("pk", "org_id")
 
 
+def history_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve clients on all values ever recorded for them, so that former names, numbers and addresses link too."""
+    store = scratch_store(spark)
+    run_linkage(bound_job(spark, folder, "history"), store, ["entities"])
+    return with_entity_size(store.read("entities"))
+
+
 def linkage_job_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Run the linkage job in two sittings, and show for every stored record its listings and its links."""
     job, output = bound_job(spark, folder, "person_linkage"), scratch_store(spark).folder

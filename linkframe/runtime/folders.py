@@ -11,7 +11,7 @@ class Folder:
     """A path on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,6 +25,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def last_name(self, suffix: str) -> str | None:
+        """The greatest entry name with this suffix, without bringing all the others over from the JVM."""
+        ascending = self._files.globStatus(self._path_class(self._path, f"*{suffix}"))
+        return ascending[-1].getPath().getName() if ascending else None
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from linkframe.runtime.folders import Folder
 
@@ -28,6 +28,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def stacked(names: Sequence[str], rows: Iterable[Sequence[object]]) -> str:
+    """SQL that turns each input row into several, whose columns ``names`` hold the SQL expressions in ``rows``.
+
+    Spark's own ``stack`` rejects arrays that differ in whether they may hold nulls, and the optimizer changes that.
+    """
+    structs = (", ".join(f"'{name}', {cell}" for name, cell in zip(names, row, strict=True)) for row in rows)
+    return f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))"
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all frames, with columns aligned by name. With ``fill_missing`` a frame may lack columns."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=fill_missing), frames)
@@ -43,13 +52,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share out a source that is too small to split among the cores, ahead of costly work on each row.
 
-    A source with a file or a row group for every core is returned as it is, so large inputs are never shuffled.
+    Rows go by a hash of the columns ``by``, or of all their numbers and texts. A source with a file or a row group
+    for every core is returned as it is, so large inputs are never shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    # The list stays in the JVM, because it may name millions of files.
+    files = rows._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return rows
     if sum(Folder(spark, unquote(file)).size() for file in files) >= cores * _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores, *by)
+    plain = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, (NumericType, StringType)))
+    return rows.repartition(cores, *(by or plain))

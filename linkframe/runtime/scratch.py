@@ -31,7 +31,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them without their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    # Ids and values are mostly distinct, so building dictionaries of them would only cost time.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkframe.runtime.frames import quoted, small_table
-from linkframe.runtime.scratch import materialize
+from linkframe.runtime.scratch import materialize, materialize_counted
 
 HOT_ROWS = 5_000
 MAX_HOT_KEYS = 20_000
 MAX_SALTS = 4_096
+_RANGES = 128
 
 # monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -47,6 +48,21 @@ def split_hot_groups(
     return parts.select(*map(quoted, rows.columns), F.coalesce("_hot_rows", counted).alias(name), "part")
 
 
+def split_into_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> tuple[DataFrame, bool]:
+    """Add ``part``, which cuts each hot group into ranges of the column ``number``. Also tells whether any is hot.
+
+    The ranges hold about equally many rows and count from 1 in ascending order. Every other group is all part 0.
+    """
+    shares = [part / _RANGES for part in range(1, _RANGES)]
+    hot_groups = rows.join(_hot_keys(rows, keys), list(keys), "left_semi").groupBy(*keys)
+    # One row per hot key. Approximate bounds may come out differently when computed again, so they are written.
+    bounds, hot = materialize_counted(hot_groups.agg(F.percentile_approx(number, shares).alias("_at")))
+    if not hot:
+        return rows.withColumn("part", F.lit(0)), False
+    part = F.expr(f"IF(_at IS NULL, 0, array_position(sort_array(array_append(_at, {number})), {number}))")
+    return rows.join(F.broadcast(bounds), list(keys), "left").withColumn("part", part).drop("_at"), True
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

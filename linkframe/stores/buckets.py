@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkframe.operators.blocking import BUCKET
@@ -17,6 +17,8 @@ from linkframe.runtime.scratch import materialize, materialize_measured
 from linkframe.runtime.skew import salted_join, with_group_size
 from linkframe.stores.store import Store
 
+_MAX_WIDTH = "coalesce(max(width), 0) AS max_width"
+
 
 def probe_buckets(store: Store, keys: DataFrame) -> DataFrame:
     """Give each key the ``bucket_size`` and ``members`` stored for it: 0 and none if unknown, null if oversized."""
@@ -24,16 +26,31 @@ def probe_buckets(store: Store, keys: DataFrame) -> DataFrame:
     return found.withColumn("members", F.expr("IF(bucket_size IS NULL, array(), members)")).fillna({"bucket_size": 0})
 
 
+def write_values(store: Store, values: DataFrame) -> None:
+    """Replace the stored values."""
+    observation = Observation()
+    store.write("values", values.observe(observation, F.expr(_MAX_WIDTH)), ["pk"])
+    store.notes["max_width"] = observation.get["max_width"]
+
+
+def stored_index(store: Store, rules: Sequence[Rule], cap: int) -> RecordIndex:
+    """The stored values as an index."""
+    return RecordIndex(store.read("values"), rules, cap, store.notes["max_width"])
+
+
 def fetch_members(store: Store, register: RecordIndex, keys: DataFrame) -> DataFrame:
     """The members of the listed buckets that ``keys`` fall into, as rows of the register's ``keys_with_values``."""
-    members = materialize(store.fetch("buckets", keys).selectExpr(*BUCKET, "explode(members) AS pk"))
-    return members.join(replace(register, values=store.fetch("values", members)).carried_values().hint("merge"), "pk")
+    members = store.fetch("buckets", keys).selectExpr(*BUCKET, "explode(members) AS pk")
+    with_values = store.with_stored("values", members, "width", *register.value_columns)
+    return replace(register, values=with_values.select(*members.columns, "stored.*")).carried_values(*BUCKET)
 
 
 def merge_values(store: Store, altered: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Standardize the rows that ``merge_records`` altered. Returns the keys gained (``step`` 1) and lost (-1)."""
-    before = store.fetch("values", altered, unique=True)
-    after = store.upsert("values", standardized_values(spread(altered, "pk"), rules, ["_deleted"]), removed="_deleted")
+    before, observation = store.fetch("values", altered, unique=True), Observation()
+    values = standardized_values(spread(altered, "pk"), rules, ["_deleted"]).observe(observation, F.expr(_MAX_WIDTH))
+    after = store.upsert("values", values, removed="_deleted")
+    store.notes["max_width"] = max(store.notes["max_width"], observation.get["max_width"])
     versions = before.selectExpr("*", "-1 AS step").unionByName(after.selectExpr("*", "1 AS step"))
     keys = explode_values(versions, rules, ["pk", "step"])
     return keys.groupBy(*BUCKET, "pk").agg(F.sum("step").alias("step")).where("step != 0")

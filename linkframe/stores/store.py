@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from linkframe.runtime.skew import top_per_group
 MAX_CHANGE_TABLES = 8
 MAX_CHANGE_SHARE = 0.2
 
+_EMPTY: dict[str, dict] = {"notes": {}, "tables": {}}
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -35,12 +38,13 @@ class _Table:
     buckets: int
     base: str
     changes: Sequence[str] = ()
+    upserts: int = 0
 
 
 class Store:
     """The tables in ``folder`` as last committed, and whatever this object has written since.
 
-    ``notes`` are a few texts that are committed with the tables. New tables get ``buckets`` files each, by default
+    ``notes`` are a few values that are committed with the tables. New tables get ``buckets`` files each, by default
     one per core. Aim for a few gigabytes per file at most.
     """
 
@@ -49,10 +53,10 @@ class Store:
         self.folder = Folder(spark, folder).absolute()
         self._buckets = buckets or spark.sparkContext.defaultParallelism
         self._manifests = Folder(spark, f"{folder}/manifests")
-        latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
+        latest = self._manifests.last_name(".json")
         self._version = int(latest.removesuffix(".json")) if latest else 0
-        self._manifest = json.loads(self._manifests.read_text(latest)) if latest else {"notes": {}, "tables": {}}
-        self.notes: dict[str, str] = dict(self._manifest["notes"])
+        self._manifest = json.loads(self._manifests.read_text(latest)) if latest else _EMPTY
+        self.notes: dict[str, Any] = dict(self._manifest["notes"])
         self._tables = _parse(self._manifest["tables"])
         self._bases: dict[str, DataFrame] = {}
 
@@ -69,7 +73,7 @@ class Store:
         return self.read(name).join(wanted if unique else wanted.select(*key).distinct(), key, "left_semi")
 
     def with_stored(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
-        """Give rows with unique keys the struct ``stored``: these columns of the stored row, or null if there is none.
+        """Give rows without hot keys the struct ``stored``: these columns of the stored row, null if there is none.
 
         While the table does not exist, ``rows`` must have the columns too, to give them their types.
         """
@@ -105,11 +109,12 @@ class Store:
         """
         table, part = self._table(name), _new_part(name)
         columns = map(quoted, StructType.fromDDL(table.schema).names)
-        rows.select(*columns, F.expr(removed).alias("_removed")).write.parquet(self._path(part))
-        self._tables[name] = replace(table, changes=[*table.changes, part])
+        changes = rows.selectExpr(*columns, f"{removed} AS _removed", f"{table.upserts}L AS _upsert")
+        changes.write.parquet(self._path(part))
+        self._tables[name] = replace(table, changes=[*table.changes, part], upserts=table.upserts + 1)
         if len(table.changes) >= MAX_CHANGE_TABLES:
             self._compact(name)
-        return self._read_changes(table, part).where("NOT _removed").drop("_removed")
+        return _without_removed(self._read_changes(table, part))
 
     def put(self, name: str, rows: DataFrame, key: Sequence[str], removed: str = "false") -> DataFrame:
         """Like ``upsert``, but a table that does not exist yet is created."""
@@ -120,17 +125,17 @@ class Store:
 
     def commit(self) -> None:
         """Make everything written through this object visible, all at once."""
-        self._publish({"notes": dict(self.notes), "tables": _describe(self._tables)})
+        self._publish(self._state())
 
     def begin_rebuild(self, label: str) -> None:
         """Start on new content for the whole store, from what an unfinished rebuild with this label saved, if any."""
         unfinished = self._manifest.get("unfinished", {})
-        self._tables = _parse(unfinished["tables"]) if unfinished.get("label") == label else {}
+        saved = unfinished if unfinished.get("label") == label else _EMPTY
+        self.notes, self._tables = dict(saved["notes"]), _parse(saved["tables"])
 
     def save_progress(self, label: str) -> None:
         """Record the tables rebuilt so far. Readers go on seeing the last commit."""
-        unfinished = {"label": label, "tables": _describe(self._tables)}
-        self._publish({**self._manifest, "unfinished": unfinished})
+        self._publish({**self._manifest, "unfinished": {"label": label, **self._state()}})
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest manifest does not name. Removing them is left to the store's owner."""
@@ -152,8 +157,7 @@ class Store:
         if not table.changes:
             return [base]
         untouched = base.join(self._read_changes(table, *table.changes), list(table.key), "left_anti")
-        changed = self._latest_changes(table).where("NOT _removed").drop("_removed")
-        return [untouched.select(*map(quoted, base.columns)), changed]
+        return [untouched.selectExpr(*map(quoted, base.columns)), _without_removed(self._latest_changes(table))]
 
     def _read_base(self, table: _Table) -> DataFrame:
         if table.base not in self._bases:
@@ -168,14 +172,14 @@ class Store:
         return self._bases[table.base]
 
     def _read_changes(self, table: _Table, *parts: str) -> DataFrame:
-        return self.spark.read.schema(f"{table.schema}, _removed boolean").parquet(*map(self._path, parts))
+        reader = self.spark.read.schema(f"{table.schema}, _removed boolean, _upsert bigint")
+        return reader.parquet(*map(self._path, parts))
 
     def _latest_changes(self, table: _Table) -> DataFrame:
-        parts = [self._read_changes(table, part) for part in table.changes]
-        if len(parts) == 1:
-            return parts[0]
-        numbered = union_all(part.withColumn("_number", F.lit(number)) for number, part in enumerate(parts))
-        return top_per_group(numbered, table.key, [F.desc("_number")], 1, "_place").drop("_number", "_place")
+        changes = self._read_changes(table, *table.changes)
+        if len(table.changes) == 1:
+            return changes
+        return top_per_group(changes, table.key, [F.desc("_upsert")], 1, "_place").drop("_place")
 
     def _compact(self, name: str) -> None:
         table = self._tables[name]
@@ -196,6 +200,9 @@ class Store:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
+    def _state(self) -> dict[str, dict]:
+        return {"notes": dict(self.notes), "tables": {name: asdict(table) for name, table in self._tables.items()}}
+
     def _publish(self, manifest: dict) -> None:
         if not self._manifests.publish_text(f"{self._version + 1:012d}.json", json.dumps(manifest, indent=2)):
             raise StoreError(f"Another job has changed the store {self.folder} in the meantime.")
@@ -203,13 +210,13 @@ class Store:
         self._manifest = manifest
 
 
+def _without_removed(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _removed").drop("_removed", "_upsert")
+
+
 def _new_part(name: str) -> str:
     return f"{name}-{uuid4().hex}"
 
 
 def _parse(tables: dict[str, dict]) -> dict[str, _Table]:
     return {name: _Table(**fields) for name, fields in tables.items()}
-
-
-def _describe(tables: dict[str, _Table]) -> dict[str, dict]:
-    return {name: asdict(table) for name, table in tables.items()}

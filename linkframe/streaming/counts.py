@@ -12,7 +12,7 @@ from linkframe.operators.changes import latest_changes
 from linkframe.operators.index import standardized_values
 from linkframe.operators.keys import explode_values
 from linkframe.operators.rules import Rule
-from linkframe.runtime.scratch import materialize
+from linkframe.runtime.frames import stacked
 from linkframe.runtime.skew import salted_join
 from linkframe.stores.store import Store
 
@@ -53,10 +53,9 @@ def update_weekly_counts(store: Store, changes: DataFrame, rules: Sequence[Rule]
     """
     edits = changes.where("NOT deleted").withColumn("week_start", week_start(F.col("updated_at")))
     values = standardized_values(edits, rules, ["week_start"])
-    sets = ", ".join(f"{rule.attr_type}, CAST({rule.output} AS ARRAY<STRING>)" for rule in rules)
-    in_week = f"{_WHOLE_WEEK}, CAST(array('') AS ARRAY<STRING>)"
+    sets = [(_WHOLE_WEEK, "array('')"), *((rule.attr_type, rule.output) for rule in rules)]
     sightings = (
-        values.selectExpr("pk", "week_start", f"stack({len(rules) + 1}, {in_week}, {sets}) AS (attr_type, _values)")
+        values.selectExpr("pk", "week_start", stacked(["attr_type", "_values"], sets))
         .selectExpr("pk", "week_start", "attr_type", "explode(_values) AS std_value")
         .distinct()
     )

@@ -11,7 +11,7 @@ from linkframe.operators.index import RecordIndex
 from linkframe.operators.matching import match_members
 from linkframe.operators.rules import Rule
 from linkframe.plans.description import Job
-from linkframe.stores.buckets import fetch_members
+from linkframe.stores.buckets import fetch_members, stored_index
 from linkframe.stores.store import Store
 
 _OUTCOME = """CASE WHEN width = 0 THEN 'no_values' WHEN found IS NULL THEN 'none'
@@ -28,7 +28,7 @@ class Screening:
     def __init__(self, job: Job, register: Store, rules: Sequence[Rule]):
         self._job = job
         self._register = register
-        self._index = RecordIndex.over(register.read("values"), job.rules, job.cap)
+        self._index = stored_index(register, job.rules, job.cap)
         self._rules = rules
 
     def __call__(self, store: Store, requests: DataFrame) -> None:

@@ -84,7 +84,7 @@ class Expected(Tables):
     sink_records = id_passthrough
 
     def id_audit(self):
-        keyed = (((row["branch_code"], row["account_no"]), tuple(row.values())) for row in self.table("account_holders"))
+        keyed = (((r["branch_code"], r["account_no"]), tuple(r.values())) for r in self.table("account_holders"))
         for (branch, number), rows in grouped(keyed).items():
             problems = {
                 "null_branch_code": branch is None,
@@ -113,14 +113,16 @@ class Expected(Tables):
     def std_phonetic_encoders(self):
         names = [(pk, name) for pk, row in self.people.items() for name in model.cleaned(row["lastnames"])]
         codes = {(pk, "soundex", model.soundex(name)) for pk, name in names}
-        codes |= {(pk, "double_metaphone_both", self.metaphone(name, alt)) for pk, name in names for alt in (False, True)}
+        for alternate in (False, True):
+            codes |= {(pk, "double_metaphone_both", self.metaphone(name, alternate)) for pk, name in names}
         return [row for row in codes if row[2]]
 
     def std_custom(self):
         return [(pk, name.split(), name or None) for pk, name in self.firm_names.items()]
 
     def keys_custom_numeric(self):
-        digits = [(key, re.sub("[^0-9]", "", r["phone"] or "")) for key, rows in self.account_rows.items() for r in rows]
+        phones = ((key, row["phone"] or "") for key, rows in self.account_rows.items() for row in rows)
+        digits = ((key, re.sub("[^0-9]", "", phone)) for key, phone in phones)
         keys = {(key, int(text[-10:])) for key, text in digits if len(text) >= 10}
         sizes = Counter(number for _, number in keys)
         return [(*key, number, sizes[number]) for key, number in keys if number]
@@ -206,7 +208,7 @@ class Expected(Tables):
     def cross_match_fuzzy(self):
         for pair in self.register.candidates:
             types = zip(WEIGHTS, (1, 0, 1, 2), *(self.register.values[pk] for pk in pair))
-            score = sum(w for w, edits, *sets in types if any(model.within_edits(*two, edits) for two in product(*sets)))
+            score = sum(w for w, n, *sets in types if any(model.within_edits(*two, n) for two in product(*sets)))
             if score >= THRESHOLD:
                 yield *pair, score, self.register.score(pair)
 
@@ -240,6 +242,13 @@ class Expected(Tables):
             ]
         return Linkage(values, weights=(2, 3, 2, 1)).entity_rows()
 
+    def history_linkage_job(self):
+        values = {}
+        for pk, *lists, addresses in self.source_sql():
+            row = dict(zip(PERSON_FIELDS, [*lists, None]))
+            values[pk] = [*self.standardized(row)[:3], set(map(self.address, addresses)) - {""}]
+        return Linkage(values).entity_rows()
+
     def two_source_linkage(self):
         for key, record in self.accounts.values.items():
             hits = self.register.probe_matches(record)
@@ -298,12 +307,20 @@ class Expected(Tables):
             found, none = sum(min(sizes) <= cap for sizes in shared if sizes), shared.count([])
             yield cap, len(shared), found, len(shared) - found - none, none, ratio(found, len(shared))
 
+    def _errors(self, predicted):
+        counts = Counter((pair in predicted, truth) for pair, truth in self.verdicts.items())
+        tp, fp, fn, tn = (counts[outcome] for outcome in product([True, False], repeat=2))
+        return tp, fp, fn, tn, ratio(tp, tp + fp), ratio(tp, tp + fn), ratio(2 * tp, 2 * tp + fp + fn)
+
     def threshold_sweep(self):
-        verdicts = list(self.review_verdicts())
-        for least in range(1, 8):
-            counts = Counter((candidate and score >= least, truth) for *_, truth, _, score, candidate in verdicts)
-            tp, fp, fn, tn = (counts[outcome] for outcome in product([True, False], repeat=2))
-            yield least, tp, fp, fn, tn, ratio(tp, tp + fp), ratio(tp, tp + fn), ratio(2 * tp, 2 * tp + fp + fn)
+        scores = {pair: self.register.score(pair) for pair in self.verdicts if pair in self.register.candidates}
+        return [(least, *self._errors({pair for pair in scores if scores[pair] >= least})) for least in range(1, 8)]
+
+    def entity_threshold_sweep(self):
+        for least in (3, 4, 5):
+            entity = Linkage(self.register.values, threshold=least).entity
+            sizes, together = Counter(entity.values()), {(a, b) for a, b in self.verdicts if entity[a] == entity[b]}
+            yield least, len(sizes), max(sizes.values(), default=0), *self._errors(together)
 
     def review_queue(self):
         register = self.register
@@ -500,7 +517,8 @@ class Expected(Tables):
     def learned_name_variants(self):
         names = {pk: model.cleaned(row["firstnames"]) for pk, row in self.people.items()}
         evidence = ((a, b) for a, b in self.register.matches if len(names[a]) == len(names[b]) == 1)
-        for two, found in grouped((frozenset(names[a] | names[b]), self.register.entity[a]) for a, b in evidence).items():
+        entities = grouped((frozenset(names[a] | names[b]), self.register.entity[a]) for a, b in evidence)
+        for two, found in entities.items():
             if len(two) == 2:
                 known = bool(self.given_names([min(two)]) & self.given_names([max(two)]))
                 yield min(two), max(two), len(found), len(set(found)), known

@@ -118,7 +118,8 @@ def review_sample(tables: Tables, rows):
 
 def entity_clusters_reviewed(tables: Tables, rows):
     vetoes = tables.verdicts.keys() - tables.confirmed
-    assert_vetoes_are_honoured(tables.people, (tables.register.matches.keys() | tables.confirmed) - vetoes, vetoes, rows)
+    links = (tables.register.matches.keys() | tables.confirmed) - vetoes
+    assert_vetoes_are_honoured(tables.people, links, vetoes, rows)
 
 
 def assert_vetoes_are_honoured(nodes, links, vetoes, rows):
@@ -133,6 +134,19 @@ def assert_vetoes_are_honoured(nodes, links, vetoes, rows):
     assert all(cluster[a] == cluster[b] or {cluster[a], cluster[b]} in kept_apart for a, b in links)
 
 
+def entity_stable_ids(tables: Tables, rows):
+    old, new = tables.register.entity, tables.merged.entity
+    assert_same_rows([row[:2] for row in rows], new.items())
+    _assert_one_to_one(row[1:3] for row in rows)
+    moves, offered, inherited = Counter((old[pk], new[pk]) for pk in old.keys() & new.keys()), set(), {}
+    for earlier, later in sorted(moves, key=lambda move: (-moves[move], move)):
+        if earlier not in offered:
+            offered.add(earlier)
+            inherited.setdefault(later, earlier)
+    assert {row[1]: row[2] for row in rows if row[3]} == inherited
+    assert not {row[2] for row in rows if not row[3]} & set(old.values())
+
+
 def learned_match_classifier(tables: Tables, rows):
     held_out, score = _held_out(tables), tables.register.score
     assert_same_rows([row[:3] for row in rows], [(*pair, truth) for pair, truth in held_out.items()])
@@ -149,7 +163,8 @@ def learned_match_classifier(tables: Tables, rows):
 def learned_entity_clusters(tables: Tables, rows):
     entity, register, held_out = dict(rows), tables.register, _held_out(tables)
     assert len(rows) == len(tables.people)
-    assert entity == graphs.components(tables.people, [(a, b) for a, b in register.candidates if entity[a] == entity[b]])
+    inner_candidates = [(a, b) for a, b in register.candidates if entity[a] == entity[b]]
+    assert entity == graphs.components(tables.people, inner_candidates)
     if len(held_out) >= _ENOUGH_PAIRS:
         by_rules = _f1(held_out, lambda pair: register.entity[pair[0]] == register.entity[pair[1]])
         assert _f1(held_out, lambda pair: entity[pair[0]] == entity[pair[1]]) > by_rules

@@ -44,7 +44,8 @@ FEED_LINES = [
     *[f'{{"clientid": {pk}}}' for pk in ["null", '"5"', "5.0", "5e0", "true", "[5]", "05", "-0", "NaN", "+5", "1e400"]],
     *[f'{{"clientid": {pk}}}' for pk in [2**63 - 1, 2**63, -(2**63), -(2**63) - 1, 10**50]],
     *[f'{{"clientid": 2, "address": {value}}}' for value in ["1", "true", "{}", "[]", '["x"]', '""', '"a\tb"', "null"]],
-    *[f'{{"clientid": 3, "lastnames": {value}}}' for value in ['"x"', "[1]", '["x", 1]', '[["x"]]', "{}", "[]", "[null]"]],
+    *[f'{{"clientid": 3, "lastnames": {value}}}' for value in ['"x"', "[1]", '["x", 1]', '[["x"]]', "{}"]],
+    *[f'{{"clientid": 3, "lastnames": {value}}}' for value in ["[]", "[null]"]],
     "{'clientid': 4}",
     "{clientid: 4}",
     '{"ClientId": 4}',
@@ -180,8 +181,8 @@ class Register:
         return {**single, "address": row.get("address"), "email": self._pick(self._typed(mail), "none", None)}
 
     def _accounts(self, people: list[dict]) -> list[dict]:
-        keys = [("B1", "23"), ("B12", "3"), ("23", "B1"), ("", ""), ("é", "1"), ("è", "1"), ('a","b', ""), ("a", 'b","')]
-        keys += [(None, "1"), ("B1", None), (None, None), *[("HOT", "0")] * 40]
+        keys = [("B1", "23"), ("B12", "3"), ("23", "B1"), ("", ""), ("é", "1"), ("è", "1")]
+        keys += [('a","b', ""), ("a", 'b","'), (None, "1"), ("B1", None), (None, None), *[("HOT", "0")] * 40]
         keys += [(self._pick("B1", "b1", "B1 "), str(self.random.randrange(70))) for _ in range(150)]
         phones = [None, "", "0000000000", "123456789", "+99 012 345 6789", "(0)123456789", "5551234567 ", "٠١٢٣٤٥٦٧٨٩"]
         rows = [
@@ -204,7 +205,8 @@ class Register:
 
     def _reviews(self, people: list[dict]) -> list[dict]:
         by_human = sorted((row for row in people if "human" in row), key=lambda row: str(row["human"]))
-        pairs = [pair for gap in (0, 1, 1, 2, 5) for pair in self.random.sample(list(zip(by_human, by_human[gap:])), 90)]
+        neighbours = (list(zip(by_human, by_human[gap:])) for gap in (0, 1, 1, 2, 5))
+        pairs = [pair for offered in neighbours for pair in self.random.sample(offered, 90)]
         pairs += [(people[0], {"clientid": 9998, "human": human}) for human in (people[0]["human"], None)]
         rows = []
         for number, pair in enumerate(pairs):
@@ -236,4 +238,4 @@ class Register:
                     "logo_digest": self._pick(bytes([255, firm]), bytes([254, firm]), b"", None),
                 }
             )
-        return rows + [{"org_id": 1000 + number, "org_name": text} for number, text in enumerate(ODD_TEXTS + ["The Co"])]
+        return rows + [{"org_id": 1000 + n, "org_name": text} for n, text in enumerate(ODD_TEXTS + ["The Co"])]

@@ -152,6 +152,9 @@ class Tables:
     def given_names(self, names):
         return {result for name in cleaned(names) for result in self.canonical.get(name, [name])}
 
+    def address(self, text):
+        return " ".join(self.short_forms.get(word, word) for word in words(text))
+
     def standardized(self, row):
         """The four value sets of a row with lists of names and numbers, or with one of each."""
         fields = ["firstname", "lastname", "identification"]
@@ -161,7 +164,7 @@ class Tables:
             self.given_names(first),
             {self.metaphone(name) for name in cleaned(last)} - {""},
             {number for number in numbers if number.strip("0")},
-            {" ".join(self.short_forms.get(word, word) for word in words(row["address"]))} - {""},
+            {self.address(row["address"])} - {""},
         ]
 
     def linkage_of(self, records):

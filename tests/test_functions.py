@@ -15,9 +15,11 @@ from tests.support import model
 from tests.support.made_up import ODD_TEXTS
 
 # The spellings that Double Metaphone treats specially, from which the test makes up names.
-SPELLINGS = """CH,SCH,VAN ,VON ,SAN ,JOSE,MC,CC,CZ,WICZ,WITZ,CIA,CHIA,ACH,BACHER,CAESAR,CHAE,HARAC,HOR,CHORE,ORCHES,ARCHIT
-,UCCEE,DG,GH,UGH,GN,EY,GLI,GER,DANGER,RGY,AGGI,IER,GET,LL,ILLO,ALLE,AS,UMB,ER,PH,MEIER,ISL,SUGAR,SH,HEIM,SIO,SC,OO,AIS
-,TION,TCH,TH,TTH,OM,WR,WH,EWSKI,EAUX,ZH,ZZ,JJ,KN,PS""".replace("\n", "").split(",")
+SPELLINGS = ["VAN ", "VON ", "SAN "] + """
+    CH SCH JOSE MC CC CZ WICZ WITZ CIA CHIA ACH BACHER CAESAR CHAE HARAC HOR CHORE ORCHES ARCHIT UCCEE DG GH UGH GN EY
+    GLI GER DANGER RGY AGGI IER GET LL ILLO ALLE AS UMB ER PH MEIER ISL SUGAR SH HEIM SIO SC OO AIS TION TCH TH TTH OM
+    WR WH EWSKI EAUX ZH ZZ JJ KN PS
+""".split()
 
 
 @pytest.fixture

@@ -54,8 +54,8 @@ def test_a_task_names_each_piece_by_its_least_node(links):
 def test_components_of_chains_and_hubs_that_span_many_tasks(table, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 400)
     shuffled = random.Random(0).sample(range(-(10**18), 0), 1_000)
-    links = [*zip(range(1_000), range(1, 1_001)), *zip(shuffled, shuffled[1:]), *((9_999, n) for n in range(2_000, 2_900))]
-    links += [(5_000, 5_000), (1, 0), (1, 0)]
+    links = [*zip(range(1_000), range(1, 1_001)), *zip(shuffled, shuffled[1:])]
+    links += [*((9_999, n) for n in range(2_000, 2_900)), (5_000, 5_000), (1, 0), (1, 0)]
     found = rows_of(components.connected_components(table(links, PAIRS)))
     assert_same_rows(found, graphs.components(graphs.neighbours(links), links).items())
 
@@ -106,7 +106,8 @@ def test_each_merge_can_enable_the_next(spark, table, monkeypatch, task_rows):
     monkeypatch.setattr(pieces, "TASK_ROWS", task_rows)
     # Only 1 and 2 match. Record 3 needs a value of each, and record 4 one of 3 and one of 1.
     records = {1: ("ab", "xz"), 2: ("a", "xy"), 3: ("bc", "y"), 4: ("cd", "z"), 5: ("d", "w"), 6: ("", "xw")}
-    source = table([(pk, list(a), list(b)) for pk, (a, b) in records.items()], "pk bigint, a array<string>, b array<string>")
+    rows = [(pk, list(a), list(b)) for pk, (a, b) in records.items()]
+    source = table(rows, "pk bigint, a array<string>, b array<string>")
     index = run_blocking(spark, Job(source, [Rule(0, "a", weight=3), Rule(1, "b")], ["pk"])).index()
     linkage = Linkage({pk: list(map(set, record)) for pk, record in records.items()}, (3, 1))
     merged = match_and_merge(index, table(linkage.entity.items(), "pk bigint, entity_id bigint"), [0], threshold=4)

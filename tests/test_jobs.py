@@ -115,7 +115,8 @@ def test_interrupted_run_resumes_and_a_rerun_replaces_it(spark, tmp_path):
 
 
 def test_pooled_rows_are_linked_and_null_keys_are_stored_apart(spark, table, tmp_path):
-    source = table([(1, "a", None), (1, None, "x"), (2, "a", "x"), (3, None, None), (None, "a", "x")], "k long, a string, b string")
+    rows = [(1, "a", None), (1, None, "x"), (2, "a", "x"), (3, None, None), (None, "a", "x")]
+    source = table(rows, "k bigint, a string, b string")
     job = Job(source, [Rule(0, "a"), Rule(1, "b")], ["k"], threshold=2, null_keys="quarantine", repeated_keys="pool")
     run_linkage(job, store := WatchedStore(spark, tmp_path), ["records", "entities"])
     assert rows_of(store.read("entities")) == [(1, 1), (2, 1), (3, 3)]

@@ -38,7 +38,8 @@ def test_splitting_crowded_band_buckets_loses_no_pair(table, monkeypatch):
     assert set(found[0]) <= similar and len(found[0]) >= 0.95 * len(similar) > 100
 
 
-def test_hot_values_keep_their_bounds_when_the_sketch_overflows(spark):
+def test_hot_values_keep_their_bounds_when_sketches_overflow_and_merge(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 2)
     value = "CASE WHEN id % 200 = 0 THEN 'hot' WHEN id % 256 = 1 THEN 'warm' ELSE string(id % 70001) END AS std_value"
     keys = spark.range(200_000, numPartitions=5).selectExpr("0 AS attr_type", value)
     [(_, reported, key_count, estimate)] = rows_of(estimates.hot_values(keys, share=0.005, tolerance=0.001))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,8 +20,8 @@ MONDAY = datetime(2024, 1, 1, tzinfo=UTC)
 
 def test_replayed_batch_doubles_nothing(spark, table, tmp_path):
     inbox, folder, batches = str(tmp_path / "inbox"), str(tmp_path / "store"), []
-    rows = [(1, 7, "a", False, MONDAY), (2, 7, "b", False, MONDAY), (3, 8, "b", False, MONDAY), (4, 9, "b", True, MONDAY)]
-    table(rows, CHANGE).write.parquet(inbox)
+    rows = [(1, 7, "a", False), (2, 7, "b", False), (3, 8, "b", False), (4, 9, "b", True)]
+    table([(*row, MONDAY) for row in rows], CHANGE).write.parquet(inbox)
 
     def handle(store, changes):
         update_latest_state(store, changes, "pk", ["name"])
@@ -38,13 +38,15 @@ def test_replayed_batch_doubles_nothing(spark, table, tmp_path):
 
     store = Store(spark, folder)
     assert batches == ["true", "true"]
-    assert rows_of(store.read("latest_state").select("pk", "name", "change_count")) == [(7, "b", 2), (8, "b", 1), (9, None, 1)]
+    states = store.read("latest_state").select("pk", "name", "change_count")
+    assert rows_of(states) == [(7, "b", 2), (8, "b", 1), (9, None, 1)]
     assert rows_of(counts.live_bucket_sizes(store, cap=1)) == [(0, "b", 2, True)]
-    flooding = counts.flooding_values(store, min_records=1, min_percent=50).select("std_value", "records", "week_records")
-    assert rows_of(flooding) == [("a", 1, 2), ("b", 2, 2)]
+    flooding = counts.flooding_values(store, min_records=1, min_percent=50)
+    assert rows_of(flooding.select("std_value", "records", "week_records")) == [("a", 1, 2), ("b", 2, 2)]
 
 
 def test_weeks_start_on_monday_in_utc(table):
-    moments = [MONDAY, datetime(2023, 12, 31, 23, 59, 59, 999_999, UTC), datetime(1969, 12, 28, 23, 59, 59, 999_999, UTC)]
+    instant = timedelta(microseconds=1)
+    moments = [MONDAY, MONDAY - instant, datetime(1969, 12, 29, tzinfo=UTC) - instant]
     weeks = table([(moment,) for moment in moments], "moment timestamp").select(counts.week_start(F.col("moment")))
     assert [row[0] for row in weeks.collect()] == [date(2024, 1, 1), date(2023, 12, 25), date(1969, 12, 22)]

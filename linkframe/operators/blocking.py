@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkframe.runtime import skew
@@ -17,6 +17,10 @@ from linkframe.runtime import skew
 # The value comes first because sorting is fastest when the first column tells most rows apart.
 BUCKET = ["std_value", "attr_type"]
 PAIR = ["pk", "other_pk"]
+_PART = [*BUCKET, "part"]
+
+# The work on a bucket grows with the square of its size. Beyond this many members it is shared among tasks.
+MEMBERS_PER_TASK = 1_000
 
 # n(n-1)/2. It is null for a bucket of more than 2**32 records, whose pairs no bigint can count.
 PAIRS_IN_BUCKET = "try_multiply(bucket_size DIV 2, (bucket_size - 1) | 1)"
@@ -52,9 +56,12 @@ def buckets(keys: DataFrame, cap: int) -> DataFrame:
 
 def related_records(keys: DataFrame, cap: int) -> DataFrame:
     """Every key with ``bucket_size`` and the bucket's smaller ids in ``related``; none if the bucket is oversized."""
-    sized = skew.split_hot_groups(keys, BUCKET, "bucket_size", ["pk"], keep_whole=cap)
-    member = F.expr(f"IF(bucket_size <= {cap}, pk, NULL)")
-    return sized.withColumn("related", F.collect_list(member).over(_before([*BUCKET, "part"], "pk"))).drop("part")
+    if cap > MEMBERS_PER_TASK:
+        listed = skew.salted_join(keys, buckets(keys, cap), BUCKET, ["pk"])
+        related = "coalesce(slice(members, 1, int(array_position(members, pk)) - 1), array()) AS related"
+        return listed.selectExpr(*keys.columns, "bucket_size", related)
+    sized = skew.scatter_hot_groups(keys, BUCKET, "bucket_size", ["pk"], keep_whole=cap)
+    return sized.withColumn("related", F.collect_list(_listed_id(cap)).over(_before(_PART, "pk"))).drop("part")
 
 
 def related_summary(keys: DataFrame, cap: int) -> DataFrame:
@@ -63,22 +70,19 @@ def related_summary(keys: DataFrame, cap: int) -> DataFrame:
     The lists of a bucket grow with the square of its size. This stays linear, so it suits any cap. A hot bucket is
     cut into ranges of ids; each range is summarized by itself and then takes over the totals of those before it.
     """
-    ranged, is_split = skew.split_into_ranges(keys, BUCKET, "pk")
-    part = [*BUCKET, "part"]
-    smaller = _before(part, "pk")
-    size = F.count("*").over(smaller.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    count, least, greatest = (aggregate("pk").over(smaller) for aggregate in (F.count, F.min, F.max))
-    if is_split:
-        ranged = ranged.join(_totals_of_earlier_ranges(ranged.where("part > 0")), part, "left")
-        size, count = F.coalesce("whole_size", size), count + F.expr("coalesce(count_before, 0)")
-        least, greatest = F.least("least_before", least), F.greatest("greatest_before", greatest)
-    summary = ranged.select(*keys.columns, size.alias("bucket_size"), F.array(count, least, greatest).alias("totals"))
-    return summary.selectExpr(
-        *keys.columns,
-        "bucket_size",
-        f"IF(bucket_size <= {cap}, totals[0], 0) AS related_count",
-        f"IF(bucket_size <= {cap}, totals[1], NULL) AS related_min",
-        f"IF(bucket_size <= {cap}, totals[2], NULL) AS related_max",
+    ranged = skew.cut_hot_groups(keys, BUCKET, "pk", up_to=cap)
+    smaller, member = _before(_PART, "pk"), _listed_id(cap)
+    part_size = F.count("*").over(smaller.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        ranged.join(_totals_of_earlier_ranges(ranged.where("part > 0")), _PART, "left")
+        .withColumn("bucket_size", F.coalesce("hot_size", part_size))
+        .select(
+            *keys.columns,
+            "bucket_size",
+            (F.expr("coalesce(count_before, 0)") + F.count(member).over(smaller)).alias("related_count"),
+            F.least("least_before", F.min(member).over(smaller)).alias("related_min"),
+            F.greatest("greatest_before", F.max(member).over(smaller)).alias("related_max"),
+        )
     )
 
 
@@ -87,8 +91,8 @@ def bucket_pairs(keys: DataFrame, cap: int) -> DataFrame:
 
     Further columns of ``keys`` come along for both records, the second record's with the prefix ``other_``.
     """
-    members = usable_keys(keys, cap, min_size=2)
-    return pair_up(members, [*BUCKET, "bucket_size"])
+    members, bucket = usable_keys(keys, cap, min_size=2), [*BUCKET, "bucket_size"]
+    return pair_up(members, bucket) if cap <= MEMBERS_PER_TASK else _pair_in_tiles(members, bucket)
 
 
 def pair_up(members: DataFrame, group: list[str]) -> DataFrame:
@@ -125,6 +129,22 @@ def _without_hottest(keys: DataFrame, sizes: DataFrame, cap: int) -> DataFrame:
     return remaining.hint("merge")
 
 
+def _pair_in_tiles(members: DataFrame, bucket: list[str]) -> DataFrame:
+    """Share a large bucket's pairs among tasks: its members form chunks, and every two chunks meet in one tile."""
+    tiled = (
+        members.selectExpr("*", f"ceil(bucket_size / {MEMBERS_PER_TASK}) AS chunks")
+        .selectExpr("*", "pmod(xxhash64(pk), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS partner")
+        .selectExpr(*members.columns, "chunk", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
+    )
+    tile = [*bucket, "low", "high"]
+    pairs = pair_up(tiled.repartition(*tile), tile).where("low = high OR chunk != other_chunk")
+    return pairs.drop("low", "high", "chunk", "other_chunk")
+
+
+def _listed_id(cap: int) -> Column:
+    return F.expr(f"IF(bucket_size <= {cap}, pk, NULL)")
+
+
 def _totals_of_earlier_ranges(ranged: DataFrame) -> DataFrame:
     ranges = ranged.groupBy(*BUCKET, "part").agg(
         F.count("*").alias("size"), F.min("pk").alias("least"), F.max("pk").alias("greatest")

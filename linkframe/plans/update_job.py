@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkframe.errors import JobError, StoreError
 from linkframe.operators.ids import with_ids
+from linkframe.operators.standardize import check_columns
 from linkframe.plans.description import Job
 from linkframe.plans.linkage_job import TABLES
 from linkframe.stores.buckets import merge_buckets, merge_values, stored_index
 from linkframe.stores.linkage import merge_entities, merge_links
-from linkframe.stores.records import merge_records
+from linkframe.stores.records import merge_records, read_records
 from linkframe.stores.store import Store
 
 
@@ -28,7 +30,10 @@ def apply_changes(job: Job, store: Store, changes: DataFrame, edited_at: str = "
         raise StoreError(f"Each of {', '.join(TABLES)} is updated from those before it, but the store has {kept}.")
     if store.notes.get("job") != job.outline():
         raise StoreError(f"The store was made by another job, with {store.notes.get('job')}.")
-    altered = merge_records(store, with_ids(changes, job.key), edited_at)
+    check_columns(read_records(store), [edited_at])
+    check_columns(changes, [*read_records(store).drop("pk").columns, "change_id", "deleted"])
+    record_id = F.coalesce("pk", F.raise_error("A change has a null in its key."))
+    altered = merge_records(store, with_ids(changes, job.key).withColumn("pk", record_id), edited_at)
     if "values" in store:
         moves = merge_values(store, altered, job.rules)
     if "buckets" in store:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkframe.runtime.frames import quoted, small_table
-from linkframe.runtime.scratch import materialize, materialize_counted
+from linkframe.runtime.scratch import materialize
 
 HOT_ROWS = 5_000
 MAX_HOT_KEYS = 20_000
@@ -29,12 +29,17 @@ def hottest(sizes: DataFrame, keys: Sequence[str], size: str, above: int) -> Dat
     return F.broadcast(sizes.where(f"{size} > {above}").orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a list of ``count`` keys for broadcast, unless it is longer than a list of hot keys may be."""
+    return F.broadcast(keys) if count <= MAX_HOT_KEYS else keys
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]) -> DataFrame:
     """Add the number of rows that share each row's non-null ``keys``. ``spread_by`` varies within a group."""
-    return split_hot_groups(rows, keys, name, spread_by).drop("part")
+    return scatter_hot_groups(rows, keys, name, spread_by).drop("part")
 
 
-def split_hot_groups(
+def scatter_hot_groups(
     rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str], keep_whole: int = 0
 ) -> DataFrame:
     """Add each row's group size and ``part``, and leave the rows partitioned by ``keys`` and ``part``.
@@ -43,24 +48,24 @@ def split_hot_groups(
     group, and any group of at most ``keep_whole`` rows, is a single part and is counted by a window.
     """
     tagged = rows.join(_hot_keys(rows, keys, keep_whole), list(keys), "left")
-    parts = tagged.withColumn("part", F.when(F.col("_hot_rows").isNotNull(), F.xxhash64(*spread_by)))
+    parts = tagged.withColumn("part", F.when(F.isnotnull("hot_size"), F.xxhash64(*spread_by)))
     counted = F.count("*").over(Window.partitionBy(*keys, "part"))
-    return parts.select(*map(quoted, rows.columns), F.coalesce("_hot_rows", counted).alias(name), "part")
+    return parts.select(*map(quoted, rows.columns), F.coalesce("hot_size", counted).alias(name), "part")
 
 
-def split_into_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> tuple[DataFrame, bool]:
-    """Add ``part``, which cuts each hot group into ranges of the column ``number``. Also tells whether any is hot.
+def cut_hot_groups(rows: DataFrame, keys: Sequence[str], number: str, up_to: int) -> DataFrame:
+    """Add ``part`` and, for the rows of hot groups, their number as ``hot_size``.
 
-    The ranges hold about equally many rows and count from 1 in ascending order. Every other group is all part 0.
+    A hot group of at most ``up_to`` rows is cut into ranges of the column ``number``. They hold about equally many
+    rows and count from 1 in ascending order. A larger one is scattered over negative parts. Any other is all part 0.
     """
     shares = [part / _RANGES for part in range(1, _RANGES)]
-    hot_groups = rows.join(_hot_keys(rows, keys), list(keys), "left_semi").groupBy(*keys)
-    # One row per hot key. Approximate bounds may come out differently when computed again, so they are written.
-    bounds, hot = materialize_counted(hot_groups.agg(F.percentile_approx(number, shares).alias("_at")))
-    if not hot:
-        return rows.withColumn("part", F.lit(0)), False
-    part = F.expr(f"IF(_at IS NULL, 0, array_position(sort_array(array_append(_at, {number})), {number}))")
-    return rows.join(F.broadcast(bounds), list(keys), "left").withColumn("part", part).drop("_at"), True
+    cuts = F.percentile_approx(F.expr(f"IF(hot_size <= {up_to}, {number}, NULL)"), shares).alias("_cuts")
+    # One row per hot key. Approximate cuts may come out differently when computed again, so they are written.
+    hot = materialize(rows.join(_hot_keys(rows, keys), list(keys)).groupBy(*keys, "hot_size").agg(cuts))
+    part = f"""CASE WHEN hot_size IS NULL THEN 0 WHEN _cuts IS NULL THEN -1 - abs(bigint(hash({number})))
+                    ELSE array_position(sort_array(array_append(_cuts, {number})), {number}) END"""
+    return rows.join(F.broadcast(hot), list(keys), "left").withColumn("part", F.expr(part)).drop("_cuts")
 
 
 def salted_join(
@@ -72,7 +77,7 @@ def salted_join(
     Adaptive execution can split such a key only when both sides come straight from a shuffle; this also works when
     the right side is an aggregate or another join.
     """
-    salts = F.expr(f"least(_hot_rows DIV {HOT_ROWS} + 1, {MAX_SALTS})").alias("_salts")
+    salts = F.expr(f"least(hot_size DIV {HOT_ROWS} + 1, {MAX_SALTS})").alias("_salts")
     hot = _hot_keys(left, keys).select(*keys, salts)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -114,5 +119,5 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], above: int = 0) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
-    return hottest(sizes, keys, "_hot_rows", max(above, HOT_ROWS))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("hot_size"))
+    return hottest(sizes, keys, "hot_size", max(above, HOT_ROWS))

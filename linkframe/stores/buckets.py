@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.operators.blocking import BUCKET
@@ -14,11 +14,9 @@ from linkframe.operators.keys import explode_values
 from linkframe.operators.rules import Rule
 from linkframe.runtime.frames import spread
 from linkframe.runtime.scratch import materialize, materialize_measured
-from linkframe.runtime.skew import salted_join, with_group_size
+from linkframe.runtime.skew import broadcast_if_few, salted_join, with_group_size
 from linkframe.stores.store import Store
 
-_MAX_WIDTH = "coalesce(max(width), 0) AS max_width"
-
 
 def probe_buckets(store: Store, keys: DataFrame) -> DataFrame:
     """Give each key the ``bucket_size`` and ``members`` stored for it: 0 and none if unknown, null if oversized."""
@@ -28,9 +26,8 @@ def probe_buckets(store: Store, keys: DataFrame) -> DataFrame:
 
 def write_values(store: Store, values: DataFrame) -> None:
     """Replace the stored values."""
-    observation = Observation()
-    store.write("values", values.observe(observation, F.expr(_MAX_WIDTH)), ["pk"])
-    store.notes["max_width"] = observation.get["max_width"]
+    store.write("values", values, ["pk"])
+    _note_width(store, store.read("values"))
 
 
 def stored_index(store: Store, rules: Sequence[Rule], cap: int) -> RecordIndex:
@@ -42,15 +39,14 @@ def fetch_members(store: Store, register: RecordIndex, keys: DataFrame) -> DataF
     """The members of the listed buckets that ``keys`` fall into, as rows of the register's ``keys_with_values``."""
     members = store.fetch("buckets", keys).selectExpr(*BUCKET, "explode(members) AS pk")
     with_values = store.with_stored("values", members, "width", *register.value_columns)
-    return replace(register, values=with_values.select(*members.columns, "stored.*")).carried_values(*BUCKET)
+    return replace(register, values=with_values.select(*members.columns, "_stored.*")).carried_values(*BUCKET)
 
 
 def merge_values(store: Store, altered: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Standardize the rows that ``merge_records`` altered. Returns the keys gained (``step`` 1) and lost (-1)."""
-    before, observation = store.fetch("values", altered, unique=True), Observation()
-    values = standardized_values(spread(altered, "pk"), rules, ["_deleted"]).observe(observation, F.expr(_MAX_WIDTH))
-    after = store.upsert("values", values, removed="_deleted")
-    store.notes["max_width"] = max(store.notes["max_width"], observation.get["max_width"])
+    before = store.fetch("values", altered, unique=True)
+    after = store.upsert("values", standardized_values(spread(altered, "pk"), rules, ["_deleted"]), removed="_deleted")
+    _note_width(store, after)
     versions = before.selectExpr("*", "-1 AS step").unionByName(after.selectExpr("*", "1 AS step"))
     keys = explode_values(versions, rules, ["pk", "step"])
     return keys.groupBy(*BUCKET, "pk").agg(F.sum("step").alias("step")).where("step != 0")
@@ -72,18 +68,24 @@ def merge_buckets(store: Store, moves: DataFrame, rules: Sequence[Rule], cap: in
     touched, measured = materialize_measured(
         store.with_stored("buckets", growth, "bucket_size", "members").selectExpr(
             *BUCKET,
-            "coalesce(stored.bucket_size, 0) AS old_size",
-            "stored.members AS old_members",
-            "coalesce(stored.bucket_size, 0) + growth AS bucket_size",
-            "array_union(array_except(coalesce(stored.members, array()), gone), joined) AS members",
+            "coalesce(_stored.bucket_size, 0) AS old_size",
+            "_stored.members AS old_members",
+            "coalesce(_stored.bucket_size, 0) + growth AS bucket_size",
+            "array_union(array_except(coalesce(_stored.members, array()), gone), joined) AS members",
         ),
         shrunken=F.expr(f"count_if({shrank})"),
     )
     if measured["shrunken"]:
-        in_shrunken = explode_values(store.read("values"), rules).join(touched.where(shrank), BUCKET, "left_semi")
+        shrunken = broadcast_if_few(touched.where(shrank).select(*BUCKET), measured["shrunken"])
+        in_shrunken = explode_values(store.read("values"), rules).join(shrunken, BUCKET, "left_semi")
         found = materialize(in_shrunken.groupBy(*BUCKET).agg(F.collect_list("pk").alias("found")))
         touched = touched.join(found, BUCKET, "left").withColumn("members", F.coalesce("found", "members"))
     oversized = F.col("bucket_size") > cap
     touched = touched.withColumns({"oversized": oversized, "members": F.when(~oversized, F.sort_array("members"))})
     store.upsert("buckets", touched, removed="bucket_size = 0")
     return touched.where(f"oversized != (old_size > {cap})").selectExpr("explode(coalesce(members, old_members)) AS pk")
+
+
+def _note_width(store: Store, written: DataFrame) -> None:
+    """Keep a bound on the records' width, so that matching need not scan the table to know if any is wide."""
+    store.notes["max_width"] = max(store.notes.get("max_width", 0), written.agg(F.max("width")).first()[0] or 0)

@@ -48,4 +48,4 @@ def merge_records(store: Store, changes: DataFrame, edited_at: str = "updated_at
     version = [edited_at, "_change_id"]
     renamed = changes.withColumnsRenamed({"change_id": "_change_id", "deleted": "_deleted"})
     latest = store.with_stored("records", latest_changes(renamed, "pk", version), *version)
-    return store.upsert("records", latest.where(F.isnull("stored") | (F.struct(*version) > F.col("stored"))))
+    return store.upsert("records", latest.where(F.isnull("_stored") | (F.struct(*version) > F.col("_stored"))))

@@ -40,6 +40,10 @@ class _Table:
     changes: Sequence[str] = ()
     upserts: int = 0
 
+    @property
+    def change_schema(self) -> str:
+        return f"{self.schema}, _removed boolean, _upsert bigint"
+
 
 class Store:
     """The tables in ``folder`` as last committed, and whatever this object has written since.
@@ -73,17 +77,17 @@ class Store:
         return self.read(name).join(wanted if unique else wanted.select(*key).distinct(), key, "left_semi")
 
     def with_stored(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
-        """Give rows without hot keys the struct ``stored``: these columns of the stored row, null if there is none.
+        """Give rows without hot keys the struct ``_stored``: these columns of the stored row, null if there is none.
 
         While the table does not exist, ``rows`` must have the columns too, to give them their types.
         """
         if name not in self:
-            return rows.withColumn("stored", F.when(F.lit(False), F.struct(*columns)))
+            return rows.withColumn("_stored", F.when(F.lit(False), F.struct(*columns)))
         table = self._table(name)
         pieces = {f"_stored_{number}": piece for number, piece in enumerate(self._pieces(table))}
         for alias, piece in pieces.items():
             rows = rows.join(piece.select(*table.key, F.struct(*columns).alias(alias)), list(table.key), "left")
-        return rows.withColumn("stored", F.coalesce(*pieces)).drop(*pieces)
+        return rows.withColumn("_stored", F.coalesce(*pieces)).drop(*pieces)
 
     def unknown(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of some rows with unique keys that the table lacks; all of them if it does not exist yet."""
@@ -108,9 +112,8 @@ class Store:
         Returns the added and replaced rows as written, so that the next step need not compute them again.
         """
         table, part = self._table(name), _new_part(name)
-        columns = map(quoted, StructType.fromDDL(table.schema).names)
-        changes = rows.selectExpr(*columns, f"{removed} AS _removed", f"{table.upserts}L AS _upsert")
-        changes.write.parquet(self._path(part))
+        changes = rows.selectExpr("*", f"{removed} AS _removed", f"{table.upserts} AS _upsert")
+        changes.to(StructType.fromDDL(table.change_schema)).write.parquet(self._path(part))
         self._tables[name] = replace(table, changes=[*table.changes, part], upserts=table.upserts + 1)
         if len(table.changes) >= MAX_CHANGE_TABLES:
             self._compact(name)
@@ -172,8 +175,7 @@ class Store:
         return self._bases[table.base]
 
     def _read_changes(self, table: _Table, *parts: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, _removed boolean, _upsert bigint")
-        return reader.parquet(*map(self._path, parts))
+        return self.spark.read.schema(table.change_schema).parquet(*map(self._path, parts))
 
     def _latest_changes(self, table: _Table) -> DataFrame:
         changes = self._read_changes(table, *table.changes)

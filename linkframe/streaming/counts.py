@@ -29,7 +29,7 @@ def update_bucket_sizes(store: Store, changes: DataFrame, rules: Sequence[Rule])
     The table ``current_values`` remembers what each record contributes, so that a later change can take it back.
     """
     latest = store.with_stored("current_values", latest_changes(changes, "pk", _ORDER), *_ORDER)
-    newer = latest.where(F.isnull("stored") | (F.struct(*_ORDER) > F.col("stored")))
+    newer = latest.where(F.isnull("_stored") | (F.struct(*_ORDER) > F.col("_stored")))
     values = standardized_values(newer, rules, [*_ORDER, "deleted"])
     before = store.read("current_values") if "current_values" in store else values.limit(0)
     written = store.put("current_values", values, ["pk"])
@@ -83,5 +83,5 @@ def week_start(moment: Column) -> Column:
 def _add_to_counts(store: Store, name: str, steps: DataFrame, key: list[str], count: str) -> None:
     """Add signed steps to a stored count per key. A count that falls to zero loses its row."""
     growth = steps.groupBy(*key).agg(F.sum(count).alias(count)).where(f"{count} != 0")
-    totals = store.with_stored(name, growth, count).withColumn(count, F.expr(f"{count} + coalesce(stored.{count}, 0)"))
-    store.put(name, totals.drop("stored"), key, removed=f"{count} = 0")
+    totals = store.with_stored(name, growth, count).withColumn(count, F.expr(f"{count} + coalesce(_stored.{count}, 0)"))
+    store.put(name, totals.drop("_stored"), key, removed=f"{count} = 0")

@@ -63,6 +63,23 @@ def test_cap_is_inclusive_whichever_buckets_count_as_hot(table, monkeypatch, hot
     assert rows_of(blocking.candidate_pairs(keys, 3)) == [(0, -5, 1, 3), (7, -5, 1, 3), (7, 0, 1, 3)]
 
 
+def test_large_buckets_within_the_cap_are_shared_among_tasks(table, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 5)
+    monkeypatch.setattr(blocking, "MEMBERS_PER_TASK", 4)
+    members = {value: sorted(random.Random(n).sample(range(-99, 99), n)) for value, n in zip("abc", (3, 30, 31))}
+    keys = table([(pk, 0, value) for value, ids in members.items() for pk in ids], KEYS)
+    related = [
+        (pk, 0, value, len(ids), ids[:place] if len(ids) <= 30 else [])
+        for value, ids in members.items()
+        for place, pk in enumerate(ids)
+    ]
+    assert_same_rows(rows_of(blocking.related_records(keys, 30)), related)
+    summary = [(*key, len(ids), min(ids, default=None), max(ids, default=None)) for *key, ids in related]
+    assert_same_rows(rows_of(blocking.related_summary(keys, 30)), summary)
+    pairs = [(value, 0, size, pk, other) for pk, _, value, size, ids in related for other in ids]
+    assert_same_rows(rows_of(blocking.bucket_pairs(keys, 30)), pairs)
+
+
 def test_pairs_of_huge_buckets_do_not_overflow(table):
     sizes = [1, 2, 3, 2**32 - 1, 2**32]
     counted = table([(size,) for size in [*sizes, 2**33]], "bucket_size bigint").selectExpr(blocking.PAIRS_IN_BUCKET)

@@ -145,6 +145,10 @@ def test_update_survives_a_crash_a_repeat_and_a_late_change(spark, table, tmp_pa
     late_revival = (*seven_people.ROWS[2][:5], 8, 103, False)
     apply_changes(JOB, WatchedStore(spark, tmp_path), changes(deletion, insertion, renewal, late_revival))
     assert content(*TABLES) == merged
+    with pytest.raises(Exception, match="null in its key"):
+        apply_changes(JOB, WatchedStore(spark, tmp_path), changes((None, *deletion[1:])))
+    with pytest.raises(JobError, match="'address'"):
+        apply_changes(JOB, WatchedStore(spark, tmp_path), changes(deletion).drop("address"))
     with pytest.raises(StoreError, match="another job"):
         apply_changes(replace(JOB, cap=4), WatchedStore(spark, tmp_path), changes(deletion))
 

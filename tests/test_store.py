@@ -46,7 +46,7 @@ def test_many_changes_are_merged(spark, table, folder, monkeypatch, change_share
     store, ids = Store(spark, folder), spark.range(12)
     assert rows_of(store.fetch("t", ids).select("id", "`odd value`")) == sorted(content.items())
     assert rows_of(store.unknown("t", ids)) == [(key,) for key in range(12) if key not in content]
-    looked_up = store.with_stored("t", ids, "`odd value`").select("id", "stored.*")
+    looked_up = store.with_stored("t", ids, "`odd value`").select("id", "_stored.*")
     assert rows_of(looked_up) == [(key, content.get(key)) for key in range(12)]
     assert len(store.unused_folders()) >= 3
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from linkframe.graph.pieces import solve_components, split_components
 from linkframe.runtime.frames import union_all
-from linkframe.runtime.scratch import materialize
+from linkframe.runtime.scratch import materialize, materialize_counted
 
-_LEVELS_BETWEEN_SPLITS = 4
+# The levels searched between two splits double from the first number to the second.
+_FEWEST_LEVELS, _MOST_LEVELS = 4, 64
 
 # The links still to be searched. One that ``leads_out`` joins other_pk, reached last, to the unreached pk.
 _OPEN_LINK = ["pk", "other_pk", "score", "root", "leads_out"]
@@ -42,22 +43,34 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         steps.append(solve_components(small, _OPEN_LINK, partial(_search, depth=depth), _STEP))
         if large is None:
             return union_all(steps)
-        for _ in range(_LEVELS_BETWEEN_SPLITS):
-            depth += 1
-            reached, large = _advance(large, depth)
-            steps.append(reached)
-        small, large = split_components(large)
-
-
-def _advance(open_links: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """The nodes of the next level, and the links that remain open afterwards."""
-    reached = materialize(
-        open_links.where("leads_out")
-        .groupBy("pk", "root")
-        .agg(F.min("other_pk").alias("via_pk"), F.min_by("score", "other_pk").alias("via_score"))
-        .withColumn("hops", F.lit(depth))
-    )
-    remaining = (
+        levels = min(max(depth, _FEWEST_LEVELS), _MOST_LEVELS)
+        reached = _search_by_joins(large, range(depth + 1, depth + levels + 1))
+        steps, depth = [*steps, reached], depth + levels
+        small, large = split_components(_still_open(large, reached))
+
+
+def _search_by_joins(open_links: DataFrame, depths: range) -> DataFrame:
+    """The steps of the next levels. Each level scans the links once and writes only its own nodes."""
+    inner = open_links.where("NOT leads_out")
+    both_ways = inner.selectExpr("stack(2, pk, other_pk, other_pk, pk) AS (pk, other_pk)", "score", "root")
+    offers, levels = open_links.where("leads_out"), []
+    for depth in depths:
+        level, size = materialize_counted(
+            offers.groupBy("pk", "root")
+            .agg(F.min("other_pk").alias("via_pk"), F.min_by("score", "other_pk").alias("via_score"))
+            .withColumn("hops", F.lit(depth))
+        )
+        levels.append(level)
+        if not size:
+            break
+        # A neighbour of this level that has been reached already lies in this level or the one before.
+        neighbours = both_ways.join(level.selectExpr("pk AS other_pk"), "other_pk", "left_semi")
+        offers = neighbours.join(union_all(levels[-2:]), "pk", "left_anti")
+    return materialize(union_all(levels))
+
+
+def _still_open(open_links: DataFrame, reached: DataFrame) -> DataFrame:
+    return (
         open_links.where("NOT leads_out")
         .join(reached.selectExpr("pk", "true AS turn"), "pk", "left")
         .join(reached.selectExpr("pk AS other_pk", "true AS stay"), "other_pk", "left")
@@ -70,7 +83,6 @@ def _advance(open_links: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
             "coalesce(turn, stay, false) AS leads_out",
         )
     )
-    return reached, materialize(remaining)
 
 
 def _search(open_links: list[tuple], depth: int) -> Iterator[tuple]:

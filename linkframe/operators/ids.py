@@ -21,17 +21,22 @@ def with_ids(source: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     order alone; it is null if one of them is. Without a key, ids are generated and the rows are written once, which
     lets a row keep its id however often it is read and whichever executor is lost.
     """
-    passes_through = _is_own_id(source, key)
+    hashed = is_hashed(source, key)
     if "pk" in map(str.lower, source.columns):
-        if passes_through and key[0] == "pk":
+        if list(key) == ["pk"] and not hashed:
             return source
         raise JobError("The column name 'pk' is needed for the record id; rename it in the source.")
     if not key:
         return materialize(source.select(F.monotonically_increasing_id().alias("pk"), "*"))
-    record_id = column(key[0]) if passes_through else _hashed(source, key)
+    record_id = _hashed(source, key) if hashed else column(key[0])
     return source.select(record_id.alias("pk"), "*")
 
 
+def is_hashed(source: DataFrame, key: Sequence[str]) -> bool:
+    """Whether there is a key, and it is anything but a single bigint."""
+    return bool(key) and [source.schema[name].dataType for name in key] != [LongType()]
+
+
 def split_null_keys(source: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows with a complete key, and the others with the first missing part named in ``null_column``."""
     missing = _first_null(key)
@@ -42,22 +47,21 @@ def check_ids(records: DataFrame, key: Sequence[str], allow_repeats: bool = Fals
     """Fail on a null in the key, on two keys with one id and, unless allowed, on a repeated key."""
     if not key:
         return
-    if _is_own_id(records, key):
-        keys = [F.first("pk").alias("least_key"), F.first("pk").alias("greatest_key")]
-    else:
-        as_text = _key_text(records, key)
-        keys = [F.min(as_text).alias("least_key"), F.max(as_text).alias("greatest_key")]
-    faulty = "pk IS NULL OR least_key != greatest_key" + ("" if allow_repeats else " OR row_count > 1")
-    faults = records.groupBy("pk").agg(F.count("*").alias("row_count"), *keys).where(faulty)
-    fault = faults.orderBy("pk").first()
+    # Different keys with one id are told apart by a second hash, so that only numbers are shuffled.
+    second_hash = F.xxhash64(F.lit("second"), _key_text(records, key)) if is_hashed(records, key) else F.lit(0)
+    collides = F.min(second_hash) != F.max(second_hash)
+    ids = records.groupBy("pk").agg(F.count("*").alias("row_count"), collides.alias("collides"))
+    fault = ids.where(f"pk IS NULL OR collides OR row_count > 1 AND NOT {allow_repeats}").orderBy("pk").first()
     if fault is None:
         return
+    faulty = records.where(F.col("pk").eqNullSafe(fault.pk))
     if fault.pk is None:
-        missing = split_null_keys(records, key)[1].select("null_column").first().null_column
+        missing = faulty.select(_first_null(key)).first()[0]
         raise RecordIdError(f"{fault.row_count} rows have a null in the key, for example in column {missing!r}.")
-    if fault.least_key != fault.greatest_key:
-        raise RecordIdError(f"The keys {fault.least_key} and {fault.greatest_key} both get the id {fault.pk}.")
-    raise RecordIdError(f"The key {fault.least_key} is repeated on {fault.row_count} rows.")
+    least, greatest = faulty.agg(F.min(_key_text(records, key)), F.max(_key_text(records, key))).first()
+    if fault.collides:
+        raise RecordIdError(f"The keys {least} and {greatest} both get the id {fault.pk}.")
+    raise RecordIdError(f"The key {least} is repeated on {fault.row_count} rows.")
 
 
 def audit_key(source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,10 +87,6 @@ def audit_key(source: DataFrame, key: Sequence[str]) -> DataFrame:
     return groups.select(*key_columns, problem.alias("problem"), "row_count", "distinct_rows").dropna(subset="problem")
 
 
-def _is_own_id(source: DataFrame, key: Sequence[str]) -> bool:
-    return len(key) == 1 and isinstance(source.schema[key[0]].dataType, LongType)
-
-
 def _key_text(source: DataFrame, key: Sequence[str]) -> Column:
     """The key as a JSON list, in which the parts cannot run together."""
     return F.to_json(F.array(*(value_text(column(name), source.schema[name].dataType) for name in key)))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkframe.operators import blocking, ids
 from linkframe.operators.index import RecordIndex
@@ -14,7 +15,6 @@ from linkframe.operators.standardize import check_columns, standardize
 from linkframe.plans.description import Job
 from linkframe.runtime.frames import quoted, spread
 from linkframe.runtime.scratch import materialize
-from linkframe.runtime.skew import salted_join
 from linkframe.sources.tables import read_source
 
 
@@ -43,8 +43,14 @@ class BlockingRun:
 
     @cached_property
     def keys(self) -> DataFrame:
-        """One row per ``pk``, ``attr_type`` and distinct ``std_value``."""
-        keys = RecordIndex.build(self.records, self.job.rules, self.job.cap).keys()
+        """One row per ``pk``, ``attr_type`` and distinct ``std_value``.
+
+        Where ids are hashed, and so say nothing to a reader, the struct ``source_key`` holds the key columns.
+        """
+        records, carried = self.records, []
+        if ids.is_hashed(records, self.job.key):
+            records, carried = records.withColumn("source_key", F.struct(*map(quoted, self.job.key))), ["source_key"]
+        keys = RecordIndex.build(records, self.job.rules, self.job.cap, carried).keys(*carried)
         return materialize(keys.distinct()) if self.job.pools_rows else keys
 
     @cached_property
@@ -67,11 +73,6 @@ class BlockingRun:
         """Every key with the count, least and greatest of its bucket's smaller ids."""
         return blocking.related_summary(self.keys, self.job.cap)
 
-    def with_key_columns(self, keys: DataFrame) -> DataFrame:
-        """Add the source's key columns to any stage that has one row per key."""
-        names = self.records.select("pk", *map(quoted, self.job.key)).distinct()
-        return salted_join(materialize(keys), names, ["pk"], blocking.BUCKET)
-
 
 def run_blocking(
     spark: SparkSession, job: Job, *, check_ids: bool = True, quarantine_to: str | None = None

@@ -14,6 +14,7 @@ from linkframe.operators.entities import connected_entities
 from linkframe.operators.index import RecordIndex, standardized_values
 from linkframe.plans.blocking_job import BlockingRun, run_blocking
 from linkframe.plans.description import Job
+from linkframe.runtime.scratch import scratch_scope
 from linkframe.stores.buckets import stored_index, write_values
 from linkframe.stores.records import read_records, write_quarantine, write_records
 from linkframe.stores.store import Store
@@ -38,12 +39,13 @@ def run_linkage(job: Job, store: Store, tables: Collection[str] = TABLES, stop_a
     store.begin_rebuild(label)
     stages = _Stages(job, store)
     writers = (stages.records, stages.values, stages.buckets, stages.linkage, stages.entities)
-    for name, write in zip(TABLES, writers):
-        if name in tables and name not in store:
-            write()
-            store.save_progress(label)
-        if name == stop_after:
-            return
+    with scratch_scope(store.spark):
+        for name, write in zip(TABLES, writers):
+            if name in tables and name not in store:
+                write()
+                store.save_progress(label)
+            if name == stop_after:
+                return
     store.notes["job"] = job.outline()
     store.commit()
 

@@ -72,8 +72,7 @@ def keys_multivalued(spark: SparkSession, folder: str) -> DataFrame:
 def keys_custom_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's phone numbers as unhashed keys, chosen by a standardizer that returns a bigint."""
     run = run_blocking(spark, bound_job(spark, folder, "accounts", rules=[Rule(0, "phone", phone_number)]))
-    keys = run.with_key_columns(with_bucket_size(run.hashed_keys))
-    return keys.select(*inputs.ACCOUNT_KEY, "block_key", "bucket_size")
+    return with_bucket_size(run.hashed_keys).select("source_key.*", "block_key", "bucket_size")
 
 
 def _one_type(spark: SparkSession, folder: str, attr_type: int) -> DataFrame:

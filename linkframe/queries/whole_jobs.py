@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkframe.operators.entities import with_entity_size
 from linkframe.plans.blocking_job import run_blocking
 from linkframe.plans.linkage_job import run_linkage
-from linkframe.queries.inputs import ACCOUNT_KEY, bound_job, load_accounts, scratch_store
+from linkframe.queries.inputs import bound_job, load_accounts, scratch_store
 from linkframe.stores.records import read_records
 from linkframe.stores.store import Store
 
@@ -23,9 +23,8 @@ def person_blocking_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def composite_key_blocking_job(spark: SparkSession, folder: str) -> DataFrame:
     """Blocking of accounts, whose ids are hashed from two text columns and whose rows are pooled."""
-    run = load_accounts(spark, folder)
-    related = run.with_key_columns(run.related_summary)
-    return related.select(*ACCOUNT_KEY, "attr_type", "std_value", "pk", "bucket_size", "related_count")
+    related = load_accounts(spark, folder).related_summary
+    return related.select("source_key.*", "attr_type", "std_value", "pk", "bucket_size", "related_count")
 
 
 def keyless_blocking_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,9 +53,16 @@ class Folder:
         target = self._path_class(self._path, name)
         return not self._files.exists(target) and self._files.rename(draft, target)
 
-    def new_temporary_subfolder(self, prefix: str) -> str:
-        """Create a subfolder with a random name, which is removed again when the application ends."""
-        subfolder = self._path_class(self._path, f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(subfolder)
-        self._files.deleteOnExit(subfolder)
-        return self._files.makeQualified(subfolder).toString()
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/linkframe-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and everything in it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -7,24 +7,36 @@ it outlives lost executors, and the planner sees its true size and can prune its
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkframe.runtime.folders import Folder
+from linkframe.runtime.folders import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path that all executors can reach. Whatever is written there lasts until the application ends."""
-    shared = _shared_folder(spark)
-    application = (spark.sparkContext.applicationId, shared)
-    if application not in _application_folders:
-        _application_folders[application] = Folder(spark, shared).new_temporary_subfolder("linkframe")
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    """A fresh path that all executors can reach. It lasts as long as the ``scratch_scope``, or the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends. For jobs that leave their results in a store."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scope_folder.set(folder.absolute())
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,6 +61,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows_written"]
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, shared).absolute()
+    return _application_folders[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkframe.runtime.scratch import scratch_scope
 from linkframe.stores.store import Store
 
 BatchHandler = Callable[[Store, DataFrame], None]
@@ -20,8 +21,13 @@ def stream_into_store(stream: DataFrame, folder: str, handle: BatchHandler, **tr
     ``trigger`` is passed to ``DataStreamWriter.trigger``. By default the query stops when it has caught up.
     """
     spark = stream.sparkSession
+
+    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(spark):
+            handle(Store(spark, folder), batch)
+
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(Store(spark, folder), batch))
+        stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -69,7 +69,7 @@ def results(request, spark, folders):
     def run(tables, name):
         return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
 
-    tests = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    tests = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys((params["tables"], params["name"]) for params in tests)
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in sorted(cases, key=lambda case: "stream" not in case[1])}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkframe.runtime import skew
-from linkframe.runtime.scratch import materialize, scratch_path
+from linkframe.runtime.scratch import materialize, scratch_path, scratch_scope
 from tests.support.rows import rows_of
 
 ROWS = 30_000
@@ -64,11 +64,16 @@ def test_top_rows_are_cut_down_before_the_shuffle(skewed, capsys):
     assert "row_number(), 2, Partial" in capsys.readouterr().out
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
-    configured = SimpleNamespace(get=lambda key, default: str(tmp_path) if key == "spark.checkpoint.dir" else default)
+def test_intermediate_tables_go_to_the_configured_folder_and_only_they_are_removed(spark, tmp_path):
     session = spark.newSession()
-    vars(session)["conf"] = configured
-    assert all(str(tmp_path) in file for file in materialize(session.range(3)).inputFiles())
+    vars(session)["conf"] = {"spark.checkpoint.dir": str(tmp_path)}
+    (tmp_path / "not ours").touch()
+    lasting = materialize(session.range(3))
+    with scratch_scope(session):
+        assert all(str(tmp_path) in file for file in materialize(lasting).inputFiles())
+        assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 2
+    assert lasting.count() == 3
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -29,7 +29,7 @@ def narrowed_blocks(index: RecordIndex) -> DataFrame:
     level = common.selectExpr("pk", f"struct({', '.join(one_value)}) AS block", "bucket_size AS block_size")
     levels = [level]
     for length in range(2, len(block) + 1):
-        extended = _extend(level.where(f"block_size > {cap}"), common, index, length)
+        extended = materialize(_extend(level.where(f"block_size > {cap}"), common, index, length))
         level, measured = materialize_measured(
             with_group_size(extended, ["block"], "block_size", ["pk"]).where("block_size > 1"),
             oversized=F.expr(f"count_if(block_size > {cap})"),

@@ -54,10 +54,9 @@ def _divide_in_halves(links: DataFrame, vetoes: DataFrame) -> DataFrame:
     first = materialize(constrained_clusters(earlier, vetoes).select("pk", "cluster"))
     later = rename_ends(later, first).groupBy(*_ENDS).agg(F.min("rank").alias("rank"))
     vetoes = rename_ends(vetoes.select(*_ENDS), first).distinct()
-    second = constrained_clusters(later, vetoes).selectExpr("pk AS cluster", "cluster AS final")
-    final = materialize(second)
-    carried = first.join(final, "cluster", "left").selectExpr("pk", "coalesce(final, cluster) AS cluster")
-    return carried.unionByName(final.toDF("pk", "cluster")).distinct()
+    second = materialize(constrained_clusters(later, vetoes).selectExpr("pk AS cluster", "cluster AS final"))
+    carried = first.join(second, "cluster", "left").selectExpr("pk", "coalesce(final, cluster) AS cluster")
+    return carried.unionByName(second.toDF("pk", "cluster")).distinct()
 
 
 def _divide(rows: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int]]:

@@ -91,7 +91,12 @@ def bucket_pairs(keys: DataFrame, cap: int) -> DataFrame:
 
     Further columns of ``keys`` come along for both records, the second record's with the prefix ``other_``.
     """
-    members, bucket = usable_keys(keys, cap, min_size=2), [*BUCKET, "bucket_size"]
+    return pair_within_buckets(usable_keys(keys, cap, min_size=2), cap)
+
+
+def pair_within_buckets(members: DataFrame, cap: int) -> DataFrame:
+    """Like ``bucket_pairs``, for keys that are known to be within the cap and have their ``bucket_size``."""
+    bucket = [*BUCKET, "bucket_size"]
     return pair_up(members, bucket) if cap <= MEMBERS_PER_TASK else _pair_in_tiles(members, bucket)
 
 

@@ -108,7 +108,7 @@ def _draw_pairs(index: RecordIndex, sizes: DataFrame, chances: dict[int, float])
     """
     chance = "CASE tier " + " ".join(f"WHEN {tier} THEN {value:.12e}" for tier, value in chances.items()) + " END"
     cells = f"least(ceil(bucket_size / {_CELL_SIZE}), floor(1 / chance)) AS cells"
-    is_kept = "(xxhash64(std_value, attr_type, cell) & 4294967295) < chance * cells * 4294967296"
+    is_kept = "shiftrightunsigned(xxhash64(std_value, attr_type, cell), 11) / power(2, 53) < chance * cells"
     drawn_buckets = (
         sizes.selectExpr("*", f"{chance} AS chance")
         .selectExpr(*BUCKET, "tier", "chance", cells)

@@ -61,9 +61,10 @@ class Job:
         return self.repeated_keys == "pool"
 
     def outline(self) -> str:
-        """The plain settings that stored results depend on, as readable text. Functions appear by name only."""
-        rules = [(rule.attr_type, rule.column, _name(rule.standardizer), rule.weight) for rule in self.rules]
-        return f"key {list(self.key)}, cap {self.cap}, threshold {self.threshold}, rules {rules}"
+        """The settings that stored results depend on, apart from the source. Functions appear by name only."""
+        rules = [[getattr(rule, field.name) for field in fields(rule)] for rule in self.rules]
+        settings = {"key": self.key, "cap": self.cap, "threshold": self.threshold, "rules": rules}
+        return json.dumps(settings, default=_name)
 
     def fingerprint(self) -> str:
         """A digest that differs whenever descriptions do. It never recurs if a part cannot be compared."""
@@ -109,8 +110,8 @@ def _construct(kind: type, settings: dict[str, Any]) -> Any:
         raise JobError(f"Unknown or missing setting: {error}") from error
 
 
-def _name(standardizer: Any) -> str:
-    return standardizer if isinstance(standardizer, str) else getattr(standardizer, "__name__", "custom")
+def _name(part: Any) -> str:
+    return repr(part) if is_dataclass(part) else getattr(part, "__name__", type(part).__name__)
 
 
 def _comparable(part: Any) -> Any:

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from linkframe.errors import JobError
+from linkframe.errors import JobError, StoreError
 from linkframe.operators import blocking, matching
 from linkframe.operators.entities import connected_entities
 from linkframe.operators.index import RecordIndex, standardized_values
@@ -50,6 +50,12 @@ def run_linkage(job: Job, store: Store, tables: Collection[str] = TABLES, stop_a
     store.commit()
 
 
+def check_made_by(job: Job, store: Store) -> None:
+    """Fail unless the store was made with the job's key, rules, cap and threshold."""
+    if store.notes.get("job") != job.outline():
+        raise StoreError(f"The store {store.folder} was made by another job: {store.notes.get('job')}")
+
+
 @dataclass
 class _Stages:
     """Writes each table, from the stored tables before it where there are any and from the source where not."""

@@ -9,7 +9,8 @@ from linkframe.errors import JobError, StoreError
 from linkframe.operators.ids import with_ids
 from linkframe.operators.standardize import check_columns
 from linkframe.plans.description import Job
-from linkframe.plans.linkage_job import TABLES
+from linkframe.plans.linkage_job import TABLES, check_made_by
+from linkframe.runtime.scratch import scratch_scope
 from linkframe.stores.buckets import merge_buckets, merge_values, stored_index
 from linkframe.stores.linkage import merge_entities, merge_links
 from linkframe.stores.records import merge_records, read_records
@@ -23,24 +24,29 @@ def apply_changes(job: Job, store: Store, changes: DataFrame, edited_at: str = "
     ``deleted``. Afterwards the store equals a fresh run over the merged records. Only altered records are
     standardized, only their buckets are paired, and only entities whose links changed are clustered.
     """
+    _check_fit(job, store, changes, edited_at)
+    record_id = F.coalesce("pk", F.raise_error("A change has a null in its key."))
+    with scratch_scope(store.spark):
+        altered = merge_records(store, with_ids(changes, job.key).withColumn("pk", record_id), edited_at)
+        if "values" in store:
+            moves = merge_values(store, altered, job.rules)
+        if "buckets" in store:
+            crossed_cap = merge_buckets(store, moves, job.rules, job.cap)
+        if "linkage" in store:
+            register = stored_index(store, job.rules, job.cap)
+            differences = merge_links(store, register, altered.select("pk").union(crossed_cap), job.threshold)
+        if "entities" in store:
+            merge_entities(store, altered, differences)
+    store.commit()
+
+
+def _check_fit(job: Job, store: Store, changes: DataFrame, edited_at: str) -> None:
     if not job.key or job.pools_rows:
         raise JobError("Changes replace whole records, so the job needs a key that identifies one row.")
     kept = [name for name in TABLES if name in store]
     if not kept or kept != list(TABLES[: len(kept)]):
         raise StoreError(f"Each of {', '.join(TABLES)} is updated from those before it, but the store has {kept}.")
-    if store.notes.get("job") != job.outline():
-        raise StoreError(f"The store was made by another job, with {store.notes.get('job')}.")
-    check_columns(read_records(store), [edited_at])
-    check_columns(changes, [*read_records(store).drop("pk").columns, "change_id", "deleted"])
-    record_id = F.coalesce("pk", F.raise_error("A change has a null in its key."))
-    altered = merge_records(store, with_ids(changes, job.key).withColumn("pk", record_id), edited_at)
-    if "values" in store:
-        moves = merge_values(store, altered, job.rules)
-    if "buckets" in store:
-        crossed_cap = merge_buckets(store, moves, job.rules, job.cap)
-    if "linkage" in store:
-        register = stored_index(store, job.rules, job.cap)
-        differences = merge_links(store, register, altered.select("pk").union(crossed_cap), job.threshold)
-    if "entities" in store:
-        merge_entities(store, altered, differences)
-    store.commit()
+    check_made_by(job, store)
+    records = read_records(store).drop("pk")
+    check_columns(records, [edited_at])
+    check_columns(changes, [*records.columns, *job.key, "change_id", "deleted"])

@@ -37,9 +37,10 @@ def stored_index(store: Store, rules: Sequence[Rule], cap: int) -> RecordIndex:
 
 def fetch_members(store: Store, register: RecordIndex, keys: DataFrame) -> DataFrame:
     """The members of the listed buckets that ``keys`` fall into, as rows of the register's ``keys_with_values``."""
-    members = store.fetch("buckets", keys).selectExpr(*BUCKET, "explode(members) AS pk")
+    bucket = [*BUCKET, "bucket_size"]
+    members = store.fetch("buckets", keys).selectExpr(*bucket, "explode(members) AS pk")
     with_values = store.with_stored("values", members, "width", *register.value_columns)
-    return replace(register, values=with_values.select(*members.columns, "_stored.*")).carried_values(*BUCKET)
+    return replace(register, values=with_values.select(*members.columns, "_stored.*")).carried_values(*bucket)
 
 
 def merge_values(store: Store, altered: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.graph.components import connected_components
-from linkframe.operators.blocking import BUCKET, PAIR, pair_up
+from linkframe.operators.blocking import PAIR, pair_within_buckets
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.keys import explode_values
 from linkframe.operators.matching import linkage, linkage_pairs, score_meetings
@@ -27,12 +27,13 @@ def compare_links(before: DataFrame, after: DataFrame) -> DataFrame:
 def merge_links(store: Store, register: RecordIndex, affected: DataFrame, threshold: int) -> DataFrame:
     """Match the ``affected`` records again in the stored buckets. Returns the links that differ from before.
 
-    A link between two other records cannot change, provided that neither they nor a bucket's side of the cap did.
+    ``affected`` must hold the altered records and the members of buckets that crossed the cap. No other link changes.
     """
     affected = materialize(affected.selectExpr("pk", "true AS affected").distinct())
     keys = explode_values(store.fetch("values", affected, unique=True), register.rules)
     members = fetch_members(store, register, keys).join(affected, "pk", "left")
-    after = score_meetings(pair_up(members, BUCKET).where("affected OR other_affected"), register, register, threshold)
+    meetings = pair_within_buckets(members, register.cap).where("affected OR other_affected")
+    after = score_meetings(meetings, register, register, threshold)
     before = (
         linkage_pairs(store.read("linkage"))
         .join(affected, "pk", "left")

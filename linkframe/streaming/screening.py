@@ -11,6 +11,7 @@ from linkframe.operators.index import RecordIndex
 from linkframe.operators.matching import match_members
 from linkframe.operators.rules import Rule
 from linkframe.plans.description import Job
+from linkframe.plans.linkage_job import check_made_by
 from linkframe.stores.buckets import fetch_members, stored_index
 from linkframe.stores.store import Store
 
@@ -26,6 +27,7 @@ class Screening:
     """
 
     def __init__(self, job: Job, register: Store, rules: Sequence[Rule]):
+        check_made_by(job, register)
         self._job = job
         self._register = register
         self._index = stored_index(register, job.rules, job.cap)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linkframe.errors import ConvergenceError
 from linkframe.runtime.scratch import materialize, materialize_measured
+from linkframe.runtime.skew import rebalanced
 
 MAX_PASSES = 200
 LINKS_PER_CHUNK = 2_000_000
@@ -55,11 +56,9 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     """Every node with the ascending ``names`` of the pieces that it is in."""
     stays = f"xxhash64({seed}, pk) < xxhash64({seed}, other_pk)"
     directed = links.selectExpr(f"IF({stays}, pk, other_pk) AS home", f"IF({stays}, other_pk, pk) AS away")
-    # Rebalancing also splits a hub's partition, but Spark ignores the hint without adaptive execution.
-    is_adaptive = links.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    dealt = directed.hint("rebalance", "home") if is_adaptive else directed.repartition("home")
     return (
-        dealt.sortWithinPartitions("home", "away")
+        rebalanced(directed, ["home"])
+        .sortWithinPartitions("home", "away")
         .mapInArrow(partial(_name_pieces, chunk_size=LINKS_PER_CHUNK), "pk bigint, name bigint")
         .groupBy("pk")
         .agg(F.expr("sort_array(collect_set(name)) AS names"))

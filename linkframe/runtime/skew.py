@@ -34,6 +34,15 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_HOT_KEYS else keys
 
 
+def rebalanced(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Shuffle by ``keys``, letting adaptive execution merge small partitions and split large ones anywhere."""
+    arguments = [partitions, *keys] if partitions else list(keys)
+    # Without adaptive execution Spark would ignore the hint and not shuffle at all.
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *arguments)
+    return rows.repartition(*arguments)
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]) -> DataFrame:
     """Add the number of rows that share each row's non-null ``keys``. ``spread_by`` varies within a group."""
     return scatter_hot_groups(rows, keys, name, spread_by).drop("part")

@@ -17,8 +17,9 @@ from linkframe.stores.store import Store
 
 
 def write_records(store: Store, records: DataFrame) -> None:
-    """Replace the stored records."""
-    store.write("records", records.selectExpr("*", "CAST(NULL AS BIGINT) AS _change_id", "false AS _deleted"), ["pk"])
+    """Replace the stored records. A pooled record may have any number of rows."""
+    unchanged = records.selectExpr("*", "CAST(NULL AS BIGINT) AS _change_id", "false AS _deleted")
+    store.write("records", unchanged, ["pk"], split_buckets=True)
 
 
 def write_quarantine(store: Store, rejected: DataFrame) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from linkframe.errors import StoreError
 from linkframe.runtime.folders import Folder
 from linkframe.runtime.frames import quoted, union_all
-from linkframe.runtime.skew import top_per_group
+from linkframe.runtime.skew import rebalanced, top_per_group
 
 # More tables of changes than this are merged into one, or into the base once they reach a share of its size.
 MAX_CHANGE_TABLES = 8
@@ -97,10 +97,15 @@ class Store:
                 rows = rows.join(piece, list(table.key), "left_anti")
         return rows
 
-    def write(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Give a table new content, laid out by ``key``. For ``upsert`` the key must be unique and never null."""
+    def write(self, name: str, rows: DataFrame, key: Sequence[str], split_buckets: bool = False) -> None:
+        """Give a table new content, laid out by ``key``. For ``upsert`` the key must be unique and never null.
+
+        With ``split_buckets`` several tasks may write one bucket, as a hot key needs. Without it, rows that are
+        already partitioned like the buckets are not shuffled again.
+        """
         table = _Table(list(key), rows.schema.toNullable().toDDL(), self._buckets, _new_part(name))
-        writer = rows.repartition(table.buckets, *key).write.bucketBy(table.buckets, *key).sortBy(*key)
+        laid_out = rebalanced(rows, key, table.buckets) if split_buckets else rows.repartition(table.buckets, *key)
+        writer = laid_out.write.bucketBy(table.buckets, *key).sortBy(*key)
         with self._catalog_entry() as entry:
             writer.saveAsTable(entry, format="parquet", path=self._path(table.base))
             self._bases[table.base] = self.spark.table(entry)

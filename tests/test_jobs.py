@@ -31,8 +31,8 @@ class WatchedStore(Store):
         super().__init__(spark, str(folder), buckets=2)
         self.written, self.dies_at = [], dies_at
 
-    def write(self, name, rows, key):
-        super().write(name, rows.limit(1) if name == self.dies_at else rows, key)
+    def write(self, name, rows, key, **options):
+        super().write(name, rows.limit(1) if name == self.dies_at else rows, key, **options)
         self._note(name)
 
     def upsert(self, name, rows, removed="false"):

@@ -58,6 +58,16 @@ def test_the_second_of_two_writers_fails(spark, folder):
         second.commit()
 
 
+def test_a_hot_key_is_written_by_several_tasks(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    store = Store(session, folder, buckets=2)
+    rows = session.range(40_000, numPartitions=4).selectExpr("7L AS id", "xxhash64(id) AS value")
+    store.write("t", rows, ["id"], split_buckets=True)
+    assert len(store.read("t").inputFiles()) == 4
+    assert store.fetch("t", session.range(9)).count() == store.read("t").where("id = 7").count() == 40_000
+
+
 def test_lookups_do_not_shuffle_the_base(spark, folder, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

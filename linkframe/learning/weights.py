@@ -5,12 +5,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkframe.functions.comparisons import shares_a_value
+from linkframe.operators.blocking import PAIR, bucket_pairs
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.matching import side_by_side
 from linkframe.runtime.frames import small_table, stacked, union_all
@@ -45,14 +45,22 @@ def weights_from_verdicts(verdicts: DataFrame, index: RecordIndex) -> DataFrame:
     )
 
 
-def weights_without_labels(pairs: DataFrame, features: Sequence[Column], iterations: int = 20) -> DataFrame:
-    """Fit the chances of some yes-or-no features, and the ``match_share`` of all pairs, by expectation-maximization.
+def candidate_agreements(index: RecordIndex, *kept: str) -> DataFrame:
+    """One row per candidate pair: whether it agrees on each type, and on each of some columns that the index keeps."""
+    on_types = (f"{shares_a_value(name, f'other_{name}')} AS {name}" for name in index.value_columns)
+    on_kept = (f"{name} = other_{name} AS {name}" for name in kept)
+    meetings = bucket_pairs(index.keys(*index.value_columns, *kept), index.cap)
+    return meetings.selectExpr(*PAIR, *on_types, *on_kept).distinct().drop(*PAIR)
+
+
+def weights_without_labels(pairs: DataFrame, iterations: int = 20) -> DataFrame:
+    """Fit the chances of each yes-or-no column, and the ``match_share`` of all pairs, by expectation-maximization.
 
-    One row per ``feature``, numbered from 0. A null feature counts as no.
+    One row per ``feature``, which numbers the columns from 0. A null counts as no.
     """
-    answers = (feature.eqNullSafe(True).alias(f"feature_{number}") for number, feature in enumerate(features))
+    features = pairs.columns
     # At most 2 ** len(features) rows.
-    patterns = np.array(sorted(pairs.groupBy(*answers).count().collect()), dtype=float)
+    patterns = np.array(sorted(pairs.fillna(False).groupBy(*features).count().collect()), dtype=float)
     share, m_prob, u_prob = _START_SHARE, np.full(len(features), _START_M), np.full(len(features), _START_U)
     for _ in range(iterations if len(patterns) else 0):
         yes, counts = patterns[:, :-1], patterns[:, -1]

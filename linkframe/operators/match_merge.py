@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -69,32 +70,44 @@ def _merge_by_joins(facts: DataFrame, index: RecordIndex, threshold: int) -> Dat
         keys = pooled.keys().join(names, "pk", "left").withColumn("pk", F.coalesce("component", "pk"))
 
 
+@dataclass(eq=False)
+class _Group:
+    """Entities that have merged inside a task, with their pooled values by type and their anchors."""
+
+    entities: list[int]
+    values: defaultdict[int, set[str]] = field(default_factory=lambda: defaultdict(set))
+    anchors: set[tuple[int, str]] = field(default_factory=set)
+
+    def score(self, other: _Group, weights: Mapping[int, int]) -> int:
+        return sum(weight for t, weight in weights.items() if not self.values[t].isdisjoint(other.values[t]))
+
+    def absorb(self, other: _Group) -> None:
+        self.entities += other.entities
+        self.anchors |= other.anchors
+        for attr_type, values in other.values.items():
+            self.values[attr_type] |= values
+
+
 def _merge_all(facts: list[tuple], weights: Mapping[int, int], threshold: int) -> Iterator[tuple[int, int]]:
-    """Let each entity in turn absorb the neighbours that it matches, until it matches none."""
-    values = defaultdict(lambda: {attr_type: set() for attr_type in weights})
-    sharers, anchors = defaultdict(list), defaultdict(set)
+    """Compare each group with its neighbours, and again whenever it has grown."""
+    group_of = {entity: _Group([entity]) for entity in {fact[0] for fact in facts}}
+    sharers = defaultdict(list)
     for entity, attr_type, value, is_anchor in facts:
-        values[entity][attr_type].add(value)
+        group_of[entity].values[attr_type].add(value)
         if is_anchor:
+            group_of[entity].anchors.add((attr_type, value))
             sharers[attr_type, value].append(entity)
-            anchors[entity].add((attr_type, value))
-    owner = {entity: entity for entity in values}
-    members = {entity: [entity] for entity in values}
-    for entity in owner:
-        grown = entity in members
-        while grown:
-            grown = False
-            for other in {owner[sharer] for anchor in anchors[entity] for sharer in sharers[anchor]} - {entity}:
-                own, theirs = values[entity], values[other]
-                if sum(weight for t, weight in weights.items() if not own[t].isdisjoint(theirs[t])) >= threshold:
-                    entity, other = sorted([entity, other], key=lambda name: -len(members[name]))
-                    for attr_type, absorbed in values.pop(other).items():
-                        values[entity][attr_type] |= absorbed
-                    anchors[entity] |= anchors.pop(other)
-                    owner.update(dict.fromkeys(members[other], entity))
-                    members[entity] += members.pop(other)
-                    grown = True
-            anchors[entity] = {key for key in anchors[entity] if any(owner[name] != entity for name in sharers[key])}
-    for merged in members.values():
-        least = min(merged)
-        yield from ((member, least) for member in merged if member != least)
+    unchecked = set(group_of.values())
+    while unchecked:
+        group = unchecked.pop()
+        group.anchors = {key for key in group.anchors if any(group_of[entity] is not group for entity in sharers[key])}
+        for neighbour in {group_of[entity] for key in group.anchors for entity in sharers[key]} - {group}:
+            if group.score(neighbour, weights) >= threshold:
+                smaller, group = sorted([group, neighbour], key=lambda merged: len(merged.entities))
+                group.absorb(smaller)
+                group_of.update(dict.fromkeys(smaller.entities, group))
+                unchecked.discard(smaller)
+                unchecked.add(group)
+    for group in set(group_of.values()):
+        least = min(group.entities)
+        yield from ((entity, least) for entity in group.entities if entity != least)

@@ -14,7 +14,7 @@ from linkframe.learning.blocking_rules import choose_blocking_rules
 from linkframe.learning.classifier import PairClassifier, Patterns
 from linkframe.learning.levels import PairLevels
 from linkframe.learning.name_variants import name_variants
-from linkframe.operators.blocking import PAIR, bucket_pairs
+from linkframe.operators.blocking import PAIR
 from linkframe.operators.entities import connected_entities
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.rules import Rule
@@ -40,13 +40,7 @@ def learned_match_weights(spark: SparkSession, folder: str) -> DataFrame:
 def learned_weights_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     """How matches and non-matches agree on the four attributes and the birth date, from candidate pairs alone."""
     index = register_index(spark, folder, "birth_date")
-    agreements = [f"arrays_overlap({name}, other_{name}) AS {name}" for name in index.value_columns]
-    pairs = (
-        bucket_pairs(index.keys(*index.value_columns, "birth_date"), index.cap)
-        .selectExpr(*PAIR, *agreements, "birth_date = other_birth_date AS birth_date")
-        .distinct()
-    )
-    return weights.weights_without_labels(pairs, [F.col(name) for name in (*index.value_columns, "birth_date")])
+    return weights.weights_without_labels(weights.candidate_agreements(index, "birth_date"))
 
 
 def learned_blocking_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,17 @@ def test_large_buckets_within_the_cap_are_shared_among_tasks(table, monkeypatch)
     assert_same_rows(rows_of(blocking.bucket_pairs(keys, 30)), pairs)
 
 
+def test_generated_ids_and_ranks_survive_the_loss_of_all_shuffle_output(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    # Every reading of this source gives other values, as if a lost task had seen its rows in another order.
+    source = spark.range(2_000).selectExpr("left(reflect('java.util.UUID', 'randomUUID'), 1) AS digit").repartition(3)
+    related = run_blocking(spark, Job(source, [Rule(0, "digit")])).related_summary
+    before = rows_of(related)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(related) == before
+
+
 def test_pairs_of_huge_buckets_do_not_overflow(table):
     sizes = [1, 2, 3, 2**32 - 1, 2**32]
     counted = table([(size,) for size in [*sizes, 2**33]], "bucket_size bigint").selectExpr(blocking.PAIRS_IN_BUCKET)

@@ -66,5 +66,5 @@ def test_weights_are_recovered_without_labels(spark):
 
     truth = [(0.95, 0.02), (0.8, 0.1), (0.7, 0.05), (0.9, 0.2)]
     features = [chance(n) < F.when(chance(-1) < 0.2, m).otherwise(u) for n, (m, u) in enumerate(truth)]
-    fitted = rows_of(weights_without_labels(spark.range(50_000), features))
+    fitted = rows_of(weights_without_labels(spark.range(50_000).select(*features).toDF(*"abcd")))
     assert np.array(fitted)[:, 1:] == pytest.approx(np.array([(m, u, 0.2) for m, u in truth]), abs=0.02)

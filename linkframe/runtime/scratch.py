@@ -43,8 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them without their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    # Ids and values are mostly distinct, so building dictionaries of them would only cost time.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    with _releasing_shuffles(spark):
+        # Ids and values are mostly distinct, so building dictionaries of them would only cost time.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -61,6 +62,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows_written"]
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(setting, before)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     application = (spark.sparkContext.applicationId, shared)

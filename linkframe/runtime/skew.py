@@ -78,16 +78,23 @@ def cut_hot_groups(rows: DataFrame, keys: Sequence[str], number: str, up_to: int
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which ``left`` may have hot keys and ``right`` has few rows per key.
 
     The left rows of a hot key are dealt out to several salts by ``spread_by``, and its right rows go to each salt.
     Adaptive execution can split such a key only when both sides come straight from a shuffle; this also works when
-    the right side is an aggregate or another join.
+    the right side is an aggregate or another join. ``sizes``, the keys followed by their number of left rows, saves
+    counting them if they are known.
     """
     salts = F.expr(f"least(hot_size DIV {HOT_ROWS} + 1, {MAX_SALTS})").alias("_salts")
-    hot = _hot_keys(left, keys).select(*keys, salts)
+    sizes = left.groupBy(*keys).count() if sizes is None else sizes
+    hot = hottest(sizes.toDF(*keys, "hot_size"), keys, "hot_size", HOT_ROWS).select(*keys, salts)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")

@@ -20,23 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.errors import ConvergenceError
-from linkframe.runtime.scratch import materialize, materialize_measured
+from linkframe.runtime.scratch import materialize, materialize_measured, scratch_scope
 from linkframe.runtime.skew import rebalanced
 
 MAX_PASSES = 200
 LINKS_PER_CHUNK = 2_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Every linked ``pk`` with the least id connected to it as ``component``. The links are read once."""
+def connected_components(links: DataFrame, count: int | None = None) -> DataFrame:
+    """Every linked ``pk`` with the least id connected to it as ``component``. The links are read once.
+
+    Giving the ``count`` of links that are already written saves the shuffle if they fit into one chunk.
+    """
     levels = []
-    for seed in range(MAX_PASSES):
-        level, measured = materialize_measured(_contract(links, seed), ties=F.expr("count_if(size(names) > 1)"))
-        levels.append(level.selectExpr("pk", "names[0] AS component"))
-        if not measured["ties"]:
-            return reduce(_rename_components, reversed(levels))
-        links = level.selectExpr("explode(slice(names, 2, size(names))) AS pk", "names[0] AS other_pk")
-    raise ConvergenceError(f"The components were not final after {MAX_PASSES} passes.")
+    with scratch_scope(links.sparkSession) as keep:
+        for seed in range(MAX_PASSES):
+            if count is not None and count <= LINKS_PER_CHUNK:
+                levels.append(_name_pieces(links.selectExpr("pk AS home", "other_pk AS away").coalesce(1)))
+                break
+            level, measured = materialize_measured(_contract(links, seed), ties=F.expr("sum(size(names) - 1)"))
+            levels.append(level.selectExpr("pk", "names[0] AS component"))
+            if not (count := measured["ties"]):
+                break
+            links = level.selectExpr("explode(slice(names, 2, size(names))) AS pk", "names[0] AS other_pk")
+        else:
+            raise ConvergenceError(f"The components were not final after {MAX_PASSES} passes.")
+        return keep(reduce(_rename_components, reversed(levels)))
 
 
 def rename_ends(links: DataFrame, names: DataFrame) -> DataFrame:
@@ -56,25 +65,24 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     """Every node with the ascending ``names`` of the pieces that it is in."""
     stays = f"xxhash64({seed}, pk) < xxhash64({seed}, other_pk)"
     directed = links.selectExpr(f"IF({stays}, pk, other_pk) AS home", f"IF({stays}, other_pk, pk) AS away")
-    return (
-        rebalanced(directed, ["home"])
-        .sortWithinPartitions("home", "away")
-        .mapInArrow(partial(_name_pieces, chunk_size=LINKS_PER_CHUNK), "pk bigint, name bigint")
-        .groupBy("pk")
-        .agg(F.expr("sort_array(collect_set(name)) AS names"))
-    )
+    pieces = _name_pieces(rebalanced(directed, ["home"]).sortWithinPartitions("home", "away"))
+    return pieces.groupBy("pk").agg(F.expr("sort_array(collect_set(component)) AS names"))
 
 
 def _rename_components(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry the final names down a level. Both are plain tables, so adaptive execution splits a common name."""
-    renamed = earlier.join(later.toDF("component", "final"), "component", "left")
-    return materialize(renamed.selectExpr("pk", "coalesce(final, component) AS component"))
+    renamed = earlier.join(materialize(later).toDF("component", "final"), "component", "left")
+    return renamed.selectExpr("pk", "coalesce(final, component) AS component")
+
+
+def _name_pieces(directed: DataFrame) -> DataFrame:
+    return directed.mapInArrow(partial(_name_by_chunk, chunk_size=LINKS_PER_CHUNK), "pk bigint, component bigint")
 
 
-def _name_pieces(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
+def _name_by_chunk(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, chunk_size):
         nodes, names = least_connected(chunk["home"].to_numpy(), chunk["away"].to_numpy())
-        yield pa.record_batch({"pk": nodes, "name": names})
+        yield pa.record_batch({"pk": nodes, "component": names})
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

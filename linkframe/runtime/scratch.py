@@ -7,9 +7,10 @@ it outlives lost executors, and the planner sees its true size and can prune its
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -28,12 +29,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables of a block when it ends. For jobs that leave their results in a store."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate tables of a block when it ends.
+
+    The block leaves its results in a store, or hands them to the function it is given, which writes them outside.
+    """
+    outer = copy_context()
     folder = TemporaryFolder(spark, _shared_folder(spark))
     token = _scope_folder.set(folder.absolute())
     try:
-        yield
+        yield partial(outer.run, materialize)
     finally:
         _scope_folder.reset(token)
         folder.remove()

@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkframe.graph.components import connected_components
+from linkframe.graph.components import connected_components, least_connected
 from linkframe.llm import hyperminhash
 from linkframe.llm.arrays import (
     binary_array,
     bounds_of,
     bytes_of,
     changes,
+    count_per_list,
     distinct_per_list,
     hash_pairs,
     list_array,
@@ -45,8 +46,11 @@ from linkframe.llm.words import Words, split_words
 from linkframe.runtime.scratch import materialize, materialize_counted
 from linkframe.runtime.skew import salted_join
 
-NODES_PER_BLOCK = 128
+# A block ends at about this many nodes or this many shingles, whichever comes first.
+NODES_PER_BLOCK = 1_024
+SHINGLES_PER_BLOCK = 2**18
 
+_MEMBERS_PER_FIRST = 16
 _PAIRS_PER_STEP = 2**14
 
 # In a tile, each node on the left is compared with each on the right.
@@ -116,11 +120,12 @@ def _components(keyed: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     wanted = filter_of(candidates.select(F.xxhash64("key")), count)(F.xxhash64("key"))
     texts = materialize(keyed.where(wanted).dropDuplicates(["key"]).join(candidates, "key").select("node", "text"))
 
-    links, _ = _links(_tiles_with_first(members), candidates, texts, likeness)
-    components = connected_components(links).toDF("node", "component")
-    tiles = _tiles_of_the_rest(members, components)
-    more_links, found = _links(tiles, candidates, texts, likeness) if tiles is not None else (None, 0)
-    return connected_components(links.union(more_links)).toDF("node", "component") if found else components
+    links, count = _links(_tiles_with_first(members), candidates, texts, likeness)
+    components = connected_components(links, count).toDF("node", "component")
+    if (tiles := _tiles_of_the_rest(members, candidates.join(components, "node", "left"))) is None:
+        return components
+    more_links, more = _links(tiles, candidates, texts, likeness)
+    return connected_components(links.union(more_links), count + more).toDF("node", "component") if more else components
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -140,21 +145,25 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _tiles_with_first(members: DataFrame) -> DataFrame:
-    pairs = materialize(members.where("node != first").select("first", "node").distinct())
-    ends = f"stack(2, first, {_LEFT}, node, {_RIGHT}) AS (node, side)"
-    return pairs.selectExpr("xxhash64(first, node) AS tile", ends).selectExpr("*", "node AS component", "0L AS band")
+    """Tiles in which a first node meets a few members of each of its buckets, every one of them once."""
+    pairs = members.where("node != first").groupBy("first", "node").agg(F.max("size").alias("size"))
+    tile = f"xxhash64(first, pmod(xxhash64(node), ceil(size / {_MEMBERS_PER_FIRST}))) AS tile"
+    ends = pairs.selectExpr(tile, f"stack(2, first, {_LEFT}, node, {_RIGHT}) AS (node, side)")
+    return materialize(ends.distinct().selectExpr("*", "node AS component", "0L AS band"))
 
 
-def _tiles_of_the_rest(members: DataFrame, components: DataFrame) -> DataFrame | None:
+def _tiles_of_the_rest(members: DataFrame, nodes: DataFrame) -> DataFrame | None:
     """The tiles that cover all pairs of a bucket from different components, or None if there is no such pair."""
-    rest = members.where("node != first AND size > 2").join(components, "node", "left")
-    rest = materialize(rest.select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    weight = f"least(greatest(n_shingles, {SHINGLES_PER_BLOCK // NODES_PER_BLOCK}), {SHINGLES_PER_BLOCK}) AS weight"
+    weighted = nodes.selectExpr("node", "coalesce(component, node) AS component", weight)
+    rest = materialize(members.where("node != first AND size > 2").select("bucket", "node").join(weighted, "node"))
+    totals = [F.sum("count").alias("size"), F.sum("weight").alias("total")]
     mixed, count = materialize_counted(
         rest.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("size > largest.count")
+        .agg(*totals, F.max(F.struct("weight", "component")).alias("largest"))
+        .where("total > largest.weight")
     )
     if not count:
         return None
@@ -164,8 +173,8 @@ def _tiles_of_the_rest(members: DataFrame, components: DataFrame) -> DataFrame |
         .selectExpr(
             "*",
             "component = largest.component AS in_largest",
-            f"ceil((size - largest.count) / {NODES_PER_BLOCK}) AS minor",
-            f"ceil(largest.count / {NODES_PER_BLOCK}) AS major",
+            f"ceil((total - largest.weight) / {SHINGLES_PER_BLOCK}) AS minor",
+            f"ceil(largest.weight / {SHINGLES_PER_BLOCK}) AS major",
         )
         .withColumn("block", F.expr("IF(in_largest, minor + pmod(xxhash64(node), major), pmod(xxhash64(node), minor))"))
         .withColumn("other", F.expr("explode(sequence(0, IF(in_largest, minor, minor + major) - 1))"))
@@ -187,8 +196,8 @@ def _links(tiles: DataFrame, candidates: DataFrame, texts: DataFrame, likeness:
 
     sketched = by_tile(tiles, candidates.select("node", "n_shingles", "registers"), "side")
     likely = sketched.mapInArrow(partial(_screen, likeness=likeness), "tile bigint, node bigint, others array<bigint>")
-    with_texts = by_tile(materialize(likely), texts)
-    return materialize_counted(with_texts.mapInArrow(partial(_confirm, likeness=likeness), "pk bigint, other_pk bigint"))
+    confirm = partial(_confirm, likeness=likeness)
+    return materialize_counted(by_tile(materialize(likely), texts).mapInArrow(confirm, "pk bigint, other_pk bigint"))
 
 
 def _screen(batches: Batches, likeness: Likeness) -> Batches:
@@ -223,29 +232,28 @@ def _pairs_in_tiles(tile: np.ndarray, side: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _confirm(batches: Batches, likeness: Likeness) -> Batches:
+    """A link from each node to the least one that the similar pairs of a few tiles connect it to."""
     for batch in whole_groups(batches, "tile"):
         for part in slices(batch["text"], groups=run_bounds(changes(batch["tile"].to_numpy()))):
-            links = np.array(list(_spanning_links(batch[part], likeness)), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"pk": links[:, 0], "other_pk": links[:, 1]})
+            nodes, least = least_connected(*np.concatenate(list(_similar_pairs(batch[part], likeness)), axis=1))
+            yield pa.record_batch({"pk": nodes, "other_pk": least}).filter(nodes != least)
 
 
-def _spanning_links(tiles: pa.RecordBatch, likeness: Likeness) -> Iterator[tuple[int, int]]:
-    """Compare likely pairs on their shingles themselves, not on hashes, but skip those that are connected by now."""
-    words = split_words(tiles["text"], lower=True)
+def _similar_pairs(tiles: pa.RecordBatch, likeness: Likeness) -> Iterator[np.ndarray]:
+    """Compare each node with its ``others`` on their shingles themselves, not on hashes."""
+    nodes, rows, numbers = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
+    words = split_words(tiles["text"].take(rows), lower=True)
     shingles, bounds = _shingle_sets(words, words.numbers(), likeness.shingle_words, _number_pairs)
-    nodes = tiles["node"].to_pylist()
-    sets = dict(zip(nodes, np.split(shingles, bounds[1:-1])))
-    connected = {node: [node] for node in nodes}
-    for node, others in zip(nodes, tiles["others"].to_pylist()):
-        for other in others:
-            if connected[node] is connected[other]:
-                continue
-            common = len(np.intersect1d(sets[node], sets[other], assume_unique=True))
-            if 100 * common >= likeness.percent * (len(sets[node]) + len(sets[other]) - common):
-                smaller, larger = sorted([connected[node], connected[other]], key=len)
-                larger += smaller
-                connected.update(dict.fromkeys(smaller, larger))
-                yield node, other
+    shingles, sizes = shingles.view(np.int64), np.diff(bounds)
+    holder = np.full(shingles.max() + 1, -1)
+    for own, listed in zip(numbers, tiles["others"]):
+        if len(listed):
+            others = np.searchsorted(nodes, listed.values)
+            holder[shingles[bounds[own] : bounds[own + 1]]] = own
+            is_common = holder[shingles[ranges(bounds[others], sizes[others])]] == own
+            common = count_per_list(is_common, bounds_of(sizes[others]))
+            similar = others[100 * common >= likeness.percent * (sizes[own] + sizes[others] - common)]
+            yield nodes[np.stack([np.full_like(similar, own), similar])]
 
 
 def _sketch(texts: pa.Array, likeness: Likeness) -> pa.StructArray:

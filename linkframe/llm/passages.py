@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkframe.llm.arrays import changes, list_array, owners, sliding
+from linkframe.llm.arrays import changes, list_array, owners, run_bounds, sliding
 from linkframe.llm.bloom import filter_of
 from linkframe.llm.tasks import Batches, sliced
 from linkframe.llm.words import split_words
@@ -54,8 +54,13 @@ def route_passages(docs: DataFrame, width: int) -> Routing:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A word takes two bytes at least, and there are about four anchors per ``width`` words.
     by_anchor = _earliest_holders(docs, partial(_anchors, width=width), 2 * text_bytes // width)
-    ends = by_anchor.selectExpr("stack(2, doc_id, passage, source_id, source_passage) AS (doc_id, passage)")
-    wanted, count = materialize_counted(ends.distinct().groupBy("doc_id").agg(F.collect_list("passage").alias("wanted")))
+    wanted, count = materialize_counted(
+        by_anchor.selectExpr("stack(2, doc_id, passage, source_id, source_passage) AS (doc_id, served)")
+        .selectExpr("doc_id", "explode(array(served DIV 2, (served + 1) DIV 2)) AS passage")
+        .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_list("passage").alias("wanted"))
+    )
 
     holders = docs.where(filter_of(wanted.select(F.xxhash64("doc_id")), count)(F.xxhash64("doc_id")))
     passages, count = materialize_counted(
@@ -75,7 +80,7 @@ def _earliest_holders(rows: DataFrame, fingerprint: Callable[[pa.RecordBatch], n
     def deal(batches: Batches) -> Batches:
         for prints in _gathered(map(fingerprint, sliced(batches)), PRINTS_PER_GROUP):
             earliest, routes = _combine(prints)
-            # A route travels in its fingerprint's bucket, so each bucket is complete whichever attempt of a task fed it.
+            # A route goes to its fingerprint's bucket, so a bucket is complete whichever attempt of a task fed it.
             yield _packed(earliest, earliest[0] % buckets, routes[1:], routes[0] % buckets)
 
     def resolve(bucket: pa.Table) -> pa.Table:
@@ -124,17 +129,19 @@ def _gathered(tables: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 
 def _anchors(docs: pa.RecordBatch, width: int) -> np.ndarray:
+    """Each occurrence of an anchor once. It serves one passage or two, so its holder is the first plus the last."""
     words = split_words(docs["text"])
     starts, bounds = words.windows(width)
-    half = (width + 1) // 2
-    stretches = sliding(words.hashes(), half).view(np.int64)
-    anchor = sliding(stretches, width - half + 1, np.minimum)[starts]
+    reach = min(width // 2 + 1, WINDOWS_PER_PASSAGE)
+    stretches = sliding(words.hashes(), width - reach + 1).view(np.int64)
+    anchor = sliding(stretches, reach, np.minimum)[starts]
     row = owners(bounds)
-    passage, place = np.divmod(starts - words.bounds[row], WINDOWS_PER_PASSAGE)
-    new = changes(anchor) | (place == 0)
-    # When an anchor leaves the window and an equal one takes over, the passage repeats itself.
+    passage = (starts - words.bounds[row]) // WINDOWS_PER_PASSAGE
+    new = changes(anchor, row)
+    # When an anchor leaves the window and an equal one takes over, that is another occurrence.
     new[1:] |= (stretches[starts] == anchor)[:-1]
-    return np.stack([anchor[new], docs["doc_id"].to_numpy()[row[new]], passage[new]])
+    served = passage[new] + passage[run_bounds(new)[1:] - 1]
+    return np.stack([anchor[new], docs["doc_id"].to_numpy()[row[new]], served])
 
 
 def _windows(passages: pa.RecordBatch, width: int) -> np.ndarray:

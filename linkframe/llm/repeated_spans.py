@@ -11,7 +11,6 @@ of reference; beyond it, visitors are shuffled to the task that builds their sha
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -36,7 +35,7 @@ from linkframe.llm.arrays import (
 from linkframe.llm.bloom import with_rare_partner
 from linkframe.llm.passages import WINDOWS_PER_PASSAGE, Routing, route_passages
 from linkframe.llm.suffix_automaton import SuffixAutomaton
-from linkframe.llm.tasks import Batches, shared, sliced, slices, struct_array, unused_name, with_fields
+from linkframe.llm.tasks import Batches, Pickled, sliced, slices, struct_array, unused_name, with_fields
 from linkframe.llm.words import split_words
 from linkframe.runtime.scratch import materialize, materialize_counted
 from linkframe.runtime.skew import salted_join
@@ -128,7 +127,7 @@ def _match_broadcast(rows: DataFrame, width: int) -> DataFrame:
         return pa.table({"shard": reference["shard"][:1], "automaton": [cloudpickle.dumps(Shard(reference))]})
 
     built = rows.where("NOT visits").groupBy("shard").applyInArrow(build, "shard bigint, automaton binary").collect()
-    shards = shared(rows.sparkSession, {number: pickle.loads(automaton) for number, automaton in built})
+    shards = rows.sparkSession.sparkContext.broadcast({number: Pickled(automaton) for number, automaton in built})
 
     def stream(batches: Batches) -> Batches:
         for batch in sliced(batches, _STREAM_BYTES):

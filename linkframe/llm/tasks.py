@@ -92,7 +92,7 @@ def document_key() -> Column:
 
 def shared(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with its classes, which executors need not have."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+    return spark.sparkContext.broadcast(Pickled(cloudpickle.dumps(value)))
 
 
 def tally(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
@@ -126,9 +126,11 @@ def tally(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch]
     return total(summed.toArrow().to_batches()).ravel()[:size]
 
 
-class _WithCode:
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+class Pickled:
+    """The pickle of a value. Once it is sent to another process, it is the value itself."""
+
+    def __init__(self, pickled: bytes):
+        self._pickled = pickled
 
     def __reduce__(self):
         return pickle.loads, (self._pickled,)

@@ -22,7 +22,7 @@ from linkframe.llm.quality_model import fit_quality_model, with_quality_score
 from linkframe.llm.quality_rules import fit_label_model, with_quality_verdict
 from linkframe.llm.repeated_spans import remove_repeated_spans
 from linkframe.llm.signals import with_signals
-from linkframe.llm.tokenization import with_decoded, with_token_ids
+from linkframe.llm.tokenization import with_round_trip
 from linkframe.runtime.frames import spread
 from linkframe.runtime.scratch import materialize
 
@@ -82,7 +82,7 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every text and decode it again: the number of tokens, and digests of the ids and the decoded bytes."""
     vocabulary = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    return with_decoded(with_token_ids(read_documents(spark, folder), vocabulary), vocabulary).selectExpr(
+    return with_round_trip(read_documents(spark, folder), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",

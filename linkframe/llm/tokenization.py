@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkframe.llm.arrays import binary_array, bounds_of, bytes_of, changes, list_array, run_bounds
 from linkframe.llm.byte_pairs import Vocabulary
-from linkframe.llm.tasks import shared, text_function
+from linkframe.llm.tasks import shared, struct_array, text_function, with_fields
 from linkframe.llm.words import is_ascii_letter, is_blank
 
 # The split pattern of GPT-2 (Radford et al., 2019).
@@ -46,12 +46,23 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
             for first, last in pairwise(run_bounds(changes(bounds[:-1] // _DECODED_AT_ONCE)).tolist()):
                 ids = lists[first:last].flatten().fill_null(-1).to_numpy()
-                data, edges = bytes_of(tokens.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens.value)))))
-                yield binary_array(data, edges[bounds[first : last + 1] - bounds[first]])
+                yield _decode(tokens.value, ids, bounds[first : last + 1] - bounds[first])
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``with_token_ids`` followed by ``with_decoded``, in one Python worker per task instead of two."""
+    encoder = shared(docs.sparkSession, Encoder(vocabulary))
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        encoded = encoder.value.encode(texts)
+        return struct_array(token_ids=list_array(*encoded), decoded=_decode(encoder.value.vocabulary.tokens, *encoded))
+
+    both = text_function(round_trip, "token_ids array<int>, decoded binary", ENCODED_AT_ONCE // 2)
+    return with_fields(docs, both("text"))
+
+
 def with_edit(rows: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, inserted: Column) -> DataFrame:
     """Update ``token_ids`` for a text whose bytes from ``start`` to ``end`` are replaced by the string ``inserted``.
 
@@ -128,7 +139,7 @@ class Encoder:
     """Encodes batches of texts. Each distinct word is encoded once, and the most recent ones are remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self.vocabulary = vocabulary
         self._recent = pa.table({"word": pa.array([], pa.large_binary()), "ids": pa.array([], pa.large_binary())})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,11 +174,16 @@ class Encoder:
         for word in np.flatnonzero(~one_piece.to_numpy(zero_copy_only=False)).tolist():
             is_border[_piece_bounds(data[edges[word] : edges[word + 1]].tobytes(), edges[word])] = True
         pieces = np.flatnonzero(is_border)
-        last = self._vocabulary.last_tokens(data, pieces)
-        ends = self._vocabulary.token_ends(last, pieces)
+        last = self.vocabulary.last_tokens(data, pieces)
+        ends = self.vocabulary.token_ends(last, pieces)
         return binary_array(last[ends].astype("<i4"), np.searchsorted(ends, edges))
 
 
+def _decode(tokens: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    data, edges = bytes_of(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
+    return binary_array(data, edges[bounds])
+
+
 def _piece_bounds(data: bytes, offset: int) -> list[int]:
     pieces = SPLIT_PATTERN.findall(data.decode(errors="surrogateescape"))
     return list(accumulate((len(piece.encode(errors="surrogateescape")) for piece in pieces), initial=offset))

@@ -22,6 +22,7 @@ from linkframe.llm.tasks import shared, slices, tally, weights
 from linkframe.llm.tokenization import ENCODED_AT_ONCE, Encoder
 from linkframe.llm.words import split_terms
 
+SHARD_BYTES = 8 * 2**20
 QUERY_TERMS = 32
 
 # The usual BM25 constants k1 and b.
@@ -36,7 +37,7 @@ _PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequ
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, separator: int, window: int = 2048, shard_bytes: int = ENCODED_AT_ONCE
+    docs: DataFrame, vocabulary: Vocabulary, separator: int, window: int = 2048, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Cut the documents' ids, each followed by ``separator``, into pieces that fill sequences of ``window`` tokens.
 
@@ -61,8 +62,7 @@ def pack_documents(
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         texts = shard["text"].chunk(0)
-        ids, bounds = encoder.value.encode(texts)
-        ids, bounds = np.insert(ids, bounds[1:], separator), bounds + np.arange(len(bounds))
+        ids, bounds = _encode(texts, encoder.value, separator)
         pieces = list(_fill(InvertedIndex(texts, statistics.value), np.diff(bounds).tolist(), window))
         row, start, length, relevance = (np.array(column) for column in zip(*pieces))
         in_order = np.concatenate([ids[first : first + count] for first, count in zip(bounds[row] + start, length)])
@@ -139,6 +139,18 @@ class InvertedIndex:
         return totals.astype(np.float64, copy=False)
 
 
+def _encode(texts: pa.Array, encoder: Encoder, separator: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts, each text's followed by the separator, and their bounds."""
+    parts, lengths = [], []
+    for part in slices(texts, ENCODED_AT_ONCE):
+        ids, bounds = encoder.encode(texts[part])
+        parts.append(np.insert(ids, bounds[1:], separator))
+        lengths.append(np.diff(bounds) + 1)
+        # Arrow holds on to freed memory, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
+    return np.concatenate(parts), bounds_of(np.concatenate(lengths))
+
+
 def _fill(index: InvertedIndex, sizes: list[int], window: int) -> Iterator[tuple[int, int, int, float]]:
     """The pieces of a shard in the order of its sequences: document, start, length and relevance."""
     penalty = np.zeros(len(sizes))

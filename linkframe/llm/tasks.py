@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linkframe.llm.arrays import bounds_of, changes, list_array, run_bounds
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 3 * 2**20
 
 _ROW_BYTES = 256
 _BLOCK = 512
@@ -25,6 +26,16 @@ _BLOCKS = "block bigint, counts array<bigint>"
 Batches = Iterator[pa.RecordBatch]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time instead of 64 MB, unless it has a setting of its own.
+
+    A task holds several copies of a batch outside the heap, which counts on executors with little memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def weights(texts: pa.Array) -> np.ndarray:
     """The memory that work on each text takes, in bytes of text. Even an empty text takes some."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

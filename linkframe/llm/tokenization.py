@@ -24,7 +24,7 @@ from linkframe.llm.words import is_ascii_letter, is_blank
 # The split pattern of GPT-2 (Radford et al., 2019).
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-ENCODED_AT_ONCE = 8 * 2**20
+ENCODED_AT_ONCE = 4 * 2**20
 REMEMBERED_BYTES = 6 * 2**20
 
 _DECODED_AT_ONCE = 2**19
@@ -59,7 +59,7 @@ def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoded = encoder.value.encode(texts)
         return struct_array(token_ids=list_array(*encoded), decoded=_decode(encoder.value.vocabulary.tokens, *encoded))
 
-    both = text_function(round_trip, "token_ids array<int>, decoded binary", ENCODED_AT_ONCE // 2)
+    both = text_function(round_trip, "token_ids array<int>, decoded binary", ENCODED_AT_ONCE)
     return with_fields(docs, both("text"))
 
 

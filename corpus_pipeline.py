@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the last
 return the columns that they were given. ``linkframe.llm`` says how nulls, ties and repeated rows are treated.
+Stages that send texts to Python lower the session's Arrow batch size, unless the session sets one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from linkframe.llm.languages import fit_language_model, with_language
 from linkframe.llm.near_copies import Likeness, drop_near_copies
 from linkframe.llm.pseudonyms import pseudonymize
 from linkframe.llm.queries import pack_with_checksums, read_documents, session_secret
+from linkframe.llm.tasks import limit_batches
 from linkframe.runtime.scratch import materialize
 
 
@@ -22,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go. If no document names a language, all go.
     """
+    limit_batches(spark)
     judged = with_language(_beside_text(docs), fit_language_model(docs))
     return _restored(judged.where("NOT rejected"), docs)
 
@@ -33,6 +36,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose five-word shingles are 80% alike or more."""
+    limit_batches(spark)
     return drop_near_copies(docs, Likeness(shingle_words=5, percent=80))
 
 
@@ -44,6 +48,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack related ones together: one row per piece of a sequence, with its ids."""
+    limit_batches(spark)
     return pack_with_checksums(docs)
 
 

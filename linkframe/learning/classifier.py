@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.errors import ConvergenceError, JobError
-from linkframe.learning.levels import Level
+from linkframe.learning.levels import Level, Limits
 from linkframe.runtime.frames import small_table
 from linkframe.stores.store import Store
 
@@ -58,13 +58,17 @@ class Patterns:
 
 @dataclass(frozen=True)
 class PairClassifier:
-    """``weights`` holds the intercept and then, for each of ``features`` in turn, the weight of every level."""
+    """``weights`` holds the intercept and then, for each of ``features`` in turn, the weight of every level.
+
+    ``limits`` say what the levels meant in training. Give them to ``PairLevels`` to judge pairs of another table.
+    """
 
     features: Sequence[str]
     weights: np.ndarray
+    limits: Limits | None = None
 
     @classmethod
-    def fit(cls, training: Patterns, features: Sequence[str]) -> PairClassifier:
+    def fit(cls, training: Patterns, features: Sequence[str], limits: Limits | None = None) -> PairClassifier:
         """Fit by Newton's method. The same labelled pairs give the same model in any order or partitioning."""
         design = training.design()
         weights = np.zeros(design.shape[1])
@@ -74,7 +78,7 @@ class PairClassifier:
             longest = np.abs(step).max()
             weights = weights + step / max(longest, 1)
             if longest < 1e-6:
-                return cls(list(features), weights)
+                return cls(list(features), weights, limits)
         raise ConvergenceError(f"The classifier did not settle in {_MAX_NEWTON_STEPS} steps.")
 
     def probability(self) -> Column:
@@ -91,10 +95,12 @@ class PairClassifier:
         rows = [(position, *term, weight) for position, (term, weight) in enumerate(zip(terms, self.weights.tolist()))]
         schema = "position int, feature string, level string, weight double"
         store.write("model", small_table(store.spark, rows, schema), ["position"])
+        store.notes["limits"] = self.limits and asdict(self.limits)
 
     @classmethod
     def load(cls, store: Store) -> PairClassifier:
         """Read a model that ``save`` wrote."""
         rows = sorted(store.read("model").collect())
         features = dict.fromkeys(row.feature for row in rows if row.feature != _INTERCEPT)
-        return cls(list(features), np.array([row.weight for row in rows]))
+        limits = store.notes.get("limits")
+        return cls(list(features), np.array([row.weight for row in rows]), limits and Limits(**limits))

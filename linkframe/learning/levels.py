@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass, replace
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,26 @@ from linkframe.operators.index import RecordIndex
 from linkframe.operators.matching import side_by_side, some_values_agree
 from linkframe.operators.rarity import candidates_with_frequencies, value_frequencies, with_rarest_shared
 
-# A shared value is rare up to this many records, and everywhere (often a default) above this share of them.
 _RARE_RECORDS = 10
+
+# A value is everywhere, as defaults are, if its records are more than this share of all and this many times the cap.
 _EVERYWHERE_SHARE = 0.005
+_EVERYWHERE_CAPS = 5
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Up to how many records a shared value is rare, within the cap, and common. A model holds for its own limits."""
+
+    rare: int
+    cap: int
+    common: int
+
+    @classmethod
+    def suiting(cls, index: RecordIndex) -> Limits:
+        """Limits for training on an index, under which no level is ruled out by the number of records."""
+        common = max(_EVERYWHERE_CAPS * index.cap, int(index.values.count() * _EVERYWHERE_SHARE))
+        return cls(min(_RARE_RECORDS, index.cap), index.cap, common)
 
 
 class Level(IntEnum):
@@ -33,10 +51,10 @@ class Level(IntEnum):
 class PairLevels:
     """Compares records of an index. The levels depend on attribute values and their frequencies, never on ids."""
 
-    def __init__(self, index: RecordIndex):
+    def __init__(self, index: RecordIndex, limits: Limits | None = None):
         self._index = index
         self._frequencies = value_frequencies(index)
-        self._everywhere = index.values.count() * _EVERYWHERE_SHARE
+        self.limits = limits or Limits.suiting(index)
         self.columns = [f"level_{rule.attr_type}" for rule in index.rules]
 
     def of_pairs(self, pairs: DataFrame) -> DataFrame:
@@ -46,7 +64,7 @@ class PairLevels:
     def of_candidates(self, blocking_types: Collection[int]) -> DataFrame:
         """Every pair that shares a bucket of one of ``blocking_types`` within the cap, with its levels."""
         blocking = [rule for rule in self._index.rules if rule.attr_type in blocking_types]
-        pairs = candidates_with_frequencies(self._frequencies, blocking, self._index.cap)
+        pairs = candidates_with_frequencies(self._frequencies, replace(self._index, rules=blocking))
         return self._with_levels(pairs).select(*PAIR, *self.columns)
 
     def _with_levels(self, pairs: DataFrame) -> DataFrame:
@@ -54,10 +72,10 @@ class PairLevels:
         for name, rule in zip(self.columns, self._index.rules):
             own, size = rule.output, f"rarest_{rule.attr_type}"
             exact = f"""CASE WHEN size({own}) = 0 OR size(other_{own}) = 0 THEN {Level.MISSING}
-                             WHEN {size} <= {_RARE_RECORDS} THEN {Level.SAME_RARE}
-                             WHEN {size} > {self._everywhere} THEN {Level.SAME_EVERYWHERE}
-                             WHEN {size} <= {self._index.cap} THEN {Level.SAME_WITHIN_CAP}
-                             WHEN {size} IS NOT NULL THEN {Level.SAME_COMMON} END"""
+                             WHEN {size} <= {self.limits.rare} THEN {Level.SAME_RARE}
+                             WHEN {size} <= {self.limits.cap} THEN {Level.SAME_WITHIN_CAP}
+                             WHEN {size} <= {self.limits.common} THEN {Level.SAME_COMMON}
+                             WHEN {size} IS NOT NULL THEN {Level.SAME_EVERYWHERE} END"""
             close = [F.when(some_values_agree(rule), Level.CLOSE.value)] if rule.comparison else []
             levels[name] = F.coalesce(F.expr(exact), *close, F.lit(Level.DIFFERENT.value))
         return with_rarest_shared(pairs, self._index.rules).withColumns(levels)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from linkframe.functions.comparisons import shares_a_value
 from linkframe.operators.blocking import PAIR, bucket_pairs
-from linkframe.operators.index import RecordIndex
-from linkframe.operators.matching import side_by_side
+from linkframe.operators.index import RecordIndex, is_wide
+from linkframe.operators.matching import side_by_side, wide_pairs
 from linkframe.runtime.frames import small_table, stacked, union_all
 
 _START_SHARE, _START_M, _START_U = 0.1, 0.9, 0.1
@@ -49,8 +49,10 @@ def candidate_agreements(index: RecordIndex, *kept: str) -> DataFrame:
     """One row per candidate pair: whether it agrees on each type, and on each of some columns that the index keeps."""
     on_types = (f"{shares_a_value(name, f'other_{name}')} AS {name}" for name in index.value_columns)
     on_kept = (f"{name} = other_{name} AS {name}" for name in kept)
-    meetings = bucket_pairs(index.keys(*index.value_columns, *kept), index.cap)
-    return meetings.selectExpr(*PAIR, *on_types, *on_kept).distinct().drop(*PAIR)
+    agreements = [*on_types, *on_kept]
+    meetings = bucket_pairs(index.keys_with_values(*kept), index.cap).where(~is_wide("width") & ~is_wide("other_width"))
+    pairs = meetings.selectExpr(*PAIR, *agreements).distinct().drop(*PAIR)
+    return pairs.union(wide_pairs(index, index.values).selectExpr(*agreements)) if index.has_wide_records else pairs
 
 
 def weights_without_labels(pairs: DataFrame, iterations: int = 20) -> DataFrame:

@@ -36,9 +36,9 @@ def with_bucket_size(keys: DataFrame) -> DataFrame:
     return skew.with_group_size(keys, BUCKET, "bucket_size", ["pk"])
 
 
-def usable_keys(keys: DataFrame, cap: int, min_size: int = 1) -> DataFrame:
-    """The keys of buckets of ``min_size`` to ``cap`` records, with ``bucket_size``."""
-    sizes = bucket_sizes(keys)
+def usable_keys(keys: DataFrame, cap: int, min_size: int = 1, sizes: DataFrame | None = None) -> DataFrame:
+    """The keys of buckets of ``min_size`` to ``cap`` records, with ``bucket_size``, taken from ``sizes`` if given."""
+    sizes = bucket_sizes(keys) if sizes is None else sizes.select(*BUCKET, "bucket_size")
     return _without_hottest(keys, sizes, cap).join(sizes.where(f"bucket_size BETWEEN {min_size} AND {cap}"), BUCKET)
 
 
@@ -86,12 +86,12 @@ def related_summary(keys: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def bucket_pairs(keys: DataFrame, cap: int) -> DataFrame:
+def bucket_pairs(keys: DataFrame, cap: int, sizes: DataFrame | None = None) -> DataFrame:
     """One row per bucket within the cap and pair of its members, the greater id as ``pk``.
 
     Further columns of ``keys`` come along for both records, the second record's with the prefix ``other_``.
     """
-    return pair_within_buckets(usable_keys(keys, cap, min_size=2), cap)
+    return pair_within_buckets(usable_keys(keys, cap, min_size=2, sizes=sizes), cap)
 
 
 def pair_within_buckets(members: DataFrame, cap: int) -> DataFrame:

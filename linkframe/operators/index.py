@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.operators.keys import explode_values, value_sets
 from linkframe.operators.rules import Rule
 from linkframe.operators.standardize import standardize
-from linkframe.runtime.frames import quoted, small_table, spread
+from linkframe.runtime.frames import quoted, small_table, spread, union_all
 from linkframe.runtime.scratch import materialize, materialize_measured
 from linkframe.runtime.skew import with_group_size
 
@@ -19,6 +19,11 @@ from linkframe.runtime.skew import with_group_size
 MAX_CARRIED_VALUES = 1_000
 
 
+def is_wide(width: str) -> Column:
+    """Whether a record with the number of values in this column is wide."""
+    return F.col(width) > MAX_CARRIED_VALUES
+
+
 def standardized_values(records: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
     """``pk``, the ``keep`` columns, one set of values per rule, and their total number as ``width``."""
     values = value_sets(standardize(records, rules), rules, ["pk", *keep])
@@ -29,8 +34,7 @@ def standardized_values(records: DataFrame, rules: Sequence[Rule], keep: Sequenc
 class RecordIndex:
     """A written table of standardized values, with the rules that made it and the cap on its buckets.
 
-    ``values`` has the columns of ``standardized_values`` and one row per record. Only ``from_keys`` gives a wide
-    record several rows, which then hold different values.
+    ``values`` has the columns of ``standardized_values`` and exactly one row per record, however wide.
     """
 
     values: DataFrame
@@ -50,21 +54,11 @@ class RecordIndex:
         table, measured = materialize_measured(values, max_width=F.max("width"))
         return cls(table, rules, cap, measured["max_width"] or 0)
 
-    @classmethod
-    def from_keys(cls, keys: DataFrame, rules: Sequence[Rule], cap: int) -> RecordIndex:
-        """Gather keys, which may repeat, into records. The keys of a wide record are not gathered."""
-        distinct = materialize(keys.select("pk", "attr_type", "std_value").distinct())
-        apart = F.expr(f"IF(width > {MAX_CARRIED_VALUES}, std_value, NULL) AS _apart")
-        sets = (
-            F.expr(f"sort_array(collect_list(std_value) FILTER (WHERE attr_type = {rule.attr_type})) AS {rule.output}")
-            for rule in rules
-        )
-        values = with_group_size(distinct, ["pk"], "width", ["std_value"]).groupBy("pk", "width", apart).agg(*sets)
-        return cls.write(values.drop("_apart"), rules, cap)
-
     def pooled(self) -> RecordIndex:
-        """Make one record of all rows with the same ``pk``, with the values of them all."""
-        return self.from_keys(self.keys(), self.rules, self.cap)
+        """Make one record of all rows with the same ``pk``. Repeated values are dropped before any are gathered."""
+        keys = union_all([self.keys(), self.values.where("width = 0").select("pk")], fill_missing=True).distinct()
+        values = keys.groupBy("pk").agg(*_gathered(self.rules), F.count("std_value").alias("width"))
+        return self.write(values, self.rules, self.cap)
 
     @property
     def value_columns(self) -> list[str]:
@@ -84,12 +78,12 @@ class RecordIndex:
         """One row per ``pk``, ``attr_type`` and ``std_value``, with the record's ``carry`` columns."""
         return explode_values(self.values, self.rules, ["pk", *carry])
 
-    def keys_with_values(self) -> DataFrame:
-        """The keys, each with its record's ``width`` and value sets. The sets of a wide record are null."""
+    def keys_with_values(self, *keep: str) -> DataFrame:
+        """The keys, each with its record's ``keep`` columns, ``width`` and value sets, which are null if it is wide."""
         if not self.has_wide_records:
-            return self.keys("width", *self.value_columns)
-        keys = explode_values(self._with_carried(), self.rules, ["pk", "width", "_carried"])
-        return keys.select("pk", "width", "_carried.*", "attr_type", "std_value")
+            return self.keys(*keep, "width", *self.value_columns)
+        keys = explode_values(self._with_carried(), self.rules, ["pk", *keep, "width", "_carried"])
+        return keys.select("pk", *keep, "width", "_carried.*", "attr_type", "std_value")
 
     def carried_values(self, *keep: str) -> DataFrame:
         """``pk``, the ``keep`` columns, ``width`` and the value sets, which are null for a wide record."""
@@ -98,5 +92,35 @@ class RecordIndex:
         return self._with_carried().select("pk", *keep, "width", "_carried.*")
 
     def _with_carried(self) -> DataFrame:
-        carried = F.when(F.col("width") <= MAX_CARRIED_VALUES, F.struct(*self.value_columns))
+        carried = F.when(~is_wide("width"), F.struct(*self.value_columns))
         return self.values.withColumn("_carried", carried)
+
+
+class KeyIndex:
+    """Keys that pairs can be scored on, for groups so large that their values may not fit into a row.
+
+    It offers ``matching.score_pairs`` what a ``RecordIndex`` does, but never gathers the values of a wide group.
+    """
+
+    def __init__(self, keys: DataFrame, rules: Sequence[Rule]):
+        self.rules = rules
+        self._keys = materialize(keys.select("pk", "attr_type", "std_value").distinct())
+        sized = with_group_size(self._keys, ["pk"], "width", ["std_value"])
+        narrow = sized.withColumn("std_value", F.when(~is_wide("width"), F.col("std_value")))
+        sets = {rule.output: F.when(~is_wide("width"), F.col(rule.output)) for rule in rules}
+        carried = narrow.groupBy("pk", "width").agg(*_gathered(rules)).withColumns(sets)
+        self._carried, measured = materialize_measured(carried, wide=F.count_if(is_wide("width")))
+        self.has_wide_records = measured["wide"] > 0
+
+    def keys(self) -> DataFrame:
+        """One row per ``pk``, ``attr_type`` and ``std_value``."""
+        return self._keys
+
+    def carried_values(self) -> DataFrame:
+        """One row per ``pk`` with its ``width`` and value sets, which are null if it is wide."""
+        return self._carried
+
+
+def _gathered(rules: Sequence[Rule]) -> list[Column]:
+    of_type = "sort_array(collect_list(std_value) FILTER (WHERE attr_type = {0.attr_type})) AS {0.output}"
+    return [F.expr(of_type.format(rule)) for rule in rules]

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from linkframe.graph.components import connected_components, rename_ends
 from linkframe.graph.pieces import solve_components, split_by_size
 from linkframe.operators.blocking import BUCKET, PAIR, pair_up, with_bucket_size
-from linkframe.operators.index import RecordIndex
+from linkframe.operators.index import KeyIndex, RecordIndex
 from linkframe.operators.matching import score_pairs
+from linkframe.runtime.frames import union_all
 from linkframe.runtime.scratch import materialize, materialize_counted
 from linkframe.runtime.skew import salted_join
 
@@ -57,16 +58,19 @@ def match_and_merge(index: RecordIndex, entities: DataFrame, anchor_types: Seque
 def _merge_by_joins(facts: DataFrame, index: RecordIndex, threshold: int) -> DataFrame:
     keys = facts.select("pk", *BUCKET)
     pairs = materialize(pair_up(facts.where("is_anchor").select("pk", *BUCKET), BUCKET).select(*PAIR).distinct())
-    merges = pairs.limit(0)
+    merges, unsettled = pairs.limit(0), pairs
     while True:
-        pooled = RecordIndex.from_keys(keys, index.rules, index.cap)
-        matches = score_pairs(pairs, pooled).where(f"exact_score >= {threshold}")
+        pooled = KeyIndex(keys, index.rules)
+        matches = score_pairs(unsettled, pooled).where(f"exact_score >= {threshold}")
         matches, count = materialize_counted(matches.select(*PAIR))
         if not count:
             return connected_components(merges)
         merges = materialize(merges.union(matches))
-        names = connected_components(matches)
+        names = connected_components(matches, count)
         pairs = materialize(rename_ends(pairs, names).distinct())
+        # Only a group that grew can match anything new.
+        grown = names.select("component").distinct()
+        unsettled = union_all(pairs.join(grown.toDF(end), end, "left_semi") for end in PAIR)
         keys = pooled.keys().join(names, "pk", "left").withColumn("pk", F.coalesce("component", "pk"))
 
 

@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 
 from linkframe.functions.comparisons import shares_a_value
 from linkframe.operators.blocking import BUCKET, PAIR, as_other, bucket_pairs, usable_keys
-from linkframe.operators.index import RecordIndex
+from linkframe.operators.index import KeyIndex, RecordIndex, is_wide
 from linkframe.operators.rules import Rule
+from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import salted_join
 
 
-def cross_match(index: RecordIndex, threshold: int | None = None, **per_pair: Column) -> DataFrame:
+def cross_match(
+    index: RecordIndex, threshold: int | None = None, sizes: DataFrame | None = None, **per_pair: Column
+) -> DataFrame:
     """The candidate pairs that score at least ``threshold``, or all of them; the greater id is ``pk``.
 
-    ``per_pair`` names further aggregates over the buckets that propose a pair.
+    ``per_pair`` names further aggregates over the buckets that propose a pair. Known bucket ``sizes`` save a count.
     """
-    return score_meetings(bucket_pairs(index.keys_with_values(), index.cap), index, index, threshold, **per_pair)
+    meetings = bucket_pairs(index.keys_with_values(), index.cap, sizes)
+    return score_meetings(meetings, index, index, threshold, **per_pair)
 
 
 def match_against(probes: RecordIndex, register: RecordIndex, threshold: int | None = None) -> DataFrame:
@@ -45,7 +49,9 @@ def match_members(probes: RecordIndex, members: DataFrame, register: RecordIndex
     return score_meetings(meetings, probes, register, threshold)
 
 
-def score_pairs(pairs: DataFrame, index: RecordIndex, threshold: int | None = None, **per_pair: Column) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, index: RecordIndex | KeyIndex, threshold: int | None = None, **per_pair: Column
+) -> DataFrame:
     """Score given pairs, candidates or not. A pair may have several rows, over which ``per_pair`` aggregates."""
     return score_meetings(side_by_side(pairs, index.carried_values()), index, index, threshold, **per_pair)
 
@@ -58,6 +64,20 @@ def side_by_side(pairs: DataFrame, records: DataFrame) -> DataFrame:
     return pairs.join(records.hint("merge"), "pk").join(as_other(records).hint("merge"), "other_pk")
 
 
+def wide_pairs(index: RecordIndex, records: DataFrame) -> DataFrame:
+    """Each candidate pair with a wide record, once, with ``shared_buckets`` and both ends' columns of ``records``.
+
+    Pairs are formed on bare keys, and the wider end is joined last, so its lists are not shuffled once per partner.
+    """
+    meetings = bucket_pairs(index.keys("width"), index.cap).where(is_wide("width") | is_wide("other_width"))
+    narrower = F.expr("width <= other_width AS _narrower")
+    pairs = materialize(meetings.groupBy(*PAIR, narrower).agg(F.count("*").alias("shared_buckets")))
+    own, others = records.hint("merge"), as_other(records).hint("merge")
+    forward = pairs.where("_narrower").join(own, "pk").join(others, "other_pk")
+    backward = pairs.where("NOT _narrower").join(others, "other_pk").join(own, "pk")
+    return forward.unionByName(backward).drop("_narrower")
+
+
 def shared_values(pairs: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = tuple(PAIR)) -> DataFrame:
     """For pairs whose values lie side by side, the sets of values that both records have."""
     shared = (f"array_intersect({rule.output}, other_{rule.output}) AS {rule.output}" for rule in rules)
@@ -140,16 +160,19 @@ def _compare_keys(meetings: DataFrame, index: RecordIndex, other: RecordIndex) -
     """The flags of ``_compare_sets``, found by looking up the narrower record's keys among those of the wider."""
     pairs = meetings.select(*PAIR, F.expr("width <= other_width AS _narrower")).distinct()
     keys, other_keys = index.keys(), as_other(other.keys(), keep=["attr_type"])
-    agrees = equal = F.expr("std_value = other_std_value")
+    equal = F.expr("std_value = other_std_value")
+    forward = pairs.where("_narrower").join(keys, "pk").join(other_keys, ["other_pk", "attr_type"])
+    backward = pairs.where("NOT _narrower").join(other_keys, "other_pk").join(keys, ["pk", "attr_type"])
+    both = forward.unionByName(backward)
+    # Equality becomes part of the join's key. Only a type with a comparison of its own meets value by value.
+    agreeing = both.where(equal)
     for rule in index.rules:
         if rule.comparison:
             close = rule.comparison(F.col("std_value"), F.col("other_std_value"))
-            agrees |= (F.col("attr_type") == rule.attr_type) & close
-    forward = pairs.where("_narrower").join(keys, "pk").join(other_keys, ["other_pk", "attr_type"])
-    backward = pairs.where("NOT _narrower").join(other_keys, "other_pk").join(keys, ["pk", "attr_type"])
+            agreeing = agreeing.union(both.where((F.col("attr_type") == rule.attr_type) & close))
     flags = []
     for rule in index.rules:
         of_type = F.col("attr_type") == rule.attr_type
         flags.append(F.bool_or(of_type & equal).alias(f"shares_{rule.attr_type}"))
         flags.append(F.bool_or(of_type).alias(f"agrees_{rule.attr_type}"))
-    return forward.unionByName(backward).where(agrees).groupBy(*PAIR).agg(*flags)
+    return agreeing.groupBy(*PAIR).agg(*flags)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from linkframe.functions.comparisons import shares_a_value
 from linkframe.operators.blocking import PAIR, pair_up, with_bucket_size
-from linkframe.operators.index import RecordIndex
+from linkframe.operators.index import RecordIndex, is_wide
+from linkframe.operators.matching import wide_pairs
 from linkframe.operators.rules import Rule
 from linkframe.runtime.frames import union_all
 from linkframe.runtime.scratch import materialize
@@ -20,7 +21,7 @@ def value_frequencies(index: RecordIndex) -> DataFrame:
     without_values = index.values.where("width = 0").select("pk")
     keys = union_all([with_bucket_size(index.keys()), without_values], fill_missing=True)
     ranked = F.expr("sort_array(collect_list(struct(attr_type, bucket_size, std_value))) AS ranked")
-    columns = []
+    columns = ["size(ranked) AS width"]
     for rule in index.rules:
         of_type = f"filter(ranked, key -> key.attr_type = {rule.attr_type})"
         columns += [f"{of_type}.std_value AS {rule.output}", f"{of_type}.bucket_size AS sizes_{rule.attr_type}"]
@@ -41,26 +42,28 @@ def with_rarest_shared(pairs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return pairs.selectExpr("*", *columns)
 
 
-def candidates_with_frequencies(frequencies: DataFrame, rules: Sequence[Rule], cap: int) -> DataFrame:
-    """Each pair that the rules propose, once, with both records' columns of ``value_frequencies``.
+def candidates_with_frequencies(frequencies: DataFrame, index: RecordIndex) -> DataFrame:
+    """Each pair that the index's rules propose, once, with both records' columns of ``value_frequencies``.
 
     A pair is kept only in the first bucket that proposes it. Every record brings the list of its earlier buckets,
     so the pairs need no shuffle to become distinct (Kolb, Thor and Rahm, "Don't Match Twice", 2013).
     """
     pairing = (
         f"""zip_with({rule.output}, sizes_{rule.attr_type},
-                     (value, n) -> IF(n BETWEEN 2 AND {cap}, concat('{rule.attr_type} ', value), NULL))"""
-        for rule in rules
+                     (value, n) -> IF(n BETWEEN 2 AND {index.cap}, concat('{rule.attr_type} ', value), NULL))"""
+        for rule in index.rules
     )
     members = (
-        frequencies.selectExpr("*", f"array_compact(concat({', '.join(pairing)})) AS _buckets")
+        frequencies.where(~is_wide("width"))
+        .selectExpr("*", f"array_compact(concat({', '.join(pairing)})) AS _buckets")
         .selectExpr("*", "posexplode_outer(_buckets) AS (_position, bucket)")
         .where("bucket IS NOT NULL")
         .selectExpr(*frequencies.columns, "bucket", "slice(_buckets, 1, _position) AS earlier")
     )
     meetings = pair_up(members.repartition("bucket"), ["bucket"])
     met_before = F.expr(shares_a_value("earlier", "other_earlier"))
-    return meetings.where(~met_before).drop("bucket", "earlier", "other_earlier")
+    pairs = meetings.where(~met_before).drop("bucket", "earlier", "other_earlier")
+    return pairs.union(wide_pairs(index, frequencies).select(*pairs.columns)) if index.has_wide_records else pairs
 
 
 def rarity_weights(index: RecordIndex) -> DataFrame:
@@ -68,7 +71,7 @@ def rarity_weights(index: RecordIndex) -> DataFrame:
 
     A type weighs log2(N / n), where N counts all records and n those with the rarest value the pair shares in it.
     """
-    pairs = candidates_with_frequencies(value_frequencies(index), index.rules, index.cap)
+    pairs = candidates_with_frequencies(value_frequencies(index), index)
     sizes = [f"rarest_{rule.attr_type}" for rule in index.rules]
     agreeing = " + ".join(f"int({size} IS NOT NULL)" for size in sizes)
     records = index.values.count()

@@ -13,7 +13,7 @@ from linkframe.functions.comparisons import jaccard
 from linkframe.functions.text import ngrams
 from linkframe.operators.blocking import PAIR, bucket_pairs, pair_up
 from linkframe.operators.index import RecordIndex
-from linkframe.operators.matching import side_by_side
+from linkframe.operators.matching import side_by_side, wide_pairs
 from linkframe.runtime.frames import spread
 from linkframe.runtime.scratch import materialize, materialize_measured
 from linkframe.runtime.skew import with_group_size
@@ -32,11 +32,15 @@ def token_pairs(index: RecordIndex) -> DataFrame:
     """
     (tokens,) = index.value_columns
     similarity = jaccard(F.col(tokens), F.col(f"other_{tokens}"))
-    return (
-        bucket_pairs(index.keys(tokens), index.cap)
+    pairs = (
+        bucket_pairs(index.keys_with_values(), index.cap)
+        .dropna(subset=[tokens, f"other_{tokens}"])
         .groupBy(*PAIR)
         .agg(F.count("*").alias("usable_tokens"), F.max(similarity).alias("similarity"))
     )
+    if not index.has_wide_records:
+        return pairs
+    return pairs.union(wide_pairs(index, index.values.select("pk", tokens)).select(*PAIR, "shared_buckets", similarity))
 
 
 def typo_pairs(values: DataFrame) -> DataFrame:

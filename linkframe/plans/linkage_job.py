@@ -53,7 +53,7 @@ def run_linkage(job: Job, store: Store, tables: Collection[str] = TABLES, stop_a
 def check_made_by(job: Job, store: Store) -> None:
     """Fail unless the store was made with the job's key, rules, cap and threshold."""
     if store.notes.get("job") != job.outline():
-        raise StoreError(f"The store {store.folder} was made by another job: {store.notes.get('job')}")
+        raise StoreError(f"The store {store.folder} was made by another job, or by one that cannot be compared.")
 
 
 @dataclass
@@ -100,4 +100,5 @@ class _Stages:
     def _matches(self) -> DataFrame:
         if "linkage" in self.store:
             return matching.linkage_pairs(self.store.read("linkage"))
-        return matching.cross_match(self._index, self.job.threshold)
+        sizes = self.store.read("buckets") if "buckets" in self.store else None
+        return matching.cross_match(self._index, self.job.threshold, sizes)

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
-from linkframe.queries import candidates, matches, standardizing
+from linkframe.operators.blocking import bucket_sizes
+from linkframe.operators.matching import cross_match
+from linkframe.queries import candidates, inputs, matches, standardizing
+from linkframe.runtime.scratch import materialize
 
 
 @pytest.fixture
@@ -42,3 +45,11 @@ def test_pairs_are_filtered_before_their_only_shuffle(plan_of):
 
 def test_weighing_by_rarity_shuffles_no_pairs(plan_of):
     assert not re.search("Exchange.*other_pk", plan_of(matches.cross_match_by_rarity))
+
+
+def test_known_bucket_sizes_are_not_counted_again(plan_of):
+    def with_known_sizes(spark, folder):
+        index = inputs.register_index(spark, folder)
+        return cross_match(index, 4, materialize(bucket_sizes(index.keys())))
+
+    assert "count(" not in plan_of(with_known_sizes)

@@ -9,7 +9,7 @@ labels that earlier choices will bring, and the questions do not all ask the sam
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -18,21 +18,39 @@ from pyspark.sql import functions as F
 
 from linkframe.learning.classifier import PairClassifier, Patterns
 from linkframe.operators.blocking import PAIR
-from linkframe.runtime.frames import small_table
+from linkframe.runtime.frames import small_table, union_all
 from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import top_per_group
 
 
+class ReviewRounds:
+    """Asks about ``candidates``, pairs with the ``features``, round by round. ``asked`` holds the rounds so far."""
+
+    def __init__(self, candidates: DataFrame, features: Sequence[str]):
+        self._pool = materialize(candidates.select(*PAIR, *features))
+        self._features = features
+        self.asked: list[DataFrame] = []
+
+    def ask(self, labelled: DataFrame, size: int) -> DataFrame:
+        """Refit on all pairs whose ``is_match`` is known by now, and choose pairs that no round has asked about."""
+        training = Patterns.count(labelled, self._features, "is_match")
+        settled = union_all(pairs.select(*PAIR) for pairs in [labelled, *self.asked])
+        model = PairClassifier.fit(training, self._features)
+        questions = select_for_review(model, training, self._pool.join(settled, PAIR, "left_anti"), 1, size)
+        self.asked.append(materialize(questions.withColumn("batch", F.lit(len(self.asked) + 1))))
+        return self.asked[-1]
+
+
 def select_for_review(
     model: PairClassifier, training: Patterns, unreviewed: DataFrame, batches: int, batch_size: int
 ) -> DataFrame:
     """Plan ``batches`` of questions from unreviewed pairs that have the model's features.
 
     Each chosen pair comes with its ``batch`` and ``place`` in it, both from 1, its present match ``probability``
-    and the ``variance_removed`` by its label. Once a batch is answered, train again and plan again.
+    and the ``variance_removed`` by its label. The pairs are read twice. ``ReviewRounds`` also takes in the answers.
     """
     features = list(model.features)
-    pool = materialize(unreviewed.select(*PAIR, *features))
+    pool = unreviewed.select(*PAIR, *features)
     patterns = Patterns.count(pool, features)
     questions, drawn = [], Counter()
     for number, (pattern, gain) in enumerate(islice(_best_patterns(model, training, patterns), batches * batch_size)):

@@ -14,10 +14,11 @@ from linkframe.graph.components import connected_components
 from linkframe.graph.constrained import constrained_clusters
 from linkframe.graph.greedy import assign_to_centres
 from linkframe.graph.paths import shortest_paths
+from linkframe.graph.pieces import halves
 from linkframe.operators.blocking import PAIR
 from linkframe.operators.matching import side_by_side
 from linkframe.runtime.frames import union_all
-from linkframe.runtime.scratch import materialize
+from linkframe.runtime.scratch import materialize, materialize_counted
 from linkframe.runtime.skew import with_group_size
 
 
@@ -32,6 +33,23 @@ def with_entity_size(entities: DataFrame) -> DataFrame:
     return with_group_size(entities, ["entity_id"], "entity_size", ["pk"])
 
 
+def bounded_entities(records: DataFrame, links: DataFrame, strength: str, max_size: int) -> DataFrame:
+    """Every ``pk`` with the ``entity_id`` of a connected entity of at most ``max_size`` records.
+
+    The entities that are too large lose the weaker half of their links until none is left.
+    """
+    ranked = links.selectExpr(*PAIR, f"struct(-{strength} AS loss, xxhash64(pk, other_pk) AS lot, pk, other_pk) AS rank")
+    unsettled, settled = records.select("pk"), []
+    while True:
+        sized = materialize(with_entity_size(connected_entities(unsettled, ranked)))
+        settled.append(sized.where(f"entity_size <= {max(max_size, 1)}").select("pk", "entity_id"))
+        unsettled = sized.where(f"entity_size > {max(max_size, 1)}").select("pk")
+        inner, count = materialize_counted(ranked.join(unsettled, "pk", "left_semi"))
+        if not count:
+            return union_all(settled)
+        ranked = halves(inner)[0] if count > 1 else inner.limit(0)
+
+
 def pivot_entities(records: DataFrame, matches: DataFrame) -> DataFrame:
     """Tight entities in which every record matches the centre, so that long chains cannot fuse different people.
 

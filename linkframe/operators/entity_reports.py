@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from linkframe.operators.blocking import BUCKET, usable_keys
 from linkframe.operators.entities import connected_entities
 from linkframe.operators.index import RecordIndex
-from linkframe.runtime.frames import stacked
-from linkframe.runtime.scratch import materialize
+from linkframe.runtime.frames import stacked, union_all
+from linkframe.runtime.scratch import materialize, materialize_measured
 from linkframe.runtime.skew import salted_join
 
 
@@ -95,7 +96,7 @@ def stable_ids(before: DataFrame, after: DataFrame, run: str) -> DataFrame:
 
     An earlier ``entity_id`` passes to the entity that has most of its records. An entity that is offered several
     takes the one that brings most records; ties go to the least id. If it is offered none, it has not ``inherited``
-    its id but gets one hashed from ``run``, a label that no earlier run has had.
+    its id but gets one hashed from ``run``, a label that no earlier run has had. An id that is taken is drawn again.
     """
     survivors = before.selectExpr("pk", "entity_id AS earlier_id").join(after, "pk")
     heirs = (
@@ -106,9 +107,24 @@ def stable_ids(before: DataFrame, after: DataFrame, run: str) -> DataFrame:
         .groupBy("heir.entity_id")
         .agg(F.expr("min(struct(heir.loss, earlier_id)).earlier_id AS earlier_id"))
     )
-    stable_id = F.coalesce("earlier_id", F.xxhash64(F.lit(run), "entity_id")).alias("stable_id")
-    named = salted_join(after, heirs, ["entity_id"], ["pk"], "left")
-    return named.select("pk", "entity_id", stable_id, F.isnotnull("earlier_id").alias("inherited"))
+    heirs = materialize(heirs)
+    newcomers = after.select("entity_id").distinct().join(heirs, "entity_id", "left_anti")
+    drawn = _unused_ids(newcomers, before.selectExpr("entity_id AS stable_id"), run).withColumn("inherited", F.lit(False))
+    ids = heirs.selectExpr("entity_id", "earlier_id AS stable_id", "true AS inherited").unionByName(drawn)
+    return salted_join(after, ids, ["entity_id"], ["pk"]).select("pk", "entity_id", "stable_id", "inherited")
+
+
+def _unused_ids(entities: DataFrame, taken: DataFrame, run: str) -> DataFrame:
+    """For each ``entity_id`` a ``stable_id`` that is not among those ``taken`` and that no other entity draws."""
+    settled: list[DataFrame] = []
+    for attempt in count():
+        drawn = entities.select("entity_id", F.xxhash64(F.lit(run + "+" * attempt), "entity_id").alias("stable_id"))
+        claims = union_all(ids.select("stable_id") for ids in [taken, drawn, *settled]).groupBy("stable_id").count()
+        checked, measured = materialize_measured(drawn.join(claims, "stable_id"), clashes=F.expr("count_if(count > 1)"))
+        settled.append(checked.where("count = 1").drop("count"))
+        if not measured["clashes"]:
+            return union_all(settled)
+        entities = checked.where("count > 1")
 
 
 def households(index: RecordIndex, entities: DataFrame, address_type: int, surname_type: int) -> DataFrame:

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from linkframe.functions.comparisons import WithinEdits
 from linkframe.learning import weights
-from linkframe.learning.active import select_for_review
+from linkframe.learning.active import ReviewRounds
 from linkframe.learning.blocking_rules import choose_blocking_rules
 from linkframe.learning.classifier import PairClassifier, Patterns
-from linkframe.learning.levels import PairLevels
+from linkframe.learning.levels import Level, PairLevels
 from linkframe.learning.name_variants import name_variants
 from linkframe.operators.blocking import PAIR
-from linkframe.operators.entities import connected_entities
+from linkframe.operators.entities import bounded_entities, connected_entities
 from linkframe.operators.index import RecordIndex
+from linkframe.operators.matching import weighted_sum
 from linkframe.operators.rules import Rule
 from linkframe.queries import inputs
 from linkframe.queries.inputs import clerk_verdicts, register_index, register_job, scratch_store, trusted_run
+from linkframe.runtime.frames import union_all
 from linkframe.runtime.scratch import materialize
 
 # How many typing errors still make two values of a type close for the classifier.
@@ -31,6 +33,11 @@ _HELD_OUT = "review_id % 5 = 0"
 # One wrong link merges two whole entities, so clustering asks for more than even odds.
 _LINK_PROBABILITY = 0.8
 
+# Chains of accepted links may not make an entity more than this many times the largest that the rules find.
+_MAX_GROWTH = 3
+
+_REVIEW_ROUNDS = 5
+
 
 def learned_match_weights(spark: SparkSession, folder: str) -> DataFrame:
     """What agreement and disagreement on each attribute should weigh, according to the verdicts."""
@@ -70,22 +77,34 @@ def learned_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every candidate pair with the trained model, and store the accepted links and the entities they form."""
     levels, labelled = _labelled_pairs(spark, folder)
     model = _train(levels, labelled.where(f"NOT {_HELD_OUT}"))
-    judged = levels.of_candidates(_CLOSE.keys()).select(*PAIR, model.probability().alias("probability"))
+    job = register_job(spark, folder)
+    by_rules = weighted_sum(job.rules, f"level_{{t}} >= {Level.SAME_RARE}") >= job.threshold
+    verdicts = [model.probability().alias("probability"), by_rules.alias("by_rules")]
+    accepted = F.col("probability") >= _LINK_PROBABILITY
+    judged = levels.of_candidates(_CLOSE.keys()).select(*PAIR, *verdicts)
+    judged = materialize(judged.where(accepted | F.col("by_rules")))
+    records = trusted_run(spark, job).records.select("pk")
+    sizes = connected_entities(records, judged.where("by_rules")).groupBy("entity_id").count()
+    max_size = _MAX_GROWTH * (sizes.agg(F.max("count")).first()[0] or 1)
+
     store = scratch_store(spark)
-    store.write("links", judged.where(F.col("probability") >= _LINK_PROBABILITY), PAIR)
-    records = trusted_run(spark, register_job(spark, folder)).records.select("pk")
-    store.write("entities", connected_entities(records, store.read("links")), ["pk"])
+    store.write("links", judged.where(accepted).drop("by_rules"), PAIR)
+    store.write("entities", bounded_entities(records, store.read("links"), "probability", max_size), ["pk"])
     store.commit()
     return store.read("entities")
 
 
 def active_review_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Five batches of forty unreviewed candidate pairs, whose labels would improve the classifier most."""
+    """Five batches of forty unreviewed candidate pairs, whose labels would improve the classifier most.
+
+    The verdicts arrive in five instalments, in the order of their reviews, and the classifier is refitted after each.
+    """
     levels, labelled = _labelled_pairs(spark, folder)
-    training = Patterns.count(labelled, levels.columns, "is_match")
-    unreviewed = levels.of_candidates(_CLOSE.keys()).join(labelled, PAIR, "left_anti")
-    model = PairClassifier.fit(training, levels.columns)
-    return select_for_review(model, training, unreviewed, batches=5, batch_size=40)
+    rounds = ReviewRounds(levels.of_candidates(_CLOSE.keys()).join(labelled, PAIR, "left_anti"), levels.columns)
+    first, last = (bound or 0 for bound in labelled.agg(F.min("review_id"), F.max("review_id")).first())
+    for number in range(1, _REVIEW_ROUNDS + 1):
+        rounds.ask(labelled.where(F.col("review_id") <= first + (last - first) * number // _REVIEW_ROUNDS), size=40)
+    return union_all(rounds.asked)
 
 
 def _index_with_birth_date(spark: SparkSession, folder: str) -> RecordIndex:
@@ -101,4 +120,4 @@ def _labelled_pairs(spark: SparkSession, folder: str) -> tuple[PairLevels, DataF
 
 
 def _train(levels: PairLevels, labelled: DataFrame) -> PairClassifier:
-    return PairClassifier.fit(Patterns.count(labelled, levels.columns, "is_match"), levels.columns)
+    return PairClassifier.fit(Patterns.count(labelled, levels.columns, "is_match"), levels.columns, levels.limits)

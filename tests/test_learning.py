@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkframe import Store
-from linkframe.learning.active import select_for_review
+from linkframe import Job, Rule, Store, run_blocking
+from linkframe.functions.comparisons import WithinEdits
+from linkframe.learning.active import ReviewRounds, select_for_review
 from linkframe.learning.classifier import PairClassifier, Patterns
-from linkframe.learning.levels import Level
+from linkframe.learning.levels import Level, PairLevels
 from linkframe.learning.weights import weights_without_labels
 from tests.support.rows import rows_of
 
@@ -68,3 +69,27 @@ def test_weights_are_recovered_without_labels(spark):
     features = [chance(n) < F.when(chance(-1) < 0.2, m).otherwise(u) for n, (m, u) in enumerate(truth)]
     fitted = rows_of(weights_without_labels(spark.range(50_000).select(*features).toDF(*"abcd")))
     assert np.array(fitted)[:, 1:] == pytest.approx(np.array([(m, u, 0.2) for m, u in truth]), abs=0.02)
+
+
+def test_answers_change_the_next_questions(table):
+    pool, labelled = made_up_pairs(1_000, seed=2), [(-1 - row[0], *row[1:]) for row in made_up_pairs(100, seed=3)]
+    second_questions = []
+    for answer in (True, False):
+        rounds = ReviewRounds(table(pool, PAIR), FEATURES)
+        first = {row.pk for row in rounds.ask(table(labelled, PAIR), 30).collect()}
+        answers = [(*pool[pk][:-1], answer) for pk in sorted(first)[:20]]
+        second_questions.append({row.pk for row in rounds.ask(table(labelled + answers, PAIR), 30).collect()})
+        assert len(first | second_questions[-1]) == 60
+    assert second_questions[0] != second_questions[1]
+
+
+def test_a_small_table_reaches_every_level_and_the_limits_are_saved(spark, table, tmp_path):
+    names = [None, "rare", "other", "care", "rare", *["usual"] * 15, *["common"] * 50, *["default"] * 150]
+    source = table(enumerate(names), "pk bigint, name string")
+    job = Job(source, [Rule(0, "name", comparison=WithinEdits(1))], ["pk"], cap=20)
+    levels = PairLevels(run_blocking(spark, job).index())
+    pairs = table([(1, 0), (2, 1), (3, 1), (4, 1), (6, 5), (21, 20), (71, 70)], "pk bigint, other_pk bigint")
+    assert [row[-1] for row in rows_of(levels.of_pairs(pairs))] == list(Level)
+    PairClassifier(levels.columns, np.zeros(1 + len(Level)), levels.limits).save(store := Store(spark, str(tmp_path)))
+    store.commit()
+    assert PairClassifier.load(Store(spark, str(tmp_path))).limits == levels.limits

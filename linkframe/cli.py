@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     link = command("link", _link, job, tables, store)
     link.add_argument("--keep", nargs="+", choices=TABLES, default=TABLES, help="the tables to store")
     link.add_argument("--stop-after", choices=TABLES, help="save the progress and stop after this table")
-    link.add_argument("--buckets", type=int, help="files per stored table; one per core by default")
+    link.add_argument("--buckets", type=int, help="the fewest files per stored table; one per core by default")
     update = command("update", _update, job, tables, store, edits)
     update.add_argument("--changes", required=True, help="SQL for the source's columns, change_id and deleted")
     follow = command("follow", _follow, job, tables, store, edits)

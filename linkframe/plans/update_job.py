@@ -31,10 +31,10 @@ def apply_changes(job: Job, store: Store, changes: DataFrame, edited_at: str = "
         if "values" in store:
             moves = merge_values(store, altered, job.rules)
         if "buckets" in store:
-            crossed_cap = merge_buckets(store, moves, job.rules, job.cap)
+            neighbours = merge_buckets(store, moves, job.rules, job.cap)
         if "linkage" in store:
             register = stored_index(store, job.rules, job.cap)
-            differences = merge_links(store, register, altered.select("pk").union(crossed_cap), job.threshold)
+            differences = merge_links(store, register, altered, neighbours, job.threshold)
         if "entities" in store:
             merge_entities(store, altered, differences)
     store.commit()

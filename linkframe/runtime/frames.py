@@ -17,6 +17,9 @@ from linkframe.runtime.folders import Folder
 # A Parquet row group, the smallest piece that one task can read, is about this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# What Spark reports for a table without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def quoted(name: str) -> str:
     """A column name as Spark must be given it if it may contain dots, spaces or backticks."""
@@ -49,6 +52,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share out a source that is too small to split among the cores, ahead of costly work on each row.
 

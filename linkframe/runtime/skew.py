@@ -3,6 +3,7 @@
 Hot keys are found by a count that is combined before the shuffle, so finding them is never skewed itself. Only the
 list of the hottest keys is broadcast, and its length is fixed. Every key that is not on it has at most ``HOT_ROWS``
 rows or at most one ``MAX_HOT_KEYS``-th of the table, and takes the ordinary path. Results never depend on the list.
+Keys of more than ``MAX_KEY_BYTES`` stay off it too, so that it is bounded in bytes, and are left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from linkframe.runtime.scratch import materialize
 
 HOT_ROWS = 5_000
 MAX_HOT_KEYS = 20_000
+MAX_KEY_BYTES = 8_192
 MAX_SALTS = 4_096
 _RANGES = 128
 
@@ -26,12 +28,15 @@ _ROW_BITS = 33
 
 def hottest(sizes: DataFrame, keys: Sequence[str], size: str, above: int) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` largest groups of more than ``above`` rows, marked for broadcast."""
-    return F.broadcast(sizes.where(f"{size} > {above}").orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
+    key_bytes = sum(F.octet_length(F.concat_ws("", F.col(key).cast("string"))) for key in keys)
+    # As one condition with the size, the test stays above the count, whose shuffle other readers can then share.
+    listed = sizes.where(F.col(size) > F.when(key_bytes <= MAX_KEY_BYTES, above))
+    return F.broadcast(listed.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a list of ``count`` keys for broadcast, unless it is longer than a list of hot keys may be."""
-    return F.broadcast(keys) if count <= MAX_HOT_KEYS else keys
+def broadcast_if_few(keys: DataFrame, count: int, longest: int) -> DataFrame:
+    """Mark ``count`` keys of up to ``longest`` bytes for broadcast, if a list of hot keys could hold them."""
+    return F.broadcast(keys) if count <= MAX_HOT_KEYS and longest <= MAX_KEY_BYTES else keys
 
 
 def rebalanced(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:

@@ -54,7 +54,9 @@ def merge_values(store: Store, altered: DataFrame, rules: Sequence[Rule]) -> Dat
 
 
 def merge_buckets(store: Store, moves: DataFrame, rules: Sequence[Rule], cap: int) -> DataFrame:
-    """Apply the moves of ``merge_values``. Returns the ids whose pairs changed because a bucket crossed the cap.
+    """Apply the moves of ``merge_values``. Returns the ids listed in the altered buckets before, or else after.
+
+    An id is marked ``crossed`` if its pairs changed because such a bucket crossed the cap.
 
     Only a bucket that shrinks to the cap needs more than its stored row: its members are found again in ``values``.
     """
@@ -75,16 +77,18 @@ def merge_buckets(store: Store, moves: DataFrame, rules: Sequence[Rule], cap: in
             "array_union(array_except(coalesce(_stored.members, array()), gone), joined) AS members",
         ),
         shrunken=F.expr(f"count_if({shrank})"),
+        longest=F.expr(f"max(IF({shrank}, octet_length(std_value), 0))"),
     )
     if measured["shrunken"]:
-        shrunken = broadcast_if_few(touched.where(shrank).select(*BUCKET), measured["shrunken"])
+        shrunken = broadcast_if_few(touched.where(shrank).select(*BUCKET), measured["shrunken"], measured["longest"])
         in_shrunken = explode_values(store.read("values"), rules).join(shrunken, BUCKET, "left_semi")
         found = materialize(in_shrunken.groupBy(*BUCKET).agg(F.collect_list("pk").alias("found")))
         touched = touched.join(found, BUCKET, "left").withColumn("members", F.coalesce("found", "members"))
     oversized = F.col("bucket_size") > cap
     touched = touched.withColumns({"oversized": oversized, "members": F.when(~oversized, F.sort_array("members"))})
     store.upsert("buckets", touched, removed="bucket_size = 0")
-    return touched.where(f"oversized != (old_size > {cap})").selectExpr("explode(coalesce(members, old_members)) AS pk")
+    crossed = f"oversized != (old_size > {cap}) AS crossed"
+    return touched.selectExpr("explode(coalesce(old_members, members)) AS pk", crossed)
 
 
 def _note_width(store: Store, written: DataFrame) -> None:

@@ -24,18 +24,23 @@ def compare_links(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, PAIR, "full").selectExpr(*PAIR, status, "old_score", "new_score")
 
 
-def merge_links(store: Store, register: RecordIndex, affected: DataFrame, threshold: int) -> DataFrame:
-    """Match the ``affected`` records again in the stored buckets. Returns the links that differ from before.
+def merge_links(
+    store: Store, register: RecordIndex, altered: DataFrame, neighbours: DataFrame, threshold: int
+) -> DataFrame:
+    """Match records again in the stored buckets, given what ``merge_buckets`` returned. Returns the links that differ.
 
-    ``affected`` must hold the altered records and the members of buckets that crossed the cap. No other link changes.
+    Only the links of altered records and of the members of buckets that crossed the cap can change. Each was made in
+    a bucket that has been altered or that the record is still in, so it is stored under a member of one of those.
     """
+    affected = altered.select("pk").union(neighbours.where("crossed").select("pk"))
     affected = materialize(affected.selectExpr("pk", "true AS affected").distinct())
     keys = explode_values(store.fetch("values", affected, unique=True), register.rules)
-    members = fetch_members(store, register, keys).join(affected, "pk", "left")
+    members = materialize(fetch_members(store, register, keys).join(affected, "pk", "left"))
+    holders = union_all(rows.select("pk") for rows in (affected, neighbours, members))
     meetings = pair_within_buckets(members, register.cap).where("affected OR other_affected")
     after = score_meetings(meetings, register, register, threshold)
     before = (
-        linkage_pairs(store.read("linkage"))
+        linkage_pairs(store.fetch("linkage", holders))
         .join(affected, "pk", "left")
         .join(affected.toDF("other_pk", "other_affected"), "other_pk", "left")
         .where("affected OR other_affected")
@@ -50,8 +55,7 @@ def merge_links(store: Store, register: RecordIndex, affected: DataFrame, thresh
 def merge_entities(store: Store, altered: DataFrame, differences: DataFrame) -> None:
     """Cluster again just the entities that gained or lost a link, and follow added and deleted records."""
     relinked = differences.where("status != 'kept'").selectExpr("explode(array(pk, other_pk)) AS pk")
-    unsettled = store.fetch("entities", relinked).select("entity_id").distinct()
-    members = store.read("entities").join(unsettled, "entity_id", "left_semi").selectExpr("pk", "false AS _deleted")
+    members = _members_of(store, store.fetch("entities", relinked)).selectExpr("pk", "false AS _deleted")
     records = altered.select("pk", "_deleted")
     added = store.unknown("entities", records)
     region = materialize(
@@ -72,14 +76,14 @@ def fetch_relatives(store: Store, wanted: DataFrame) -> DataFrame:
         .groupBy("pk")
         .agg(F.expr("sort_array(collect_list(partner)) AS partners"))
     )
-    members = (
-        store.read("entities")
-        .join(asked.select("entity_id").distinct(), "entity_id", "left_semi")
-        .groupBy("entity_id")
-        .agg(F.expr("sort_array(collect_list(pk)) AS members"))
-    )
+    members = _members_of(store, asked).groupBy("entity_id").agg(F.expr("sort_array(collect_list(pk)) AS members"))
     return (
         salted_join(asked.join(direct, "pk", "left"), members, ["entity_id"], ["pk"])
         .selectExpr("pk", "entity_id", "coalesce(partners, array()) AS direct", "members")
         .selectExpr("pk", "entity_id", "direct", "array_except(members, array_append(direct, pk)) AS indirect")
     )
+
+
+def _members_of(store: Store, rows: DataFrame) -> DataFrame:
+    """The stored members of the entities that some rows name."""
+    return salted_join(store.read("entities"), rows.select("entity_id").distinct(), ["entity_id"], ["pk"], "left_semi")

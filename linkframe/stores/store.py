@@ -3,7 +3,8 @@
 Data is only ever added, in new subfolders, and becomes visible when a numbered manifest names it. Readers therefore
 see the state before a commit or after it, and a job that dies leaves nothing that counts. A table is a bucketed base
 and a few small tables of later changes, so that an update writes about as much as it changes and a lookup by key
-never shuffles the base. One job at a time may write to a store.
+never shuffles the base. A lookup of few keys reads only their buckets and pages. One job
+at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from itertools import batched
 from typing import Any
 from uuid import uuid4
 
@@ -21,13 +23,24 @@ from pyspark.sql.types import StructType
 
 from linkframe.errors import StoreError
 from linkframe.runtime.folders import Folder
-from linkframe.runtime.frames import quoted, union_all
+from linkframe.runtime.frames import quoted, source_bytes, union_all
 from linkframe.runtime.skew import rebalanced, top_per_group
 
 # More tables of changes than this are merged into one, or into the base once they reach a share of its size.
 MAX_CHANGE_TABLES = 8
 MAX_CHANGE_SHARE = 0.2
 
+BUCKET_BYTES = 2**30
+
+# Up to this many keys become a filter on the scan of a table that is larger than this.
+MAX_LISTED_KEYS = 1_000
+MIN_PRUNED_BYTES = 2**18
+
+# Spark allows no more buckets by default, and hands Parquet only lists this short value by value.
+_MAX_BUCKETS = 100_000
+_KEYS_PER_LIST = 10
+_ROWS_PER_PAGE = 256
+
 _EMPTY: dict[str, dict] = {"notes": {}, "tables": {}}
 
 
@@ -39,6 +52,7 @@ class _Table:
     base: str
     changes: Sequence[str] = ()
     upserts: int = 0
+    base_bytes: int = 0
 
     @property
     def change_schema(self) -> str:
@@ -48,8 +62,8 @@ class _Table:
 class Store:
     """The tables in ``folder`` as last committed, and whatever this object has written since.
 
-    ``notes`` are a few values that are committed with the tables. New tables get ``buckets`` files each, by default
-    one per core. Aim for a few gigabytes per file at most.
+    ``notes`` are a few values that are committed with the tables. A table gets a bucket for every ``BUCKET_BYTES``
+    that it is made from, but no fewer than it had, and no fewer than ``buckets``, by default one per core.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -63,6 +77,7 @@ class Store:
         self.notes: dict[str, Any] = dict(self._manifest["notes"])
         self._tables = _parse(self._manifest["tables"])
         self._bases: dict[str, DataFrame] = {}
+        self._small_batch = True
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -73,8 +88,9 @@ class Store:
 
     def fetch(self, name: str, wanted: DataFrame, unique: bool = False) -> DataFrame:
         """The rows whose keys occur in ``wanted``. Saying that its keys are ``unique`` saves making them so."""
-        key = list(self._table(name).key)
-        return self.read(name).join(wanted if unique else wanted.select(*key).distinct(), key, "left_semi")
+        table = self._table(name)
+        key, rows = list(table.key), union_all(self._pieces(table, wanted))
+        return rows.join(wanted if unique else wanted.select(*key).distinct(), key, "left_semi")
 
     def with_stored(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
         """Give rows without hot keys the struct ``_stored``: these columns of the stored row, null if there is none.
@@ -84,7 +100,7 @@ class Store:
         if name not in self:
             return rows.withColumn("_stored", F.when(F.lit(False), F.struct(*columns)))
         table = self._table(name)
-        pieces = {f"_stored_{number}": piece for number, piece in enumerate(self._pieces(table))}
+        pieces = {f"_stored_{number}": piece for number, piece in enumerate(self._pieces(table, rows))}
         for alias, piece in pieces.items():
             rows = rows.join(piece.select(*table.key, F.struct(*columns).alias(alias)), list(table.key), "left")
         return rows.withColumn("_stored", F.coalesce(*pieces)).drop(*pieces)
@@ -93,7 +109,7 @@ class Store:
         """Those of some rows with unique keys that the table lacks; all of them if it does not exist yet."""
         if name in self:
             table = self._table(name)
-            for piece in self._pieces(table):
+            for piece in self._pieces(table, rows):
                 rows = rows.join(piece, list(table.key), "left_anti")
         return rows
 
@@ -103,13 +119,16 @@ class Store:
         With ``split_buckets`` several tasks may write one bucket, as a hot key needs. Without it, rows that are
         already partitioned like the buckets are not shuffled again.
         """
-        table = _Table(list(key), rows.schema.toNullable().toDDL(), self._buckets, _new_part(name))
+        least = self._tables[name].buckets if name in self else self._buckets
+        buckets = max(least, min(source_bytes(rows) // BUCKET_BYTES + 1, _MAX_BUCKETS))
+        table = _Table(list(key), rows.schema.toNullable().toDDL(), buckets, _new_part(name))
         laid_out = rebalanced(rows, key, table.buckets) if split_buckets else rows.repartition(table.buckets, *key)
         writer = laid_out.write.bucketBy(table.buckets, *key).sortBy(*key)
+        writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         with self._catalog_entry() as entry:
             writer.saveAsTable(entry, format="parquet", path=self._path(table.base))
             self._bases[table.base] = self.spark.table(entry)
-        self._tables[name] = table
+        self._tables[name] = replace(table, base_bytes=Folder(self.spark, self._path(table.base)).size())
 
     def upsert(self, name: str, rows: DataFrame, removed: str = "false") -> DataFrame:
         """Add or replace rows by key, or remove those for which the SQL condition ``removed`` holds.
@@ -159,14 +178,25 @@ class Store:
     def _path(self, part: str) -> str:
         return f"{self.folder}/data/{part}"
 
-    def _pieces(self, table: _Table) -> list[DataFrame]:
+    def _pieces(self, table: _Table, wanted: DataFrame | None = None) -> list[DataFrame]:
         """The untouched rows of the base, which stay bucketed, and the rows that later changes put there."""
-        base = self._read_base(table)
+        base = self._read_base(table) if wanted is None else self._pruned_base(table, wanted)
         if not table.changes:
             return [base]
         untouched = base.join(self._read_changes(table, *table.changes), list(table.key), "left_anti")
         return [untouched.selectExpr(*map(quoted, base.columns)), _without_removed(self._latest_changes(table))]
 
+    def _pruned_base(self, table: _Table, wanted: DataFrame) -> DataFrame:
+        """At least those rows of the base that ``wanted`` asks for. After one long list of keys, no more are tried."""
+        base, first = self._read_base(table), table.key[0]
+        types = {rows.schema[first].dataType.simpleString() for rows in (base, wanted)}
+        if not self._small_batch or table.base_bytes <= MIN_PRUNED_BYTES or types not in ({"bigint"}, {"string"}):
+            return base
+        keys = [_literal(key) for (key,) in wanted.select(first).dropna().distinct().take(MAX_LISTED_KEYS + 1)]
+        self._small_batch = len(keys) <= MAX_LISTED_KEYS
+        lists = [f"{first} IN ({', '.join(some)})" for some in batched(keys, _KEYS_PER_LIST)]
+        return base.where(" OR ".join(lists) or "false") if self._small_batch else base
+
     def _read_base(self, table: _Table) -> DataFrame:
         if table.base not in self._bases:
             key = ", ".join(table.key)
@@ -217,6 +247,10 @@ class Store:
         self._manifest = manifest
 
 
+def _literal(key: int | str) -> str:
+    return f"{key}L" if isinstance(key, int) else f"string(X'{key.encode().hex()}')"
+
+
 def _without_removed(changes: DataFrame) -> DataFrame:
     return changes.where("NOT _removed").drop("_removed", "_upsert")
 

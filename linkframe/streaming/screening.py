@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ class Screening:
     def __call__(self, store: Store, requests: DataFrame) -> None:
         unanswered = store.unknown("answers", requests.dropDuplicates(["pk"]))
         probes = RecordIndex.build(unanswered, self._rules, self._job.cap)
-        members = fetch_members(self._register, self._index, probes.keys())
+        # A store object stops pruning once it has seen a large batch, so each batch gets its own.
+        members = fetch_members(copy(self._register), self._index, probes.keys())
         found = (
             match_members(probes, members, self._index, self._job.threshold)
             .groupBy("pk")

@@ -50,6 +50,11 @@ def test_salted_join_equals_a_plain_join_but_is_balanced(cluster, skewed, hot_ke
     assert largest_share(joined, "value") < 0.25
 
 
+def test_overlong_keys_are_not_broadcast(table):
+    sizes = table([("short", 9), ("x" * (skew.MAX_KEY_BYTES + 1), 9)], "key string, size bigint")
+    assert rows_of(skew.hottest(sizes, ["key"], "size", 1)) == [("short", 9)]
+
+
 def test_positions_run_through_a_group_that_spans_partitions(skewed):
     placed = skew.with_position(skewed, ["key", F.desc("id")], "position")
     in_order = sorted(rows_of(skewed), key=lambda row: (row[1], -row[0]))
@@ -65,15 +70,16 @@ def test_top_rows_are_cut_down_before_the_shuffle(skewed, capsys):
 
 
 def test_intermediate_tables_go_to_the_configured_folder_and_only_they_are_removed(spark, tmp_path):
-    session = spark.newSession()
-    vars(session)["conf"] = {"spark.checkpoint.dir": str(tmp_path)}
+    session, settings = spark.newSession(), {"spark.checkpoint.dir": str(tmp_path)}
+    vars(session)["conf"] = SimpleNamespace(get=settings.get, set=settings.__setitem__)
     (tmp_path / "not ours").touch()
     lasting = materialize(session.range(3))
-    with scratch_scope(session):
+    with scratch_scope(session) as keep:
+        kept = keep(materialize(lasting))
         assert all(str(tmp_path) in file for file in materialize(lasting).inputFiles())
         assert len(list(tmp_path.iterdir())) == 3
     assert len(list(tmp_path.iterdir())) == 2
-    assert lasting.count() == 3
+    assert lasting.count() == kept.count() == 3
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

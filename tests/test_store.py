@@ -83,3 +83,27 @@ def test_lookups_do_not_shuffle_the_base(spark, folder, capsys):
             if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
                 depth = indent
                 assert "Exchange" not in line
+
+
+def test_buckets_follow_the_size_and_survive_compaction(spark, folder, monkeypatch):
+    store = Store(spark, folder, buckets=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(store_module, "BUCKET_BYTES", 256)
+        store.write("t", spark.range(1_000), ["id"])
+    store.commit()
+    monkeypatch.setattr(store_module, "MAX_CHANGE_TABLES", 0)
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SHARE", 0)
+    reopened = Store(spark, folder)
+    reopened.upsert("t", spark.range(3))
+    assert len(store.read("t").inputFiles()) == len(reopened.read("t").inputFiles()) == 32
+
+
+def test_a_few_keys_read_a_few_pages(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    store = Store(session, folder, buckets=2)
+    store.write("t", session.range(200_000).selectExpr("concat('é', id) AS name", "0 AS kind"), ["name", "kind"])
+    found = store.fetch("t", session.range(0, 200_000, 8_000).selectExpr("concat('é', id) AS name", "0 AS kind"))
+    assert len(found.collect()) == 25
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 25 * 2 * 256, "a page per key and bucket"

@@ -6,11 +6,14 @@ import hashlib
 import inspect
 import json
 import pkgutil
+import re
+import sys
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, is_dataclass
 from functools import partial
 from pathlib import Path
+from types import BuiltinFunctionType, CodeType, FunctionType
 from typing import Any
 from uuid import uuid4
 
@@ -23,6 +26,9 @@ from linkframe.operators.standardize import check_rules
 
 DEFAULT_CAP = 1_000_000
 
+# Code from these packages is known by its name. All other code is compared by what it says.
+_STABLE_PACKAGES = {*sys.stdlib_module_names, "numpy", "pandas", "pyarrow", "pyspark"}
+
 
 @dataclass(frozen=True)
 class Job:
@@ -61,14 +67,12 @@ class Job:
         return self.repeated_keys == "pool"
 
     def outline(self) -> str:
-        """The settings that stored results depend on, apart from the source. Functions appear by name only."""
-        rules = [[getattr(rule, field.name) for field in fields(rule)] for rule in self.rules]
-        settings = {"key": self.key, "cap": self.cap, "threshold": self.threshold, "rules": rules}
-        return json.dumps(settings, default=_name)
+        """A digest of the settings that stored results depend on. Tables may change, so only their schemas count."""
+        return _digest([self.key, self.cap, self.threshold, self.rules], tables_by_schema=True)
 
     def fingerprint(self) -> str:
-        """A digest that differs whenever descriptions do. It never recurs if a part cannot be compared."""
-        return hashlib.sha256(json.dumps(self, default=_comparable).encode()).hexdigest()
+        """A digest of the whole description."""
+        return _digest(self, tables_by_schema=False)
 
 
 def load_job(path: str | Path) -> Job:
@@ -110,19 +114,69 @@ def _construct(kind: type, settings: dict[str, Any]) -> Any:
         raise JobError(f"Unknown or missing setting: {error}") from error
 
 
-def _name(part: Any) -> str:
-    return repr(part) if is_dataclass(part) else getattr(part, "__name__", type(part).__name__)
-
+def _digest(settings: Any, tables_by_schema: bool) -> str:
+    """A digest that differs whenever the settings do. It never recurs if a part cannot be compared.
 
-def _comparable(part: Any) -> Any:
-    """A JSON form for a part of a description. What has none, such as a DataFrame, differs every time."""
-    if is_dataclass(part):
-        return [type(part).__qualname__, *(getattr(part, field.name) for field in fields(part))]
-    if isinstance(part, partial):
-        return [part.func, part.args, part.keywords]
-    if inspect.iscode(part):
-        return [part.co_code.hex(), part.co_names, part.co_consts]
-    if inspect.isfunction(part) and inspect.isfunction(function := inspect.unwrap(part)):
-        captured = [cell.cell_contents for cell in function.__closure__ or () if cell.cell_contents is not part]
-        return [function.__module__, function.__qualname__, function.__code__, function.__defaults__, captured]
+    A function counts with its code, its defaults, and the captured values, globals and helpers that it uses.
+    """
+    visited: dict[Any, int] = {}
+
+    def comparable(part: Any) -> Any:
+        if part is None or isinstance(part, (bool, int, float, str, bytes, range)):
+            return repr(part)
+        if isinstance(part, (list, tuple)):
+            return [comparable(element) for element in part]
+        if isinstance(part, (set, frozenset)):
+            return {"set": sorted(json.dumps(comparable(element)) for element in part)}
+        if isinstance(part, DataFrame) and tables_by_schema:
+            return part.schema.json()
+        if inspect.isfunction(part):
+            if part in visited:
+                return visited[part]
+            visited[part] = len(visited)
+        return {type(part).__qualname__: comparable(_parts(part))}
+
+    return hashlib.sha256(json.dumps(comparable(settings)).encode()).hexdigest()
+
+
+def _parts(whole: Any) -> Any:
+    """What an object is made of, or a random value if that is unknown."""
+    if isinstance(whole, dict):
+        return list(whole.items())
+    if isinstance(whole, re.Pattern):
+        return [whole.pattern, whole.flags]
+    if isinstance(whole, partial):
+        return [whole.func, whole.args, whole.keywords]
+    if inspect.ismodule(whole) and _is_stable(whole.__name__):
+        return whole.__name__
+    if inspect.iscode(whole):
+        return [whole.co_code, whole.co_names, whole.co_consts]
+    if is_dataclass(whole) and not inspect.isclass(whole):
+        methods = inspect.getmembers(type(whole), inspect.isfunction) if callable(whole) else []
+        own = [method for name, method in methods if name == "__call__" or not name.startswith("__")]
+        return [*own, *(getattr(whole, field.name) for field in fields(whole))]
+    if inspect.isfunction(whole) and not _is_stable(whole.__globals__.get("__name__")):
+        names = _names_in(whole.__code__)
+        used = [whole.__globals__[name] for name in names if name in whole.__globals__]
+        used += [cell.cell_contents for cell in whole.__closure__ or ()]
+        return [whole.__code__, whole.__defaults__, whole.__kwdefaults__, [_as_used(value, names) for value in used]]
+    if callable(whole) and hasattr(whole, "__wrapped__"):
+        return [whole.__wrapped__, str(getattr(whole, "returnType", None))]
+    if isinstance(whole, (FunctionType, BuiltinFunctionType, type)) and _is_stable(whole.__module__):
+        return [whole.__module__, whole.__qualname__]
     return uuid4().hex
+
+
+def _as_used(value: Any, names: list[str]) -> Any:
+    """A module of one's own as far as code with these names can read it; any other value as it is."""
+    if inspect.ismodule(value) and not _is_stable(value.__name__):
+        return [vars(value).get(name) for name in names]
+    return value
+
+
+def _names_in(code: CodeType) -> list[str]:
+    return [*code.co_names, *(name for inner in filter(inspect.iscode, code.co_consts) for name in _names_in(inner))]
+
+
+def _is_stable(module: str | None) -> bool:
+    return (module or "").partition(".")[0] in _STABLE_PACKAGES

@@ -6,8 +6,11 @@ are first read as variants, which keep their JSON types, and only then converted
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +21,14 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unreadable",
+    "maxStringLen": str(2**31 - 1),
 }
 
+# Spark's parser refuses numbers and nestings of more than 1,000 characters or levels, and very long names.
+_PARSER_LIMIT = 900
+_TOKEN = re.compile(rb'"(?:[^"\\]++|\\.)*+"(?:[ \t\r\n]*+:)?|[-+.\deE]++|".*|.', re.DOTALL)
+_SHORT_FORMS = {b":": b'"":', b"]": b"[]", b"}": b"{}"}
+
 
 def parse_lines(lines: DataFrame, schema: str, id_field: str, text: str = "raw_line") -> DataFrame:
     """Add the fields of ``schema`` and the line's ``fault``. A line with a fault has nulls in all fields.
@@ -29,6 +38,9 @@ def parse_lines(lines: DataFrame, schema: str, id_field: str, text: str = "raw_l
     missing ones are null. Fields may be bigints, strings, booleans and lists of them.
     """
     types = {field.name: field.dataType for field in T.StructType.fromDDL(schema)}
+    long_line = F.when(F.octet_length(text) > _PARSER_LIMIT, F.col(text).cast("binary"))
+    shortened = F.arrow_udf(_all_within_limits, "binary")(long_line).cast("string")
+    lines, text = lines.withColumn("_text", F.coalesce(shortened, text)), "_text"
     line = F.col("_line")
     # Variants refuse an object that repeats a name. A line that fails is therefore read again with fewer fields.
     is_json = line.isNotNull() | _read(text, []).isNotNull()
@@ -43,7 +55,37 @@ def parse_lines(lines: DataFrame, schema: str, id_field: str, text: str = "raw_l
         .when(F.array_contains(fits, False), "bad_type")
     )
     typed = {name: F.when(F.isnull("fault"), line[name].cast(data_type)) for name, data_type in types.items()}
-    return lines.withColumn("_line", _read(text, types)).withColumn("fault", fault).withColumns(typed).drop("_line")
+    parsed = lines.withColumn("_line", _read(text, types)).withColumn("fault", fault).withColumns(typed)
+    return parsed.drop("_line", "_text")
+
+
+def _all_within_limits(lines: pa.Array) -> pa.Array:
+    return pa.array([line and _within_limits(line) for line in lines.to_pylist()], pa.binary())
+
+
+def _within_limits(line: bytes) -> bytes:
+    """The line with each overlong number or name and each too deep nesting checked, and replaced by a short one.
+
+    No declared field can hold any of these, so the line keeps its values and its fault.
+    """
+    kept: list[bytes] = []
+    opened: list[int] = []
+    for token in _TOKEN.findall(line):
+        start = len(kept)
+        kept.append(token)
+        too_much = len(token) > _PARSER_LIMIT and not token.endswith(b'"')
+        if token in (b"[", b"{"):
+            opened.append(start)
+        elif token in (b"]", b"}") and opened:
+            start, too_much = opened.pop(), len(opened) > _PARSER_LIMIT // 10
+        if too_much:
+            part = b"{%s0}" % token if token.endswith(b":") else b"".join(kept[start:])
+            try:
+                json.loads(part.decode("latin-1"), parse_int=len, parse_float=len, parse_constant=int)
+            except ValueError:
+                return b""
+            kept[start:] = [_SHORT_FORMS.get(token[-1:], b"0.5")]
+    return b"".join(kept)
 
 
 def _read(text: str, names: Iterable[str]) -> Column:

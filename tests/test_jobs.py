@@ -13,6 +13,8 @@ from linkframe.functions.comparisons import WithinEdits
 from linkframe.jobs import bundled_job
 from linkframe.plans.feed_job import line_statuses, load_feed
 from linkframe.plans.linkage_job import TABLES
+from linkframe.sources.feed import parse_lines
+from linkframe.stores import store as store_module
 from tests.support import seven_people
 from tests.support.rows import rows_of
 
@@ -123,7 +125,9 @@ def test_pooled_rows_are_linked_and_null_keys_are_stored_apart(spark, table, tmp
     assert rows_of(store.read("quarantine").drop("quarantine_id")) == [(None, "a", "x", "k")]
 
 
-def test_update_survives_a_crash_a_repeat_and_a_late_change(spark, table, tmp_path):
+def test_update_survives_a_crash_a_repeat_and_a_late_change(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_PRUNED_BYTES", 0)
+
     def content(*names):
         return [rows_of(WatchedStore(spark, tmp_path).read(name)) for name in names]
 
@@ -164,3 +168,33 @@ def test_feed_lines_may_come_twice_and_in_any_order(spark, table, tmp_path):
     assert rows_of(store.read("quarantine")) == [(*lines[2], "malformed")]
     run = run_blocking(spark, Job(store.read("loaded"), [Rule(0, "name")], ["id"]))
     assert rows_of(run.buckets) == [(0, "x", 2, False, [1, 2])]
+
+
+def test_functions_count_with_their_defaults_globals_and_helpers():
+    def digests(default=1, constant=1, case="upper"):
+        source = f"""
+def helper(cell): return F.{case}(cell)
+def prefix(cell, *, length={default}): return F.substring(helper(cell), START, length)"""
+        exec(source, module := {"__name__": "own_rules", "F": F, "START": constant})
+        job = replace(JOB, rules=[Rule(0, "address", module["prefix"])])
+        return job.fingerprint(), job.outline()
+
+    assert digests() == digests()
+    assert len({*digests(), *digests(default=2), *digests(constant=2), *digests(case="lower")}) == 8
+
+
+def test_feed_lines_beyond_the_limits_of_the_parser(table):
+    number, nest = "1" * 5_000, "[" * 20_000 + "]" * 20_000
+    # The last three lines are broken on purpose.
+    faults = {
+        f'{{"id": 1, "x": {number}, "y": {nest}, "{"n" * 60_000}": true, "name": "{number}]"}}': None,
+        f'{{"id": {number}}}': "bad_id",
+        f'{{"id": 1, "name": {nest}}}': "bad_type",
+        f'{{"id": 1, "x": 0{number}}}': "malformed",
+        f'{{"id": 1, "x": {nest.replace("[]", "[NaN]")}}}': "malformed",
+        f'{{"id": 1, "x": [{nest}}}': "malformed",
+    }
+    lines = table([(line,) for line in faults], "raw_line string")
+    parsed = parse_lines(lines, "id bigint, name string", "id").collect()
+    assert [row.fault for row in parsed] == list(faults.values())
+    assert parsed[0].name == f"{number}]"

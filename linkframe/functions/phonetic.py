@@ -23,6 +23,12 @@ _GERMANIC = f"(?<=^(?:VAN |VON |SCH){_ANY})"
 _SLAVIC = f"(?:(?<=(?:W|K|CZ){_ANY})|(?=.*(?:W|K|CZ)))"
 _VOWEL = "[AEIOUY]"
 
+# Beginnings of names that are looked for even at silent letters.
+_AFTER = {start: f"(?<=^{start}{_ANY})" for start in ("SAN ", "SCH")}
+
+# Up to this length, searching a name again for each spelling that depends on all of it costs next to nothing.
+_SHORT_NAME = 64
+
 # Double Metaphone by first letter: (spelling in its context, primary sound, alternate sound). The first spelling
 # that fits is used and its letters are consumed. A character that no spelling fits is silent.
 _SPELLINGS = {
@@ -68,7 +74,7 @@ _SPELLINGS = {
     ],
     "H": [(f"(?:^|(?<={_VOWEL}))H{_VOWEL}", "H", "H")],
     "J": [
-        (rf"^J(?=OSE(?: |\z))|J(?<=^SAN {_ANY})", "H", "H"),
+        (rf"^J(?=OSE(?: |\z))|J{_AFTER['SAN ']}", "H", "H"),
         ("J(?=OSE)", "J", "H"),
         ("^JJ?", "J", "A"),
         (f"(?<={_VOWEL})J(?=[AO])(?!{_SLAVIC})", "J", "H"),
@@ -111,7 +117,7 @@ _SPELLINGS = {
         ("WR", "R", "R"),
         (f"^W{_VOWEL}", "A", "F"),
         ("^W(?=H)", "A", "A"),
-        (rf"(?<={_VOWEL})W\z|(?<=[EO])W(?=SK[IY])|W(?<=^SCH{_ANY})", "", "F"),
+        (rf"(?<={_VOWEL})W\z|(?<=[EO])W(?=SK[IY])|W{_AFTER['SCH']}", "", "F"),
         ("WI[CT]Z", "TS", "FX"),
     ],
     "X": [("^X", "S", "S"), (r"(?<=[AO]U)X\z", "", ""), ("X[CX]?", "KS", "KS")],
@@ -128,8 +134,13 @@ _COMMONEST_SOUNDS = "NRLTKMPSF"
 
 def double_metaphone(name: Column, alternate: bool = False) -> Column:
     """The primary or the alternate Double Metaphone code; the empty string for a name without any sound."""
-    pattern, template = _rewriting(alternate)
-    marked = F.regexp_replace(clean_name(name), pattern, template)
+    sounding, silent, template = _rewriting(alternate)
+    cleaned, pattern = clean_name(name), f"(?s)(?:{sounding}|{silent}){_VOWEL}*+"
+    # In a long name a "z" is put a few letters after the last sound that counts, and the rest is passed over at once.
+    enough = f"(?:(?:(?!{sounding})(?:{silent}){_VOWEL}*+)*+(?>{sounding}){_VOWEL}*+){{{CODE_LENGTH}}}"
+    ended = F.regexp_replace(cleaned, _decided(f"(?s)^{enough}.{{8,9}}?(?!(?<=C)Z)(?=...)", cleaned), "$0z")
+    marked = F.when(F.length(name) <= _SHORT_NAME, F.regexp_replace(cleaned, pattern, template))
+    marked = marked.otherwise(F.regexp_replace(ended, _decided(pattern, cleaned), template))
     sounded = F.regexp_replace(marked, "[a-|]*[^a-|]*(.?)", "$1")
     # The blank sound of a final J takes a place in the code and is then left out.
     return F.translate(F.substring(sounded, 1, CODE_LENGTH), _MARKS, _SOUNDS.rstrip())
@@ -140,9 +151,17 @@ def soundex(name: Column) -> Column:
     return F.soundex(F.regexp_replace(F.upper(strip_marks(name)), "[^A-Z]+", ""))
 
 
+def _decided(pattern: str, name: Column) -> Column:
+    """The pattern for one name, with its questions about how the name begins answered in advance."""
+    decided = F.lit(pattern)
+    for start, question in _AFTER.items():
+        decided = F.replace(decided, F.lit(question), F.when(name.startswith(start), "").otherwise("(?!)"))
+    return decided
+
+
 @cache
-def _rewriting(alternate: bool) -> tuple[str, str]:
-    """The pattern and replacement that put each spelling's sound right behind it.
+def _rewriting(alternate: bool) -> tuple[str, str, str]:
+    """Patterns for sounding and for silent spellings, and the replacement that puts each sound behind its spelling.
 
     A replacement cannot choose its text by the alternative that matched. So the pattern has one group per sound,
     and the replacement lists every group followed by its sound's mark. Only the matching group is not empty, and
@@ -155,10 +174,9 @@ def _rewriting(alternate: bool) -> tuple[str, str]:
     heard = (sound for spellings in rules.values() for _, sound in spellings if sound)
     sounds = dict.fromkeys([*_COMMONEST_SOUNDS, *heard])
     sounding = "|".join(f"({_spellings_of(sound, rules)})" for sound in sounds)
-    pattern = f"(?s)(?:{sounding}|{_spellings_of('', rules)}|.){_VOWEL}*+"
     as_mark = str.maketrans(_SOUNDS, _MARKS)
     template = "".join(f"${group}{mark}" for group, sound in enumerate(sounds, 1) for mark in sound.translate(as_mark))
-    return pattern, template
+    return sounding, f"{_spellings_of('', rules)}|z.*+|.", template
 
 
 def _spellings_of(sound: str, rules: dict[str, list[tuple[str, str]]]) -> str:

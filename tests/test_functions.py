@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import unicodedata
 
 import pytest
@@ -40,11 +41,21 @@ def test_double_metaphone_agrees_with_commons_codec(spark, apply, alternate):
     draw, pieces = random.Random(1), [*"ABCDEFGHIJKLMNOPQRSTUVWXYZAEIOUCGHS ÇÑÉ'.0{|$\n", *SPELLINGS]
     names = ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(6_000)]
     names += ["A" * 5_000 + "THW", "ZA" + "CHA" * 1_000 + "K"]
+    names += [name + "LANO" * 16 + end for name in names[:300] for end in ("", "W")]
+    names += [start + "A" * 70 + name for name in ("J", "WJ", "CHAGETH") for start in ("", "SAN ", "SCH", "VAN ")]
+    names += ["AGNAB" + "A" * gap + "CZ" + "A" * 70 for gap in range(3)]
+    names += ["AGN" + "BR" * n + "CZ" + "A" * 70 for n in range(9)]
     encode = model.metaphone_of(spark)
     codes = apply(lambda name: double_metaphone(name, alternate), names)
     assert [(name, code) for name, code in zip(names, codes) if code != encode(name, alternate)] == []
 
 
+def test_double_metaphone_takes_linear_time(apply):
+    began = time.monotonic()
+    assert apply(double_metaphone, ["CHAZ" * 100_000, "AW" * 200_000, "SCH" + "AW" * 200_000]) == ["XSXS", "A", "X"]
+    assert time.monotonic() - began < 60
+
+
 def test_soundex(apply):
     names = ["Ashcraft", "Pfister", "Élan", "Tymczak", "o'hara", "Иванов"]
     assert apply(soundex, names) == ["A261", "P236", "E450", "T522", "O600", ""]

@@ -28,7 +28,8 @@ def bridges(links: DataFrame) -> DataFrame:
     Links must be distinct and have their greater end as ``pk``.
     """
     small, large = split_components(links.select("pk", "other_pk", "score"))
-    found = solve_components(small, ["pk", "other_pk", "score"], _walk, _BRIDGE)
+    itself = ["pk", "other_pk", "component", "score", "1L", "1L"]
+    found = solve_components(small, ["pk", "other_pk", "score"], _walk, _BRIDGE, if_alone=itself)
     return found if large is None else found.unionByName(_by_marks(large))
 
 

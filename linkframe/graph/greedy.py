@@ -41,7 +41,7 @@ def assign_to_centres(links: DataFrame) -> DataFrame:
 def _accept(links: DataFrame, conflicts: _Conflicts) -> DataFrame:
     small, large = split_components(links)
     solver = partial(_accept_in_order, conflicts=conflicts)
-    accepted = solve_components(small, _ENDS, solver, "pk bigint, other_pk bigint", order=["rank"])
+    accepted = solve_components(small, _ENDS, solver, "pk bigint, other_pk bigint", order=["rank"], if_alone=_ENDS)
     if large is None:
         return accepted
     earlier, later = halves(large.drop("component"))

@@ -40,7 +40,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     small, large = map(start, split_components(links.select("pk", "other_pk", "score")))
     steps, depth = [], 0
     while True:
-        steps.append(solve_components(small, _OPEN_LINK, partial(_search, depth=depth), _STEP))
+        one_step = ["pk", "root", str(depth + 1), "other_pk", "score"]
+        steps.append(solve_components(small, _OPEN_LINK, partial(_search, depth=depth), _STEP, if_alone=one_step))
         if large is None:
             return union_all(steps)
         levels = min(max(depth, _FEWEST_LEVELS), _MOST_LEVELS)

@@ -12,7 +12,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +31,7 @@ Solver = Callable[[list[tuple]], Iterable[tuple]]
 def split_components(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Add each link's ``component``. Returns the links of the small components and, if any, those of the large."""
     links, count = materialize_counted(links)
-    labelled = links.join(connected_components(links), "pk")
+    labelled = links.join(connected_components(links, count), "pk")
     return (labelled, None) if count <= TASK_ROWS else split_by_size(labelled)
 
 
@@ -46,11 +46,17 @@ def split_by_size(
 
 
 def solve_components(
-    small: DataFrame, columns: Sequence[str], solver: Solver, schema: str, order: Sequence[str] = ()
+    small: DataFrame,
+    columns: Sequence[str],
+    solver: Solver,
+    schema: str,
+    order: Sequence[str] = (),
+    if_alone: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``solver`` with each component's rows, as tuples of ``columns`` in ``order``, and gather what it yields.
 
     Components are mostly a handful of links, so they stream through in Arrow batches rather than one group per call.
+    ``if_alone`` is the result for a component of a single row, as SQL. Those are the commonest, and stay in the JVM.
     """
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
@@ -62,7 +68,11 @@ def solve_components(
             yield pa.record_batch(list(zip(*chunk)), arrow_schema)
 
     together = small.repartition("component").sortWithinPartitions("component", *order)
-    return together.select("component", *columns).mapInArrow(solve, result)
+    if not if_alone:
+        return together.select("component", *columns).mapInArrow(solve, result)
+    sized = together.withColumn("_alone", F.count("*").over(Window.partitionBy("component")) == 1)
+    several = sized.where("NOT _alone").sortWithinPartitions("component", *order).select("component", *columns)
+    return several.mapInArrow(solve, result).union(sized.where("_alone").selectExpr(*if_alone))
 
 
 def halves(links: DataFrame) -> tuple[DataFrame, DataFrame]:

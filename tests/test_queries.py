@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkframe.queries import all_queries, sql
 from linkframe.sources.tables import SCHEMAS
@@ -15,6 +18,7 @@ from tests.support.model import metaphone_of
 from tests.support.rows import assert_same_rows, table_rows
 
 QUERIES = all_queries()
+COLUMNS = tomllib.loads((Path(__file__).parent / "support" / "columns.toml").read_text())
 
 # Estimates and learned models need more rows to show their accuracy than the made-up tables have.
 NEED_MANY_ROWS = [
@@ -95,3 +99,9 @@ def test_query_agrees_with_sql(results, folders, tables, name):
     result = results[tables, name].result()
     assert result.column_names == stated.column_names
     assert_same_rows(table_rows(result), table_rows(stated))
+
+
+@pytest.mark.parametrize(("tables", "name"), [("made_up", name) for name in QUERIES])
+def test_query_has_its_columns_and_types(results, tables, name):
+    schema = from_arrow_schema(results[tables, name].result().schema)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema) == COLUMNS[name]

@@ -1,7 +1,8 @@
 """Shortest chains of links from every node to the least node of its component.
 
-Small components are searched in tasks. A large one is searched breadth first by joins, a few levels at a time.
-What is still unreached then splits into components again, so its long tails are finished in tasks too.
+Small components are searched in tasks, and so are those that become small when their chains are collapsed. Any other
+is searched breadth first by joins, a few levels at a time. What is still unreached then splits into components again,
+so its long tails are finished in tasks too.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkframe.graph.chains import paths_over_chains
 from linkframe.graph.pieces import solve_components, split_components
 from linkframe.runtime.frames import union_all
 from linkframe.runtime.scratch import materialize, materialize_counted
@@ -37,8 +39,12 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             return None
         return labelled.selectExpr("*", "component AS root", "other_pk = component AS leads_out")
 
-    small, large = map(start, split_components(links.select("pk", "other_pk", "score")))
+    small, large = split_components(links.select("pk", "other_pk", "score"))
     steps, depth = [], 0
+    if large is not None:
+        over_chains, large = paths_over_chains(large)
+        steps.append(over_chains)
+    small, large = start(small), start(large)
     while True:
         one_step = ["pk", "root", str(depth + 1), "other_pk", "score"]
         steps.append(solve_components(small, _OPEN_LINK, partial(_search, depth=depth), _STEP, if_alone=one_step))

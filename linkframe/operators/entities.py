@@ -38,7 +38,8 @@ def bounded_entities(records: DataFrame, links: DataFrame, strength: str, max_si
 
     The entities that are too large lose the weaker half of their links until none is left.
     """
-    ranked = links.selectExpr(*PAIR, f"struct(-{strength} AS loss, xxhash64(pk, other_pk) AS lot, pk, other_pk) AS rank")
+    rank = f"struct(-{strength} AS loss, xxhash64(pk, other_pk) AS lot, pk, other_pk) AS rank"
+    ranked = links.selectExpr(*PAIR, rank)
     unsettled, settled = records.select("pk"), []
     while True:
         sized = materialize(with_entity_size(connected_entities(unsettled, ranked)))

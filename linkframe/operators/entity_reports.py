@@ -109,7 +109,8 @@ def stable_ids(before: DataFrame, after: DataFrame, run: str) -> DataFrame:
     )
     heirs = materialize(heirs)
     newcomers = after.select("entity_id").distinct().join(heirs, "entity_id", "left_anti")
-    drawn = _unused_ids(newcomers, before.selectExpr("entity_id AS stable_id"), run).withColumn("inherited", F.lit(False))
+    drawn = _unused_ids(newcomers, before.selectExpr("entity_id AS stable_id"), run)
+    drawn = drawn.withColumn("inherited", F.lit(False))
     ids = heirs.selectExpr("entity_id", "earlier_id AS stable_id", "true AS inherited").unionByName(drawn)
     return salted_join(after, ids, ["entity_id"], ["pk"]).select("pk", "entity_id", "stable_id", "inherited")
 

@@ -73,6 +73,19 @@ def test_shortest_paths_in_a_giant_component(giant):
     assert_same_rows(rows_of(shortest_paths(frame)), expected)
 
 
+def test_chains_ten_times_as_long_take_few_more_jobs(spark, table, monkeypatch):
+    monkeypatch.setattr(pieces, "TASK_ROWS", 10)
+    scheduler, jobs = spark.sparkContext._jsc.sc().dagScheduler(), []
+    for length in (24, 240):
+        ids = random.Random(length).sample(range(-500, 500), length + 1)
+        links = {(max(pair), min(pair)): 4 for pair in [*zip(ids, ids[1:]), (ids[0], ids[length // 2 - 1])]}
+        before = scheduler.numTotalJobs()
+        found = rows_of(shortest_paths(table([(*pair, 4) for pair in links], f"{PAIRS}, score int")))
+        jobs.append(scheduler.numTotalJobs() - before)
+        assert_same_rows(found, ((pk, *step, 4) for pk, step in graphs.paths(links).items()))
+    assert jobs[1] < 2 * jobs[0]
+
+
 def test_bridges_of_a_giant_component(giant):
     links, frame = giant
     expected = ((*pair, root, links[pair], *sides) for pair, (root, *sides) in graphs.bridges(links).items())

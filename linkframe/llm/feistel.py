@@ -67,8 +67,10 @@ class Cipher:
             places = F.zip_with(found, alphabets, lambda old, alphabet: F.position(F.lower(old), alphabet) - 1)
             moved = self.symbols(places, F.transform(alphabets, lambda alphabet: F.length(alphabet)))
             letters = F.zip_with(moved, alphabets, lambda place, alphabet: F.substring(alphabet, place + 1, 1))
-            cased = F.zip_with(letters, found, lambda new, old: F.when(old == F.lower(old), new).otherwise(F.upper(new)))
-            return substitute(text, pattern, cased)
+            return substitute(text, pattern, F.zip_with(letters, found, in_case_of))
+
+        def in_case_of(new: Column, old: Column) -> Column:
+            return F.when(old == F.lower(old), new).otherwise(F.upper(new))
 
         def alphabet_of(character: Column) -> Column:
             return F.filter(F.lit(list(ALPHABETS)), lambda alphabet: alphabet.contains(F.lower(character)))[0]

@@ -161,7 +161,8 @@ def _cluster(examples: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
 
 
 def _cosines(slots: np.ndarray, values: np.ndarray, bounds: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.array([values[start:end] @ centroids.take(slots[start:end], 0) for start, end in pairwise(bounds.tolist())])
+    texts = pairwise(bounds.tolist())
+    return np.array([values[start:end] @ centroids.take(slots[start:end], 0) for start, end in texts])
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

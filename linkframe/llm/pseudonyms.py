@@ -51,7 +51,7 @@ class Format:
 def date_format(layout: str, pattern: str) -> Format:
     """Real dates from 1900 to 2099 in a Spark datetime layout. A day has the same pseudonym in every layout."""
     blocks, days = _DAY_RADICES
-    # The CSV functions read and write dates as such. The others go through the session's time zone, which may skip days.
+    # Only the CSV functions read and write dates without the session's time zone, which may skip days.
     options = {"dateFormat": layout, "sep": "\t"}
 
     def moved(day: Column, cipher: Cipher) -> Column:

@@ -109,7 +109,11 @@ def with_quality_verdict(signals: DataFrame, model: LabelModel, least_probabilit
     repeated rows get equal verdicts.
     """
     objections = F.array_compact(F.array(*(F.when(F.expr(rule.bad), rule.name) for rule in model.rules)))
-    columns = {"base_failed": F.expr(BASE_FAILURE), "objections": objections, "quality_probability": model.probability()}
+    columns = {
+        "base_failed": F.expr(BASE_FAILURE),
+        "objections": objections,
+        "quality_probability": model.probability(),
+    }
     likely = (F.size("objections") == 0) | (F.col("quality_probability") >= least_probability)
     return signals.withColumns(columns).withColumn("kept", ~F.col("base_failed") & likely)
 

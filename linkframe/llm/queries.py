@@ -1,6 +1,6 @@
 """Each corpus operator on the whole ``documents`` table of a folder, reported in a few columns per row.
 
-Texts and ids are reported by their digests. The constants hold the same reports as SQL for DuckDB, where SQL can say it.
+Texts and ids are reported by their digests. The SQL constants state two of the reports for DuckDB.
 """
 
 from __future__ import annotations

@@ -47,7 +47,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .withColumn("day", _day("valid_from"))
     )
     days = events.groupBy("scope", "day").agg(F.min("valid_from").alias("first"))
-    later_days = days.select("scope", "day", F.lead("first").over(Window.partitionBy("scope").orderBy("day")).alias("next"))
+    on_a_later_day = F.lead("first").over(Window.partitionBy("scope").orderBy("day"))
+    later_days = days.select("scope", "day", on_a_later_day.alias("next"))
     same_day = F.lead("valid_from").over(Window.partitionBy("scope", "day").orderBy("valid_from"))
     return (
         events.join(later_days, ["scope", "day"])

@@ -53,7 +53,7 @@ def test_every_id_of_odd_rows_is_packed_once(table, encode):
 
 def test_each_seed_gets_its_best_unused_neighbours(table):
     chance = random.Random(3)
-    docs = {number: chance.choices([f"t{number % 7}x{n}" for n in range(30)], k=8 + number % 9) for number in range(140)}
+    docs = {doc: chance.choices([f"t{doc % 7}x{n}" for n in range(30)], k=8 + doc % 9) for doc in range(140)}
     holders = Counter(term for terms in docs.values() for term in set(terms))
     mean = np.mean(list(map(len, docs.values())))
 

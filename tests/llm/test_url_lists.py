@@ -25,7 +25,7 @@ def replayed(entries: list[tuple], host: str, path: str, moment: datetime) -> tu
     covering = [(h, p) for h in HOSTS for p in PATHS if f".{host}".endswith(f".{h}") and f"{path}/".startswith(f"{p}/")]
     for scope in map("".join, sorted(covering, key=lambda parts: list(map(len, parts)), reverse=True)):
         past = [entry for entry in entries if entry[0] == scope and entry[2] <= moment]
-        latest = max(past, key=lambda entry: (entry[2], ACTIONS.index(entry[1]), entry[3] or hour(10**6)), default=None)
+        latest = max(past, key=lambda one: (one[2], ACTIONS.index(one[1]), one[3] or hour(10**6)), default=None)
         if latest and latest[1] != "remove" and (latest[3] is None or moment < latest[3]):
             return latest[1] == "block", scope, latest[1], latest[2]
     return False, None, None, None
@@ -39,14 +39,16 @@ def test_verdicts_equal_a_replay_of_the_list(table, monkeypatch):
         return hour(6 * chance.randrange(-20, 20))
 
     scopes = [host + path for host in HOSTS for path in PATHS]
-    entries = [(chance.choice(scopes), chance.choice(ACTIONS), moment(), chance.choice([None, moment()])) for _ in range(150)]
+    listed = chance.choices(scopes, k=150)
+    entries = [(scope, chance.choice(ACTIONS), moment(), chance.choice([None, moment()])) for scope in listed]
     visits = [(chance.choice(HOSTS), chance.choice(PATHS) + "/page", moment()) for _ in range(600)]
     visits += visits[:1] * 300
     captures = [(f"https://{host}{path}", at) for host, path, at in visits]
     judged = with_list_verdict(table(captures, CAPTURES), table(entries * 2, ENTRIES))
     expected = [(*capture, *replayed(entries, *visit)) for capture, visit in zip(captures, visits)]
     assert_same_rows(rows_of(judged.drop("valid_to")), expected)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", judged._jdf.queryExecution().executedPlan().toString())
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
 def test_intervals_end_with_the_next_entry_or_their_expiry(table):
@@ -58,16 +60,17 @@ def test_intervals_end_with_the_next_entry_or_their_expiry(table):
         ("example.org/x", "block", hour(200), None),
     ]
     expected = [("block", hour(0), hour(5)), ("allow", hour(5), hour(50)), ("block", hour(60), hour(61))]
+    expected.append(("block", hour(200), None))
     intervals = validity_intervals(table(entries, ENTRIES)).where("scope = 'example.org/x'")
-    assert_same_rows(rows_of(intervals.select("action", "valid_from", "valid_to")), [*expected, ("block", hour(200), None)])
+    assert_same_rows(rows_of(intervals.select("action", "valid_from", "valid_to")), expected)
 
 
 def test_odd_urls_and_entries(table):
-    entries = [(pattern, "block", hour(0), None) for pattern in ("example.org", "192.0.2.1", "0.2.7", "[::1]", None, "")]
+    entries = [(host, "block", hour(0), None) for host in ("example.org", "192.0.2.1", "0.2.7", "[::1]", None, "")]
     entries += [("example.net", None, hour(0), None), ("example.net", "block", None, None)]
     blocked = ["HTTPS://user@WWW.Example.ORG.:8080?q", " example.org/a", "//192.0.2.1/", "http://[::1]:80/"]
     blocked.append("http://" + "a." * 5_000 + "example.org" + "/b" * 5_000)
-    passed = ["http://example.org@example.net/", "http://example.net/?example.org", "http://192.0.2.7", "", ":/?#", None]
+    passed = ["http://example.org@example.net/", "http://example.net/?example.org", "//192.0.2.7", "", ":/?#", None]
     captures = table([*((url, hour(1)) for url in blocked + passed), ("example.org", None)], CAPTURES)
     captures = with_clashing_columns(captures).selectExpr("*", "'stale' AS action")
     rows = with_list_verdict(captures, table(entries, ENTRIES)).collect()

@@ -144,7 +144,7 @@ FORMATS = (
     Format("email", rf"[{ALPHANUMERIC}ß._%+-]{{1,64}}+@{_DOMAIN}", _email, mark="@"),
     Format("credential", rf"AKIA[0-9A-Z]{{16}}|{_SECRET_NAMES}{_WORD_WITH_DIGIT}", _credential, mark="AKIA"),
     Format("iban", r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4})(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
-    Format("card", r"[2-6](?:\d{12,18}|\d{3}(?: \d{4}){3}|\d{3}(?:-\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("card", r"\d{16}|[2-6]\d{12,18}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),

@@ -80,5 +80,6 @@ def test_odd_urls_and_entries(table):
 
 
 def test_empty_tables(table):
-    assert with_list_verdict(table([], CAPTURES), table([("example.org", "block", hour(0), None)], ENTRIES)).count() == 0
+    entries = table([("example.org", "block", hour(0), None)], ENTRIES)
+    assert with_list_verdict(table([], CAPTURES), entries).count() == 0
     assert not with_list_verdict(table([("example.org", hour(0))], CAPTURES), table([], ENTRIES)).first().blocked

@@ -6,12 +6,26 @@ from pyspark import cloudpickle
 
 from linkframe.operators.rules import Rule
 from linkframe.plans.blocking_job import BlockingRun, run_blocking
-from linkframe.plans.description import Job, load_job
+from linkframe.plans.description import Job, MasterJob, Source, load_job, load_master_job
 from linkframe.plans.linkage_job import run_linkage
+from linkframe.plans.master_job import run_master_index
 from linkframe.plans.update_job import apply_changes
 from linkframe.stores.store import Store
 
-__all__ = ["BlockingRun", "Job", "Rule", "Store", "apply_changes", "load_job", "run_blocking", "run_linkage"]
+__all__ = [
+    "BlockingRun",
+    "Job",
+    "MasterJob",
+    "Rule",
+    "Source",
+    "Store",
+    "apply_changes",
+    "load_job",
+    "load_master_job",
+    "run_blocking",
+    "run_linkage",
+    "run_master_index",
+]
 
 # The few Python functions that run inside tasks travel with the task, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkframe.errors import LinkframeError
+from linkframe.errors import JobError, LinkframeError
 from linkframe.plans.blocking_job import run_blocking
-from linkframe.plans.description import load_job
+from linkframe.plans.description import load_job, load_master_job
 from linkframe.plans.feed_job import line_statuses, load_feed
 from linkframe.plans.linkage_job import TABLES, run_linkage
+from linkframe.plans.master_job import run_master_index
+from linkframe.plans.private_job import ROLES, with_source_keys, write_exchange, write_links
 from linkframe.plans.update_job import apply_changes
 from linkframe.queries import all_queries
 from linkframe.runtime.session import create_session
@@ -49,6 +52,31 @@ def _link(spark: SparkSession, options: argparse.Namespace) -> None:
     run_linkage(options.job, Store(spark, options.store, options.buckets), options.keep, options.stop_after)
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Resolve several sources together, and store their records and one index of entities."""
+    run_master_index(load_master_job(options.sources), Store(spark, options.store))
+
+
+def _encode(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Encode a source under a secret, for linking by somebody who may not read it."""
+    try:
+        secret = options.secret_file.read_text("utf-8").strip()
+    except OSError as error:
+        raise JobError(f"Cannot read the secret: {error}") from error
+    run = run_blocking(spark, options.job, quarantine_to=options.quarantine)
+    write_exchange(run, options.role, secret, options.exchange, options.ids)
+
+
+def _link_encoded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Link two encoded sources, without their secret."""
+    write_links(spark, options.probe, options.register, options.links, options.cap, options.min_similarity)
+
+
+def _identify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put out the links of encoded sources with one party's own keys."""
+    _put_out(with_source_keys(spark.read.parquet(options.links), options.role, options.ids), options)
+
+
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a table of changes into the store of a linkage job."""
     apply_changes(options.job, Store(spark, options.store), spark.sql(options.changes), options.edited_at)
@@ -91,12 +119,15 @@ def _put_out(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, job, store, edits, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    tables, job, store, edits, output, rejects, party = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     tables.add_argument("--tables", help="a folder of <name>.parquet tables to offer to SQL beside the catalog's")
     job.add_argument("job", help="a TOML job description")
     store.add_argument("--store", required=True, help="the store's folder")
     edits.add_argument("--edited-at", default="updated_at", help="the column that orders a record's versions")
     output.add_argument("--output", help="a new folder for the rows as Parquet; without it the first rows are shown")
+    rejects.add_argument("--quarantine", help="a new folder for the rows that the job sets aside for a null in the key")
+    party.add_argument("--role", required=True, choices=ROLES, help="only the register counts towards the cap")
+    party.add_argument("--ids", required=True, help="the folder with the key of each opaque id; never hand it over")
 
     parser = argparse.ArgumentParser(prog="linkframe", description=__doc__)
     parser.add_argument("--conf", nargs=2, action="append", default=[], help="a Spark setting's key and value")
@@ -108,13 +139,23 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    block = command("block", _block, job, tables, output)
+    block = command("block", _block, job, tables, output, rejects)
     block.add_argument("--stage", choices=_STAGES, default="related_summary")
-    block.add_argument("--quarantine", help="a new folder for the rows that the job sets aside for a null in the key")
     link = command("link", _link, job, tables, store)
     link.add_argument("--keep", nargs="+", choices=TABLES, default=TABLES, help="the tables to store")
     link.add_argument("--stop-after", choices=TABLES, help="save the progress and stop after this table")
     link.add_argument("--buckets", type=int, help="the fewest files per stored table; one per core by default")
+    command("index", _index, tables, store).add_argument("sources", help="a TOML job description with several sources")
+    encode = command("encode", _encode, job, tables, party, rejects)
+    encode.add_argument("--secret-file", required=True, type=Path, help="a local file with both parties' secret")
+    encode.add_argument("--exchange", required=True, help="a new folder for the table to hand over")
+    link_encoded = command("link-encoded", _link_encoded)
+    for role in ROLES:
+        link_encoded.add_argument(role, help=f"the folder with the exchange table of the {role}")
+    link_encoded.add_argument("--links", required=True, help="a new folder for the links")
+    link_encoded.add_argument("--cap", type=int, default=100, help="the most register records that a key may have")
+    link_encoded.add_argument("--min-similarity", type=float, default=0.7, help="the least Dice similarity of a link")
+    command("identify", _identify, party, output).add_argument("links", help="the folder that link-encoded wrote")
     update = command("update", _update, job, tables, store, edits)
     update.add_argument("--changes", required=True, help="SQL for the source's columns, change_id and deleted")
     follow = command("follow", _follow, job, tables, store, edits)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from importlib import resources
 
-from linkframe.plans.description import Job, load_job
+from linkframe.plans.description import Job, MasterJob, load_job, load_master_job
 
 
 def bundled_job(name: str) -> Job:
     """The job in this package's settings file ``<name>.toml``."""
     with resources.as_file(resources.files(__name__) / f"{name}.toml") as path:
         return load_job(path)
+
+
+def bundled_master_job(name: str) -> MasterJob:
+    """The job of several sources in this package's settings file ``<name>.toml``."""
+    with resources.as_file(resources.files(__name__) / f"{name}.toml") as path:
+        return load_master_job(path)

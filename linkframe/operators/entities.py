@@ -6,7 +6,7 @@ of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.graph.bridges import bridges
@@ -19,7 +19,7 @@ from linkframe.operators.blocking import PAIR
 from linkframe.operators.matching import side_by_side
 from linkframe.runtime.frames import union_all
 from linkframe.runtime.scratch import materialize, materialize_counted
-from linkframe.runtime.skew import with_group_size
+from linkframe.runtime.skew import salted_join, with_group_size
 
 
 def connected_entities(records: DataFrame, matches: DataFrame) -> DataFrame:
@@ -33,6 +33,13 @@ def with_entity_size(entities: DataFrame) -> DataFrame:
     return with_group_size(entities, ["entity_id"], "entity_size", ["pk"])
 
 
+def with_entity_totals(entities: DataFrame, **totals: Column) -> DataFrame:
+    """Add some aggregates over all records of each record's entity."""
+    named = (total.alias(name) for name, total in totals.items())
+    summed = materialize(entities.groupBy("entity_id").agg(F.count("*").alias("_size"), *named))
+    return salted_join(entities, summed.drop("_size"), ["entity_id"], ["pk"], sizes=summed.select("entity_id", "_size"))
+
+
 def bounded_entities(records: DataFrame, links: DataFrame, strength: str, max_size: int) -> DataFrame:
     """Every ``pk`` with the ``entity_id`` of a connected entity of at most ``max_size`` records.
 

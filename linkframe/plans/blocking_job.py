@@ -41,6 +41,13 @@ class BlockingRun:
         index = RecordIndex.build(self.records, self.job.rules, self.job.cap, keep)
         return index.pooled() if self.job.pools_rows else index
 
+    def with_source_key(self, rows: DataFrame) -> DataFrame:
+        """Give rows with a record's ``pk`` its key columns in the struct ``source_key``; without a key, that ``pk``."""
+        key = self.job.key
+        if not ids.is_hashed(self.records, key):
+            return rows.withColumn("source_key", F.struct(F.col("pk").alias(key[0] if key else "pk")))
+        return rows.join(self.records.select("pk", F.struct(*map(quoted, key)).alias("source_key")).distinct(), "pk")
+
     @cached_property
     def keys(self) -> DataFrame:
         """One row per ``pk``, ``attr_type`` and distinct ``std_value``.

@@ -9,8 +9,8 @@ import pkgutil
 import re
 import sys
 import tomllib
-from collections.abc import Sequence
-from dataclasses import dataclass, fields, is_dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields, is_dataclass, replace
 from functools import partial
 from pathlib import Path
 from types import BuiltinFunctionType, CodeType, FunctionType
@@ -75,17 +75,74 @@ class Job:
         return _digest(self, tables_by_schema=False)
 
 
+@dataclass(frozen=True)
+class Source:
+    """One source of a ``MasterJob``. The settings that a ``Job`` has too mean the same.
+
+    ``columns`` gives the source's own name for a column that the rules call otherwise, and ``lacks`` lists those of the
+    rules' columns that it does not have.
+    """
+
+    source: str | DataFrame
+    key: Sequence[str] = ()
+    columns: Mapping[str, str] | None = None
+    lacks: Sequence[str] = ()
+    null_keys: str = "fail"
+    repeated_keys: str = "fail"
+
+
+@dataclass(frozen=True)
+class MasterJob:
+    """Several named sources, linked by one set of rules. The records of all count together towards the ``cap``."""
+
+    sources: Mapping[str, Source]
+    rules: Sequence[Rule]
+    threshold: int
+    cap: int = DEFAULT_CAP
+
+    def __post_init__(self) -> None:
+        check_rules(self.rules)
+        if not self.sources or self.threshold is None:
+            raise JobError("A master index needs a threshold and at least one source.")
+        for name, source in self.sources.items():
+            if not re.fullmatch("[a-z][a-z0-9_]*", name):
+                raise JobError(f"A source's name must be a lower-case word, not {name!r}.")
+            if unused := {*(source.columns or ()), *source.lacks} - {rule.column for rule in self.rules}:
+                raise JobError(f"The source {name!r} names columns that no rule reads: {', '.join(sorted(unused))}.")
+            self.of_source(name)
+
+    def of_source(self, name: str) -> Job:
+        """The job for one source alone, with the rules turned to its own columns."""
+        own = self.sources[name]
+        present = (rule for rule in self.rules if rule.column not in own.lacks)
+        rules = [replace(rule, column=(own.columns or {}).get(rule.column, rule.column)) for rule in present]
+        return Job(own.source, rules, own.key, self.cap, self.threshold, own.null_keys, own.repeated_keys)
+
+
 def load_job(path: str | Path) -> Job:
     """Read a job from a TOML file whose settings are the fields of ``Job``, with one ``[[rules]]`` table per rule.
 
     A standardizer or comparison of your own is written as ``package.module:function``, which imports that module.
     ``max_edits = n`` in a rule is short for a comparison by Levenshtein distance.
     """
+    return _construct(Job, _read_settings(path))
+
+
+def load_master_job(path: str | Path) -> MasterJob:
+    """Like ``load_job`` for a ``MasterJob``, with a ``[sources.<name>]`` table for each ``Source``."""
+    settings = _read_settings(path)
+    if not isinstance(settings.get("sources"), dict):
+        raise JobError("Describe each source in a table [sources.<name>].")
+    sources = {name: _construct(Source, source) for name, source in settings["sources"].items()}
+    return _construct(MasterJob, {**settings, "sources": sources})
+
+
+def _read_settings(path: str | Path) -> dict[str, Any]:
     try:
         settings = tomllib.loads(Path(path).read_text("utf-8"))
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise JobError(f"Cannot read the job description {path}: {error}") from error
-    return _construct(Job, {**settings, "rules": [_rule(**rule) for rule in settings.get("rules", [])]})
+    return {**settings, "rules": [_rule(**rule) for rule in settings.get("rules", [])]}
 
 
 def _rule(max_edits: int | None = None, **settings: Any) -> Rule:

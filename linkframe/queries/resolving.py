@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkframe.functions.text import clean_names
-from linkframe.operators import entities, entity_reports
+from linkframe.operators import entities, entity_reports, timelines
 from linkframe.operators.changes import changed_index
 from linkframe.operators.ids import with_ids
 from linkframe.operators.keys import explode_values
@@ -87,6 +87,17 @@ def entity_stable_ids(spark: SparkSession, folder: str) -> DataFrame:
     return entity_reports.stable_ids(*_before_and_after_changes(spark, folder), run="after changes")
 
 
+def entity_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each person was registered from when to when, by all their records and recorded former addresses."""
+    register = resolve_register(spark, folder, "updated_at")
+    rule = register.job.rules[ADDRESS]
+    recorded = read_table(spark, folder, "person_attributes").where("attr_name = 'address'")
+    history = recorded.selectExpr("clientid AS pk", f"attr_value AS {rule.column}", "recorded_at")
+    former = timelines.recorded_sightings(history, register.entities, rule, "recorded_at")
+    current = timelines.current_sightings(register.members, rule, "updated_at")
+    return timelines.stays(current.union(former)).withColumnRenamed("std_value", "std_address")
+
+
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store one best record per entity, and each client's entity, and read the best records back."""
     register = resolve_register(spark, folder, "lastnames", "address", "birth_date", "updated_at")

@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkframe.operators.entities import with_entity_size
+from linkframe.jobs import bundled_master_job
+from linkframe.operators.entities import with_entity_size, with_entity_totals
 from linkframe.plans.blocking_job import run_blocking
 from linkframe.plans.linkage_job import run_linkage
-from linkframe.queries.inputs import bound_job, load_accounts, scratch_store
+from linkframe.plans.master_job import run_master_index
+from linkframe.plans.private_job import with_source_keys, write_exchange, write_links
+from linkframe.queries.inputs import ACCOUNT_KEY, bound_job, load_accounts, register_job, scratch_store, trusted_run
+from linkframe.runtime.scratch import materialize, scratch_path
+from linkframe.runtime.session import configured_secret
+from linkframe.sources.tables import register_tables
 from linkframe.stores.records import read_records
 from linkframe.stores.store import Store
 
+SECRET_SETTING = "spark.linkframe.linkage.secret"
+
 _UP_TO_LINKAGE = ["records", "values", "buckets", "linkage"]
 
 
@@ -67,3 +75,30 @@ def linkage_job_restart(spark: SparkSession, folder: str) -> DataFrame:
         .join(store.read("linkage"), "pk", "left")
         .selectExpr("pk", "coalesce(count, 0) AS listed_in", "coalesce(linked, array()) AS linked")
     )
+
+
+def master_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve clients, accounts and forms together: each record's person, and what every source has on that person."""
+    job, store = bundled_master_job("master_index"), scratch_store(spark)
+    register_tables(spark, folder, *job.sources, "given_names", "address_terms")
+    run_master_index(job, store)
+    index = store.read("index").select("pk", "source", "person_key.*", "account_holders_key.*", "entity_id")
+    totals = {
+        "first_clientid": F.min("clientid"),
+        "person_count": F.expr("count_if(source = 'person')"),
+        "account_count": F.expr("count_if(source = 'account_holders')"),
+        "form_count": F.expr("count_if(source = 'contact_forms')"),
+    }
+    return with_entity_totals(index, **totals).select("source", "clientid", *ACCOUNT_KEY, "entity_id", *totals)
+
+
+def private_linkage_job(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Link accounts to similar clients from encodings alone. The secret defaults to the setting ``SECRET_SETTING``."""
+    secret, work = secret or configured_secret(spark, SECRET_SETTING), scratch_path(spark, "private")
+    register = register_job(spark, folder)
+    for role, run in {"probe": load_accounts(spark, folder), "register": trusted_run(spark, register)}.items():
+        write_exchange(run, role, secret, f"{work}/{role}", f"{work}/{role}_ids")
+    write_links(spark, f"{work}/probe", f"{work}/register", f"{work}/links", register.cap, min_similarity=0.7)
+    of_accounts = materialize(with_source_keys(spark.read.parquet(f"{work}/links"), "probe", f"{work}/probe_ids"))
+    links = with_source_keys(of_accounts, "register", f"{work}/register_ids")
+    return links.select(*ACCOUNT_KEY, "clientid", "similarity")

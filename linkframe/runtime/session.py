@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,3 +26,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("linkframe").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def configured_secret(spark: SparkSession, setting: str) -> str:
+    """The secret in one of the session's settings. Without one, a public one serves, with a warning."""
+    secret = spark.conf.get(setting, None)
+    if not secret:
+        warnings.warn(f"A publicly known secret is used. Set {setting} to protect real data.", stacklevel=2)
+    return secret or "for demonstration only"

@@ -22,10 +22,10 @@ def write_records(store: Store, records: DataFrame) -> None:
     store.write("records", unchanged, ["pk"], split_buckets=True)
 
 
-def write_quarantine(store: Store, rejected: DataFrame) -> None:
-    """Replace the table ``quarantine`` by source rows that could not become records, under generated numbers."""
+def write_quarantine(store: Store, rejected: DataFrame, name: str = "quarantine") -> None:
+    """Replace a table by source rows that could not become records, under generated numbers."""
     numbered = materialize(rejected.withColumn("quarantine_id", F.monotonically_increasing_id()))
-    store.write("quarantine", numbered, ["quarantine_id"])
+    store.write(name, numbered, ["quarantine_id"])
 
 
 def read_records(store: Store) -> DataFrame:

@@ -369,12 +369,19 @@ class Expected(Tables):
 
     def keyless_deduplication(self):
         forms = self.table("contact_forms")
-        mails = [{r["email"].strip(model.PADDING).lower()} if "@" in (r["email"] or "") else set() for r in forms]
+        mails = [model.mail_addresses(row) for row in forms]
         linkage = Linkage({n: [*self.standardized(row), mails[n]] for n, row in enumerate(forms)}, (*WEIGHTS, 3))
         for ids in linkage.members.values():
             times, pooled = {forms[n]["submitted_at"] for n in ids} - {None}, linkage.pooled(ids)
             yield len(ids), min(times, default=None), max(times, default=None), sorted(pooled[2]), sorted(pooled[4])
 
+    def entity_address_history(self):
+        former = (row for row in self.table("person_attributes") if row["attr_name"] == "address")
+        seen = [(row["clientid"], row["recorded_at"], row["attr_value"]) for row in former]
+        seen += [(pk, row["updated_at"], row["address"]) for pk, row in self.people.items()]
+        entity = self.register.entity
+        return model.stays((entity[pk], time, self.address(text)) for pk, time, text in seen if pk in entity)
+
     def household_groups(self):
         register = self.register
         mates = (pair for pair, keys in register.candidates.items() if 3 in dict(keys) and register.shared(pair)[1])

@@ -11,7 +11,7 @@ from itertools import combinations
 from tests.support import graphs, model
 from tests.support.graphs import grouped
 from tests.support.model import Linkage, Tables, pair_count
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, ordered
 
 # Accuracy is only compared on at least this many held-out pairs.
 _ENOUGH_PAIRS = 200
@@ -40,6 +40,39 @@ def keyless_blocking_job(tables: Tables, rows):
     _assert_ranked_by_id((row[1:3], (row[0], *row[3:])) for row in rows)
 
 
+def master_index_job(tables: Tables, rows):
+    records = {("person", pk): [row] for pk, row in tables.people.items()}
+    records |= {("account_holders", key): same for key, same in tables.account_rows.items()}
+    records |= {("contact_forms", number): [row] for number, row in enumerate(tables.table("contact_forms"))}
+    values = {
+        record: [set().union(*sets) for sets in zip(*([*tables.standardized(r), model.mail_addresses(r)] for r in own))]
+        for record, own in records.items()
+    }
+
+    def entity_rows(members):
+        ids = grouped(members)
+        counts = [len(ids.get(source, [])) for source in ("person", "account_holders", "contact_forms")]
+        for source, key in members:
+            account = key if source == "account_holders" else (None, None)
+            yield source, key if source == "person" else None, *account, min(ids.get("person", [None])), *counts
+
+    expected = map(entity_rows, Linkage(values, (*model.WEIGHTS, 3)).members.values())
+    found = grouped((row[4], row[:4] + row[5:]) for row in rows)
+    assert None not in found
+    assert Counter(tuple(ordered(one)) for one in found.values()) == Counter(tuple(ordered(one)) for one in expected)
+
+
+def private_linkage_job(tables: Tables, rows):
+    register, accounts = tables.register, tables.accounts.values.items()
+    true = {(*key, pk): model.dice(own, register.values[pk]) for key, own in accounts for pk, _ in register.probe(own)}
+    found = {row[:3]: row[3] for row in rows}
+    assert len(found) == len(rows) and found.keys() <= true.keys()
+    assert all(0.7 <= similarity <= 1 for similarity in found.values())
+    close = {pair for pair, similarity in true.items() if similarity >= 0.75}
+    assert len(close - found.keys()) <= len(close) / 100
+    assert sum(abs(found[pair] - true[pair]) > 0.05 for pair in found) <= len(found) / 100
+
+
 def keys_scalar(tables: Tables, rows):
     columns = ["org_name", "registry_no", "sector_code", "founded", "capital", "site", "logo_digest"]
     cells = {(pk, t): row[name] for pk, row in tables.firms.items() for t, name in enumerate(columns)}

@@ -60,6 +60,25 @@ def within_edits(text, other, edits):
     return any(within_edits(text[start + i :], other[start + j :], edits - 1) for i, j in [(1, 1), (1, 0), (0, 1)])
 
 
+def dice(record, other):
+    own, others = ({(t, g) for t, v in Linkage.keys_of(sets) for g in grams(f" {v} ", 2)} for sets in (record, other))
+    return 2 * len(own & others) / (len(own) + len(others))
+
+
+def mail_addresses(row):
+    return {row["email"].strip(PADDING).lower()} if "@" in (row.get("email") or "") else set()
+
+
+def stays(sightings):
+    """The stays in some rows of entity, time and value."""
+    seen = graphs.grouped(((entity, time), value) for entity, time, value in sightings if time and value)
+    timelines = graphs.grouped((entity, (time, min(values))) for (entity, time), values in sorted(seen.items()))
+    for entity, timeline in timelines.items():
+        runs = [list(run) for _, run in groupby(timeline, key=lambda sighting: sighting[1])]
+        ends = [*(run[0][0] for run in runs[1:]), None]
+        yield from ((entity, n, run[0][1], run[0][0], end, len(run)) for n, (run, end) in enumerate(zip(runs, ends), 1))
+
+
 def pair_count(size):
     return size * (size - 1) // 2
 

@@ -43,6 +43,26 @@ def test_link_update_follow_and_export(spark, table, job, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(2, 2, "A1", 0), (3, 3, "b", 0), (4, 4, "c", 1)]
 
 
+def test_index_resolves_the_sources_of_a_settings_file(spark, job, tmp_path):
+    sources = '[sources.keyed]\nsource = "TABLE things"\nkey = ["id"]\n[sources.keyless]\nsource = "TABLE things"'
+    (tmp_path / "job.toml").write_text(JOB[JOB.index("threshold") :] + sources)
+    store = ["--store", str(tmp_path / "store")]
+    main(["index", *job, *store])
+    main(["export", *store, "index", "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")).groupBy("entity_id").count()[["count"]]) == [(2,), (4,)]
+
+
+def test_encode_link_and_identify(spark, job, tmp_path):
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("open sesame\n")
+    for role in ("probe", "register"):
+        party = ["--role", role, "--ids", f"{tmp_path}/{role}_ids"]
+        main(["encode", *job, *party, "--secret-file", f"{tmp_path}/secret", "--exchange", f"{tmp_path}/{role}"])
+    main(["link-encoded", f"{tmp_path}/probe", f"{tmp_path}/register", "--links", f"{tmp_path}/links"])
+    main(["identify", f"{tmp_path}/links", *party, "--output", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").groupBy("id").count()) == [(1, 2), (2, 2), (3, 1)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_feed_and_query_show_their_results(data_folder, tmp_path, capsys):
     lines = """SELECT 1L AS line_id, 'f' AS file_name, '{"id": "quoted"}' AS raw_line"""

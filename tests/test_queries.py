@@ -28,6 +28,7 @@ NEED_MANY_ROWS = [
     "approx_similar_names",
     "learned_entity_clusters",
     "learned_match_classifier",
+    "private_linkage_job",
     "review_sample",
 ]
 
@@ -37,10 +38,13 @@ TRIED_ON_EMPTY_TABLES = [
     "approx_candidate_count",
     "attribute_profile",
     "cap_sweep",
+    "entity_address_history",
     "entity_link_paths",
     "learned_match_weights",
     "learned_weights_unlabelled",
+    "master_index_job",
     "organization_linkage_job",
+    "private_linkage_job",
     "stream_record_store",
     "threshold_sweep",
 ]

@@ -19,7 +19,7 @@ from linkframe.stores.buckets import stored_index, write_values
 from linkframe.stores.records import read_records, write_quarantine, write_records
 from linkframe.stores.store import Store
 
-TABLES = ("records", "values", "buckets", "linkage", "entities")
+TABLES = ("records", "values", "buckets", "linkage", "entities", "members")
 
 
 def run_linkage(job: Job, store: Store, tables: Collection[str] = TABLES, stop_after: str | None = None) -> None:
@@ -33,12 +33,14 @@ def run_linkage(job: Job, store: Store, tables: Collection[str] = TABLES, stop_a
         raise JobError(f"Unknown tables {sorted(unknown)}; a linkage job writes {', '.join(TABLES)}.")
     if job.threshold is None and {"linkage", "entities"} & set(tables):
         raise JobError("Matching needs a threshold.")
+    if "members" in tables and "entities" not in tables:
+        raise JobError("The table 'members' is an index of 'entities', which must be stored too.")
     if not job.key and "records" not in tables:
         raise JobError("Generated ids mean nothing unless the records are stored too.")
     label = f"{job.fingerprint()} {' '.join(sorted(tables))}"
     store.begin_rebuild(label)
     stages = _Stages(job, store)
-    writers = (stages.records, stages.values, stages.buckets, stages.linkage, stages.entities)
+    writers = (stages.records, stages.values, stages.buckets, stages.linkage, stages.entities, stages.members)
     with scratch_scope(store.spark):
         for name, write in zip(TABLES, writers):
             if name in tables and name not in store:
@@ -84,6 +86,9 @@ class _Stages:
         entities = connected_entities(ids.distinct() if self.job.pools_rows else ids, self._matches())
         self.store.write("entities", entities, ["pk"])
 
+    def members(self) -> None:
+        self.store.write("members", self.store.read("entities"), ["entity_id", "pk"])
+
     @cached_property
     def _loaded(self) -> BlockingRun:
         return run_blocking(self.store.spark, self.job)

@@ -49,7 +49,7 @@ def bucket_store_probe(spark: SparkSession, folder: str) -> DataFrame:
 def entity_store_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """For every search request that names a client, all that the stored linkage and entities tie to it."""
     requests = requests_by_id(spark, folder)
-    relatives = fetch_relatives(_stored(spark, folder, "linkage", "entities"), requests)
+    relatives = fetch_relatives(_stored(spark, folder, "linkage", "entities", "members"), requests)
     answers = salted_join(requests, relatives, ["pk"], ["request_id"], "left")
     return answers.selectExpr("request_id", "pk AS clientid", "entity_id", "direct", "indirect")
 

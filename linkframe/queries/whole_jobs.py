@@ -51,7 +51,7 @@ def person_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
 def organization_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve firms by rules of one's own, and read each one's entity back from the store."""
     store = scratch_store(spark)
-    run_linkage(bound_job(spark, folder, "organizations"), store)
+    run_linkage(bound_job(spark, folder, "organizations"), store, [*_UP_TO_LINKAGE, "entities"])
     return with_entity_size(store.read("entities")).withColumnRenamed("pk", "org_id")
 
 

@@ -1,4 +1,8 @@
-"""The tables ``linkage`` and ``entities``, both by ``pk``: each record's smaller partners, and its entity."""
+"""The tables ``linkage`` and ``entities``, both by ``pk``: each record's smaller partners, and its entity.
+
+The table ``members`` holds the rows of ``entities`` again, ordered by entity. Without it, finding an entity's records
+takes a scan.
+"""
 
 from __future__ import annotations
 
@@ -63,20 +67,27 @@ def merge_entities(store: Store, altered: DataFrame, differences: DataFrame) ->
     )
     components = connected_components(linkage_pairs(store.fetch("linkage", region, unique=True)))
     entities = region.join(components, "pk", "left").withColumn("entity_id", F.coalesce("component", "pk"))
-    store.upsert("entities", entities, removed="_deleted")
+    before = store.fetch("entities", region, unique=True)
+    after = store.upsert("entities", entities, removed="_deleted")
+    if "members" in store:
+        versions = before.selectExpr("*", "-1 AS step").unionByName(after.selectExpr("*", "1 AS step"))
+        moves = versions.groupBy("entity_id", "pk").agg(F.sum("step").alias("step")).where("step != 0")
+        store.upsert("members", moves, removed="step < 0")
 
 
 def fetch_relatives(store: Store, wanted: DataFrame) -> DataFrame:
     """For each stored ``pk`` of ``wanted``: its entity, its ``direct`` matches and the entity's ``indirect`` rest."""
     asked = materialize(store.fetch("entities", wanted))
+    relatives = materialize(_members_of(store, asked))
+    # Every link of a record is stored under some member of its entity.
     direct = (
-        linkage_pairs(store.read("linkage"))
+        linkage_pairs(store.read_near("linkage", relatives))
         .selectExpr("stack(2, pk, other_pk, other_pk, pk) AS (pk, partner)")
         .join(asked, "pk", "left_semi")
         .groupBy("pk")
         .agg(F.expr("sort_array(collect_list(partner)) AS partners"))
     )
-    members = _members_of(store, asked).groupBy("entity_id").agg(F.expr("sort_array(collect_list(pk)) AS members"))
+    members = relatives.groupBy("entity_id").agg(F.expr("sort_array(collect_list(pk)) AS members"))
     return (
         salted_join(asked.join(direct, "pk", "left"), members, ["entity_id"], ["pk"])
         .selectExpr("pk", "entity_id", "coalesce(partners, array()) AS direct", "members")
@@ -86,4 +97,6 @@ def fetch_relatives(store: Store, wanted: DataFrame) -> DataFrame:
 
 def _members_of(store: Store, rows: DataFrame) -> DataFrame:
     """The stored members of the entities that some rows name."""
-    return salted_join(store.read("entities"), rows.select("entity_id").distinct(), ["entity_id"], ["pk"], "left_semi")
+    named = materialize(rows.select("entity_id").distinct())
+    stored = store.read_near("members", named) if "members" in store else store.read("entities")
+    return salted_join(stored, named, ["entity_id"], ["pk"], "left_semi")

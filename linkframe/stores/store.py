@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 from itertools import batched
 from typing import Any
 from uuid import uuid4
@@ -40,6 +41,7 @@ MIN_PRUNED_BYTES = 2**18
 _MAX_BUCKETS = 100_000
 _KEYS_PER_LIST = 10
 _ROWS_PER_PAGE = 256
+_LISTED_TYPES = ({"bigint"}, {"string"}, {"date"})
 
 _EMPTY: dict[str, dict] = {"notes": {}, "tables": {}}
 
@@ -86,10 +88,13 @@ class Store:
         """The table's present rows. Later writes do not alter the DataFrame."""
         return union_all(self._pieces(self._table(name)))
 
+    def read_near(self, name: str, wanted: DataFrame) -> DataFrame:
+        """At least the rows that agree with some of ``wanted`` on the first key column; only those if it has few."""
+        return union_all(self._pieces(self._table(name), wanted))
+
     def fetch(self, name: str, wanted: DataFrame, unique: bool = False) -> DataFrame:
         """The rows whose keys occur in ``wanted``. Saying that its keys are ``unique`` saves making them so."""
-        table = self._table(name)
-        key, rows = list(table.key), union_all(self._pieces(table, wanted))
+        key, rows = list(self._table(name).key), self.read_near(name, wanted)
         return rows.join(wanted if unique else wanted.select(*key).distinct(), key, "left_semi")
 
     def with_stored(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
@@ -180,22 +185,24 @@ class Store:
 
     def _pieces(self, table: _Table, wanted: DataFrame | None = None) -> list[DataFrame]:
         """The untouched rows of the base, which stay bucketed, and the rows that later changes put there."""
-        base = self._read_base(table) if wanted is None else self._pruned_base(table, wanted)
+        near = "true" if wanted is None else self._condition_for(table, wanted)
+        base = self._read_base(table).where(near)
         if not table.changes:
             return [base]
-        untouched = base.join(self._read_changes(table, *table.changes), list(table.key), "left_anti")
-        return [untouched.selectExpr(*map(quoted, base.columns)), _without_removed(self._latest_changes(table))]
-
-    def _pruned_base(self, table: _Table, wanted: DataFrame) -> DataFrame:
-        """At least those rows of the base that ``wanted`` asks for. After one long list of keys, no more are tried."""
-        base, first = self._read_base(table), table.key[0]
-        types = {rows.schema[first].dataType.simpleString() for rows in (base, wanted)}
-        if not self._small_batch or table.base_bytes <= MIN_PRUNED_BYTES or types not in ({"bigint"}, {"string"}):
-            return base
+        untouched = base.join(self._read_changes(table, *table.changes).where(near), list(table.key), "left_anti")
+        changed = _without_removed(self._latest_changes(table).where(near))
+        return [untouched.selectExpr(*map(quoted, base.columns)), changed]
+
+    def _condition_for(self, table: _Table, wanted: DataFrame) -> str:
+        """A filter that passes all rows that ``wanted`` asks for. After one long list of keys, no more are tried."""
+        first = table.key[0]
+        types = {rows.schema[first].dataType.simpleString() for rows in (self._read_base(table), wanted)}
+        if not self._small_batch or table.base_bytes <= MIN_PRUNED_BYTES or types not in _LISTED_TYPES:
+            return "true"
         keys = [_literal(key) for (key,) in wanted.select(first).dropna().distinct().take(MAX_LISTED_KEYS + 1)]
         self._small_batch = len(keys) <= MAX_LISTED_KEYS
         lists = [f"{first} IN ({', '.join(some)})" for some in batched(keys, _KEYS_PER_LIST)]
-        return base.where(" OR ".join(lists) or "false") if self._small_batch else base
+        return (" OR ".join(lists) or "false") if self._small_batch else "true"
 
     def _read_base(self, table: _Table) -> DataFrame:
         if table.base not in self._bases:
@@ -247,7 +254,9 @@ class Store:
         self._manifest = manifest
 
 
-def _literal(key: int | str) -> str:
+def _literal(key: int | str | date) -> str:
+    if isinstance(key, date):
+        return f"DATE '{key.isoformat()}'"
     return f"{key}L" if isinstance(key, int) else f"string(X'{key.encode().hex()}')"
 
 

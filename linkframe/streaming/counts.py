@@ -13,6 +13,7 @@ from linkframe.operators.index import standardized_values
 from linkframe.operators.keys import explode_values
 from linkframe.operators.rules import Rule
 from linkframe.runtime.frames import stacked
+from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import salted_join
 from linkframe.stores.store import Store
 
@@ -31,7 +32,7 @@ def update_bucket_sizes(store: Store, changes: DataFrame, rules: Sequence[Rule])
     latest = store.with_stored("current_values", latest_changes(changes, "pk", _ORDER), *_ORDER)
     newer = latest.where(F.isnull("_stored") | (F.struct(*_ORDER) > F.col("_stored")))
     values = standardized_values(newer, rules, [*_ORDER, "deleted"])
-    before = store.read("current_values") if "current_values" in store else values.limit(0)
+    before = store.read_near("current_values", changes) if "current_values" in store else values.limit(0)
     written = store.put("current_values", values, ["pk"])
     replaced = before.join(written, "pk", "left_semi")
     versions = written.selectExpr("*", "1L AS bucket_size").unionByName(replaced.selectExpr("*", "-1L AS bucket_size"))
@@ -49,14 +50,15 @@ def live_bucket_sizes(store: Store, cap: int) -> DataFrame:
 def update_weekly_counts(store: Store, changes: DataFrame, rules: Sequence[Rule]) -> None:
     """Count the distinct records edited in each week of ``updated_at``, in all and by value. Deletions do not count.
 
-    The table ``sightings`` remembers which records have been counted where.
+    The table ``sightings`` remembers which records have been counted where. It is ordered by week, so a batch reads
+    only the weeks that it touches.
     """
     edits = changes.where("NOT deleted").withColumn("week_start", week_start(F.col("updated_at")))
     values = standardized_values(edits, rules, ["week_start"])
     sets = [(_WHOLE_WEEK, "array('')"), *((rule.attr_type, rule.output) for rule in rules)]
-    sightings = (
+    sightings = materialize(
         values.selectExpr("pk", "week_start", stacked(["attr_type", "_values"], sets))
-        .selectExpr("pk", "week_start", "attr_type", "explode(_values) AS std_value")
+        .selectExpr("week_start", "pk", "attr_type", "explode(_values) AS std_value")
         .distinct()
     )
     first_seen = store.put("sightings", store.unknown("sightings", sightings), sightings.columns)

@@ -11,18 +11,23 @@ from linkframe.operators.changes import latest_changes
 from linkframe.runtime.scratch import materialize
 from linkframe.stores.store import Store
 
+IDS_PER_STRETCH = 2**16
+
 
 def update_latest_state(store: Store, changes: DataFrame, key: str, fields: Sequence[str]) -> None:
     """Fold in a batch of changes, which have ``change_id``, ``updated_at`` and the flag ``deleted``.
 
     A key keeps its latest change, with null ``fields`` if that is a deletion, and the ``change_count`` of its
-    distinct changes. The table ``seen_changes`` tells a repeated change from a new one, however late it comes.
+    distinct changes. The table ``seen_changes`` tells a repeated change from a new one, however late it comes. It is
+    ordered by stretches of ids, so a batch from the end of the log does not read the log's past.
     """
     content = (F.when(~F.col("deleted"), F.col(name)).alias(name) for name in fields)
     batch = changes.select(key, "change_id", "updated_at", "deleted", *content).dropDuplicates(["change_id"])
-    fresh = materialize(store.unknown("seen_changes", batch).withColumn("change_count", F.lit(1).cast("bigint")))
+    placed = batch.withColumn("_stretch", F.expr(f"change_id DIV {IDS_PER_STRETCH}"))
+    unseen = materialize(store.unknown("seen_changes", placed))
+    fresh = unseen.drop("_stretch").withColumn("change_count", F.lit(1).cast("bigint"))
     states = fresh.unionByName(store.fetch("latest_state", fresh)) if "latest_state" in store else fresh
     latest = latest_changes(states, key, ["updated_at", "change_id"], total=F.sum("change_count"))
-    store.put("seen_changes", fresh.select("change_id"), ["change_id"])
+    store.put("seen_changes", unseen.select("_stretch", "change_id"), ["_stretch", "change_id"])
     store.put("latest_state", latest.drop("change_count").withColumnRenamed("total", "change_count"), [key])
     store.commit()

@@ -105,7 +105,7 @@ def test_interrupted_run_resumes_and_a_rerun_replaces_it(spark, tmp_path):
     with pytest.raises(StoreError):
         WatchedStore(spark, tmp_path).read("linkage")
     run_linkage(JOB, resumed := WatchedStore(spark, tmp_path))
-    assert resumed.written == ["linkage", "entities"]
+    assert resumed.written == ["linkage", "entities", "members"]
     assert rows_of(resumed.read("linkage")) == seven_people.LINKAGE
 
     seven_people.register_views(spark, seven_people.ROWS[:2])
@@ -145,7 +145,8 @@ def test_update_survives_a_crash_a_repeat_and_a_late_change(spark, table, tmp_pa
 
     apply_changes(JOB, WatchedStore(spark, tmp_path), changes(deletion, insertion, renewal))
     merged = content(*TABLES)
-    assert merged[-1] == [(0, 0), (1, 1), (2, 1), (4, 4), (5, 5), (6, 0), (7, 7)]
+    *_, entities, members = merged
+    assert entities == members == [(0, 0), (1, 1), (2, 1), (4, 4), (5, 5), (6, 0), (7, 7)]
     late_revival = (*seven_people.ROWS[2][:5], 8, 103, False)
     apply_changes(JOB, WatchedStore(spark, tmp_path), changes(deletion, insertion, renewal, late_revival))
     assert content(*TABLES) == merged

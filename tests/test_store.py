@@ -105,5 +105,21 @@ def test_a_few_keys_read_a_few_pages(spark, folder):
     store.write("t", session.range(200_000).selectExpr("concat('é', id) AS name", "0 AS kind"), ["name", "kind"])
     found = store.fetch("t", session.range(0, 200_000, 8_000).selectExpr("concat('é', id) AS name", "0 AS kind"))
     assert len(found.collect()) == 25
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() <= 25 * 2 * 256, "a page per key and bucket"
+    assert 0 < rows_scanned(found) <= 25 * 2 * 256, "a page per key and bucket"
+
+
+@pytest.mark.parametrize("group", ["id DIV 1000", "date_from_unix_date(int(id DIV 1000) * 7)"])
+def test_one_group_is_read_without_the_others(spark, folder, group):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows, store = session.range(200_000).selectExpr(f"{group} AS owner", "id"), Store(session, folder, buckets=2)
+    store.write("t", rows, ["owner", "id"])
+    store.upsert("t", rows.where("id % 1000 < 2"), removed="id % 1000 = 0")
+    found = store.read_near("t", rows.where("id = 77000"))
+    assert sorted(row.id for row in found.collect()) == list(range(77_001, 78_000))
+    assert 1_000 <= rows_scanned(found) <= 1_000 + 2 * 2 * 256, "its own rows, and two part pages per bucket"
+
+
+def rows_scanned(collected):
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

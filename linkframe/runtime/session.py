@@ -32,5 +32,5 @@ def configured_secret(spark: SparkSession, setting: str) -> str:
     """The secret in one of the session's settings. Without one, a public one serves, with a warning."""
     secret = spark.conf.get(setting, None)
     if not secret:
-        warnings.warn(f"A publicly known secret is used. Set {setting} to protect real data.", stacklevel=2)
+        warnings.warn(f"Anyone can undo what the default secret hides. Set {setting} for real data.", stacklevel=2)
     return secret or "for demonstration only"

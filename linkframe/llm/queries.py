@@ -6,7 +6,6 @@ Texts and ids are reported by their digests. The SQL constants state two of the
 from __future__ import annotations
 
 import os
-import warnings
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +24,7 @@ from linkframe.llm.signals import with_signals
 from linkframe.llm.tokenization import with_round_trip
 from linkframe.runtime.frames import spread
 from linkframe.runtime.scratch import materialize
+from linkframe.runtime.session import configured_secret
 
 SECRET_SETTING = "spark.linkframe.pseudonyms.secret"
 SEPARATOR_ID = 1
@@ -67,10 +67,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def session_secret(spark: SparkSession) -> str:
     """The secret for pseudonyms from the session's settings. Without one, a public one serves, with a warning."""
-    secret = spark.conf.get(SECRET_SETTING, None)
-    if not secret:
-        warnings.warn(f"Anyone can undo these pseudonyms. Set {SECRET_SETTING} to protect real data.", stacklevel=2)
-    return secret or "for demonstration only"
+    return configured_secret(spark, SECRET_SETTING)
 
 
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:

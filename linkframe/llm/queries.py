@@ -1,6 +1,7 @@
 """Each corpus operator on the whole ``documents`` table of a folder, reported in a few columns per row.
 
-Texts and ids are reported by their digests. The SQL constants state two of the reports for DuckDB.
+Texts and ids are reported by their digests. The SQL constants state two of the reports for DuckDB. The queries that
+need the most memory lower the session's Arrow batch size, unless the session sets one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from linkframe.llm.quality_model import fit_quality_model, with_quality_score
 from linkframe.llm.quality_rules import fit_label_model, with_quality_verdict
 from linkframe.llm.repeated_spans import remove_repeated_spans
 from linkframe.llm.signals import with_signals
+from linkframe.llm.tasks import limit_batches
 from linkframe.llm.tokenization import with_round_trip
 from linkframe.runtime.frames import spread
 from linkframe.runtime.scratch import materialize
@@ -89,6 +91,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose sets of word pairs are 80% alike or more."""
+    limit_batches(spark)
     return near_copy_groups(read_documents(spark, folder), Likeness(shingle_words=2, percent=80))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkframe.errors import JobError
 from linkframe.operators.encodings import EXCHANGED, derive_key, encode_records, link_encoded
 from linkframe.plans.blocking_job import BlockingRun
 from linkframe.runtime.scratch import materialize, scratch_scope
@@ -26,6 +27,10 @@ def write_exchange(
     Both parties must standardize alike and number their attribute types alike. With an ``id_secret`` of its own, a
     party's ids are opaque to the other party too.
     """
+    if role not in ROLES:
+        raise JobError(f"The role must be one of {', '.join(ROLES)}, not {role!r}.")
+    if not run.job.key:
+        raise JobError("The source needs a key, or its links could not be traced back to its records.")
     keys = derive_key(secret, "values"), derive_key(id_secret or secret, f"ids of the {role}")
     with scratch_scope(run.records.sparkSession):
         encoded = materialize(encode_records(run.index(), *keys))

@@ -64,6 +64,13 @@ def test_an_exchange_table_holds_nothing_readable(spark, table, tmp_path):
     assert rows_of(sizes) == [("K-1", 2, BITS), ("K-2", 0, BITS)]
 
 
+@pytest.mark.parametrize(("key", "role", "message"), [([], "probe", "needs a key"), (["id"], "owner", "role")])
+def test_a_source_whose_links_could_not_be_traced_is_rejected(spark, tmp_path, key, role, message):
+    run = run_blocking(spark, Job(spark.range(1), [Rule(0, "id")], key), check_ids=False)
+    with pytest.raises(JobError, match=message):
+        write_exchange(run, role, "open sesame", str(tmp_path / "exchange"), str(tmp_path / "ids"))
+
+
 def test_keys_need_a_secret_and_differ_by_purpose():
     assert derive_key("s", "values") == derive_key("s", "values") != derive_key("s", "ids of the probe")
     with pytest.raises(JobError, match="secret"):

@@ -6,6 +6,7 @@ shuffles. Nulls count as empty, rows are independent of each other, and there ar
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 
@@ -185,7 +186,7 @@ def _decode(tokens: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _piece_bounds(data: bytes, offset: int) -> list[int]:
-    pieces = SPLIT_PATTERN.findall(data.decode(errors="surrogateescape"))
+    pieces = _pattern_matches(data.decode(errors="surrogateescape"))
     return list(accumulate((len(piece.encode(errors="surrogateescape")) for piece in pieces), initial=offset))
 
 
@@ -201,3 +202,13 @@ def _sure_borders(data: np.ndarray) -> np.ndarray:
     visible = (before > ord(" ")) & (two_before != 0xC2) & (three_before - 0xE1 > 2)
     is_border[3:-1] = letters_end | visible & is_blank(after)
     return is_border
+
+
+def _pattern_matches(text: str) -> list[str]:
+    """The pieces of a text. ``regex`` knows newer letters than tiktoken and Arrow do, and those count as symbols."""
+    recent = (character for character in set(text) if unicodedata.category(character) == "Cn")
+    unknown = [new for new in recent if not (pc.utf8_is_alpha(new).as_py() or pc.utf8_is_numeric(new).as_py())]
+    if not unknown:
+        return SPLIT_PATTERN.findall(text)
+    masked = text.translate(dict.fromkeys(map(ord, unknown), "?"))
+    return [text[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(masked)]

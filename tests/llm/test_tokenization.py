@@ -115,3 +115,9 @@ def test_query_on_the_sample(spark, sample, ask):
         for ids in [library(english())(text)]
     ]
     assert_same_rows(rows_of(queries.token_round_trip(spark, sample)), expected)
+
+
+@pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_letters_of_recent_unicode_versions_are_split_like_the_library(file):
+    texts = [f"{new}'s a{new}b 1{new}'ll {new}" for new in "\u058b\u1c89\U00010d40\U00011de0\U000323b0"]
+    assert_encodes_like_the_library(read_ranks(queries.tokenizer_file(file)), texts)

@@ -30,6 +30,33 @@ _SECRET_NAMES = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["
 _WORD_WITH_DIGIT = r"(?=[A-Za-z_/+-]{0,127}[0-9])[\w/+-]{8,128}+"
 _DOMAIN = rf"(?:[{ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}"
 
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# Once it has eight digits, an international phone number ends where a date or another number with dashes begins.
+_NEXT_VALUE = rf"\d{{3}}-\d{{2,3}}-\d{{4}}|\d{{4}}-\d{{2}}-\d{{2}}|\d{{2,4}}/\d{{2}}/|\d\d? {_MONTHS} \d{{4}}"
+_INTERNATIONAL_PHONE = rf"\+\d(?:[ -]?\d){{7}}(?:(?:-| (?!{_NEXT_VALUE}))?\d){{0,7}}"
+_NORTH_AMERICAN_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+
 # A value is no part of a longer word or number, but a date may go on with a time.
 _BEFORE = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
 _AFTER = r"(?:(?![A-Za-z0-9]|\.[0-9])|(?=T[0-9]{2}:))"
@@ -100,6 +127,20 @@ def _iban(value: Column, cipher: Cipher) -> Column:
     return F.when(with_check_digits(account) == value, let(cipher.characters(account), with_check_digits))
 
 
+def _iban_pattern() -> str:
+    """In groups of four, only the country tells where an IBAN ends. Unlisted countries must have numeric accounts."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        ending = f" [0-9A-Z]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [0-9A-Z]{{4}}){{{groups}}}{ending}"
+
+    listed = "|".join(grouped(*entry) for entry in _IBAN_COUNTRIES.items())
+    # Four groups of digits after an unknown code are more likely a card number.
+    unlisted = r"[A-Z]{2}\d\d(?!(?: \d{4}){4}(?! \d)| [A-Z]{2}\d\d) [0-9A-Z]{4}(?: \d{4}){1,6}(?: \d{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:[0-9A-Z]{{15,34}}|{listed}|{unlisted})"
+
+
 def _phone(value: Column, cipher: Cipher) -> Column:
     """Numbers of 8 to 15 digits. Only the last ten are permuted, so +1 before a number makes no difference."""
     last_ten = "(?:[0-9][^0-9]*){1,10}$"
@@ -143,12 +184,13 @@ def _digits(value: Column) -> Column:
 FORMATS = (
     Format("email", rf"[{ALPHANUMERIC}ß._%+-]{{1,64}}+@{_DOMAIN}", _email, mark="@"),
     Format("credential", rf"AKIA[0-9A-Z]{{16}}|{_SECRET_NAMES}{_WORD_WITH_DIGIT}", _credential, mark="AKIA"),
-    Format("iban", r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4})(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
+    Format("iban", _iban_pattern(), _iban),
     Format("card", r"\d{16}|[2-6]\d{12,18}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
+    Format("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _phone),
     date_format("yyyy-MM-dd", r"\d{4}-\d{2}-\d{2}"),
+    date_format("yyyy/MM/dd", r"\d{4}/\d{2}/\d{2}"),
     date_format("dd.MM.yyyy", r"\d{2}\.\d{2}\.\d{4}"),
     date_format("MM/dd/yyyy", r"\d{2}/\d{2}/\d{4}"),
     date_format("d MMMM yyyy", rf"[1-9]\d? {_MONTHS} \d{{4}}"),
@@ -160,7 +202,8 @@ def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     """Replace every valid value in ``text``, and add ``replaced``, the kinds of those values in order.
 
     Everything else stays as it is, and a null text stays null. Where formats overlap, the leftmost match wins, and
-    then the format listed first. Rows are independent of each other, and only ``text`` is read.
+    then the format listed first, even if it is not valid: of five groups of four digits, only the first four are
+    tried as a card number. Rows are independent of each other, and only ``text`` is read.
     """
     return with_fields(docs, _rewritten(F.col("text"), secret, formats, inverse=False))
 

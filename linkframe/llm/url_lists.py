@@ -100,16 +100,26 @@ def _with_scopes(lookups: DataFrame) -> DataFrame:
 
 def _as_of_join(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each lookup with the interval of its scope that holds its moment, if there is one."""
-    dated = intervals.withColumns({"first_day": _day("valid_from"), "last_day": _day("valid_to")})
-    # A scope's intervals are disjoint, so both sides have at most one row per scope and day.
-    asked = lookups.select("scope", "day").distinct()
-    overnight = asked.join(dated.where("last_day IS NULL OR last_day > first_day"), "scope")
-    carried_over = overnight.where("day > first_day AND (last_day IS NULL OR day <= last_day)")
-    calendar = dated.withColumn("day", F.col("first_day")).unionByName(carried_over)
+    dated = intervals.withColumn("day", _day("valid_from"))
+    calendar = dated.unionByName(_carried_over(lookups.select("scope", "day").distinct(), dated))
     met = salted_join(lookups, calendar, ["scope", "day"], ["lookup"])
     return met.where("lookup.at >= valid_from AND (valid_to IS NULL OR lookup.at < valid_to)")
 
 
+def _carried_over(asked: DataFrame, dated: DataFrame) -> DataFrame:
+    """For each asked ``scope`` and ``day``, the interval that began earlier and lasts into that day, if any.
+
+    Days and intervals are merged in the order of time. A scope's intervals are disjoint, so at most one lasts beyond
+    any midnight, and the window holds at most two rows per day.
+    """
+    lasts_into_day = F.isnull("valid_to") | (_day("valid_to") >= F.col("day"))
+    entry = F.struct("valid_from", "valid_to", "action", "labels", "depth").alias("entry")
+    overnight = dated.withColumn("day", F.col("day") + 1).where(lasts_into_day).select("scope", "day", entry)
+    latest = F.max("entry").over(Window.partitionBy("scope").orderBy("day"))
+    merged = overnight.unionByName(asked, allowMissingColumns=True).withColumn("latest", latest)
+    return merged.where("entry IS NULL AND latest IS NOT NULL").select("scope", "day", "latest.*").where(lasts_into_day)
+
+
 def _parts(url: Column) -> tuple[Column, Column]:
     """The labels of the host and the segments of the path. An IP address is a single label."""
     host = F.lower(F.regexp_extract(url, _URL, 1))

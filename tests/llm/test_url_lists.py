@@ -51,6 +51,19 @@ def test_verdicts_equal_a_replay_of_the_list(table, monkeypatch):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_a_history_of_very_many_days(spark):
+    """Meeting each day with each interval of the scope would make ten billion pairs here."""
+    days = spark.range(100_000).selectExpr("id", "timestamp_seconds(id * 86400) AS midnight")
+    entries = days.selectExpr(
+        "'example.org' AS pattern",
+        "IF(id % 3 = 0, 'block', 'allow') AS action",
+        "midnight + INTERVAL 12 HOURS AS effective_at",
+        "timestamp(NULL) AS expires_at",
+    )
+    judged = with_list_verdict(days.selectExpr("id", "'example.org/a' AS url", "midnight AS fetched_at"), entries)
+    assert rows_of(judged.selectExpr("count(*)", "count_if(blocked = (id % 3 = 1))")) == [(100_000, 100_000)]
+
+
 def test_intervals_end_with_the_next_entry_or_their_expiry(table):
     entries = [
         ("HTTP://Example.org:80/x/", "block", hour(0), None),

@@ -206,6 +206,8 @@ def _sure_borders(data: np.ndarray) -> np.ndarray:
 
 def _pattern_matches(text: str) -> list[str]:
     """The pieces of a text. ``regex`` knows newer letters than tiktoken and Arrow do, and those count as symbols."""
+    if text.isascii():
+        return SPLIT_PATTERN.findall(text)
     recent = (character for character in set(text) if unicodedata.category(character) == "Cn")
     unknown = [new for new in recent if not (pc.utf8_is_alpha(new).as_py() or pc.utf8_is_numeric(new).as_py())]
     if not unknown:

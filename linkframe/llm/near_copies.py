@@ -4,8 +4,9 @@ Documents with the same set of shingles become one *node*, and nodes whose sketc
 Every pair in a bucket is then compared, unless it is already known to be connected:
 
 1. Each member is compared with the bucket's first. That connects most groups of copies with linear work.
-2. Where the other members still belong to several components, they are cut into blocks, and each pair of blocks is a
-   *tile* for one task. Blocks of the largest component are not compared with each other.
+2. Buckets with the same first tend to overlap, so their other members are pooled. A pool that still holds several
+   components is cut into blocks, and each pair of blocks is a *tile* for one task. Blocks of the largest component are
+   not compared with each other.
 
 A comparison first estimates the similarity from the sketches. Only pairs that may reach the threshold have their texts
 fetched, once per tile, and their full sets intersected. No bucket is capped, and none has to fit in a task.
@@ -115,8 +116,9 @@ def _with_keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _components(keyed: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Every linked ``node`` with its ``component``."""
-    members = _shared_buckets(nodes, likeness)
-    candidates, count = materialize_counted(nodes.join(members.select("node").distinct(), "node", "left_semi"))
+    members = _pools(_shared_buckets(nodes, likeness))
+    pooled = members.selectExpr("explode(array(first, node)) AS node").distinct()
+    candidates, count = materialize_counted(nodes.join(pooled, "node", "left_semi"))
     wanted = filter_of(candidates.select(F.xxhash64("key")), count)(F.xxhash64("key"))
     texts = materialize(keyed.where(wanted).dropDuplicates(["key"]).join(candidates, "key").select("node", "text"))
 
@@ -141,27 +143,32 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     bands = linkable.select("node", "registers").mapInArrow(band, "bucket bigint, node bigint")
     counted = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
     buckets = materialize(counted.where("size > 1"))
-    return materialize(salted_join(bands, buckets, ["bucket"], ["node"], sizes=buckets.select("bucket", "size")))
+    return salted_join(bands, buckets, ["bucket"], ["node"], sizes=buckets.select("bucket", "size"))
+
+
+def _pools(buckets: DataFrame) -> DataFrame:
+    """Each ``first`` with every other ``node`` of its buckets, their ``bands``, and the ``size`` of the largest."""
+    bands = F.expr(f"collect_list(int(pmod(bucket, {REGISTERS}))) AS bands")
+    return materialize(buckets.where("node != first").groupBy("first", "node").agg(bands, F.max("size").alias("size")))
 
 
 def _tiles_with_first(members: DataFrame) -> DataFrame:
-    """Tiles in which a first node meets a few members of each of its buckets, every one of them once."""
-    pairs = members.where("node != first").groupBy("first", "node").agg(F.max("size").alias("size"))
+    """Tiles in which a first node meets a few members of its pool, every one of them once."""
     tile = f"xxhash64(first, pmod(xxhash64(node), ceil(size / {_MEMBERS_PER_FIRST}))) AS tile"
-    ends = pairs.selectExpr(tile, f"stack(2, first, {_LEFT}, node, {_RIGHT}) AS (node, side)")
-    return materialize(ends.distinct().selectExpr("*", "node AS component", "0L AS band"))
+    ends = members.selectExpr(tile, f"stack(2, first, {_LEFT}, node, {_RIGHT}) AS (node, side)")
+    return materialize(ends.distinct().selectExpr("*", "node AS component", "array(0) AS bands"))
 
 
 def _tiles_of_the_rest(members: DataFrame, nodes: DataFrame) -> DataFrame | None:
     """The tiles that cover all pairs of a bucket from different components, or None if there is no such pair."""
     weight = f"least(greatest(n_shingles, {SHINGLES_PER_BLOCK // NODES_PER_BLOCK}), {SHINGLES_PER_BLOCK}) AS weight"
     weighted = nodes.selectExpr("node", "coalesce(component, node) AS component", weight)
-    rest = materialize(members.where("node != first AND size > 2").select("bucket", "node").join(weighted, "node"))
+    rest = materialize(members.where("size > 2").drop("size").join(weighted, "node"))
     totals = [F.sum("count").alias("size"), F.sum("weight").alias("total")]
     mixed, count = materialize_counted(
-        rest.groupBy("bucket", "component")
+        rest.groupBy("first", "component")
         .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
-        .groupBy("bucket")
+        .groupBy("first")
         .agg(*totals, F.max(F.struct("weight", "component")).alias("largest"))
         .where("total > largest.weight")
     )
@@ -169,7 +176,7 @@ def _tiles_of_the_rest(members: DataFrame, nodes: DataFrame) -> DataFrame | None
         return None
     # The blocks of the smaller components come first, and meet every block. Those of the largest meet only them.
     return materialize(
-        salted_join(rest, mixed, ["bucket"], ["node"], sizes=mixed.select("bucket", "size"))
+        salted_join(rest, mixed, ["first"], ["node"], sizes=mixed.select("first", "size"))
         .selectExpr(
             "*",
             "component = largest.component AS in_largest",
@@ -179,11 +186,11 @@ def _tiles_of_the_rest(members: DataFrame, nodes: DataFrame) -> DataFrame | None
         .withColumn("block", F.expr("IF(in_largest, minor + pmod(xxhash64(node), major), pmod(xxhash64(node), minor))"))
         .withColumn("other", F.expr("explode(sequence(0, IF(in_largest, minor, minor + major) - 1))"))
         .selectExpr(
-            "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
+            "xxhash64(first, least(block, other), greatest(block, other)) AS tile",
             "node",
             f"CASE WHEN block < other THEN {_LEFT} WHEN block = other THEN {_BOTH} ELSE {_RIGHT} END AS side",
             "component",
-            f"pmod(bucket, {REGISTERS}) AS band",
+            "bands",
         )
     )
 
@@ -204,22 +211,32 @@ def _screen(batches: Batches, likeness: Likeness) -> Batches:
     """The nodes of each tile that are in a likely pair. The left one of a pair lists the right among its ``others``."""
     threshold = likeness.percent / 100
     for batch in whole_groups(batches, "tile"):
-        names = ("tile", "node", "side", "component", "band", "n_shingles")
-        tile, node, side, component, band, size = (batch[name].to_numpy() for name in names)
+        names = ("tile", "node", "side", "component", "n_shingles")
+        tile, node, side, component, size = (batch[name].to_numpy() for name in names)
         registers = _registers(batch)
         keys = hyperminhash.band_keys(registers, hyperminhash.band_width(threshold))
+        in_pool = _band_flags(batch["bands"], keys.shape[1])
+        pool_bits = np.packbits(in_pool, axis=1)
         found = []
         for pairs in _pairs_in_tiles(tile, side):
             sizes_allow = 100 * size[pairs].min(axis=0) >= likeness.percent * size[pairs].max(axis=0)
             pairs = pairs[:, sizes_allow & np.not_equal(*component[pairs])]
-            # A pair that also shares an earlier band is left to that band's bucket.
-            pairs = pairs[:, np.equal(*keys[pairs]).argmax(axis=1) >= band[pairs[0]]]
+            pairs = pairs[:, np.bitwise_and(*pool_bits[pairs]).any(axis=1)]
+            # A pair that also shares an earlier band is left to that band's pool.
+            pairs = pairs[:, np.equal(*keys[pairs]).argmax(axis=1) >= np.logical_and(*in_pool[pairs]).argmax(axis=1)]
             found.append(pairs[:, hyperminhash.may_reach(threshold, *registers[pairs], *size[pairs])])
         left, right = np.concatenate(found, axis=1)
         others = list_array(node[right], np.searchsorted(left, np.arange(len(node) + 1)))
         yield pa.record_batch({"tile": tile, "node": node, "others": others}).take(np.union1d(left, right))
 
 
+def _band_flags(bands: pa.Array, count: int) -> np.ndarray:
+    """One row of ``count`` flags for each list of bands."""
+    flags = np.zeros((len(bands), count), bool)
+    flags[np.repeat(np.arange(len(bands)), bands.value_lengths()), bands.flatten().to_numpy()] = True
+    return flags
+
+
 def _pairs_in_tiles(tile: np.ndarray, side: np.ndarray) -> Iterator[np.ndarray]:
     """The row numbers of the pairs to compare, a few thousand at a time. Rows are sorted by tile and side."""
     number = np.cumsum(changes(tile))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from linkframe.learning.active import ReviewRounds, select_for_review
 from linkframe.learning.classifier import PairClassifier, Patterns
 from linkframe.learning.levels import Level, PairLevels
 from linkframe.learning.weights import weights_without_labels
+from linkframe.queries.training import learned_match_classifier
+from tests.support import laws
+from tests.support.model import Tables, metaphone_of
 from tests.support.rows import rows_of
 
 FEATURES = ["level_0", "level_1"]
@@ -46,6 +51,22 @@ def test_classifier_is_accurate_repeatable_and_survives_saving(spark, table, tmp
     assert np.abs(judged[:, 2] - true_chance(judged[:, :2].astype(int))).mean() < 0.01
 
 
+def test_classifier_keeps_its_bounds_beside_a_hot_record_and_a_long_chain(spark, data_folder, tmp_path):
+    sample = data_folder / "sf0.01"
+    for name in ("given_names", "address_terms", "pair_reviews"):
+        pq.write_table(pq.read_table(sample / f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    people = pq.read_table(sample / "person.parquet")
+    free_ids = sorted(set(range(3 * len(people))) - set(people["clientid"].to_pylist()))
+    # These people are made up for the test. The copies and the chain are each a third of the register.
+    copy = {"firstnames": ["Ann"], "lastnames": ["Roe"], "identifications": ["COPY77"], "address": "1 Elm St"}
+    chain = [copy | {"identifications": [f"LINK{n}", f"LINK{n + 1}"]} for n in range(len(people))]
+    added = [row | {"clientid": pk} for pk, row in zip(free_ids, [copy] * len(people) + chain)]
+    pq.write_table(pa.concat_tables([people, pa.Table.from_pylist(added, people.schema)]), tmp_path / "person.parquet")
+    rows = rows_of(learned_match_classifier(spark, str(tmp_path)))
+    assert len(rows) >= 200
+    laws.learned_match_classifier(Tables(tmp_path, metaphone_of(spark)), rows)
+
+
 def test_chosen_questions_teach_more_than_random_ones(table):
     pool, labelled = made_up_pairs(5_000, seed=2), made_up_pairs(150, seed=3)
     training, everything = (Patterns.count(table(rows, PAIR), FEATURES, "is_match") for rows in (labelled, pool))

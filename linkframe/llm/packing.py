@@ -23,7 +23,6 @@ from linkframe.llm.tokenization import ENCODED_AT_ONCE, Encoder
 from linkframe.llm.words import split_terms
 
 SHARD_BYTES = 8 * 2**20
-QUERY_TERMS = 32
 
 # The usual BM25 constants k1 and b.
 _SATURATION = 1.2
@@ -32,6 +31,7 @@ _LENGTH_WEIGHT = 0.75
 _TERM_SLOTS = 2**20
 _TOPICS = 2**16
 _ENTRY_BITS = 28
+_COMMON_SHARE = 1 / 8
 _PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     relevance double, token_bytes binary"""
 
@@ -110,33 +110,43 @@ class CorpusStatistics:
 
 
 class InvertedIndex:
-    """The postings of one shard. An *entry* is a distinct term of a document."""
+    """The postings of one shard. An *entry* is a distinct term of a document.
+
+    A term that over ``_COMMON_SHARE`` of the documents have also gets a row with its weight in every document. Most of
+    a query's postings belong to such terms, and adding up rows is much faster than following them.
+    """
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         parts = [_entries(texts[part], statistics) for part in slices(texts)]
-        hashes, self._weights, counts = (np.concatenate(column) for column in zip(*parts))
+        hashes, entry_weights, counts = (np.concatenate(column) for column in zip(*parts))
         self._bounds = bounds_of(counts)
         # One plain sort orders the entries by term if each carries its number in the low bits of its hash.
         postings = np.sort(hashes >> _ENTRY_BITS << _ENTRY_BITS | np.arange(len(hashes), dtype=np.uint64))
         entry = (postings & (2**_ENTRY_BITS - 1)).view(np.int64)
         self._lists = run_bounds(changes(postings >> _ENTRY_BITS))
         self._posted_docs = owners(self._bounds).astype(np.int32)[entry]
-        self._posted_weights = self._weights[entry]
+        self._posted_weights = entry_weights[entry]
         self._terms = np.empty(len(entry), np.int32)
         self._terms[entry] = owners(self._lists)
         self._list_lengths = np.diff(self._lists)
+        common = np.flatnonzero(self._list_lengths > _COMMON_SHARE * len(texts))
+        self._row_of = np.full(len(self._list_lengths), -1, np.int32)
+        self._row_of[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), len(texts)), np.float32)
+        posted = self._postings(common)
+        row = np.repeat(self._row_of[common], self._list_lengths[common])
+        np.add.at(self._rows, (row, self._posted_docs[posted]), self._posted_weights[posted])
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the seed's weightiest terms among those that another document has."""
-        entries = slice(self._bounds[seed], self._bounds[seed + 1])
-        terms = self._terms[entries]
-        elsewhere = self._list_lengths[terms] > 1
-        terms = terms[elsewhere]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self._weights[entries][elsewhere], -QUERY_TERMS)[-QUERY_TERMS:]]
-        posted = ranges(self._lists[terms], self._list_lengths[terms])
-        totals = np.bincount(self._posted_docs[posted], self._posted_weights[posted], len(self._bounds) - 1)
-        return totals.astype(np.float64, copy=False)
+        """Every document's BM25 score for all the distinct terms of the seed."""
+        terms = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
+        rows = self._row_of[terms]
+        totals = self._rows[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
+        posted = self._postings(terms[rows < 0])
+        return totals + np.bincount(self._posted_docs[posted], self._posted_weights[posted], len(totals))
+
+    def _postings(self, terms: np.ndarray) -> np.ndarray:
+        return ranges(self._lists[terms], self._list_lengths[terms])
 
 
 def _encode(texts: pa.Array, encoder: Encoder, separator: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,14 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from linkframe.llm import queries
+from linkframe.llm import packing, queries
 from linkframe.llm.byte_pairs import read_tokenizer
 from linkframe.llm.packing import assemble_sequences, pack_documents
+from linkframe.llm.words import split_terms
 from tests.llm.corpus import DOCS, ODD_DOCS, with_clashing_columns
 
 FILE = "byte_bpe_50k.json"
@@ -55,6 +57,29 @@ def test_each_seed_gets_its_best_unused_neighbours(table):
     chance = random.Random(3)
     docs = {doc: chance.choices([f"t{doc % 7}x{n}" for n in range(30)], k=8 + doc % 9) for doc in range(140)}
     holders = Counter(term for terms in docs.values() for term in set(terms))
+    assert_best_unused_neighbours(table, docs, holders, 200)
+
+
+def test_all_of_a_seeds_hundreds_of_terms_count(table):
+    chance = random.Random(4)
+    words, frequencies = zip(*((f"w{rank}", 1 / (rank + 20)) for rank in range(5_000)))
+    docs = {doc: chance.choices(words, frequencies, k=600 if doc % 5 == 0 else 30) for doc in range(100)}
+    assert len(set(docs[0])) > 300
+    # Among thousands of terms a few share a slot of the corpus statistics, and with it their count.
+    slots = dict(zip(words, packing._slots(split_terms(pa.array(words)).hashes())))
+    holders = Counter(slot for terms in docs.values() for slot in {slots[term] for term in terms})
+    assert_best_unused_neighbours(table, docs, {word: holders[slots[word]] for word in words}, 8_192)
+
+
+def test_a_neighbour_that_shares_only_the_lightest_term_comes_before_a_stranger(table):
+    rare = " ".join(f"w{n}" for n in range(300))
+    rows = [(1, f"{rare} rose"), (2, rare), (3, "snow"), (4, "rose"), (5, "rose")]
+    (sequence,) = sequences(pack(table(rows, DOCS), window=8_192).collect(), 8_192)
+    assert [piece.doc_id for piece in sequence] == [1, 2, 4, 5, 3]
+
+
+def assert_best_unused_neighbours(table, docs: dict[int, list[str]], holders: dict[str, int], window: int) -> None:
+    """Compare every choice of a neighbour with BM25 by brute force."""
     mean = np.mean(list(map(len, docs.values())))
 
     def bm25(seed: int, other: int) -> float:
@@ -65,9 +90,9 @@ def test_each_seed_gets_its_best_unused_neighbours(table):
             if term in docs[seed]
         )
 
-    pieces = pack(table([(number, " ".join(terms)) for number, terms in docs.items()], DOCS), window=200).collect()
+    pieces = pack(table([(number, " ".join(terms)) for number, terms in docs.items()], DOCS), window=window).collect()
     unused = set(docs)
-    for seed, *neighbours in sequences(pieces, 200):
+    for seed, *neighbours in sequences(pieces, window):
         unused.discard(seed.doc_id)
         for piece in neighbours:
             best = pytest.approx(max(bm25(seed.doc_id, other) for other in unused), rel=1e-5)

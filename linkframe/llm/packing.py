@@ -1,9 +1,10 @@
 """Pack documents into training sequences so that neighbours in a sequence are about the same things.
 
 One pass counts terms over the whole corpus. Documents are then dealt into shards of a fixed size, those with the same
-least term hash side by side, so that the more vocabulary two documents share, the likelier they meet. Each shard is an
-inverted index with BM25 weights (Robertson and Zaragoza, 2009). A seed document opens a sequence and is the query, and
-its best unused neighbours fill the rest. The document that overflows is cut, and seeds the next sequence.
+least term hash side by side, and among these the ones that also agree under a second hash. So the more vocabulary two
+documents share, the likelier they meet. Each shard is an inverted index with BM25 weights (Robertson and Zaragoza,
+2009). A seed document opens a sequence and is the query, and its best unused neighbours in the shard fill the rest.
+The document that overflows is cut, and seeds the next sequence.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkframe.llm.arrays import binary_array, bounds_of, changes, distinct_per_list, owners, ranges, run_bounds
+from linkframe.llm.arrays import GOLDEN, binary_array, bounds_of, changes, distinct_per_list, owners, ranges, run_bounds
 from linkframe.llm.byte_pairs import Vocabulary
 from linkframe.llm.tasks import shared, slices, tally, weights
 from linkframe.llm.tokenization import ENCODED_AT_ONCE, Encoder
@@ -30,6 +31,7 @@ _LENGTH_WEIGHT = 0.75
 
 _TERM_SLOTS = 2**20
 _TOPICS = 2**16
+_SUBTOPICS = 2**4
 _ENTRY_BITS = 28
 _COMMON_SHARE = 1 / 8
 _PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
@@ -183,7 +185,7 @@ def _fill(index: InvertedIndex, sizes: list[int], window: int) -> Iterator[tuple
 
 
 def _count_terms(texts: DataFrame) -> CorpusStatistics:
-    sections = [_TERM_SLOTS, _TERM_SLOTS + _TOPICS]
+    sections = [_TERM_SLOTS, _TERM_SLOTS + _TOPICS * _SUBTOPICS]
 
     def add(counters: np.ndarray, batch: pa.RecordBatch) -> None:
         holders, topic_bytes, totals = np.split(counters, sections)
@@ -212,7 +214,13 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _topics(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each text's topic and its subtopic within that, as one number. They are its least terms under two hashes."""
+    topic, subtopic = _least(hashes, bounds) % _TOPICS, _least(hashes * GOLDEN, bounds) % _SUBTOPICS
+    return (topic * _SUBTOPICS + subtopic).view(np.int64)
+
+
+def _least(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     least = np.zeros(len(bounds) - 1, np.uint64)
     has_terms = np.diff(bounds) > 0
     least[has_terms] = np.minimum.reduceat(hashes, bounds[:-1][has_terms])
-    return (least % _TOPICS).view(np.int64)
+    return least

@@ -101,6 +101,15 @@ def assert_best_unused_neighbours(table, docs: dict[int, list[str]], holders: di
     assert not unused
 
 
+def test_related_documents_meet_although_all_have_the_same_least_term(table):
+    words = [f"w{n}" for n in range(1_201)]
+    least = words.pop(split_terms(pa.array(words)).hashes().argmin())
+    rows = [(doc, " ".join([least, *words[doc // 2 :: 60]])) for doc in range(120)]
+    shard = {piece.doc_id: piece.sequence_id >> 32 for piece in pack(table(rows, DOCS), shard_bytes=11_000).collect()}
+    assert len(set(shard.values())) >= 4
+    assert sum(shard[doc] == shard[doc + 1] for doc in range(0, 120, 2)) >= 45
+
+
 def test_sequences_are_assembled_in_order(table, encode):
     (sequence,) = assemble_sequences(pack(table([(1, "red wine"), (2, "snow"), (3, "red rose")], DOCS))).collect()
     assert sequence.doc_ids == [1, 3, 2]

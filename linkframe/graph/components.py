@@ -27,22 +27,22 @@ MAX_PASSES = 200
 LINKS_PER_CHUNK = 2_000_000
 
 
-def connected_components(links: DataFrame, count: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Every linked ``pk`` with the least id connected to it as ``component``. The links are read once.
 
-    Giving the ``count`` of links that are already written saves the shuffle if they fit into one chunk.
+    The first pass is always partitioned. Once the ties that a pass leaves fit into one chunk, one task finishes them.
     """
     levels = []
     with scratch_scope(links.sparkSession) as keep:
         for seed in range(MAX_PASSES):
-            if count is not None and count <= LINKS_PER_CHUNK:
-                levels.append(_name_pieces(links.selectExpr("pk AS home", "other_pk AS away").coalesce(1)))
-                break
             level, measured = materialize_measured(_contract(links, seed), ties=F.expr("sum(size(names) - 1)"))
             levels.append(level.selectExpr("pk", "names[0] AS component"))
-            if not (count := measured["ties"]):
+            if not measured["ties"]:
                 break
             links = level.selectExpr("explode(slice(names, 2, size(names))) AS pk", "names[0] AS other_pk")
+            if measured["ties"] <= LINKS_PER_CHUNK:
+                levels.append(_name_pieces(links.selectExpr("pk AS home", "other_pk AS away").coalesce(1)))
+                break
         else:
             raise ConvergenceError(f"The components were not final after {MAX_PASSES} passes.")
         return keep(reduce(_rename_components, reversed(levels)))

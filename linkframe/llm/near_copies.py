@@ -122,12 +122,12 @@ def _components(keyed: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     wanted = filter_of(candidates.select(F.xxhash64("key")), count)(F.xxhash64("key"))
     texts = materialize(keyed.where(wanted).dropDuplicates(["key"]).join(candidates, "key").select("node", "text"))
 
-    links, count = _links(_tiles_with_first(members), candidates, texts, likeness)
-    components = connected_components(links, count).toDF("node", "component")
+    links, _ = _links(_tiles_with_first(members), candidates, texts, likeness)
+    components = connected_components(links).toDF("node", "component")
     if (tiles := _tiles_of_the_rest(members, candidates.join(components, "node", "left"))) is None:
         return components
     more_links, more = _links(tiles, candidates, texts, likeness)
-    return connected_components(links.union(more_links), count + more).toDF("node", "component") if more else components
+    return connected_components(links.union(more_links)).toDF("node", "component") if more else components
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:

@@ -60,6 +60,20 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(table, monkeypatch):
     assert_same_rows(found, graphs.components(graphs.neighbours(links), links).items())
 
 
+def test_a_small_graph_is_contracted_in_partitions_before_one_task_finishes_its_ties(table, monkeypatch):
+    dealt = []
+
+    def into_four(rows, keys):
+        dealt.append(rows.count())
+        return rows.repartition(4, *keys)
+
+    monkeypatch.setattr(components, "rebalanced", into_four)
+    links = [(n + 1, n) for n in range(200)]
+    small, large = pieces.split_components(table(links, PAIRS))
+    assert dealt == [len(links)] and large is None
+    assert_same_rows(rows_of(small), ((*link, 0) for link in links))
+
+
 def test_unfinished_components_are_never_returned(table, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_CHUNK", 2)
     monkeypatch.setattr(components, "MAX_PASSES", 1)

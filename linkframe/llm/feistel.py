@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 PASSES = 10
 
+# Each symbol hashes the whole other half. In longer lists it hashes a digest of that half, so the work stays linear.
+_LONG_LIST = 600
+
 # A character is replaced by one of its own alphabet and case.
 ALPHABETS = (
     string.digits,
@@ -50,8 +53,9 @@ class Cipher:
                 moved = F.pmod(symbol - shift if self.inverse else symbol + shift, sizes[position]).cast("int")
                 return F.when((position + number) % 2 == 0, moved).otherwise(symbol)
 
+            whole = F.concat_ws("/", key, F.array_join(sizes, ","), number, resting)
             return let(
-                F.concat_ws("/", key, F.array_join(sizes, ","), number, resting),
+                F.when(F.size(sizes) > _LONG_LIST, F.sha2(whole, 256)).otherwise(whole),
                 lambda seed: F.transform(state, lambda symbol, position: shifted(symbol, position, seed)),
             )
 

@@ -27,7 +27,7 @@ _DAY_RADICES = (17, 4297)
 
 _MONTHS = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _SECRET_NAMES = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
-_WORD_WITH_DIGIT = r"(?=[A-Za-z_/+-]{0,127}[0-9])[\w/+-]{8,128}+"
+_WORD_WITH_DIGIT = r"(?=[A-Za-z_/+-]*+[0-9])[\w/+-]{8,}+"
 _DOMAIN = rf"(?:[{ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}"
 
 # The countries of the IBAN registry (ISO 13616), by the length of their numbers.

@@ -20,10 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from linkframe.errors import JobError
-from linkframe.operators.blocking import BUCKET, as_other, usable_keys
+from linkframe.operators.blocking import BUCKET, as_other, bucket_sizes, usable_keys
 from linkframe.operators.index import RecordIndex
+from linkframe.runtime.frames import source_bytes
+from linkframe.runtime.layout import task_count, widened
+from linkframe.runtime.scratch import materialize_counted
 from linkframe.runtime.skew import salted_join
 
 # With this many bits, an estimated similarity of 0.7 has a standard error of 0.011.
@@ -34,6 +38,9 @@ _WORDS = BITS // 64
 _ENCODED = "pk bigint, opaque_id string, block_keys array<string>, encoding array<bigint>"
 _KEY_STRETCHING = 200_000
 
+# About what an encoding takes in memory together with its id and keys.
+_RECORD_BYTES = BITS // 4
+
 # A gram's numbers take 16 kB, so a task holds at most 128 MB of them.
 _CACHED_GRAMS = 8_192
 
@@ -45,14 +52,27 @@ def derive_key(secret: str, purpose: str) -> bytes:
     return pbkdf2_hmac("sha256", secret.encode(), f"linkframe {purpose}".encode(), _KEY_STRETCHING)
 
 
-def encode_records(index: RecordIndex, value_key: bytes, id_key: bytes) -> DataFrame:
+def opaque_ids(index: RecordIndex, id_key: bytes) -> DataFrame:
+    """Every record's ``pk`` with the ``opaque_id`` that ``encode_records`` gives it."""
+    return _with_id_digest(index.values.select("pk"), id_key).selectExpr("pk", "lower(hex(_digest)) AS opaque_id")
+
+
+def encoding_tasks(index: RecordIndex) -> int:
+    """Among how many tasks the records must be shared for each to hold its encodings in memory."""
+    return task_count(index.values.sparkSession, index.values.count() * _RECORD_BYTES)
+
+
+def encode_records(index: RecordIndex, value_key: bytes, id_key: bytes, tasks: int | None = None) -> DataFrame:
     """Every record's ``pk``, which must stay with its owner, and the columns ``EXCHANGED``.
 
     Records can be compared if they were encoded with one ``value_key``. A record without values gets no blocking keys.
-    The keys travel inside the tasks, and so appear in no query plan or event log.
+    The keys travel inside the tasks, and so appear in no query plan or event log. Records are dealt out to ``tasks``
+    by their opaque ids before they are encoded, while they are still small.
     """
     encode = partial(_encode, types=[rule.attr_type for rule in index.rules], value_key=value_key, id_key=id_key)
-    return index.values.select("pk", *index.value_columns).mapInArrow(encode, _ENCODED)
+    records = _with_id_digest(index.values.select("pk", *index.value_columns), id_key)
+    dealt = records.repartition(tasks or encoding_tasks(index), F.lower(F.hex("_digest")))
+    return dealt.drop("_digest").mapInArrow(encode, _ENCODED)
 
 
 def link_encoded(probes: DataFrame, register: DataFrame, cap: int, min_similarity: float) -> DataFrame:
@@ -64,10 +84,20 @@ def link_encoded(probes: DataFrame, register: DataFrame, cap: int, min_similarit
     if cap < 1 or not 0 <= min_similarity <= 1:
         raise JobError("The cap must be 1 or more, and the least similarity from 0 to 1.")
     asked = _keys(probes)
-    # Encodings outweigh keys by far, so the register's are fetched only for the keys that some probe will meet.
-    met = usable_keys(_keys(register).drop("encoding"), cap).join(asked.select(*BUCKET).distinct(), BUCKET, "left_semi")
-    members = met.join(register.selectExpr("opaque_id AS pk", "encoding").hint("merge"), "pk")
-    meetings = salted_join(asked, as_other(members, keep=BUCKET), BUCKET, ["pk"])
+    # Encodings outweigh keys by far, so they are fetched only for the keys under which a probe meets a record.
+    usable = usable_keys(_keys(register), cap).drop("bucket_size")
+    met, met_count = materialize_counted(usable.join(asked.select(*BUCKET).distinct(), BUCKET, "left_semi"))
+    answered, answered_count = materialize_counted(
+        salted_join(asked, met.select(*BUCKET).distinct(), BUCKET, ["pk"], "left_semi")
+    )
+    meetings = salted_join(
+        _with_encodings(answered, probes),
+        as_other(_with_encodings(met, register), keep=BUCKET),
+        BUCKET,
+        ["pk"],
+        sizes=bucket_sizes(answered),
+        tasks=task_count(probes.sparkSession, (met_count + answered_count) * _RECORD_BYTES),
+    )
     differing = " + ".join(f"bit_count(encoding[{word}] ^ other_encoding[{word}])" for word in range(_WORDS))
     # The agreeing share of the bits is (1 + J) / 2 for the Jaccard similarity J, and Dice is 2J / (1 + J).
     similarity = F.expr(f"2 - {BITS} / greatest({BITS} - ({differing}), {BITS // 2}) AS similarity")
@@ -77,7 +107,23 @@ def link_encoded(probes: DataFrame, register: DataFrame, cap: int, min_similarit
 
 def _keys(exchanged: DataFrame) -> DataFrame:
     """The blocking keys in the shape that ``blocking`` takes. Their types are hidden inside them."""
-    return exchanged.selectExpr("opaque_id AS pk", "encoding", "0 AS attr_type", "explode(block_keys) AS std_value")
+    keys = exchanged.selectExpr("opaque_id AS pk", "explode(block_keys) AS block_key")
+    return keys.selectExpr("pk", "0 AS attr_type", "unhex(block_key) AS std_value").where("std_value IS NOT NULL")
+
+
+def _with_encodings(keys: DataFrame, exchanged: DataFrame) -> DataFrame:
+    """The encodings stream past a hash table of the keys, so those of a bucketed table are neither moved nor sorted."""
+    wanted = widened(keys, ["pk"], task_count(keys.sparkSession, source_bytes(exchanged)))
+    return exchanged.selectExpr("opaque_id AS pk", "encoding").join(wanted.hint("shuffle_hash"), "pk")
+
+
+def _with_id_digest(records: DataFrame, id_key: bytes) -> DataFrame:
+    def add_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [bytes.fromhex(_token(id_key, str(pk))) for pk in batch["pk"].to_pylist()]
+            yield batch.append_column("_digest", pa.array(digests, pa.binary()))
+
+    return records.mapInArrow(add_digests, StructType([*records.schema, StructField("_digest", BinaryType())]))
 
 
 def _encode(

@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkframe.errors import JobError
-from linkframe.operators.encodings import EXCHANGED, derive_key, encode_records, link_encoded
+from linkframe.operators.encodings import (
+    EXCHANGED,
+    derive_key,
+    encode_records,
+    encoding_tasks,
+    link_encoded,
+    opaque_ids,
+)
 from linkframe.plans.blocking_job import BlockingRun
-from linkframe.runtime.scratch import materialize, scratch_scope
+from linkframe.runtime.layout import read_bucketed, write_bucketed
+from linkframe.runtime.scratch import scratch_scope
 from linkframe.runtime.skew import salted_join
 
 ROLES = ("probe", "register")
@@ -31,20 +39,24 @@ def write_exchange(
         raise JobError(f"The role must be one of {', '.join(ROLES)}, not {role!r}.")
     if not run.job.key:
         raise JobError("The source needs a key, or its links could not be traced back to its records.")
-    keys = derive_key(secret, "values"), derive_key(id_secret or secret, f"ids of the {role}")
+    value_key, id_key = derive_key(secret, "values"), derive_key(id_secret or secret, f"ids of the {role}")
     with scratch_scope(run.records.sparkSession):
-        encoded = materialize(encode_records(run.index(), *keys))
-        ids = run.with_source_key(encoded.select("pk", "opaque_id"))
-        ids.select("opaque_id", "source_key.*").write.parquet(ids_to)
+        index = run.index()
+        ids = run.with_source_key(opaque_ids(index, id_key))
+        ids.select("opaque_id", "source_key.*").write.parquet(ids_to, compression="zstd")
         # In the source's order, a row's place would give its key away.
-        encoded.select(*EXCHANGED).repartition("opaque_id").sortWithinPartitions("opaque_id").write.parquet(exchange_to)
+        buckets = encoding_tasks(index)
+        encoded = encode_records(index, value_key, id_key, buckets)
+        write_bucketed(encoded.select(*EXCHANGED), ["opaque_id"], buckets, exchange_to)
 
 
 def write_links(
     spark: SparkSession, probes: str, register: str, links_to: str, cap: int, min_similarity: float
 ) -> None:
     """Link the exchange tables in two folders by ``link_encoded``, and write the links to a new one."""
-    link_encoded(spark.read.parquet(probes), spark.read.parquet(register), cap, min_similarity).write.parquet(links_to)
+    with scratch_scope(spark):
+        links = link_encoded(read_bucketed(spark, probes), read_bucketed(spark, register), cap, min_similarity)
+        links.write.parquet(links_to)
 
 
 def with_source_keys(links: DataFrame, role: str, ids: str) -> DataFrame:

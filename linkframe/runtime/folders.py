@@ -19,6 +19,10 @@ class Folder:
         """The path in full, with its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, ascending; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them without their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         # Ids and values are mostly distinct, so building dictionaries of them would only cost time.
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -68,7 +68,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)

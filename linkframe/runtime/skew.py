@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkframe.runtime.frames import quoted, small_table
+from linkframe.runtime.layout import widened
 from linkframe.runtime.scratch import materialize
 
 HOT_ROWS = 5_000
@@ -89,20 +90,22 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    tasks: int = 0,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which ``left`` may have hot keys and ``right`` has few rows per key.
 
     The left rows of a hot key are dealt out to several salts by ``spread_by``, and its right rows go to each salt.
     Adaptive execution can split such a key only when both sides come straight from a shuffle; this also works when
     the right side is an aggregate or another join. ``sizes``, the keys followed by their number of left rows, saves
-    counting them if they are known.
+    counting them if they are known. ``tasks`` asks for more partitions than the session would use.
     """
     salts = F.expr(f"least(hot_size DIV {HOT_ROWS} + 1, {MAX_SALTS})").alias("_salts")
     sizes = left.groupBy(*keys).count() if sizes is None else sizes
     hot = hottest(sizes.toDF(*keys, "hot_size"), keys, "hot_size", HOT_ROWS).select(*keys, salts)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+        dealt = side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+        return widened(dealt, [*keys, "_salt"], tasks)
 
     # A null key matches nothing, so its rows may go anywhere.
     is_null = " OR ".join(f"{key} IS NULL" for key in keys)

@@ -10,8 +10,7 @@ at a time may write to a store.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from itertools import batched
@@ -25,6 +24,7 @@ from pyspark.sql.types import StructType
 from linkframe.errors import StoreError
 from linkframe.runtime.folders import Folder
 from linkframe.runtime.frames import quoted, source_bytes, union_all
+from linkframe.runtime.layout import catalog_entry
 from linkframe.runtime.skew import rebalanced, top_per_group
 
 # More tables of changes than this are merged into one, or into the base once they reach a share of its size.
@@ -130,7 +130,7 @@ class Store:
         laid_out = rebalanced(rows, key, table.buckets) if split_buckets else rows.repartition(table.buckets, *key)
         writer = laid_out.write.bucketBy(table.buckets, *key).sortBy(*key)
         writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-        with self._catalog_entry() as entry:
+        with catalog_entry(self.spark) as entry:
             writer.saveAsTable(entry, format="parquet", path=self._path(table.base))
             self._bases[table.base] = self.spark.table(entry)
         self._tables[name] = replace(table, base_bytes=Folder(self.spark, self._path(table.base)).size())
@@ -208,7 +208,7 @@ class Store:
         if table.base not in self._bases:
             key = ", ".join(table.key)
             location = self._path(table.base).replace("\\", "\\\\").replace("'", "\\'")
-            with self._catalog_entry() as entry:
+            with catalog_entry(self.spark) as entry:
                 self.spark.sql(
                     f"""CREATE TABLE {entry} ({table.schema}) USING parquet
                         CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS LOCATION '{location}'"""
@@ -235,15 +235,6 @@ class Store:
             self._latest_changes(table).write.parquet(self._path(part))
             self._tables[name] = replace(table, changes=[part])
 
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """A short-lived name for an external table: Spark writes and reads buckets only through its catalog."""
-        entry = f"linkframe_{uuid4().hex}"
-        try:
-            yield entry
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-
     def _state(self) -> dict[str, dict]:
         return {"notes": dict(self.notes), "tables": {name: asdict(table) for name, table in self._tables.items()}}
 

@@ -8,10 +8,12 @@ from linkframe import Job, Rule, run_blocking
 from linkframe.errors import JobError
 from linkframe.operators.encodings import BITS, EXCHANGED, derive_key, encode_records, link_encoded
 from linkframe.operators.index import RecordIndex
+from linkframe.plans import private_job
 from linkframe.plans.private_job import write_exchange
 from linkframe.runtime import skew
 from linkframe.runtime.scratch import materialize
 from tests.support import model
+from tests.support.plans import shuffles_of, without_broadcasts
 from tests.support.rows import rows_of
 
 RULES = [Rule(0, "code"), Rule(1, "names")]
@@ -75,3 +77,21 @@ def test_keys_need_a_secret_and_differ_by_purpose():
     assert derive_key("s", "values") == derive_key("s", "values") != derive_key("s", "ids of the probe")
     with pytest.raises(JobError, match="secret"):
         derive_key("", "values")
+
+
+def test_encodings_are_shuffled_only_to_where_they_are_compared(spark, tmp_path, monkeypatch):
+    session, shuffles = without_broadcasts(spark), []
+
+    def link_and_look(*arguments):
+        links = link_encoded(*arguments)
+        shuffles.extend(shuffles_of(links, "encoding") + shuffles_of(links, "other_encoding"))
+        return links
+
+    monkeypatch.setattr(private_job, "link_encoded", link_and_look)
+    for role, ids in {"probe": session.range(20, 40), "register": session.range(30)}.items():
+        run = run_blocking(session, Job(ids, [Rule(0, "id")], ["id"]), check_ids=False)
+        write_exchange(run, role, "open sesame", str(tmp_path / role), str(tmp_path / f"{role}_ids"))
+        assert len(list((tmp_path / role).glob("*.parquet"))) <= spark.sparkContext.defaultParallelism
+    private_job.write_links(session, *(str(tmp_path / name) for name in ("probe", "register", "links")), 100, 1)
+    assert session.read.parquet(str(tmp_path / "links")).count() == 10
+    assert len(shuffles) == 2

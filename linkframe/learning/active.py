@@ -18,25 +18,36 @@ from pyspark.sql import functions as F
 
 from linkframe.learning.classifier import PairClassifier, Patterns
 from linkframe.operators.blocking import PAIR
-from linkframe.runtime.frames import small_table, union_all
+from linkframe.runtime.frames import small_table, source_bytes, union_all
+from linkframe.runtime.layout import materialize_bucketed, task_count
 from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import top_per_group
 
+# About how many bytes of memory the candidate pairs take for each stored byte that they are made from.
+_PAIR_GROWTH = 32
+
 
 class ReviewRounds:
-    """Asks about ``candidates``, pairs with the ``features``, round by round. ``asked`` holds the rounds so far."""
+    """Asks about ``candidates``, pairs with the ``features``, round by round. ``asked`` holds the rounds so far.
+
+    Pairs that are already ``reviewed`` are never asked about, whether or not a round is given their verdicts. The
+    candidates are written once, in buckets, so that a round shuffles only the pairs that are settled.
+    """
 
-    def __init__(self, candidates: DataFrame, features: Sequence[str]):
-        self._pool = materialize(candidates.select(*PAIR, *features))
+    def __init__(self, candidates: DataFrame, features: Sequence[str], reviewed: DataFrame | None = None):
+        buckets = task_count(candidates.sparkSession, _PAIR_GROWTH * source_bytes(candidates))
+        self._pool = materialize_bucketed(candidates.select(*PAIR, *features), PAIR, buckets)
+        self._reviewed = [] if reviewed is None else [reviewed]
         self._features = features
         self.asked: list[DataFrame] = []
 
     def ask(self, labelled: DataFrame, size: int) -> DataFrame:
         """Refit on all pairs whose ``is_match`` is known by now, and choose pairs that no round has asked about."""
         training = Patterns.count(labelled, self._features, "is_match")
-        settled = union_all(pairs.select(*PAIR) for pairs in [labelled, *self.asked])
+        settled = union_all(pairs.select(*PAIR) for pairs in [labelled, *self._reviewed, *self.asked])
+        unsettled = self._pool.join(settled.hint("shuffle_hash"), PAIR, "left_anti")
         model = PairClassifier.fit(training, self._features)
-        questions = select_for_review(model, training, self._pool.join(settled, PAIR, "left_anti"), 1, size)
+        questions = select_for_review(model, training, unsettled, 1, size)
         self.asked.append(materialize(questions.withColumn("batch", F.lit(len(self.asked) + 1))))
         return self.asked[-1]
 

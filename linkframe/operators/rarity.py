@@ -8,25 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.functions.comparisons import shares_a_value
-from linkframe.operators.blocking import PAIR, pair_up, with_bucket_size
+from linkframe.operators.blocking import BUCKET, PAIR, pair_up
 from linkframe.operators.index import RecordIndex, is_wide
 from linkframe.operators.matching import wide_pairs
 from linkframe.operators.rules import Rule
-from linkframe.runtime.frames import union_all
-from linkframe.runtime.scratch import materialize
+from linkframe.runtime.frames import source_bytes, union_all
+from linkframe.runtime.layout import materialize_bucketed, task_count, widened
+from linkframe.runtime.skew import with_group_size
+
+# About how many bytes of memory a stored byte of a record takes as keys, and when copied to each of its buckets.
+_KEY_GROWTH = 8
+_MEMBER_GROWTH = 32
 
 
 def value_frequencies(index: RecordIndex) -> DataFrame:
     """Every record with its value sets ordered rarest first, and their bucket sizes in ``sizes_<attr_type>``."""
     without_values = index.values.where("width = 0").select("pk")
-    keys = union_all([with_bucket_size(index.keys()), without_values], fill_missing=True)
+    tasks = task_count(index.values.sparkSession, _KEY_GROWTH * source_bytes(index.values))
+    sized = with_group_size(index.keys(), BUCKET, "bucket_size", ["pk"], tasks)
+    keys = union_all([sized, without_values], fill_missing=True)
     ranked = F.expr("sort_array(collect_list(struct(attr_type, bucket_size, std_value))) AS ranked")
     columns = ["size(ranked) AS width"]
     for rule in index.rules:
         of_type = f"filter(ranked, key -> key.attr_type = {rule.attr_type})"
         columns += [f"{of_type}.std_value AS {rule.output}", f"{of_type}.bucket_size AS sizes_{rule.attr_type}"]
     # A record's keys lie in different tasks, so gathering them before the shuffle would gain nothing.
-    return materialize(keys.repartition("pk").groupBy("pk").agg(ranked).selectExpr("pk", *columns))
+    records = keys.repartition(tasks, "pk").groupBy("pk").agg(ranked)
+    return materialize_bucketed(records.selectExpr("pk", *columns), ["pk"], tasks)
 
 
 def with_rarest_shared(pairs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -60,7 +68,8 @@ def candidates_with_frequencies(frequencies: DataFrame, index: RecordIndex) -> D
         .where("bucket IS NOT NULL")
         .selectExpr(*frequencies.columns, "bucket", "slice(_buckets, 1, _position) AS earlier")
     )
-    meetings = pair_up(members.repartition("bucket"), ["bucket"])
+    tasks = task_count(members.sparkSession, _MEMBER_GROWTH * source_bytes(frequencies))
+    meetings = pair_up(widened(members.repartition("bucket"), ["bucket"], tasks), ["bucket"])
     met_before = F.expr(shares_a_value("earlier", "other_earlier"))
     pairs = meetings.where(~met_before).drop("bucket", "earlier", "other_earlier")
     return pairs.union(wide_pairs(index, frequencies).select(*pairs.columns)) if index.has_wide_records else pairs

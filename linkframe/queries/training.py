@@ -100,7 +100,7 @@ def active_review_selection(spark: SparkSession, folder: str) -> DataFrame:
     The verdicts arrive in five instalments, in the order of their reviews, and the classifier is refitted after each.
     """
     levels, labelled = _labelled_pairs(spark, folder)
-    rounds = ReviewRounds(levels.of_candidates(_CLOSE.keys()).join(labelled, PAIR, "left_anti"), levels.columns)
+    rounds = ReviewRounds(levels.of_candidates(_CLOSE.keys()), levels.columns, reviewed=labelled)
     first, last = (bound or 0 for bound in labelled.agg(F.min("review_id"), F.max("review_id")).first())
     for number in range(1, _REVIEW_ROUNDS + 1):
         rounds.ask(labelled.where(F.col("review_id") <= first + (last - first) * number // _REVIEW_ROUNDS), size=40)

@@ -49,21 +49,25 @@ def rebalanced(rows: DataFrame, keys: Sequence[str], partitions: int | None = No
     return rows.repartition(*arguments)
 
 
-def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]) -> DataFrame:
+def with_group_size(
+    rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str], tasks: int = 0
+) -> DataFrame:
     """Add the number of rows that share each row's non-null ``keys``. ``spread_by`` varies within a group."""
-    return scatter_hot_groups(rows, keys, name, spread_by).drop("part")
+    return scatter_hot_groups(rows, keys, name, spread_by, tasks=tasks).drop("part")
 
 
 def scatter_hot_groups(
-    rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str], keep_whole: int = 0
+    rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str], keep_whole: int = 0, tasks: int = 0
 ) -> DataFrame:
     """Add each row's group size and ``part``, and leave the rows partitioned by ``keys`` and ``part``.
 
     The rows of a hot group take their size from the broadcast list and are scattered over many parts. Every other
-    group, and any group of at most ``keep_whole`` rows, is a single part and is counted by a window.
+    group, and any group of at most ``keep_whole`` rows, is a single part and is counted by a window. ``tasks`` asks
+    for more partitions than the session would use.
     """
     tagged = rows.join(_hot_keys(rows, keys, keep_whole), list(keys), "left")
     parts = tagged.withColumn("part", F.when(F.isnotnull("hot_size"), F.xxhash64(*spread_by)))
+    parts = widened(parts, [*keys, "part"], tasks)
     counted = F.count("*").over(Window.partitionBy(*keys, "part"))
     return parts.select(*map(quoted, rows.columns), F.coalesce("hot_size", counted).alias(name), "part")
 

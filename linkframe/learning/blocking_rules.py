@@ -11,12 +11,19 @@ from linkframe.operators.blocking import BUCKET, PAIR, PAIRS_IN_BUCKET, bucket_s
 from linkframe.operators.compound import compound_keys
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.matching import shared_values, side_by_side
-from linkframe.runtime.frames import small_table
+from linkframe.runtime.frames import small_table, source_bytes
+from linkframe.runtime.layout import task_count
 from linkframe.runtime.scratch import materialize, materialize_measured
-from linkframe.runtime.skew import salted_join
+from linkframe.runtime.skew import hottest, salted_join
 
 _CHOICE = "step int, rule_name string, newly_covered bigint, total_covered bigint, comparisons bigint"
 
+# About how many bytes of memory the keys of one rule take for each stored byte of the records.
+_KEY_GROWTH = 2
+
+# Hot keys are sought among one in this many records.
+_SCOUTED_ONE_IN = 100
+
 
 def choose_blocking_rules(index: RecordIndex, duplicates: DataFrame, max_rules: int) -> DataFrame:
     """Choose in turn the rule that brings most known ``duplicates`` together that no earlier choice does.
@@ -29,7 +36,8 @@ def choose_blocking_rules(index: RecordIndex, duplicates: DataFrame, max_rules:
     names = ["+".join(map(str, option)) for option in options]
     compounds = [[f"std_{attr_type}" for attr_type in option] for option in options]
     costs = {f"cost_{n}": F.expr(f"sum(IF(attr_type = {n}, {PAIRS_IN_BUCKET}, 0))") for n in range(len(options))}
-    sizes = bucket_sizes(compound_keys(index.values, compounds))
+    tasks = task_count(duplicates.sparkSession, _KEY_GROWTH * len(options) * source_bytes(index.values))
+    sizes = _sizes_without_hot_keys(index, compounds, tasks)
     usable, cost = materialize_measured(sizes.where(f"bucket_size BETWEEN 2 AND {index.cap}"), **costs)
 
     shared = materialize(shared_values(side_by_side(duplicates.select(*PAIR), index.values), index.rules))
@@ -50,3 +58,16 @@ def choose_blocking_rules(index: RecordIndex, duplicates: DataFrame, max_rules:
         choices.append((step, names[best], gain, total, cost[f"cost_{best}"]))
         uncovered = uncovered.where(f"NOT array_contains(covered_by, {best})")
     return small_table(duplicates.sparkSession, choices, _CHOICE)
+
+
+def _sizes_without_hot_keys(index: RecordIndex, compounds: list[list[str]], tasks: int) -> DataFrame:
+    """The exact sizes, over all records, of all buckets but some oversized ones.
+
+    Most compound keys are unique, so counting them before the shuffle would only fill the memory of the tasks that
+    read the records. Hot keys must then stay out of the shuffle: they are those that exceed the cap in a mere part of
+    the records already.
+    """
+    scouted = index.values.where(f"pmod(xxhash64(pk), {_SCOUTED_ONE_IN}) = 0")
+    hot = hottest(bucket_sizes(compound_keys(scouted, compounds)), BUCKET, "bucket_size", index.cap)
+    keys = compound_keys(index.values, compounds, keep=()).join(hot, BUCKET, "left_anti")
+    return bucket_sizes(keys.repartition(tasks, *BUCKET))

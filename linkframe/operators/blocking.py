@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkframe.runtime import skew
+from linkframe.runtime.frames import source_bytes
+from linkframe.runtime.layout import task_count, widened
 
 # The value comes first because sorting is fastest when the first column tells most rows apart.
 BUCKET = ["std_value", "attr_type"]
@@ -22,6 +24,9 @@ _PART = [*BUCKET, "part"]
 # The work on a bucket grows with the square of its size. Beyond this many members it is shared among tasks.
 MEMBERS_PER_TASK = 1_000
 
+# About how many bytes of memory keys take for each stored byte of their records, whose values they may carry.
+_KEY_GROWTH = 16
+
 # n(n-1)/2. It is null for a bucket of more than 2**32 records, whose pairs no bigint can count.
 PAIRS_IN_BUCKET = "try_multiply(bucket_size DIV 2, (bucket_size - 1) | 1)"
 
@@ -39,7 +44,10 @@ def with_bucket_size(keys: DataFrame) -> DataFrame:
 def usable_keys(keys: DataFrame, cap: int, min_size: int = 1, sizes: DataFrame | None = None) -> DataFrame:
     """The keys of buckets of ``min_size`` to ``cap`` records, with ``bucket_size``, taken from ``sizes`` if given."""
     sizes = bucket_sizes(keys) if sizes is None else sizes.select(*BUCKET, "bucket_size")
-    return _without_hottest(keys, sizes, cap).join(sizes.where(f"bucket_size BETWEEN {min_size} AND {cap}"), BUCKET)
+    # The join sorts the keys and pairing gathers them in the same task, so each task may take only so many.
+    tasks = task_count(keys.sparkSession, _KEY_GROWTH * source_bytes(keys))
+    usable = sizes.where(f"bucket_size BETWEEN {min_size} AND {cap}")
+    return widened(_without_hottest(keys, sizes, cap), BUCKET, tasks).join(widened(usable, BUCKET, tasks), BUCKET)
 
 
 def buckets(keys: DataFrame, cap: int) -> DataFrame:

@@ -9,7 +9,11 @@ import pytest
 from linkframe.operators.blocking import bucket_sizes
 from linkframe.operators.matching import cross_match
 from linkframe.queries import candidates, inputs, matches, standardizing
+from linkframe.runtime import layout
+from linkframe.runtime.frames import source_bytes
 from linkframe.runtime.scratch import materialize
+from tests.support.plans import shuffles_of, without_broadcasts
+from tests.support.rows import rows_of
 
 
 @pytest.fixture
@@ -53,3 +57,12 @@ def test_known_bucket_sizes_are_not_counted_again(plan_of):
         return cross_match(index, 4, materialize(bucket_sizes(index.keys())))
 
     assert "count(" not in plan_of(with_known_sizes)
+
+
+def test_more_data_is_matched_by_more_tasks(spark, data_folder, monkeypatch):
+    index = inputs.register_index(without_broadcasts(spark), str(data_folder / "sf0.001"))
+    expected, cores = rows_of(cross_match(index, 4)), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(layout, "TASK_BYTES", 2 * source_bytes(index.values) / cores)
+    matched = cross_match(index, 4)
+    assert rows_of(matched) == expected
+    assert min(shuffles_of(matched, "std_0")) >= 8 * cores

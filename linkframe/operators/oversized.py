@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkframe.operators.blocking import BUCKET, PAIR, with_bucket_size
+from linkframe.operators.blocking import BUCKET, PAIR, bucket_sizes, with_bucket_size
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.keys import explode_values
-from linkframe.operators.matching import score_pairs
-from linkframe.runtime.frames import union_all
+from linkframe.operators.matching import score_meetings
+from linkframe.runtime.frames import source_bytes, union_all
+from linkframe.runtime.layout import task_count, widened
 from linkframe.runtime.scratch import materialize, materialize_measured
-from linkframe.runtime.skew import with_group_size, with_position
+from linkframe.runtime.skew import broadcast_if_few, with_group_size, with_position
+
+# Sorted members are compared in stretches of this many, which the tasks share.
+MEMBERS_PER_STRETCH = 2_000
+
+# About how many bytes of memory a stored byte of a record takes when copied to each of its oversized buckets.
+_MEMBER_GROWTH = 16
 
 
 def narrowed_blocks(index: RecordIndex) -> DataFrame:
@@ -71,12 +78,40 @@ def sorted_neighbours(index: RecordIndex, order: Sequence[Column], reach: int) -
     """
     sort_keys = {f"_order_{position}": key for position, key in enumerate(order)}
     keys = explode_values(index.values.withColumns(sort_keys), index.rules, ["pk", *sort_keys])
-    members = with_bucket_size(keys).where(f"bucket_size > {index.cap}")
-    placed = with_position(members, [*BUCKET, *map(F.asc_nulls_last, sort_keys), "pk"], "position")
-    looking_back = placed.selectExpr("*", f"explode(sequence(1, {reach})) AS gap").selectExpr(
-        *BUCKET, "gap", "pk AS later", "position - gap AS position"
+    oversized, measured = materialize_measured(
+        bucket_sizes(keys).where(f"bucket_size > {index.cap}").select(*BUCKET),
+        count=F.count("*"),
+        longest=F.expr("coalesce(max(octet_length(std_value)), 0)"),
     )
-    neighbours = looking_back.join(placed.hint("merge"), ["position", *BUCKET]).selectExpr(
-        "greatest(pk, later) AS pk", "least(pk, later) AS other_pk", "gap"
+    members = keys.join(broadcast_if_few(oversized, **measured), BUCKET, "left_semi")
+    placed = with_position(members, [*BUCKET, *map(F.asc_nulls_last, sort_keys), "pk"], "position")
+    meetings = _meet_predecessors(placed.drop(*sort_keys), index, reach)
+    return score_meetings(meetings, index, index, None, gap=F.min("gap")).select(*PAIR, "gap", "score")
+
+
+def _meet_predecessors(placed: DataFrame, index: RecordIndex, reach: int) -> DataFrame:
+    """Lay each member's values beside those of the members before it, the greater id as ``pk``, with their ``gap``.
+
+    Values travel once per member and not once per pair. The last members of a stretch are lent to the next one.
+    """
+    tasks = task_count(placed.sparkSession, _MEMBER_GROWTH * source_bytes(index.values))
+    records = index.carried_values()
+    own_stretch = f"position DIV {MEMBERS_PER_STRETCH}"
+    stretches = F.expr(f"explode(sequence({own_stretch}, (position + {reach}) DIV {MEMBERS_PER_STRETCH})) AS stretch")
+    in_order = Window.partitionBy("stretch", *BUCKET).orderBy("position")
+    before = F.array(*(F.lag("later", gap).over(in_order) for gap in range(1, reach + 1)))
+    ends = [
+        f"IF(later.pk {comparison} earlier.pk, later.{name}, earlier.{name}) AS {prefix}{name}"
+        for prefix, comparison in (("", ">"), ("other_", "<"))
+        for name in records.columns
+    ]
+    return (
+        placed.join(widened(records, ["pk"], tasks).hint("merge"), "pk")
+        .select(*BUCKET, "position", F.struct(*records.columns).alias("later"), stretches)
+        .repartition(tasks, "stretch")
+        .withColumn("before", before)
+        .where(f"stretch = {own_stretch}")
+        .selectExpr("later", "posexplode(before) AS (skipped, earlier)")
+        .where("earlier IS NOT NULL")
+        .selectExpr(*ends, "skipped + 1 AS gap")
     )
-    return score_pairs(neighbours, index, gap=F.min("gap")).select(*PAIR, "gap", "score")

@@ -7,8 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkframe.operators.blocking import PAIR, bucket_pairs
+from linkframe.operators.blocking import PAIR, PAIRS_IN_BUCKET, bucket_pairs, bucket_sizes
 from linkframe.runtime.frames import stacked
+from linkframe.runtime.layout import task_count
+from linkframe.runtime.scratch import materialize_measured
+
+# About what a pair takes in the hash tables that make it distinct.
+_PAIR_BYTES = 200
 
 
 def compound_keys(values: DataFrame, compounds: Sequence[Sequence[str]], keep: Sequence[str] = ("pk",)) -> DataFrame:
@@ -29,4 +34,12 @@ def compound_keys(values: DataFrame, compounds: Sequence[Sequence[str]], keep: S
 def compound_pairs(values: DataFrame, compounds: Mapping[str, Sequence[str]], cap: int) -> DataFrame:
     """Each pair that shares a compound key within the cap, once, with a flag under each compound's name."""
     flags = (F.expr(f"bool_or(attr_type = {attr_type})").alias(name) for attr_type, name in enumerate(compounds))
-    return bucket_pairs(compound_keys(values, list(compounds.values())), cap).groupBy(*PAIR).agg(*flags)
+    keys = compound_keys(values, list(compounds.values()))
+    sizes, measured = materialize_measured(
+        bucket_sizes(keys).where("bucket_size > 1"),
+        pairs=F.expr(f"sum(IF(bucket_size <= {cap}, double({PAIRS_IN_BUCKET}), 0))"),
+    )
+    tasks = task_count(values.sparkSession, _PAIR_BYTES * (measured["pairs"] or 0))
+    # A pair's buckets lie in different tasks, so merging before the shuffle would only hold all their pairs in memory.
+    meetings = bucket_pairs(keys, cap, sizes).select(*PAIR, "attr_type").repartition(tasks, *PAIR)
+    return meetings.groupBy(*PAIR).agg(*flags)

@@ -108,6 +108,25 @@ def pair_within_buckets(members: DataFrame, cap: int) -> DataFrame:
     return pair_up(members, bucket) if cap <= MEMBERS_PER_TASK else _pair_in_tiles(members, bucket)
 
 
+def pair_marked(members: DataFrame, bucket: list[str], cap: int, mark: str) -> DataFrame:
+    """Those pairs of ``pair_within_buckets`` in which the column ``mark`` is true for at least one member.
+
+    The columns ``bucket`` tell the buckets apart, and ``bucket_size`` is one of them.
+    """
+    if cap > MEMBERS_PER_TASK:
+        return _pair_in_tiles(members, bucket).where(f"{mark} OR other_{mark}")
+    own = [name for name in members.columns if name not in bucket]
+    others = [f"other_{name}" for name in own]
+    marked = F.collect_list(F.when(F.col(mark), F.struct(*own))).over(Window.partitionBy(*bucket))
+    greater_first = (f"IF(other_pk < pk, {name}, {twin}) AS {name}" for name, twin in zip(own + others, others + own))
+    return (
+        members.withColumn("_marked", marked)
+        .selectExpr(*bucket, *own, f"inline(_marked) AS ({', '.join(others)})")
+        .where(f"other_pk < pk OR {mark} IS NOT TRUE")
+        .selectExpr(*bucket, *greater_first)
+    )
+
+
 def pair_up(members: DataFrame, group: list[str]) -> DataFrame:
     """Pair the members of each group as in ``bucket_pairs``. The caller must have bounded the groups' size."""
     own = [name for name in members.columns if name not in group]

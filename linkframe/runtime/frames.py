@@ -54,9 +54,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows are computed from, as far as Spark knows it."""
+    return sum(size for size in source_sizes(rows) if size < _UNKNOWN_BYTES)
+
+
+def source_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each table that the rows are computed from. One of unknown size counts as immense."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
-    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+    return [int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size())]
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

@@ -17,11 +17,14 @@ from pyspark.sql.types import StructType
 
 from linkframe.errors import JobError
 from linkframe.runtime.folders import Folder
-from linkframe.runtime.frames import quoted
+from linkframe.runtime.frames import quoted, source_sizes
 from linkframe.runtime.scratch import releasing_shuffles, scratch_path
 
 TASK_BYTES = 128 * 2**20
 
+# A join's hash table cannot spill, so a task builds one from no more than this many stored bytes.
+MAX_HASHED_BYTES = 16 * 2**20
+
 # Spark allows no more buckets by default.
 _MAX_TASKS = 100_000
 
@@ -40,6 +43,11 @@ def widened(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > usual else rows
 
 
+def hashed_if_small(rows: DataFrame, tasks: int) -> DataFrame:
+    """Have a join hold these rows in memory if they are few for so many ``tasks``. It then sorts neither side."""
+    return rows.hint("shuffle_hash") if sum(source_sizes(rows)) <= tasks * MAX_HASHED_BYTES else rows
+
+
 def write_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int, path: str) -> None:
     """Write rows to a new Parquet folder in buckets. They should come from ``repartition(buckets, *keys)``."""
     spark = rows.sparkSession

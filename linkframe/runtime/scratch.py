@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from linkframe.runtime.folders import TemporaryFolder
 
+# Ids and values are mostly distinct, so building dictionaries of them would only cost time.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -49,8 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     with releasing_shuffles(spark):
-        # Ids and values are mostly distinct, so building dictionaries of them would only cost time.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        rows.write.options(**PLAIN_ENCODING).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -37,8 +37,12 @@ def stored_index(store: Store, rules: Sequence[Rule], cap: int) -> RecordIndex:
 
 def fetch_members(store: Store, register: RecordIndex, keys: DataFrame) -> DataFrame:
     """The members of the listed buckets that ``keys`` fall into, as rows of the register's ``keys_with_values``."""
-    bucket = [*BUCKET, "bucket_size"]
-    members = store.fetch("buckets", keys).selectExpr(*bucket, "explode(members) AS pk")
+    return members_with_values(store, register, store.fetch("buckets", keys), [*BUCKET, "bucket_size"])
+
+
+def members_with_values(store: Store, register: RecordIndex, buckets: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Each of the ``members`` of some buckets, with its carried values and the bucket's columns ``bucket``."""
+    members = buckets.selectExpr(*bucket, "explode(members) AS pk")
     with_values = store.with_stored("values", members, "width", *register.value_columns)
     return replace(register, values=with_values.select(*members.columns, "_stored.*")).carried_values(*bucket)
 
@@ -50,7 +54,7 @@ def merge_values(store: Store, altered: DataFrame, rules: Sequence[Rule]) -> Dat
     _note_width(store, after)
     versions = before.selectExpr("*", "-1 AS step").unionByName(after.selectExpr("*", "1 AS step"))
     keys = explode_values(versions, rules, ["pk", "step"])
-    return keys.groupBy(*BUCKET, "pk").agg(F.sum("step").alias("step")).where("step != 0")
+    return materialize(keys.groupBy(*BUCKET, "pk").agg(F.sum("step").alias("step")).where("step != 0"))
 
 
 def merge_buckets(store: Store, moves: DataFrame, rules: Sequence[Rule], cap: int) -> DataFrame:
@@ -78,10 +82,12 @@ def merge_buckets(store: Store, moves: DataFrame, rules: Sequence[Rule], cap: in
         ),
         shrunken=F.expr(f"count_if({shrank})"),
         longest=F.expr(f"max(IF({shrank}, octet_length(std_value), 0))"),
+        **{rule.output: F.expr(f"count_if({shrank} AND attr_type = {rule.attr_type})") for rule in rules},
     )
     if measured["shrunken"]:
         shrunken = broadcast_if_few(touched.where(shrank).select(*BUCKET), measured["shrunken"], measured["longest"])
-        in_shrunken = explode_values(store.read("values"), rules).join(shrunken, BUCKET, "left_semi")
+        searched = [rule for rule in rules if measured[rule.output]]
+        in_shrunken = explode_values(store.read("values"), searched).join(shrunken, BUCKET, "left_semi")
         found = materialize(in_shrunken.groupBy(*BUCKET).agg(F.collect_list("pk").alias("found")))
         touched = touched.join(found, BUCKET, "left").withColumn("members", F.coalesce("found", "members"))
     oversized = F.col("bucket_size") > cap

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkframe.graph.components import connected_components
-from linkframe.operators.blocking import PAIR, pair_within_buckets
+from linkframe.operators.blocking import BUCKET, PAIR, pair_marked
 from linkframe.operators.index import RecordIndex
 from linkframe.operators.keys import explode_values
 from linkframe.operators.matching import linkage, linkage_pairs, score_meetings
 from linkframe.runtime.frames import union_all
 from linkframe.runtime.scratch import materialize
 from linkframe.runtime.skew import salted_join
-from linkframe.stores.buckets import fetch_members
+from linkframe.stores.buckets import members_with_values
 from linkframe.stores.store import Store
 
 
@@ -39,10 +39,13 @@ def merge_links(
     affected = altered.select("pk").union(neighbours.where("crossed").select("pk"))
     affected = materialize(affected.selectExpr("pk", "true AS affected").distinct())
     keys = explode_values(store.fetch("values", affected, unique=True), register.rules)
-    members = materialize(fetch_members(store, register, keys).join(affected, "pk", "left"))
-    holders = union_all(rows.select("pk") for rows in (affected, neighbours, members))
-    meetings = pair_within_buckets(members, register.cap).where("affected OR other_affected")
-    after = score_meetings(meetings, register, register, threshold)
+    shared, bucket = _shared_buckets(store, keys, register.cap), ["bucket_number", "bucket_size"]
+    members = members_with_values(store, register, shared, bucket).join(store.beside("values", affected), "pk", "left")
+    if register.has_wide_records:
+        # Their pairs are scored apart, which reads the members several times.
+        members = materialize(members)
+    after = score_meetings(pair_marked(members, bucket, register.cap, "affected"), register, register, threshold)
+    holders = union_all([affected.select("pk"), neighbours.select("pk"), shared.selectExpr("explode(members) AS pk")])
     before = (
         linkage_pairs(store.fetch("linkage", holders))
         .join(affected, "pk", "left")
@@ -58,16 +61,17 @@ def merge_links(
 
 def merge_entities(store: Store, altered: DataFrame, differences: DataFrame) -> None:
     """Cluster again just the entities that gained or lost a link, and follow added and deleted records."""
-    relinked = differences.where("status != 'kept'").selectExpr("explode(array(pk, other_pk)) AS pk")
-    members = _members_of(store, store.fetch("entities", relinked)).selectExpr("pk", "false AS _deleted")
-    records = altered.select("pk", "_deleted")
-    added = store.unknown("entities", records)
-    region = materialize(
-        union_all([members, added, records.where("_deleted")]).groupBy("pk").agg(F.max("_deleted").alias("_deleted"))
-    )
+    ends = differences.where("status != 'kept'").selectExpr("explode(array(pk, other_pk)) AS pk", "true AS relinked")
+    deleted = F.expr("count_if(_deleted) > 0 AS _deleted")
+    touched = union_all([ends, altered.select("pk", "_deleted")], fill_missing=True)
+    touched = touched.groupBy("pk").agg(deleted, F.max("relinked").alias("relinked"))
+    touched = materialize(store.with_stored("entities", touched, "entity_id").select(*touched.columns, "_stored.*"))
+    members = _members_of(store, touched.where("relinked AND entity_id IS NOT NULL"))
+    region = union_all([members, touched.where("_deleted OR entity_id IS NULL")], fill_missing=True)
+    region = materialize(region.groupBy("pk", "entity_id").agg(deleted))
     components = connected_components(linkage_pairs(store.fetch("linkage", region, unique=True)))
     entities = region.join(components, "pk", "left").withColumn("entity_id", F.coalesce("component", "pk"))
-    before = store.fetch("entities", region, unique=True)
+    before = region.where("entity_id IS NOT NULL").select("pk", "entity_id")
     after = store.upsert("entities", entities, removed="_deleted")
     if "members" in store:
         versions = before.selectExpr("*", "-1 AS step").unionByName(after.selectExpr("*", "1 AS step"))
@@ -95,6 +99,13 @@ def fetch_relatives(store: Store, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _shared_buckets(store: Store, keys: DataFrame, cap: int) -> DataFrame:
+    """The stored buckets in which some keys meet others, each with a number that is cheaper to move than its value."""
+    found = store.fetch("buckets", materialize(keys.select(*BUCKET).distinct()), unique=True)
+    usable = found.where(f"bucket_size BETWEEN 2 AND {cap}")
+    return materialize(usable.selectExpr("monotonically_increasing_id() AS bucket_number", "bucket_size", "members"))
+
+
 def _members_of(store: Store, rows: DataFrame) -> DataFrame:
     """The stored members of the entities that some rows name."""
     named = materialize(rows.select("entity_id").distinct())

@@ -24,14 +24,16 @@ from pyspark.sql.types import StructType
 from linkframe.errors import StoreError
 from linkframe.runtime.folders import Folder
 from linkframe.runtime.frames import quoted, source_bytes, union_all
-from linkframe.runtime.layout import catalog_entry
+from linkframe.runtime.layout import catalog_entry, hashed_if_small
+from linkframe.runtime.scratch import PLAIN_ENCODING
 from linkframe.runtime.skew import rebalanced, top_per_group
 
 # More tables of changes than this are merged into one, or into the base once they reach a share of its size.
 MAX_CHANGE_TABLES = 8
 MAX_CHANGE_SHARE = 0.2
 
-BUCKET_BYTES = 2**30
+# One task sorts or searches a bucket, and its rows take several times their stored size in memory.
+BUCKET_BYTES = 64 * 2**20
 
 # Up to this many keys become a filter on the scan of a table that is larger than this.
 MAX_LISTED_KEYS = 1_000
@@ -60,6 +62,14 @@ class _Table:
     def change_schema(self) -> str:
         return f"{self.schema}, _removed boolean, _upsert bigint"
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Partition rows like the buckets. Joined to rows in more partitions than that, the base would be shuffled."""
+        return rows.repartition(self.buckets, *self.key)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Make rows the smaller side of a join with the base."""
+        return hashed_if_small(self.aligned(rows), self.buckets)
+
 
 class Store:
     """The tables in ``folder`` as last committed, and whatever this object has written since.
@@ -94,8 +104,14 @@ class Store:
 
     def fetch(self, name: str, wanted: DataFrame, unique: bool = False) -> DataFrame:
         """The rows whose keys occur in ``wanted``. Saying that its keys are ``unique`` saves making them so."""
-        key, rows = list(self._table(name).key), self.read_near(name, wanted)
-        return rows.join(wanted if unique else wanted.select(*key).distinct(), key, "left_semi")
+        table = self._table(name)
+        keys = wanted.select(*table.key)
+        keys = table.beside(keys if unique else keys.distinct())
+        return union_all(piece.join(keys, list(table.key), "left_semi") for piece in self._pieces(table, wanted))
+
+    def beside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Prepare rows for a join by the table's key with the result of a lookup, which then stays where it is."""
+        return self._table(name).beside(rows)
 
     def with_stored(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
         """Give rows without hot keys the struct ``_stored``: these columns of the stored row, null if there is none.
@@ -105,16 +121,19 @@ class Store:
         if name not in self:
             return rows.withColumn("_stored", F.when(F.lit(False), F.struct(*columns)))
         table = self._table(name)
-        pieces = {f"_stored_{number}": piece for number, piece in enumerate(self._pieces(table, rows))}
-        for alias, piece in pieces.items():
-            rows = rows.join(piece.select(*table.key, F.struct(*columns).alias(alias)), list(table.key), "left")
-        return rows.withColumn("_stored", F.coalesce(*pieces)).drop(*pieces)
+        key, (untouched, *later) = list(table.key), self._pieces(table, rows)
+        rows = table.beside(rows).join(untouched.select(*key, F.struct(*columns).alias("_stored")), key, "left")
+        for changed in later:
+            rows = rows.join(table.beside(changed.select(*key, F.struct(*columns).alias("_changed"))), key, "left")
+            rows = rows.withColumn("_stored", F.coalesce("_stored", "_changed")).drop("_changed")
+        return rows
 
     def unknown(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of some rows with unique keys that the table lacks; all of them if it does not exist yet."""
         if name in self:
             table = self._table(name)
-            for piece in self._pieces(table, rows):
+            pieces, rows = self._pieces(table, rows), table.aligned(rows)
+            for piece in pieces:
                 rows = rows.join(piece, list(table.key), "left_anti")
         return rows
 
@@ -127,9 +146,9 @@ class Store:
         least = self._tables[name].buckets if name in self else self._buckets
         buckets = max(least, min(source_bytes(rows) // BUCKET_BYTES + 1, _MAX_BUCKETS))
         table = _Table(list(key), rows.schema.toNullable().toDDL(), buckets, _new_part(name))
-        laid_out = rebalanced(rows, key, table.buckets) if split_buckets else rows.repartition(table.buckets, *key)
+        laid_out = rebalanced(rows, key, table.buckets) if split_buckets else table.aligned(rows)
         writer = laid_out.write.bucketBy(table.buckets, *key).sortBy(*key)
-        writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer = writer.options(**PLAIN_ENCODING).option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         with catalog_entry(self.spark) as entry:
             writer.saveAsTable(entry, format="parquet", path=self._path(table.base))
             self._bases[table.base] = self.spark.table(entry)
@@ -142,7 +161,7 @@ class Store:
         """
         table, part = self._table(name), _new_part(name)
         changes = rows.selectExpr("*", f"{removed} AS _removed", f"{table.upserts} AS _upsert")
-        changes.to(StructType.fromDDL(table.change_schema)).write.parquet(self._path(part))
+        changes.to(StructType.fromDDL(table.change_schema)).write.options(**PLAIN_ENCODING).parquet(self._path(part))
         self._tables[name] = replace(table, changes=[*table.changes, part], upserts=table.upserts + 1)
         if len(table.changes) >= MAX_CHANGE_TABLES:
             self._compact(name)
@@ -189,7 +208,8 @@ class Store:
         base = self._read_base(table).where(near)
         if not table.changes:
             return [base]
-        untouched = base.join(self._read_changes(table, *table.changes).where(near), list(table.key), "left_anti")
+        replaced = self._read_changes(table, *table.changes).where(near).select(*table.key)
+        untouched = base.join(table.beside(replaced), list(table.key), "left_anti")
         changed = _without_removed(self._latest_changes(table).where(near))
         return [untouched.selectExpr(*map(quoted, base.columns)), changed]
 
@@ -223,7 +243,7 @@ class Store:
         changes = self._read_changes(table, *table.changes)
         if len(table.changes) == 1:
             return changes
-        return top_per_group(changes, table.key, [F.desc("_upsert")], 1, "_place").drop("_place")
+        return top_per_group(table.aligned(changes), table.key, [F.desc("_upsert")], 1, "_place").drop("_place")
 
     def _compact(self, name: str) -> None:
         table = self._tables[name]
